@@ -1,0 +1,10 @@
+-- An upper bound on the area within 500 m of a bikeway, per borough and status.
+WITH corridors AS (
+    SELECT alcaldia AS borough, estado AS status, CASE WHEN isfinite(long_km) AND long_km >= 0 THEN long_km END AS km
+    FROM bikeways
+)
+SELECT borough, status, count(*) AS segments, count(*) - count(km) AS unmeasured,
+    coalesce(sum(km), 0) AS bikeway_km,
+    coalesce(sum(2 * 0.5 * km + pi() * 0.5 * 0.5), 0) AS max_served_km2
+FROM corridors
+GROUP BY borough, status

@@ -65,9 +65,8 @@ class Workspace:
         """Store ``df`` as the new version of a table and return a scan of what was stored."""
         number = self.next_number(name)
         version = Version(number, self.path(name, number), file_format, df.schema, dict(notes or {}))
-        df.write.save(
-            version.path, file_format, partitionBy=list(partition_by) or None, **FORMAT_OPTIONS[file_format]
-        )
+        writer = df.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer.save(version.path, partitionBy=list(partition_by) or None)
         marker = {"format": file_format, "schema": df.schema.jsonValue(), "notes": version.notes}
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(marker))
         return self.scan(version)

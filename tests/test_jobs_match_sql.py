@@ -1,0 +1,15 @@
+"""Every job whose result plain SQL can state returns what DuckDB computes from that statement."""
+
+import pytest
+
+from spokewise import catalog
+from tests.tables import assert_matches_sql
+
+STATEMENTS = catalog.expected_sql()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_sql(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(catalog.jobs()[name](spark, data_dir), data_dir, STATEMENTS[name])
