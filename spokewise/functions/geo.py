@@ -13,6 +13,9 @@ WEB_MERCATOR_RADIUS_M = 6378137.0
 # Distances are reported, and compared with a radius, in steps of 10 m.
 KM_DIGITS = 2
 
+# The Z-curve cuts 360 degrees into this many steps along each axis.
+CURVE_STEPS = 2**31 - 1
+
 
 def has_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """True for coordinates in range. Longitude 0 is the placeholder for an unknown position."""
@@ -69,8 +72,14 @@ def z_order(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """
 
     def spread_bits(degrees: Column) -> Column:
-        step = F.floor((degrees + 180) / 360 * (2**31 - 1))
+        step = F.floor((degrees + 180) / 360 * CURVE_STEPS)
         # Reading binary digits in base 4 leaves a zero bit between each two of them.
         return F.conv(F.bin(step), 4, 10).cast("long")
 
     return spread_bits(as_column(lat)) * 2 + spread_bits(as_column(lon))
+
+
+def z_cell(max_km: float) -> Column:
+    """The :func:`z_order` of a square cell around ``lat`` and ``lon`` that is at most ``max_km`` across."""
+    step_diagonal_km = math.sqrt(2) * 2 * math.pi * EARTH_RADIUS_KM / CURVE_STEPS
+    return F.shiftright(z_order(), 2 * math.floor(math.log2(max_km / step_diagonal_km)))

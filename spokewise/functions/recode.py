@@ -1,11 +1,12 @@
 """Replacing codes and phrases through small mappings held in the query plan."""
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StructField
+from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from spokewise.functions.values import ColumnOrName, as_column, nan_to_null
 
@@ -24,8 +25,16 @@ def code_text(field: StructField) -> Column:
 
 def label_of(code: ColumnOrName, labels: Mapping[object, str]) -> Column:
     """The label of a code, null if it has none."""
-    table = F.from_json(F.lit(json.dumps(dict(labels))), "map<string,string>")
-    return table[as_column(code).cast("string")]
+    return _literal_map(labels)[as_column(code).cast("string")]
+
+
+def label_of_field(field: StructField, labels: Mapping[str, str]) -> Column:
+    """The label of each value's :func:`code_text`. Integers are looked up without being turned into text."""
+    if not isinstance(field.dataType, IntegralType):
+        return label_of(code_text(field), labels)
+    plain = [code for code in labels if re.fullmatch("0|-?[1-9][0-9]{0,18}", code)]
+    by_number = _literal_map({code: labels[code] for code in plain if -(2**63) <= int(code) < 2**63})
+    return by_number.cast("map<bigint,string>")[as_column(field.name)]
 
 
 def recode(code: ColumnOrName, labels: Mapping[object, str]) -> Column:
@@ -48,3 +57,8 @@ def fold(value: ColumnOrName, members: Sequence[object], into: object) -> Column
 def pick(choices: Sequence[object], index: ColumnOrName) -> Column:
     """The choice at a zero-based index, null beyond the list."""
     return F.get(F.lit(list(choices)), as_column(index).try_cast("int"))
+
+
+def _literal_map(labels: Mapping[object, str]) -> Column:
+    """One constant in the plan, where ``create_map`` would take two calls into the JVM for each entry."""
+    return F.from_json(F.lit(json.dumps(dict(labels))), "map<string,string>")

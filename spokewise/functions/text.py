@@ -14,7 +14,9 @@ OTHER_LETTERS, OTHER_PLAIN = "üñÜÑ", "unUN"
 
 def strip_accents(text: ColumnOrName) -> Column:
     """Remove the marks from Spanish letters; every other character stays."""
-    return F.translate(as_column(text), ACUTE_LETTERS + OTHER_LETTERS, ACUTE_PLAIN + OTHER_PLAIN)
+    text = as_column(text)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(F.translate(text, ACUTE_LETTERS + OTHER_LETTERS, ACUTE_PLAIN + OTHER_PLAIN))
 
 
 def name_key(text: ColumnOrName) -> Column:
@@ -56,7 +58,7 @@ def parse_digits(text: ColumnOrName, max_digits: int = 18) -> Column:
 
 def parse_count(text: ColumnOrName) -> Column:
     """A count that may carry thousands commas and outer spaces, such as ``1,918``."""
-    return parse_digits(F.trim(F.translate(as_column(text), ",", "")))
+    return parse_digits(F.trim(F.replace(as_column(text), F.lit(","))))
 
 
 def parse_rounded(text: ColumnOrName) -> Column:

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.recode import code_text, label_of
+from spokewise.functions.recode import code_text, label_of_field
+from spokewise.functions.values import is_missing
+from spokewise.operators.frequency import count_by
+from spokewise.operators.joins import lookup
 from spokewise.runtime import collect_at_most
 
-INLINE_CODES = 2_000
+INLINE_CODES = 1_000
 
 
 def label(field: str) -> Column:
@@ -30,32 +33,30 @@ class CodeBook:
 
     def with_labels(self, df: DataFrame) -> DataFrame:
         """Add ``<field>_label`` for every field: the label of the exact code, null if it is unlisted."""
-        codes = self._codes(df)
-        if self._inline is not None:
-            labels = {field: {} for field in self.fields}
-            for entry in self._inline:
-                labels[entry.field_name][entry.code] = entry.label_text
-            return df.withColumns({f"{field}_label": label_of(codes[field], labels[field]) for field in codes})
-        for field, code in codes.items():
-            entries = self._entries.where(F.col("field_name") == field)
-            entries = entries.select(F.col("code").alias("_code"), F.col("label_text").alias(f"{field}_label"))
-            df = df.join(entries, code == F.col("_code"), "left").drop("_code")
-        return df
+        if self._inline is None:
+            return self._join_labels(df)
+        labels = {field: {} for field in self.fields}
+        for entry in self._inline:
+            labels[entry.field_name][entry.code] = entry.label_text
+        return df.withColumns({f"{field}_label": label_of_field(df.schema[field], labels[field]) for field in labels})
 
     def decode(self, df: DataFrame) -> DataFrame:
         """Replace every field by its label. An unlisted code survives as text; NaN becomes null."""
-        decoded = {field: F.coalesce(label(field), code) for field, code in self._codes(df).items()}
+        decoded = {field: F.coalesce(label(field), code_text(df.schema[field])) for field in self.fields}
         return self.with_labels(df).withColumns(decoded).select(*df.columns)
 
     def unlisted(self, df: DataFrame) -> DataFrame:
         """Each code that occurs without a label: ``field_name``, ``code`` and ``n_rows``."""
-        cells = [
-            F.struct(F.lit(field).alias("field_name"), code.alias("code"))
-            for field, code in self._codes(df).items()
-        ]
-        used = df.select(F.inline(F.array(*cells))).where(F.col("code").isNotNull())
-        counts = used.groupBy("field_name", "code").agg(F.count("*").alias("n_rows"))
-        return counts.join(self._entries, ["field_name", "code"], "left_anti")
-
-    def _codes(self, df: DataFrame) -> dict[str, Column]:
-        return {field: code_text(df.schema[field]) for field in self.fields}
+        cells = []
+        for field in self.fields:
+            cell = F.struct(F.lit(field).alias("field_name"), code_text(df.schema[field]).alias("code"))
+            cells.append(F.when(~is_missing(df.schema[field]) & label(field).isNull(), cell))
+        found = self.with_labels(df).select(F.inline(F.array_compact(F.array(*cells))))
+        return count_by(found, ["field_name", "code"], "n_rows")
+
+    def _join_labels(self, df: DataFrame) -> DataFrame:
+        for field in self.fields:
+            entries = self._entries.where(F.col("field_name") == field)
+            entries = entries.select(F.col("code").alias("_code"), F.col("label_text").alias(f"{field}_label"))
+            df = lookup(df.withColumn("_code", code_text(df.schema[field])), entries, ["_code"]).drop("_code")
+        return df

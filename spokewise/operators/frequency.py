@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.idsets import word_bits, word_number
 from spokewise.functions.recode import fold
 from spokewise.functions.values import add_up, as_column
 from spokewise.operators.ordering import with_rank
+from spokewise.runtime import constant_rows
 
 
-def stack(columns: Mapping[str, Column] | Sequence[str], name: str = "variable", value: str = "value") -> Column:
+def stack(columns: Mapping[object, Column] | Sequence[str], name: str = "variable", value: str = "value") -> Column:
     """A generator of one row per column, so that one scan serves several columns of one type."""
     named = columns if isinstance(columns, Mapping) else {column: as_column(column) for column in columns}
     return F.inline(F.array(*(F.struct(F.lit(key).alias(name), c.alias(value)) for key, c in named.items())))
@@ -21,11 +23,31 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     return df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def count_ids(df: DataFrame, identifier: str, keys: Sequence[str], name: str = "n") -> DataFrame:
+    """Like :func:`count_by`, but an integer ``identifier`` counts once however often it occurs.
+
+    The count is exact. Only bit sets of the ids are shuffled, never more rows than ``distinct`` would.
+    """
+    by_word = df.dropna(subset=[identifier, *keys]).groupBy(*keys, word_number(identifier))
+    words = by_word.agg(word_bits(identifier).alias("_bits"))
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("_bits")).alias(name))
+
+
 def value_counts(df: DataFrame, columns: Mapping[str, Column] | Sequence[str]) -> DataFrame:
     """``variable``, ``value`` and the count ``n`` of each non-null value of each column."""
     return count_by(df.select(stack(columns)), ["variable", "value"])
 
 
+def recount(counts: DataFrame, parsed: Column) -> DataFrame:
+    """Value counts by an expression of ``value``, which is so evaluated once per distinct value, not per row.
+
+    Values for which it is null are left out.
+    """
+    # A filter on the expression itself would be pushed down to the rows; one on an aggregate cannot be.
+    kept = F.sum(F.when(parsed.isNotNull(), F.col("n"))).alias("n")
+    return counts.groupBy("variable", parsed.alias("value")).agg(kept).where(F.col("n").isNotNull())
+
+
 def rank_counts(counts: DataFrame) -> DataFrame:
     """Add ``n_total`` and ``rank_no`` to value counts: most frequent first, ties by value."""
     return with_rank(counts, [F.desc("n"), "value"], by=["variable"], totals=["n"])
@@ -34,21 +56,13 @@ def rank_counts(counts: DataFrame) -> DataFrame:
 def fold_counts(counts: DataFrame, column: str, members: Sequence[str], into: str) -> DataFrame:
     """Merge the counts ``n`` of some categories into one, which is there even if none of them occurs."""
     folded = counts.select(fold(column, members, into).alias(column), "n")
-    placeholder = counts.sparkSession.range(1, numPartitions=1).select(F.lit(into), F.lit(0))
-    return folded.union(placeholder).groupBy(column).agg(F.sum("n").alias("n"))
-
+    return fill_counts(folded, constant_rows(counts.sparkSession, F.lit(into).alias(column)))
 
-def level_counts(df: DataFrame, levels: Mapping[str, Sequence[int]]) -> DataFrame:
-    """Count a fixed list of levels in each named column, also levels that never occur.
 
-    Returns ``variable``, ``level`` and its count ``n``.
-    """
-    counts = value_counts(df, {name: F.when(F.col(name).isin(*ls), F.col(name)) for name, ls in levels.items()})
-    listed = df.sparkSession.range(1, numPartitions=1).select(
-        stack({name: F.lit(list(ls)) for name, ls in levels.items()})
-    )
-    zeros = listed.select("variable", F.explode("value").alias("value"), F.lit(0).alias("n"))
-    return counts.unionByName(zeros).groupBy("variable", F.col("value").alias("level")).agg(F.sum("n").alias("n"))
+def fill_counts(counts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add up the counts ``n`` by the columns of ``levels``; each of its rows is there, with 0 if need be."""
+    zeros = levels.withColumn("n", F.lit(0))
+    return counts.select(zeros.columns).union(zeros).groupBy(levels.columns).agg(F.sum("n").alias("n"))
 
 
 def rating_counts(df: DataFrame, questions: Sequence[str], codes: Sequence[int]) -> DataFrame:

@@ -4,22 +4,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-BROADCAST_ROWS = 500_000
+from spokewise.functions.values import add_up, as_column, or_zero
+
+BROADCAST_BYTES = 32 << 20
 HOT_SHARE = 0.001
 
+VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a narrow ``dimension`` that has at most one row per key.
+    """Join ``facts`` to a ``dimension`` that has at most one row per key.
 
-    A dimension of up to ``BROADCAST_ROWS`` rows is broadcast. Of a larger one only the rows for the
-    facts' hot keys are, at most ``1 / HOT_SHARE``; the other facts are shuffled, and spread evenly.
+    The dimension is measured, and broadcast if it is small. Of a larger one only the rows for the facts'
+    hot keys are broadcast, at most ``1 / HOT_SHARE``. The other facts are shuffled, and spread evenly.
+    Either table may be read more than once, so pass scans or materialized results.
     """
     on = list(on)
-    if dimension.count() <= BROADCAST_ROWS:
+    if size_in_bytes(dimension) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), on, how)
     key = F.xxhash64(*on)
     (hot_keys,) = facts.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
     is_hot = key.isin(hot_keys)
     hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), on, how)
-    return hot.unionByName(facts.where(~is_hot).join(dimension, on, how))
+    return hot.unionByName(facts.where(~is_hot).join(dimension.hint("merge"), on, how))
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take: eight bytes for each cell, plus texts and nested values."""
+    wide = [as_column(field.name) for field in df.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
+    row_bytes = 8 * (1 + len(df.columns)) + add_up(or_zero(F.octet_length(cell.cast("string"))) for cell in wide)
+    return df.agg(F.sum(row_bytes)).first()[0] or 0

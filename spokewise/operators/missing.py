@@ -8,7 +8,7 @@ from numbers import Real
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from spokewise.functions.values import (
     add_up,
@@ -19,7 +19,7 @@ from spokewise.functions.values import (
     quotient,
     stable_uniform,
 )
-from spokewise.operators.ordering import with_rank, with_running_sums
+from spokewise.operators.ordering import running_sums_along_id, with_rank
 
 SHADOW_SUFFIX = "_NA"
 SPANS_PER_CHUNK = 100_000
@@ -140,9 +140,12 @@ def bind_shadow(
     return shadow_matrix(df, df.columns, missing, present, only_missing)
 
 
-def spans(df: DataFrame, variable: str, order_by: Sequence[str], span_rows: int) -> DataFrame:
-    """Missing and complete cells of one column in consecutive blocks of ``span_rows`` rows."""
-    steps = with_running_sums(_steps(df, variable, order_by), ["_rows"], [*order_by, "_missing"])
+def spans(df: DataFrame, variable: str, order_by: str, span_rows: int) -> DataFrame:
+    """Missing and complete cells of one column in consecutive blocks of ``span_rows`` rows.
+
+    ``order_by`` is an integer column. For any other order, number the rows with ``with_rank`` first.
+    """
+    steps = _steps(df, variable, order_by)
     start, end = F.col("_rows_before"), F.col("_rows_before") + F.col("_rows")
     first, last = quotient(start, span_rows), quotient(end - 1, span_rows)
     # A step of very many equal rows covers very many spans; two stages keep each list short.
@@ -163,9 +166,9 @@ def runs(df: DataFrame, variable: str, order_by: str) -> DataFrame:
     """The unbroken runs of ``missing`` and ``complete`` cells of one column along ``order_by``.
 
     Returns ``run_no`` from 1, the state ``is_na``, ``run_length`` and ``first_<order_by>``.
+    ``order_by`` is an integer column, as for :func:`spans`.
     """
-    steps = _steps(df, variable, [order_by]).withColumn("_gaps", F.col("_missing").cast("int") * F.col("_rows"))
-    steps = with_running_sums(steps, ["_rows", "_gaps"], [order_by, "_missing"])
+    steps = _steps(df, variable, order_by)
     # The number of earlier rows in the other state stays the same along a run, and only along it.
     others_before = F.when(F.col("_missing"), F.col("_rows_before") - F.col("_gaps_before"))
     found = steps.groupBy("_missing", others_before.otherwise(F.col("_gaps_before")).alias("_run")).agg(
@@ -221,10 +224,13 @@ def _missing_in_row(df: DataFrame) -> Column:
     return add_up(is_missing(field).cast("int") for field in df.schema)
 
 
-def _steps(df: DataFrame, variable: str, order_by: Sequence[str]) -> DataFrame:
-    """Count rows that tie in the order, so that no number of copies has to be sorted."""
-    state = is_missing(df.schema[variable]).alias("_missing")
-    return df.groupBy(*order_by, state).agg(F.count("*").alias("_rows"))
+def _steps(df: DataFrame, variable: str, order_by: str) -> DataFrame:
+    """Stretches of ``_rows`` rows in one state, with the numbers of rows and of gaps before each."""
+    if not isinstance(df.schema[order_by].dataType, IntegralType):
+        raise TypeError(f"{order_by} must be an integer column")
+    state = is_missing(df.schema[variable])
+    rows = df.select(order_by, state.alias("_missing"), F.lit(1).alias("_rows"), state.cast("int").alias("_gaps"))
+    return running_sums_along_id(rows, ["_rows", "_gaps"], [order_by, "_missing"])
 
 
 def _tabulate(counts: DataFrame) -> DataFrame:

@@ -7,14 +7,12 @@ place listed twice, and so are not each other's neighbours.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import z_order
+from spokewise.functions.geo import EARTH_RADIUS_KM, longest_chord, z_cell
 from spokewise.operators.components import connected_components
 from spokewise.operators.joins import lookup
-from spokewise.operators.radius import bunches_within, pairs_within
+from spokewise.operators.radius import bunches_within
 from spokewise.runtime import materialize
 
-SITES_PER_SHARD = 256
-
 
 def neighbour_counts(sites: DataFrame, radius_km: float) -> DataFrame:
     """``id``, ``name`` and the number of ``neighbours`` of every site, without listing any pairs.
@@ -31,36 +29,13 @@ def neighbour_counts(sites: DataFrame, radius_km: float) -> DataFrame:
     return reached.groupBy("id", "name").agg((F.sum(signed) - unnamed_self).alias("neighbours"))
 
 
-def neighbour_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
-    """``id``, ``neighbour_id`` and ``distance_km`` of every ordered pair of neighbours.
-
-    Distances are tested once per stack, the sites that share a position and a name. Stacks are opened
-    only after that, shard by shard, so that a tall one is spread over many tasks.
-    """
-    stacked = sites.select("id", F.struct("lat", "lon", "name").alias("_stack"))
-    shards = F.ceil(F.count("*") / SITES_PER_SHARD).alias("_shards")
-    stacks = materialize(stacked.groupBy("_stack").agg(shards))
-    members = lookup(stacked, stacks, ["_stack"]).select(
-        "id", "_stack", F.pmod(F.xxhash64("id"), "_shards").alias("_shard")
-    )
-    placed = stacks.select("_stack", "_shards", "_stack.lat", "_stack.lon")
-    near = pairs_within(placed, placed.toDF("_other", "_other_shards", "lat", "lon"), radius_km)
-    near = near.where(F.coalesce(F.col("_stack.name") != F.col("_other.name"), F.lit(True)))
-    return (
-        near.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-        .join(members, ["_stack", "_shard"])
-        .withColumn("_other_shard", F.explode(F.sequence(F.lit(0), F.col("_other_shards") - 1)))
-        .join(members.toDF("neighbour_id", "_other", "_other_shard"), ["_other", "_other_shard"])
-        .where(F.col("id") != F.col("neighbour_id"))
-        .select("id", "neighbour_id", "distance_km")
-    )
-
-
 def with_chain_group(points: DataFrame, radius_km: float) -> DataFrame:
     """Add ``component``, which is equal for points linked by a chain of steps within the radius."""
-    # Numbering by the Z-curve merges points on one spot and keeps the edges of a district together.
-    numbered = points.withColumn("node", z_order())
+    # All points in a map cell narrower than the radius are linked, so the cells can be the graph's nodes.
+    # Numbering them along the Z-curve keeps the edges of a district together.
+    numbered = points.withColumn("node", z_cell(longest_chord(radius_km) * EARTH_RADIUS_KM))
     spots = materialize(numbered.select("node", "lat", "lon").distinct())
     # One edge per bunch is enough: the members of a bunch all link to its lowest node.
-    edges = bunches_within(spots, spots.withColumnRenamed("node", "other"), radius_km, {"other": F.min})
-    return lookup(numbered, connected_components(edges.select("node", "other")), ["node"]).drop("node")
+    links = bunches_within(spots, spots.withColumnRenamed("node", "other"), radius_km, {"other": F.min})
+    edges = links.select(F.greatest("node", "other"), F.least("node", "other")).distinct()
+    return lookup(numbered, connected_components(edges), ["node"]).drop("node")

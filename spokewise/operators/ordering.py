@@ -1,7 +1,7 @@
 """Running totals and row numbers that stay parallel however large a group, or the whole table, is.
 
-A plain window sends each group to one task. Here the rows are range-partitioned into slices, a window
-runs inside each slice, and one summary row per slice and group carries the rest across slices.
+A plain window sends each group to one task. Here the rows are cut into slices of consecutive rows, a
+window runs inside each slice, and one summary row per slice carries the rest across slices.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,10 @@ from spokewise.runtime import materialize
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# A block is 2 ** BLOCK_BITS consecutive ids. Only repeated ids can fill it beyond CROWDED_BLOCK_ROWS.
+BLOCK_BITS = 15
+CROWDED_BLOCK_ROWS = 1 << 16
+
 
 def with_running_sums(
     df: DataFrame, columns: Sequence[str], order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
@@ -23,14 +27,14 @@ def with_running_sums(
 
     ``order_by`` must tell the rows of a group apart.
     """
-    return _scan(df, columns, order_by, by, F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
+    return _accumulate(df, columns, order_by, by, F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
 
 
 def with_running_max(
     df: DataFrame, column: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<column>_before``, the greatest value in the group's earlier rows, null for the first row."""
-    return _scan(df, [column], order_by, by, F.max, F.greatest).drop(f"{column}_total")
+    return _accumulate(df, [column], order_by, by, F.max, F.greatest).drop(f"{column}_total")
 
 
 def with_rank(
@@ -46,7 +50,27 @@ def with_rank(
     return summed.select(*df.columns, *group_totals, (F.col("_row_before") + 1).alias(name))
 
 
-def _scan(
+def running_sums_along_id(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``order_by``, ``columns`` and ``<column>_before`` for an order that starts with an integer id.
+
+    Ranges of ids serve as the slices, so a raw table needs no sorted copy. Rows that tie in ``order_by``
+    may come back added up into one row, which is how a much repeated id is kept from crowding its task.
+    """
+    block = F.coalesce(F.shiftright(F.col(order_by[0]).cast("long"), BLOCK_BITS), F.lit(-(2**62)))
+    rows = df.select(block.alias("_block"), *order_by, *columns)
+    sums = [F.sum(column).alias(column) for column in columns]
+    blocks = with_running_sums(rows.groupBy("_block").agg(F.count("*").alias("_size"), *sums), columns, ["_block"])
+    if not blocks.select("_size").where(F.col("_size") > CROWDED_BLOCK_ROWS).isEmpty():
+        rows = rows.groupBy("_block", *order_by).agg(*sums)
+
+    earlier = Window.partitionBy("_block").orderBy(*order_by).rowsBetween(*EARLIER_ROWS)
+    local = rows.withColumns({f"_local_{column}": or_zero(F.sum(column).over(earlier)) for column in columns})
+    offsets = blocks.select("_block", *(f"{column}_before" for column in columns))
+    before = [(F.col(f"{c}_before") + F.col(f"_local_{c}")).alias(f"{c}_before") for c in columns]
+    return local.join(offsets, "_block").select(*order_by, *columns, *before)
+
+
+def _accumulate(
     df: DataFrame,
     columns: Sequence[str],
     order_by: Sequence[ColumnOrName],
@@ -55,33 +79,35 @@ def _scan(
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are fixed in storage before they are used twice.
-    ranged = df.repartitionByRange(*by, *order_by)
-    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(0)}))
-    group = list(by) or ["_whole"]
+    sliced = materialize(df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id()))
     within = Window.partitionBy("_slice", *by).orderBy(*order_by)
-    local = {column: aggregate(column).over(within.rowsBetween(*EARLIER_ROWS)) for column in columns}
-
-    if sliced.rdd.getNumPartitions() <= 1:
-        return sliced.select(
-            *df.columns,
-            *(merge(F.lit(None), local[column]).alias(f"{column}_before") for column in columns),
-            *(aggregate(c).over(within.rowsBetween(*ALL_ROWS)).alias(f"{c}_total") for c in columns),
-        )
-
-    across = Window.partitionBy(*group).orderBy("_slice")
-    summaries = sliced.groupBy("_slice", *group).agg(*(aggregate(c).alias(c) for c in columns))
-    carried = summaries.select(
+    is_split = sliced.rdd.getNumPartitions() > 1
+    if is_split:
+        same_part = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in ("_slice", *by)]
+        sliced = sliced.join(F.broadcast(_carried(sliced, columns, by, aggregate)), same_part, "left")
+
+    added = []
+    for column in columns:
+        carried, overall = (F.col(f"_{kind}_{column}") if is_split else F.lit(None) for kind in ("carried", "overall"))
+        before = merge(carried, aggregate(column).over(within.rowsBetween(*EARLIER_ROWS)))
+        total = F.coalesce(overall, aggregate(column).over(within.rowsBetween(*ALL_ROWS)))
+        added += [before.alias(f"{column}_before"), total.alias(f"{column}_total")]
+    return sliced.select(*df.columns, *added)
+
+
+def _carried(
+    sliced: DataFrame, columns: Sequence[str], by: Sequence[str], aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """For each group that spans slices, its aggregates over the earlier slices and over all of them.
+
+    Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
+    """
+    parts = sliced.groupBy("_slice", *by).agg(*(aggregate(column).alias(column) for column in columns))
+    across = Window.partitionBy(*by).orderBy("_slice")
+    earlier, everywhere = across.rowsBetween(*EARLIER_ROWS), across.rowsBetween(*ALL_ROWS)
+    return parts.select(
+        (F.count("*").over(everywhere) > 1).alias("_spans"),
         *(F.col(key).alias(f"_of_{key}") for key in ("_slice", *by)),
-        *(aggregate(c).over(across.rowsBetween(*EARLIER_ROWS)).alias(f"_carried_{c}") for c in columns),
-        *(aggregate(c).over(across.rowsBetween(*ALL_ROWS)).alias(f"{c}_total") for c in columns),
-    )
-    same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in ("_slice", *by)]
-    return (
-        sliced.withColumns({f"_local_{column}": local[column] for column in columns})
-        # Without groups there is exactly one summary row per slice.
-        .join(carried if by else F.broadcast(carried), same_slice).select(
-            *df.columns,
-            *(merge(F.col(f"_carried_{c}"), F.col(f"_local_{c}")).alias(f"{c}_before") for c in columns),
-            *(f"{column}_total" for column in columns),
-        )
-    )
+        *(aggregate(column).over(earlier).alias(f"_carried_{column}") for column in columns),
+        *(aggregate(column).over(everywhere).alias(f"_overall_{column}") for column in columns),
+    ).where("_spans")

@@ -1,17 +1,18 @@
 """Planar geometry of GeoJSON areas, computed from a table of their edges."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import BROADCAST_ROWS
+from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize
 from spokewise.sources.geojson import is_readable, polygons_of
 
 # In square degrees: about a square centimetre. Less is rounding noise from a flat ring.
 MIN_AREA = 1e-14
 
+# How many bands of latitude the average edge crosses. Thinner bands mean fewer edges to test per point.
+BANDS_PER_EDGE = 4
+
 
 def polygon_edges(areas: DataFrame, name: str) -> DataFrame:
     """One row per edge of each readable ``geometry_json``, from (``x1``, ``y1``) to (``x2``, ``y2``).
@@ -62,27 +63,41 @@ def with_centroid(areas: DataFrame, name: str) -> DataFrame:
     return areas.join(centroids, name, "left")
 
 
-def locate(points: DataFrame, keep: Sequence[str], areas: DataFrame, name: str) -> DataFrame:
-    """The ``keep`` columns, which must identify a point, and the ``area`` that holds it or null.
+def with_area(points: DataFrame, areas: DataFrame, name: str) -> DataFrame:
+    """Add the ``area`` that holds each ``lat`` and ``lon``, or null. Of several, the first by name wins.
 
-    A point is inside a polygon if a ray going east from it crosses an odd number of edges. Points
-    meet only the edges in their own band of latitude. Of several areas the first by name wins.
+    A point is inside a polygon if a ray going east from it crosses an odd number of edges. Each point
+    looks up the edges in its own band of latitude, so the points need no grouping.
     """
     edges = materialize(polygon_edges(areas, name).where(F.col("y1") != F.col("y2")))
-    n_edges, band_height = edges.agg(F.count("*"), F.avg(F.abs(F.col("y2") - F.col("y1")))).first()
-    band_height = band_height or 1.0
-    # With bands as high as the mean edge, there are at most three rows per edge on average.
-    bands = F.sequence(F.floor(F.col("y1") / band_height), F.floor(F.col("y2") / band_height))
-    banded = edges.withColumn("band", F.explode(bands))
-    if 3 * n_edges <= BROADCAST_ROWS:
-        banded = F.broadcast(banded)
-
-    lat, lon, x1, y1, x2, y2 = map(F.col, ("lat", "lon", "x1", "y1", "x2", "y2"))
-    crosses = (
-        (F.floor(lat / band_height) == F.col("band"))
-        & (lon >= F.col("west"))
-        & ((y1 > lat) != (y2 > lat))
-        & (lon < x1 + (lat - y1) / (y2 - y1) * (x2 - x1))
+    (mean_height,) = edges.agg(F.avg(F.abs(F.col("y2") - F.col("y1")))).first()
+    band_height = (mean_height or 1.0) / BANDS_PER_EDGE
+    lat, lon = F.col("lat"), F.col("lon")
+
+    def crosses_ray(edge: Column) -> Column:
+        x1, y1, x2, y2 = (edge[corner] for corner in ("x1", "y1", "x2", "y2"))
+        return ((y1 > lat) != (y2 > lat)) & (lon < x1 + (lat - y1) / (y2 - y1) * (x2 - x1))
+
+    def area_if_inside(polygon: Column) -> Column:
+        in_reach = lon.between(polygon["west"], polygon["east"])
+        return F.when(in_reach & (F.size(F.filter(polygon["edges"], crosses_ray)) % 2 == 1), polygon["area"])
+
+    banded = points.withColumn("_band", F.floor(lat / band_height))
+    candidates = lookup(banded, materialize(_bands(edges, band_height)), ["_band"])
+    return candidates.select(*points.columns, F.array_min(F.transform("_polygons", area_if_inside)).alias("area"))
+
+
+def _bands(edges: DataFrame, band_height: float) -> DataFrame:
+    """Per band of latitude, the polygons that reach into it, each with its extent and its edges there."""
+    crossed = F.sequence(F.floor(F.col("y1") / band_height), F.floor(F.col("y2") / band_height))
+    polygons = (
+        edges.withColumn("_band", F.explode(crossed))
+        .repartition("_band")
+        .groupBy("_band", "area", "part")
+        .agg(
+            F.min(F.least("x1", "x2")).alias("west"),
+            F.max(F.greatest("x1", "x2")).alias("east"),
+            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
+        )
     )
-    crossings = points.join(banded, crosses, "left").groupBy(*keep, "area", "part").count()
-    return crossings.groupBy(*keep).agg(F.min(F.when(F.col("count") % 2 == 1, F.col("area"))).alias("area"))
+    return polygons.groupBy("_band").agg(F.collect_list(F.struct("area", "west", "east", "edges")).alias("_polygons"))

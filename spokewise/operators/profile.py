@@ -1,14 +1,16 @@
 """Whole-table profiles. Columns are chosen by type, so any table can be profiled."""
 
-from itertools import combinations_with_replacement, product
+from functools import reduce
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spokewise.functions.values import as_column, finite_or_null, is_missing
+from spokewise.functions.values import as_column, finite_or_null, is_missing, or_zero
 from spokewise.operators.distribution import describe
 from spokewise.operators.frequency import stack
+from spokewise.runtime import constant_rows
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -19,27 +21,31 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_table(df: DataFrame) -> DataFrame:
     """The statistics of :func:`describe` for every numeric column, one row per ``variable``."""
     names = _require_numeric(df)
-    cells = df.select(stack({name: as_column(name).cast("double") for name in names}))
-    variables = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("variable"))
-    return variables.join(describe(cells, "value", ["variable"]), "variable", "left").fillna(0, ["n"])
+    cells = df.select(F.posexplode(F.array(*(as_column(name).cast("double") for name in names))))
+    variables = constant_rows(df.sparkSession, F.posexplode(F.lit(names)).alias("pos", "variable"))
+    return variables.join(describe(cells, "col", ["pos"]), "pos", "left").drop("pos").fillna(0, ["n"])
 
 
 def column_info(df: DataFrame) -> DataFrame:
-    """Per column its place, its type and the exact numbers of rows, present cells and distinct values."""
-    tallies = []
-    for place, field in enumerate(df.schema, start=1):
+    """Per column its place, its type and the exact numbers of rows, present cells and distinct values.
+
+    Columns of one type are counted together, as narrow rows of place and value. Each column is read once.
+    """
+    by_type: dict[str, dict[int, Column]] = {}
+    for ordinal, field in enumerate(df.schema, start=1):
         present = F.when(~is_missing(field), as_column(field.name))
-        tallies.append(
-            F.struct(
-                F.lit(field.name).alias("variable"),
-                F.lit(place).alias("ordinal"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count("*").alias("n_rows"),
-                F.count(present).alias("n_present"),
-                F.count_distinct(present).alias("n_distinct"),
-            )
-        )
-    return df.agg(F.array(*tallies).alias("columns")).select(F.inline("columns"))
+        by_type.setdefault(field.dataType.simpleString(), {})[ordinal] = present
+    tallies = reduce(DataFrame.union, (_tally_values(df, cells) for cells in by_type.values()))
+    described = [F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind")) for name, kind in df.dtypes]
+    columns = df.agg(F.count("*").alias("n_rows")).select("n_rows", stack(dict(enumerate(described, 1)), "ordinal"))
+    return columns.join(tallies, "ordinal", "left").select(
+        F.col("value.name").alias("variable"),
+        "ordinal",
+        F.col("value.kind").alias("data_type"),
+        "n_rows",
+        or_zero("n_present").alias("n_present"),
+        or_zero("n_distinct").alias("n_distinct"),
+    )
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:
@@ -52,15 +58,29 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     # Measuring from each column's minimum keeps the digits that a large common offset would cost.
     minima = df.agg(*(F.min(finite_or_null(name)) for name in names)).first()
     shifted = df.select(*(_shift(name, minimum).alias(name) for name, minimum in zip(names, minima)))
-    pairs = list(combinations_with_replacement(names, 2))
-    results = shifted.agg(F.array(*(_correlate(a, b) for a, b in pairs)).alias("results"))
-    place = {ordered: number for number, pair in enumerate(pairs) for ordered in (pair, pair[::-1])}
+    pairs = dict(enumerate(combinations_with_replacement(names, 2)))
+    values = {number: F.struct(as_column(a).alias("x"), as_column(b).alias("y")) for number, (a, b) in pairs.items()}
+    points = shifted.select(stack(values, "pair")).select("pair", "value.*").dropna()
+
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = points.groupBy("pair").agg(F.count("*").alias("n_pairs"), F.when(varies, coefficient).alias("r"))
+
     cells = [
-        F.struct(F.lit(a).alias("variable_a"), F.lit(b).alias("variable_b"), F.lit(place[a, b]).alias("place"))
-        for a, b in product(names, repeat=2)
+        F.struct(F.lit(number).alias("pair"), F.lit(a).alias("variable_a"), F.lit(b).alias("variable_b"))
+        for number, pair in pairs.items()
+        for a, b in dict.fromkeys([pair, pair[::-1]])
     ]
-    matrix = results.select("results", F.inline(F.array(*cells)))
-    return matrix.withColumn("result", F.get("results", "place")).select("variable_a", "variable_b", "result.*")
+    matrix = constant_rows(df.sparkSession, F.inline(F.array(*cells))).join(measured, "pair", "left")
+    # Rounding can leave the diagonal a hair off 1, and carry a perfect fit beyond it.
+    is_perfect = (F.col("variable_a") == F.col("variable_b")) | (F.abs("r") > 1)
+    correlation = F.when(is_perfect, F.signum("r")).otherwise(F.col("r"))
+    return matrix.select("variable_a", "variable_b", or_zero("n_pairs").alias("n_pairs"), correlation.alias("correlation"))
+
+
+def _tally_values(df: DataFrame, cells: dict[int, Column]) -> DataFrame:
+    values = df.select(stack(cells, "ordinal")).where(F.col("value").isNotNull()).groupBy("ordinal", "value").count()
+    return values.groupBy("ordinal").agg(F.sum("count").alias("n_present"), F.count("*").alias("n_distinct"))
 
 
 def _shift(name: str, minimum: object) -> Column:
@@ -68,14 +88,6 @@ def _shift(name: str, minimum: object) -> Column:
     return F.coalesce(F.try_subtract(value, F.lit(minimum)).cast("double"), value.cast("double") - minimum)
 
 
-def _correlate(a: str, b: str) -> Column:
-    both = as_column(a).isNotNull() & as_column(b).isNotNull()
-    x, y = F.when(both, as_column(a)), F.when(both, as_column(b))
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    coefficient = F.lit(1.0) if a == b else F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.struct(F.count(x).alias("n_pairs"), F.when(varies, coefficient).alias("correlation"))
-
-
 def _require_numeric(df: DataFrame) -> list[str]:
     names = numeric_columns(df)
     if not names:

@@ -1,12 +1,12 @@
 """Joins by great-circle distance between tables that have valid ``lat`` and ``lon``.
 
 Positions become unit vectors and space is cut into cubes two radii wide, so a probe meets its targets
-through an equi-join on eight cells, anywhere on the globe. A cell that would cost one task too many
-distance tests is halved along each axis, again and again. When only totals are wanted, a crowded
-cell that lies wholly within reach is taken as one bunch instead of being paired off.
+through an equi-join on at most eight cells, anywhere on the globe. Crowded cells are split:
+:func:`pairs_within` deals their targets into shards, and :func:`bunches_within` halves them until most
+parts lie wholly in or out of a probe's reach, so that their targets need not be paired off at all.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,22 +15,51 @@ from pyspark.sql import functions as F
 from spokewise.functions.geo import chord_to_km, longest_chord, unit_vector
 from spokewise.functions.values import add_up
 from spokewise.operators.joins import lookup
-from spokewise.runtime import materialize
+from spokewise.runtime import materialize, spread
 
-TESTS_PER_CELL = 2_000_000
+SITES_PER_SHARD = 256
+TESTS_PER_CELL = 1_000_000
 MAX_HALVINGS = 24
 
 CELL = ["_cell_x", "_cell_y", "_cell_z"]
 PROBE = ["_probe_x", "_probe_y", "_probe_z"]
 TARGET = ["_target_x", "_target_y", "_target_z"]
+MIXED = "mixed"
 
 Measures = Mapping[str, Callable[[str], Column]]
 
 
-def pairs_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """Each probe with the other columns of every target within the radius, and ``distance_km``."""
-    pairs = _reach(probes, targets, radius_km, by=(), measures={})
-    return pairs.withColumn("distance_km", chord_to_km(F.sqrt("_squared"))).drop("_squared")
+def pairs_within(sites: DataFrame, radius_km: float) -> DataFrame:
+    """``id``, ``neighbour_id`` and ``distance_km`` of all ordered pairs of sites within the radius.
+
+    Sites with the same non-null ``name`` make no pair. Where many of them crowd a cell, they get shards
+    of their own that their namesakes skip, so they are not even tested against each other.
+    """
+    chord = longest_chord(radius_km)
+    named = sites.select("id", F.concat(F.lit("named "), "name").alias("_name"), "lat", "lon")
+    targets = _in_own_cell(_as_targets(named), _cell_side(chord))
+    crowds = materialize(_shard_counts(targets))
+
+    family = F.when(F.map_contains_key("_shards", F.col("_name")), F.col("_name")).otherwise(MIXED)
+    dealt = lookup(targets, crowds, CELL).select(
+        *CELL,
+        family.alias("_family"),
+        F.pmod(F.xxhash64("id"), F.coalesce(F.col("_shards")[family], F.lit(1))).alias("_shard"),
+        F.col("id").alias("neighbour_id"),
+        F.col("_name").alias("_neighbour_name"),
+        *TARGET,
+    )
+    families = F.explode(F.coalesce("_shards", F.create_map(F.lit(MIXED), F.lit(1).cast("long"))))
+    asking = (
+        lookup(_in_surrounding_cells(named, chord), crowds, CELL)
+        .select("id", "_name", *PROBE, *CELL, families.alias("_family", "_count"))
+        .where(~F.col("_family").eqNullSafe(F.col("_name")))
+        .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
+    )
+    key, squared = [*CELL, "_family", "_shard"], _squared_distance()
+    differ = (F.col("id") != F.col("neighbour_id")) & F.coalesce(F.col("_name") != F.col("_neighbour_name"), F.lit(True))
+    pairs = _meet(asking, dealt, key).where(differ & (squared <= chord**2))
+    return pairs.select("id", "neighbour_id", chord_to_km(F.sqrt(squared)).alias("distance_km"))
 
 
 def bunches_within(
@@ -41,65 +70,79 @@ def bunches_within(
     ``measures`` maps a target column to how it is merged, such as ``F.sum`` or ``F.min``. The targets
     of one bunch are also within reach of each other. Probes meet only targets that agree in ``by``.
     """
+    chord, key, output = longest_chord(radius_km), [*by, *CELL], [*probes.columns, *measures]
+    side = _cell_side(chord)
     spots = targets.groupBy(*by, "lat", "lon").agg(*(merge(c).alias(c) for c, merge in measures.items()))
-    return _reach(probes, spots, radius_km, by, measures).drop("_squared")
-
-
-def _reach(
-    probes: DataFrame, targets: DataFrame, radius_km: float, by: Sequence[str], measures: Measures
-) -> DataFrame:
-    chord = longest_chord(radius_km)
-    side, key = 2.000001 * chord, [*by, *CELL]
-    targets = targets.withColumns(dict(zip(TARGET, unit_vector()))).drop("lat", "lon")
-    output = [*probes.columns, *(c for c in targets.columns if c not in (*by, *TARGET)), "_squared"]
-    probes = _in_surrounding_cells(probes, chord, side)
+    probes, targets = _in_surrounding_cells(probes, chord), _in_own_cell(_as_targets(spots), side)
 
     def tested(some_probes: DataFrame, some_targets: DataFrame) -> DataFrame:
-        squared = _squared_length(F.col(p) - F.col(t) for p, t in zip(PROBE, TARGET))
-        return some_probes.join(some_targets, key).withColumn("_squared", squared).where(squared <= chord**2)
+        return _meet(some_probes, some_targets, key).where(_squared_distance() <= chord**2).select(*output)
 
     found = []
-    targets = targets.withColumns(_target_cell(side))
     for _ in range(MAX_HALVINGS):
-        crowded = _crowded_cells(probes, targets, key, min_targets=1 if measures else 2)
+        crowded = materialize(_crowded_cells(probes, targets, key))
         if crowded.isEmpty():
             break
         side /= 2
-        inside = materialize(lookup(targets, materialize(crowded), key, "left_semi"))
-        boxes = materialize(_boxes(inside, key, side, measures))
-        boxed = materialize(lookup(probes, boxes, key))
-        found.append(tested(boxed.where(F.col("_halves").isNull()).select(*probes.columns), targets))
+        inside = materialize(lookup(targets, crowded, key, "left_semi"))
+        boxes = materialize(crowded.withColumn("_crowded", F.lit(True)).join(_boxes(inside, key, side, measures), key, "left"))
+        boxed = lookup(probes, boxes, key)
+        calm = boxed.where(F.col("_crowded").isNull()).select(*probes.columns)
+        found.append(tested(calm, lookup(targets, crowded, key, "left_anti")))
+
         nearest, farthest, diagonal = _squared_box_distances()
-        whole = (F.greatest(farthest, diagonal) <= chord**2) & F.lit(bool(measures))
-        if measures:
-            found.append(boxed.where(whole).withColumn("_squared", farthest))
-        halved = boxed.where((nearest <= chord**2) & ~whole).drop(*CELL).select("*", F.inline("_halves"))
-        probes, targets = halved.select(*probes.columns), inside.withColumns(_target_cell(side))
-    found.append(tested(probes, targets))
-    return reduce(DataFrame.unionByName, (part.select(*output) for part in found))
+        is_whole = F.greatest(farthest, diagonal) <= chord**2
+        found.append(boxed.where(is_whole).select(*output))
+        halved = boxed.where((nearest <= chord**2) & ~is_whole).drop(*CELL).select("*", F.inline("_halves"))
+        probes, targets = materialize(halved.select(*probes.columns)), _in_own_cell(inside, side)
+    return reduce(DataFrame.unionByName, [*found, tested(probes, targets)])
+
+
+def _cell_side(chord: float) -> float:
+    return 2.000001 * chord
+
+
+def _as_targets(points: DataFrame) -> DataFrame:
+    return points.withColumns(dict(zip(TARGET, unit_vector()))).drop("lat", "lon")
 
 
-def _in_surrounding_cells(probes: DataFrame, chord: float, side: float) -> DataFrame:
+def _in_own_cell(targets: DataFrame, side: float) -> DataFrame:
+    return targets.withColumns(_target_cell(side))
+
+
+def _target_cell(side: float) -> dict[str, Column]:
+    return {cell: F.floor(F.col(axis) / side) for cell, axis in zip(CELL, TARGET)}
+
+
+def _in_surrounding_cells(probes: DataFrame, chord: float) -> DataFrame:
     """Each probe once for each of the eight cells that its ball can overlap."""
-    cornered = probes.withColumns(dict(zip(PROBE, unit_vector()))).withColumn(
-        "_corner", F.explode(F.lit(list(range(8))))
-    )
+    placed = probes.withColumns(dict(zip(PROBE, unit_vector())))
     cells = {
-        cell: F.floor((F.col(axis) - chord) / side) + F.bit_get("_corner", F.lit(bit))
+        cell: F.floor((F.col(axis) - chord) / _cell_side(chord)) + F.bit_get("_corner", F.lit(bit))
         for bit, (cell, axis) in enumerate(zip(CELL, PROBE))
     }
-    return cornered.withColumns(cells).drop("_corner")
+    return placed.withColumn("_corner", F.explode(F.lit(list(range(8))))).withColumns(cells).drop("_corner")
 
 
-def _target_cell(side: float) -> dict[str, Column]:
-    return {cell: F.floor(F.col(axis) / side) for cell, axis in zip(CELL, TARGET)}
+def _meet(probes: DataFrame, targets: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Spark sizes a side before its rows are multiplied, and so must not pick a broadcast by itself.
+    return spread(probes, *key).join(spread(targets, *key).hint("merge"), list(key))
+
 
+def _shard_counts(targets: DataFrame) -> DataFrame:
+    """For each crowded cell, a map from family to number of shards. A family is one frequent name, or the rest."""
+    names = targets.groupBy(*CELL, "_name").agg(F.count("*").alias("n"))
+    family = F.coalesce(F.when(F.col("n") > SITES_PER_SHARD, F.col("_name")), F.lit(MIXED)).alias("family")
+    families = names.groupBy(*CELL, family).agg(F.ceil(F.sum("n") / SITES_PER_SHARD).alias("shards"))
+    shards = F.map_from_entries(F.collect_list(F.struct("family", "shards"))).alias("_shards")
+    return families.groupBy(*CELL).agg(shards, F.max("shards").alias("most")).where(F.col("most") > 1).drop("most")
 
-def _crowded_cells(probes: DataFrame, targets: DataFrame, key: Sequence[str], min_targets: int) -> DataFrame:
+
+def _crowded_cells(probes: DataFrame, targets: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The cells with too many tests for one task, or with too many rows on one side alone."""
     sides = probes.select(*key, F.lit(False).alias("_is_target")).union(targets.select(*key, F.lit(True)))
-    n_targets, n_probes = F.count_if("_is_target"), F.count_if(~F.col("_is_target"))
-    is_crowded = (n_targets >= min_targets) & (n_probes.cast("double") * n_targets > TESTS_PER_CELL)
-    return sides.groupBy(*key).agg(is_crowded.alias("_crowded")).where("_crowded").select(*key)
+    load = (F.count_if("_is_target") + 1.0) * (F.count_if(~F.col("_is_target")) + 1.0)
+    return sides.groupBy(*key).agg(load.alias("_load")).where(F.col("_load") > TESTS_PER_CELL).select(*key)
 
 
 def _boxes(targets: DataFrame, key: Sequence[str], half_side: float, measures: Measures) -> DataFrame:
@@ -113,6 +156,10 @@ def _boxes(targets: DataFrame, key: Sequence[str], half_side: float, measures: M
     )
 
 
+def _squared_distance() -> Column:
+    return _squared_length(F.col(probe) - F.col(target) for probe, target in zip(PROBE, TARGET))
+
+
 def _squared_box_distances() -> tuple[Column, Column, Column]:
     """From the probe to the box's nearest and farthest points, and across the box."""
     axes = [(F.col(p), F.col(f"{t}_low"), F.col(f"{t}_high")) for p, t in zip(PROBE, TARGET)]
@@ -123,5 +170,5 @@ def _squared_box_distances() -> tuple[Column, Column, Column]:
     )
 
 
-def _squared_length(parts) -> Column:
+def _squared_length(parts: Iterable[Column]) -> Column:
     return add_up(part * part for part in parts)

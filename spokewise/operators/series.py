@@ -7,30 +7,31 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import hour_number, hour_start
 from spokewise.functions.values import or_zero
+from spokewise.operators.frequency import count_ids
 from spokewise.runtime import materialize, spread
 
 TIME = "fecha_hora"
+HOURS_PER_TASK = 250_000
 
 
 class BrokenSeriesError(ValueError):
     """An hourly series skips or repeats an hour."""
 
 
-def hourly_series(df: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count ``events`` per group for every clock hour ``fecha_hora`` from the first time to the last.
+def hourly_series(df: DataFrame, identifier: str, time: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count distinct ids as ``events`` for every clock hour ``fecha_hora`` from the first time to the last.
 
-    All groups cover the same hours. The length of a series depends on the calendar, not on the rows.
+    Every ``by`` group covers the same hours. The length of a series depends on the calendar, not on the rows.
     """
-    timed = df.where(F.col(time).isNotNull())
-    counts = materialize(timed.groupBy(*by, hour_number(time).alias("_hour")).count())
+    counts = materialize(count_ids(df.withColumn("_hour", hour_number(time)), identifier, [*by, "_hour"]))
     first, last = counts.agg(or_zero(F.min("_hour")), F.coalesce(F.max("_hour"), F.lit(-1))).first()
     if by:
         every_hour = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_hour")
         hours = spread(counts.select(*by).distinct(), *by).select(*by, every_hour)
     else:
-        hours = df.sparkSession.range(first, last + 1, numPartitions=1).toDF("_hour")
-    series = hours.join(counts, [*by, "_hour"], "left")
-    return series.select(*by, hour_start("_hour").alias(TIME), or_zero("count").alias("events"))
+        hours = df.sparkSession.range(first, last + 1, numPartitions=1 + (last - first + 1) // HOURS_PER_TASK)
+    series = hours.toDF(*by, "_hour").join(counts, [*by, "_hour"], "left")
+    return series.select(*by, hour_start("_hour").alias(TIME), or_zero("n").alias("events"))
 
 
 def check_gapless(series: DataFrame) -> None:

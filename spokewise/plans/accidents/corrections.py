@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.sources.deliveries import named_deliveries
-from spokewise.sources.incremental import Journal, MergedTable, id_bucket
-from spokewise.sources.schemas import column_types
+from spokewise.sources.incremental import MergedTable, OncePerId, id_bucket
 from spokewise.sources.tables import conform
 from spokewise.sources.workspace import Workspace
 
-REPORT_COLUMNS = list(column_types("cyclist_accidents"))
 CASE_KEY = ["unfiled", "case_no"]
 
 
@@ -27,15 +25,15 @@ class AccidentCases:
     """The stored table of cases: the current report in full, with ``first_id`` and ``versions``."""
 
     def __init__(self, workspace: Workspace):
-        self._journal = Journal(workspace, "interim/accident_filings", "id")
         self._table = MergedTable(workspace, "interim/accident_cases", case_bucket(), self._combine)
+        self._reports = OncePerId(self._table, "id", self._as_cases)
 
     def merge(self, reports: DataFrame, delivery_name: str) -> None:
         """Merge a delivery. Deliveries may come in any order, overlap or come twice."""
-        self._journal.admit(conform(reports, "cyclist_accidents"), delivery_name)
-        self._journal.catch_up(self._table, self._as_cases)
+        self._reports.deliver(conform(reports, "cyclist_accidents"), delivery_name)
 
     def read(self) -> DataFrame:
+        """Scan the cases as of the last finished merge."""
         return self._table.read()
 
     @staticmethod
@@ -44,12 +42,11 @@ class AccidentCases:
 
     @staticmethod
     def _combine(cases: DataFrame) -> DataFrame:
-        merged = cases.groupBy(*case_key()).agg(
-            F.max_by(F.struct(*REPORT_COLUMNS), "id").alias("current"),
-            F.min("first_id").alias("first_id"),
-            F.sum("versions").alias("versions"),
+        # The winners are picked from the keys alone. The wide rows move by id, which no hot folio can skew.
+        winners = cases.groupBy(*case_key()).agg(
+            F.max("id").alias("id"), F.min("first_id").alias("first_id"), F.sum("versions").alias("versions")
         )
-        return merged.select("current.*", "first_id", "versions")
+        return cases.drop("first_id", "versions").join(winners.drop(*CASE_KEY), "id")
 
 
 def accidents_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from spokewise.functions.values import round_half_even, rounded_percent
 from spokewise.operators.frequency import count_by
 from spokewise.operators.kmeans import refine_centres
 from spokewise.operators.nearest import with_nearest_on_globe
-from spokewise.operators.polygons import locate, with_centroid
+from spokewise.operators.polygons import with_area, with_centroid
 from spokewise.plans.inputs import accidents_with_borough, placed_accidents, placed_stations
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
@@ -50,7 +50,7 @@ def accidents_borough_location_check(spark: SparkSession, data_dir: str) -> Data
         F.when(placed, F.col("coordena_1")).alias("lat"),
         F.when(placed, F.col("coordenada")).alias("lon"),
     )
-    located = locate(points, ["id", "stated_borough", "placed"], read_table(spark, data_dir, "boroughs"), "nomgeo")
+    located = with_area(points, read_table(spark, data_dir, "boroughs"), "nomgeo")
     verdict = (
         F.when(~F.col("placed"), "no_position")
         .when(F.col("area").isNull(), "outside")

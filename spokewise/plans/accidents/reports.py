@@ -7,8 +7,9 @@ from spokewise.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, clock_hour,
 from spokewise.functions.recode import recode
 from spokewise.functions.text import classify, contains_any, parse_rounded
 from spokewise.functions.values import quotient, rate, rounded_percent
-from spokewise.operators.frequency import count_by, level_counts, rank_counts, value_counts
-from spokewise.plans.inputs import code_book, unique_trips
+from spokewise.operators.frequency import count_by, count_ids, fill_counts, rank_counts, recount, stack, value_counts
+from spokewise.plans.inputs import code_book
+from spokewise.runtime import constant_rows
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
@@ -36,6 +37,9 @@ INJURY_CLASSES = {
 }
 RARE_CLASS_ROWS = 5
 
+# The first and last ordinal of each calendar dimension.
+CALENDAR_ORDINALS = {"month": (1, 12), "weekday": (1, 7), "hour": (0, 23)}
+
 # Words by which an injury description reports a death.
 DEATH_WORDS = ["muerte", "deceso"]
 
@@ -46,12 +50,16 @@ def accidents_calendar_report(spark: SparkSession, data_dir: str, out_dir: str |
     Writes ``processed/accidents_calendar``.
     """
     accidents = code_book(spark, data_dir, "dia").decode(read_table(spark, data_dir, "cyclist_accidents"))
-    ordinals = accidents.select(
-        name_ordinal("mes", MONTH_NAMES).alias("month"),
-        name_ordinal("dia", WEEKDAY_NAMES).alias("weekday"),
-        clock_hour("hora").alias("hour"),
+    texts = value_counts(accidents, {"month": F.col("mes"), "weekday": F.col("dia"), "hour": F.col("hora")})
+    dimension = F.col("variable")
+    ordinal = (
+        F.when(dimension == "month", name_ordinal("value", MONTH_NAMES))
+        .when(dimension == "weekday", name_ordinal("value", WEEKDAY_NAMES))
+        .otherwise(clock_hour("value"))
     )
-    counts = level_counts(ordinals, {"month": range(1, 13), "weekday": range(1, 8), "hour": range(24)})
+    ranges = {name: F.sequence(F.lit(first), F.lit(last)) for name, (first, last) in CALENDAR_ORDINALS.items()}
+    levels = constant_rows(spark, stack(ranges)).withColumn("value", F.explode("value"))
+    counts = fill_counts(recount(texts, ordinal), levels)
     report = counts.toDF("dimension", "ordinal", "accidents").sortWithinPartitions("dimension", "ordinal")
     return Workspace(spark, out_dir).write(report, "processed/accidents_calendar")
 
@@ -83,8 +91,7 @@ def accidents_injury_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def accidents_age_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count injured cyclists by age in whole years, and mark the ten most frequent ages."""
     texts = value_counts(read_table(spark, data_dir, "cyclist_accidents"), ["edad_lesio"])
-    ages = texts.groupBy("variable", parse_rounded("value").alias("value")).agg(F.sum("n").alias("n"))
-    return rank_counts(ages.dropna()).select(
+    return rank_counts(recount(texts, parse_rounded("value"))).select(
         F.col("value").alias("age"),
         F.col("n").alias("accidents"),
         "rank_no",
@@ -111,14 +118,14 @@ def accidents_per_trip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = read_table(spark, data_dir, "cyclist_accidents").select(
         (F.weekday("fecha_even") * 24 + clock_hour("hora")).alias("slot")
     )
-    trips = unique_trips(spark, data_dir, "started_at").select(
-        (F.weekday("started_at") * 24 + F.hour("started_at")).alias("slot")
+    trips = read_table(spark, data_dir, "bike_trips").select(
+        "trip_id", (F.weekday("started_at") * 24 + F.hour("started_at")).alias("slot")
     )
     week = (
         spark.range(7 * 24, numPartitions=1)
         .toDF("slot")
         .join(count_by(accidents, ["slot"], "accidents"), "slot", "left")
-        .join(count_by(trips, ["slot"], "trips"), "slot", "left")
+        .join(count_ids(trips, "trip_id", ["slot"], "trips"), "slot", "left")
         .fillna(0)
     )
     return week.select(

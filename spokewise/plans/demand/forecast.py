@@ -119,8 +119,8 @@ def region_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     workspace, region = Workspace(spark, out_dir), ["region_id"]
     origins = read_table(spark, data_dir, "stations").select(F.col("station_id").alias("origin_id"), "region_id")
-    trips = lookup(unique_trips(spark, data_dir, "origin_id", "started_at"), origins.dropna(), ["origin_id"], "inner")
-    hours = hourly_series(trips, "started_at", region).withColumn("split", JANUARY_SPLIT.part())
+    trips = lookup(read_table(spark, data_dir, "bike_trips"), origins.dropna(), ["origin_id"], "inner")
+    hours = hourly_series(trips, "trip_id", "started_at", region).withColumn("split", JANUARY_SPLIT.part())
     model = fit_demand(_part(hours, "train"), REGIONAL_TREES, region)
     scored = predict_demand(_part(hours, "test").drop("split"), model, region).fillna(0.0, ["prediction"])
     stored = workspace.write(scored, "processed/region_demand_forecast")

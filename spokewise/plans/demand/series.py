@@ -9,7 +9,7 @@ from spokewise.functions.calendar import calendar_features, in_period, strictly_
 from spokewise.operators.distribution import box_stats
 from spokewise.operators.frequency import stack
 from spokewise.operators.series import TIME, check_gapless, hourly_series
-from spokewise.plans.inputs import unique_trips
+from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
 
@@ -33,7 +33,7 @@ SAMPLE_WEEK = ("2023-01-01", "2023-01-08")
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """``fecha_hora`` and ``events`` for every hour from the first trip's start to the last."""
-    return hourly_series(unique_trips(spark, data_dir, "started_at"), "started_at")
+    return hourly_series(read_table(spark, data_dir, "bike_trips"), "trip_id", "started_at")
 
 
 def with_calendar(series: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geo import has_position
 from spokewise.operators.codebook import CodeBook, label
-from spokewise.operators.frequency import count_by
 from spokewise.sources.tables import read_table
 
 # How far a rider will walk to a station.
@@ -77,8 +76,3 @@ def station_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`flow_counts` of every station id that some trip names."""
     ends = trip_ends(unique_trips(spark, data_dir, "origin_id", "dest_id"))
     return ends.groupBy("station_id").agg(*flow_counts())
-
-
-def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of ``trips`` from each ``origin_id`` to each ``dest_id``."""
-    return count_by(unique_trips(spark, data_dir, "origin_id", "dest_id"), ["origin_id", "dest_id"], "trips")

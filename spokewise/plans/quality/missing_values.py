@@ -63,7 +63,7 @@ def missing_patterns(spark: SparkSession, data_dir: str, columns: list[str] | No
 
 def missing_spans(spark: SparkSession, data_dir: str, span_rows: int = 500) -> DataFrame:
     """Show how missing rider ages are spread along the trip sequence, in blocks of 500 rows."""
-    return missing.spans(read_table(spark, data_dir, "bike_trips"), "rider_age", ["trip_id"], span_rows)
+    return missing.spans(read_table(spark, data_dir, "bike_trips"), "rider_age", "trip_id", span_rows)
 
 
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spokewise.functions.calendar import from_epoch_seconds
 from spokewise.functions.text import parse_digits
 from spokewise.runtime import materialize
-from spokewise.sources.deliveries import named_deliveries
 from spokewise.sources.incremental import MergedTable, id_bucket
 from spokewise.sources.station_feed import flatten_feed, is_placeholder, real_entries, unreadable_fetches
 from spokewise.sources.tables import read_table
@@ -44,8 +43,9 @@ class StationRegister:
     def __init__(self, workspace: Workspace, stations: DataFrame):
         """Open the stored register, starting it from ``stations`` if it does not exist yet."""
         self._table = MergedTable(workspace, "interim/station_register", id_bucket("station_id"), self._combine)
-        unstamped = stations.select("station_id", *STATION_VALUES, F.lit(None).cast(STAMP).alias("stamp"))
-        self._table.merge(unstamped, change_no=0)
+        if self._table.next_change_no() == 0:
+            unstamped = stations.select("station_id", *STATION_VALUES, F.lit(None).cast(STAMP).alias("stamp"))
+            self._table.merge(unstamped, change_no=0)
 
     def merge(self, fetches: DataFrame) -> None:
         """Insert and update stations from a delivery of fetches. No station is deleted."""
@@ -53,7 +53,7 @@ class StationRegister:
         updates = entries.dropna(subset=["station_id", "last_updated"]).select(
             "station_id", *STATION_VALUES, F.struct("last_updated", "fetch_id", "entry_no").alias("stamp")
         )
-        self._table.merge(updates, self._table.last_merged() + 1)
+        self._table.merge(materialize(self._combine(updates)), self._table.next_change_no())
 
     def read(self) -> DataFrame:
         """Every station with the ``fetch_id`` that its values come from, null if none."""
@@ -72,8 +72,7 @@ def station_register_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     stations = read_table(spark, data_dir, "stations")
     register = StationRegister(Workspace(spark, out_dir), stations)
-    for fetches in named_deliveries(spark, data_dir, "station_feed").values():
-        register.merge(fetches)
+    register.merge(read_table(spark, data_dir, "station_feed"))
     before = stations.select("station_id", F.struct(*STATION_VALUES).alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")

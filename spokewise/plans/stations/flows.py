@@ -1,18 +1,21 @@
 """Departures and arrivals per station."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import month_number, month_start
-from spokewise.functions.values import or_zero
-from spokewise.operators.ordering import EARLIER_ROWS, with_rank
+from spokewise.operators.balance import daily_swings
+from spokewise.operators.ordering import with_rank
 from spokewise.plans.inputs import FLOW_COLUMNS, TRIP_END_COLUMNS, flow_counts, station_events, trip_ends, unique_trips
 from spokewise.runtime import in_parallel, materialize
 from spokewise.sources.deliveries import named_deliveries
-from spokewise.sources.incremental import Journal, MergedTable, summing
+from spokewise.sources.incremental import MergedTable, OncePerId, summing
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
+# A station with more events than this could have a day that is too long to sort in one task.
+HUB_EVENTS = 500_000
+
 
 def ranked_flows(events: DataFrame, stations: DataFrame) -> DataFrame:
     """The registered stations that have events, with position, capacity and rank by use."""
@@ -41,25 +44,25 @@ def station_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None
 class MonthlyFlows:
     """Stored departures and arrivals per station and month. A merge rewrites only the months it touches."""
 
-    KEY = ["station_id", "month_start"]
+    KEY = ("station_id", "month_start")
 
     def __init__(self, workspace: Workspace):
-        self._journal = Journal(workspace, "interim/monthly_flow_trips", "trip_id")
         self._table = MergedTable(
             workspace, "processed/station_flows_monthly", month_number("month_start"), summing(self.KEY)
         )
+        self._trips = OncePerId(self._table, "trip_id", self._monthly_counts)
 
     def merge(self, trips: DataFrame, delivery_name: str) -> None:
         """Merge a delivery. Its trips may be months late or may have been delivered before."""
-        self._journal.admit(trips.select("trip_id", *TRIP_END_COLUMNS), delivery_name)
-        self._journal.catch_up(self._table, self._monthly_counts)
+        self._trips.deliver(trips.select("trip_id", *TRIP_END_COLUMNS), delivery_name)
 
     def read(self) -> DataFrame:
+        """Scan the counts as of the last finished merge."""
         return self._table.read()
 
     def _monthly_counts(self, trips: DataFrame) -> DataFrame:
         ends = trip_ends(trips).dropna().withColumn("month_start", month_start("at"))
-        return ends.groupBy(self.KEY).agg(*flow_counts())
+        return materialize(ends.groupBy(*self.KEY).agg(*flow_counts()))
 
 
 def station_flows_monthly_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,38 +77,9 @@ def station_flows_monthly_merge(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per station and day how far the stock of bikes swings, and if the docks can absorb that.
-
-    The running balance is taken within each minute and then across a day's minutes, so that even a
-    hub's day is never sorted in one task.
-    """
-    ends = trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna()
-    net = F.col("destination") - F.col("origin")
-    instants = (
-        ends.groupBy("station_id", "at")
-        .agg(*flow_counts())
-        .withColumns({"event_date": F.col("at").cast("date"), "minute": F.hour("at") * 60 + F.minute("at")})
-        .withColumns({"highest": net, "lowest": net})
-    )
-    day = ["station_id", "event_date"]
-    days = _chain_balances(_chain_balances(instants, [*day, "minute"], "at"), day, "minute")
-    swing = F.greatest("highest", F.lit(0)) - F.least("lowest", F.lit(0))
-    return days.join(read_table(spark, data_dir, "stations"), "station_id").select(
-        *day,
-        F.col("origin").alias("departures"),
-        F.col("destination").alias("arrivals"),
-        swing.alias("swing"),
-        (swing > F.col("capacity")).alias("over_capacity"),
-    )
-
-
-def _chain_balances(periods: DataFrame, by: list[str], order_by: str) -> DataFrame:
-    """Join consecutive periods into one; ``highest`` and ``lowest`` count from a period's own start."""
-    earlier = Window.partitionBy(by).orderBy(order_by).rowsBetween(*EARLIER_ROWS)
-    opened = periods.withColumn("opening", or_zero(F.sum(F.col("destination") - F.col("origin")).over(earlier)))
-    return opened.groupBy(by).agg(
-        F.sum("origin").alias("origin"),
-        F.sum("destination").alias("destination"),
-        F.max(F.col("opening") + F.col("highest")).alias("highest"),
-        F.min(F.col("opening") + F.col("lowest")).alias("lowest"),
-    )
+    """Measure per station and day how far the stock of bikes swings, and if the docks can absorb that."""
+    uploaded_ends = trip_ends(read_table(spark, data_dir, "bike_trips")).groupBy("station_id").count()
+    hubs = materialize(uploaded_ends.where(F.col("count") > HUB_EVENTS).select("station_id"))
+    days = daily_swings(trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna(), "station_id", hubs)
+    docks = read_table(spark, data_dir, "stations").select("station_id", "capacity")
+    return days.join(docks, "station_id").select(*days.columns, (F.col("swing") > F.col("capacity")).alias("over_capacity"))

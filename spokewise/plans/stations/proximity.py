@@ -7,8 +7,8 @@ from spokewise.functions.values import or_zero, percent, rate
 from spokewise.operators.distribution import count_histogram
 from spokewise.operators.joins import lookup
 from spokewise.operators.nearest import with_nearest_on_globe
-from spokewise.operators.neighbours import neighbour_counts, neighbour_pairs, with_chain_group
-from spokewise.operators.radius import bunches_within
+from spokewise.operators.neighbours import neighbour_counts, with_chain_group
+from spokewise.operators.radius import bunches_within, pairs_within
 from spokewise.plans.inputs import WALK_KM, placed_accidents, placed_stations, station_events, station_systems
 from spokewise.runtime import materialize
 from spokewise.sources.tables import read_table
@@ -36,7 +36,7 @@ def station_neighbour_histogram(spark: SparkSession, data_dir: str, radius_km: f
 
 def station_radius_pairs(spark: SparkSession, data_dir: str, radius_km: float = WALK_KM) -> DataFrame:
     """List every station's neighbours within 300 m with their distances, nearest first."""
-    pairs = neighbour_pairs(_sites(spark, data_dir), radius_km).withColumnRenamed("id", "station_id")
+    pairs = pairs_within(_sites(spark, data_dir), radius_km).withColumnRenamed("id", "station_id")
     nearest_first = Window.partitionBy("station_id").orderBy("distance_km", "neighbour_id")
     return pairs.withColumn("rank_no", F.row_number().over(nearest_first).cast("long"))
 

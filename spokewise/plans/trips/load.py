@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.calendar import month_number, seconds_between
 from spokewise.functions.values import nan_to_null, or_zero
 from spokewise.operators.joins import lookup
-from spokewise.runtime import cached, in_parallel
+from spokewise.runtime import in_parallel
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
@@ -15,12 +15,12 @@ class UnbalancedLoadError(RuntimeError):
     """The stored trips and the dropped copies do not add up to the input."""
 
 
-def validate_trips(uploads: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per trip, with its number of ``copies``, ``start_date``, ``duration_s`` and ``status``."""
-    trips = uploads.groupBy(*uploads.columns).agg(F.count("*").alias("copies"))
+def with_status(uploads: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``status``: ``ok``, or the first check of stations and times that the upload fails."""
+    checked = uploads
     for end in ("origin_id", "dest_id"):
         registered = stations.select(F.col("station_id").alias(end), F.lit(True).alias(f"known_{end}"))
-        trips = lookup(trips, registered, [end])
+        checked = lookup(checked, registered, [end])
     status = (
         F.when(F.col("started_at").isNull(), "no_start")
         .when(F.col("known_origin_id").isNull(), "unknown_origin")
@@ -29,12 +29,18 @@ def validate_trips(uploads: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.col("ended_at") < F.col("started_at"), "ends_before_start")
         .otherwise("ok")
     )
-    return trips.withColumn("rider_age", nan_to_null("rider_age")).select(
-        *uploads.columns,
-        F.col("started_at").cast("date").alias("start_date"),
-        F.floor(seconds_between("started_at", "ended_at")).alias("duration_s"),
-        status.alias("status"),
-        "copies",
+    return checked.select(*uploads.columns, status.alias("status"))
+
+
+def as_trips(uploads: DataFrame) -> DataFrame:
+    """One row per trip, with its number of ``copies``, ``start_date`` and ``duration_s``; NaN becomes null."""
+    trips = uploads.groupBy(*uploads.columns).agg(F.count("*").alias("copies"))
+    return trips.withColumns(
+        {
+            "rider_age": nan_to_null("rider_age"),
+            "start_date": F.col("started_at").cast("date"),
+            "duration_s": F.floor(seconds_between("started_at", "ended_at")),
+        }
     )
 
 
@@ -46,15 +52,16 @@ def trips_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     workspace, is_ok = Workspace(spark, out_dir), F.col("status") == "ok"
     uploads = read_table(spark, data_dir, "bike_trips")
-    with cached(validate_trips(uploads, read_table(spark, data_dir, "stations"))) as trips:
-        by_month = trips.where(is_ok).withColumn("start_month", month_number("start_date"))
-        by_month = by_month.hint("rebalance", "start_month")
-        valid, quarantined, received = in_parallel(
-            spark,
-            lambda: workspace.write(by_month, "interim/valid_trips", partition_by=["start_month"]),
-            lambda: workspace.write(trips.where(~is_ok), "quarantine/trips"),
-            uploads.count,
-        )
+    # Copies share their status, so each output drops its own copies and no row is shuffled for both.
+    checked = with_status(uploads, read_table(spark, data_dir, "stations"))
+    by_month = as_trips(checked.where(is_ok)).withColumn("start_month", month_number("start_date"))
+    by_month = by_month.hint("rebalance", "start_month")
+    valid, quarantined, received = in_parallel(
+        spark,
+        lambda: workspace.write(by_month, "interim/valid_trips", partition_by=["start_month"]),
+        lambda: workspace.write(as_trips(checked.where(~is_ok)), "quarantine/trips"),
+        uploads.count,
+    )
     stored = valid.drop("start_month").unionByName(quarantined)
     kept, dropped = stored.agg(F.count("*"), or_zero(F.sum(F.col("copies") - 1))).first()
     if kept + dropped != received:

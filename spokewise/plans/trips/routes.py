@@ -1,4 +1,4 @@
-"""Where trips go. Trips are counted per route first, so that a hub weighs no more than its routes."""
+"""Where trips go."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from spokewise.functions.geo import distance_km
 from spokewise.functions.values import percent
 from spokewise.operators.distribution import describe
 from spokewise.operators.flows import flow_nodes, with_node_numbers
-from spokewise.operators.polygons import locate
+from spokewise.operators.frequency import count_ids
+from spokewise.operators.joins import lookup
+from spokewise.operators.polygons import with_area
 from spokewise.operators.sketches import distinct_estimate, frequent_items
-from spokewise.plans.inputs import placed_stations, route_counts
+from spokewise.plans.inputs import placed_stations
 from spokewise.runtime import materialize
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
@@ -21,7 +23,8 @@ def trips_station_sankey(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``processed/station_routes`` and ``processed/station_flow_nodes``.
     """
     workspace = Workspace(spark, out_dir)
-    links = workspace.write(route_counts(spark, data_dir), "processed/station_routes")
+    routes = count_ids(read_table(spark, data_dir, "bike_trips"), "trip_id", ["origin_id", "dest_id"], "trips")
+    links = workspace.write(routes, "processed/station_routes")
     nodes = workspace.write(flow_nodes(links, "origin_id", "dest_id"), "processed/station_flow_nodes")
     return with_node_numbers(links, nodes, "origin_id", "dest_id")
 
@@ -29,14 +32,10 @@ def trips_station_sankey(spark: SparkSession, data_dir: str, out_dir: str | None
 def trips_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips between boroughs, placing each station in the polygon that holds it."""
     boroughs = read_table(spark, data_dir, "boroughs")
-    homes = materialize(locate(placed_stations(spark, data_dir), ["station_id"], boroughs, "nomgeo").dropna())
-    flows = (
-        route_counts(spark, data_dir)
-        .join(homes.toDF("origin_id", "origin_borough"), "origin_id")
-        .join(homes.toDF("dest_id", "dest_borough"), "dest_id")
-        .groupBy("origin_borough", "dest_borough")
-        .agg(F.sum("trips").alias("trips"))
-    )
+    stations = placed_stations(spark, data_dir)
+    homes = materialize(with_area(stations, boroughs, "nomgeo").select("station_id", "area")).dropna()
+    uploads = _between(spark, data_dir, homes.toDF("origin_id", "origin_borough"), homes.toDF("dest_id", "dest_borough"))
+    flows = count_ids(uploads, "trip_id", ["origin_borough", "dest_borough"], "trips")
     leaving = F.sum("trips").over(Window.partitionBy("origin_borough"))
     return flows.withColumn("pct_of_origin", percent("trips", leaving))
 
@@ -44,15 +43,11 @@ def trips_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_distance_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the straight-line length of the trips that start in each service region."""
     stations = placed_stations(spark, data_dir)
-    origins = stations.select("station_id", "lat", "lon", "region_id").dropna()
+    origins = stations.select(F.col("station_id").alias("origin_id"), "lat", "lon", "region_id").dropna()
     destinations = stations.select("station_id", "lat", "lon").toDF("dest_id", "dest_lat", "dest_lon")
-    measured = (
-        route_counts(spark, data_dir)
-        .join(origins.withColumnRenamed("station_id", "origin_id"), "origin_id")
-        .join(destinations, "dest_id")
-        .withColumn("km", distance_km("lat", "lon", "dest_lat", "dest_lon"))
-    )
-    summary = describe(measured, "km", ["region_id"], weight="trips")
+    uploads = _between(spark, data_dir, origins, destinations)
+    measured = uploads.withColumn("km", distance_km("lat", "lon", "dest_lat", "dest_lon"))
+    summary = describe(count_ids(measured, "trip_id", ["region_id", "km"]), "km", ["region_id"], weight="n")
     return summary.toDF("region_id", "trips", *(f"{name}_km" for name in summary.columns[2:]))
 
 
@@ -75,3 +70,9 @@ def approx_station_distinct_bikes(spark: SparkSession, data_dir: str) -> DataFra
         distinct_estimate("bike_id").alias("bikes"),
         distinct_estimate("dest_id").alias("destinations"),
     )
+
+
+def _between(spark: SparkSession, data_dir: str, origins: DataFrame, destinations: DataFrame) -> DataFrame:
+    """The uploads whose ``origin_id`` and ``dest_id`` are both listed, with the columns of both lists."""
+    departed = lookup(read_table(spark, data_dir, "bike_trips"), origins, ["origin_id"], "inner")
+    return lookup(departed, destinations, ["dest_id"], "inner")

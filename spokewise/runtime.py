@@ -1,12 +1,11 @@
 """Sessions, the cluster's shared folder, and safe ways to reuse or fetch a result."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,6 +15,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which makes scans of the 40-column tables several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,22 +48,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached while several outputs are written from it. Lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def collect_at_most(df: DataFrame, limit: int) -> list[Row] | None:
     """Return all rows of ``df``, or ``None`` if it has more than ``limit``."""
     rows = df.take(limit + 1)
     return rows if len(rows) <= limit else None
 
 
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Select constants, or a generator over them, without a source table and without a Python worker."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` ahead of work that is heavy for its bytes.
 

@@ -1,30 +1,38 @@
 """Cutting a raw table's history into deliveries, to backfill a table that is kept incrementally."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import add_up
 from spokewise.sources.files import Files
 from spokewise.sources.tables import read_table, table_path
 
-BACKFILL_DELIVERIES = 3
+# A stop loses at most one delivery's work, so a large history is cut into more of them.
+MIN_DELIVERIES = 3
+DELIVERY_BYTES = 256 << 30
 
 # The never-null column that rises as a table's rows arrive.
 ARRIVAL = {"bike_trips": "uploaded_at", "cyclist_accidents": "id", "station_feed": "fetched_at"}
 
 
+def delivery_count(history_bytes: int) -> int:
+    """Into how many deliveries a history of this size is cut."""
+    return max(MIN_DELIVERIES, math.ceil(history_bytes / DELIVERY_BYTES))
+
+
 def numbered_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw table with each row's ``delivery``: which of a few equal ranges of arrival it lies in."""
-    history = read_table(spark, data_dir, table)
-    passed = [(F.col(ARRIVAL[table]) > cut).cast("int") for cut in _cuts(history, ARRIVAL[table])]
-    return history.withColumn("delivery", add_up(passed))
+    """A raw table with each row's ``delivery``: which of several equal ranges of arrival it lies in."""
+    history, cuts = _cut_history(spark, data_dir, table)
+    return history.withColumn("delivery", _cuts_below(F.col(ARRIVAL[table]), cuts))
 
 
 def named_deliveries(spark: SparkSession, data_dir: str, table: str) -> dict[str, DataFrame]:
     """The same ranges as separate scans, under names that stay the same while the raw table does."""
-    history, arrival = read_table(spark, data_dir, table), F.col(ARRIVAL[table])
-    parts, rest = [], history
-    for cut in _cuts(history, ARRIVAL[table]):
+    history, cuts = _cut_history(spark, data_dir, table)
+    arrival, parts, rest = F.col(ARRIVAL[table]), [], history
+    for cut in cuts:
         parts.append(rest.where(arrival <= cut))
         rest = history.where(arrival > cut)
     path = table_path(data_dir, table)
@@ -32,9 +40,18 @@ def named_deliveries(spark: SparkSession, data_dir: str, table: str) -> dict[str
     return {f"{source}#{number}": part for number, part in enumerate([*parts, rest])}
 
 
-def _cuts(history: DataFrame, arrival: str) -> list[Column]:
+def _cut_history(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list[Column]]:
+    history, arrival, path = read_table(spark, data_dir, table), ARRIVAL[table], table_path(data_dir, table)
     first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return []
-    cuts = [first + (last - first) * number // BACKFILL_DELIVERIES for number in range(1, BACKFILL_DELIVERIES)]
-    return [F.lit(str(cut)).cast(history.schema[arrival].dataType) for cut in cuts]
+    count = 1 if first is None else delivery_count(Files(spark, path).size(path))
+    cuts = [first + (last - first) * number // count for number in range(1, count)]
+    return history, [F.lit(str(cut)).cast(history.schema[arrival].dataType) for cut in cuts]
+
+
+def _cuts_below(value: Column, cuts: Sequence[Column]) -> Column:
+    """How many of the ascending cuts lie below the value, by bisection."""
+    if not cuts:
+        return F.lit(0)
+    middle = len(cuts) // 2
+    above = middle + 1 + _cuts_below(value, cuts[middle + 1 :])
+    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle]))

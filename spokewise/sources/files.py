@@ -44,6 +44,10 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file or folder is replaced or grows."""
         status = self._system.getFileStatus(self._path(path))

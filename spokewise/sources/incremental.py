@@ -1,140 +1,168 @@
-"""Stored tables that are kept current delivery by delivery."""
+"""Stored tables that are kept current change by change."""
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.idsets import word_bits, word_holds, word_number
 from spokewise.functions.values import ColumnOrName, quotient
-from spokewise.runtime import materialize
-from spokewise.sources.workspace import Workspace
+from spokewise.operators.joins import lookup
+from spokewise.runtime import in_parallel, materialize
+from spokewise.sources.workspace import Version, Workspace
 
 BUCKET = "bucket"
 ID_BUCKETS = 1024
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def id_bucket(identifier: ColumnOrName, ids_per_run: int = 1 << 20) -> Column:
     """Deal runs of consecutive ids over a fixed number of buckets, so that recent ids touch few."""
     return F.pmod(quotient(identifier, ids_per_run), F.lit(ID_BUCKETS))
 
 
-def summing(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def summing(key: Sequence[str]) -> Step:
     """A ``combine`` step for tables of counts: every column but the key adds up."""
     return lambda rows: rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
 
 
+class PendingMerge(NamedTuple):
+    """The ``stored`` rows of the buckets that a change touches, and the call that merges the change."""
+
+    stored: DataFrame
+    commit: Callable[[], None]
+
+
 class MergedTable:
     """A table cut into buckets, of which a merge rewrites only those that its changes touch.
 
     ``bucket`` is a non-null integer expression of the key with a bounded range, such as the month.
-    ``combine`` reduces stored and changed rows to one row per key. Each version of the table notes
-    where every bucket lies and which change it includes last, so merging a change again does nothing.
+    ``combine`` reduces stored and changed rows to one row per key.
+
+    Changes are numbered, and each is applied to the table as it stood before that number. So repeating a
+    merge after a stop gives the same table again, whether or not the first attempt got through.
     """
 
-    def __init__(
-        self, workspace: Workspace, name: str, bucket: Column, combine: Callable[[DataFrame], DataFrame]
-    ):
-        self._workspace = workspace
-        self._name = name
+    def __init__(self, workspace: Workspace, name: str, bucket: Column, combine: Step):
+        self.workspace = workspace
+        self.name = name
         self._bucket = bucket.cast("string")
         self._combine = combine
 
-    def last_merged(self) -> int:
-        """The number of the last change in the table, -1 before the first."""
-        version = self._workspace.current(self._name)
-        return version.notes["change_no"] if version else -1
+    def next_change_no(self) -> int:
+        """The number that follows the last merged change, 0 for a new table."""
+        version = self.workspace.current(self.name)
+        return version.notes["change_no"] + 1 if version else 0
+
+    def has_label(self, label: str) -> bool:
+        """True if a change was merged under this label."""
+        return any(version.notes["label"] == label for version in self.workspace.versions(self.name))
 
     def read(self) -> DataFrame:
         """Scan the whole table."""
-        return self._scan(self._homes())
-
-    def stored_near(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that ``changes`` touch; it must have the table's columns."""
-        if self.last_merged() < 0:
-            return changes.limit(0)
-        return self._scan(self._touched(changes))
-
-    def merge(self, changes: DataFrame, change_no: int) -> None:
-        """Fold ``changes`` into the table, unless a change with this number is already in it."""
-        last_merged = self.last_merged()
-        if change_no <= last_merged:
-            return
-        rows = materialize(self._combine(changes))
-        touched = self._touched(rows)
-        if last_merged >= 0:
-            rows = self._combine(self._scan(touched).unionByName(rows))
-        homes = self._homes() | dict.fromkeys(touched, self._workspace.next_number(self._name))
-        self._workspace.write(
-            rows.withColumn(BUCKET, self._bucket),
-            self._name,
-            partition_by=[BUCKET],
-            notes={"change_no": change_no, "homes": homes},
-        )
-
-    def _homes(self) -> dict[str, int]:
-        """For each bucket, the version that wrote it last."""
-        version = self._workspace.current(self._name)
-        return version.notes["homes"] if version else {}
-
-    def _touched(self, rows: DataFrame) -> list[str]:
-        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
-
-    def _scan(self, buckets: Iterable[str]) -> DataFrame:
-        homes, newest = self._homes(), self._workspace.read(self._name).drop(BUCKET)
-        folders = [
-            f"{self._workspace.path(self._name, homes[bucket])}/{BUCKET}={bucket}"
-            for bucket in buckets
-            if bucket in homes
-        ]
-        return newest.sparkSession.read.schema(newest.schema).parquet(*folders) if folders else newest.limit(0)
-
-
-class Log:
-    """An append-only table. Each entry has a name, and appending under the same name again does nothing."""
+        version = self.workspace.require(self.name)
+        return self._scan(version, version.notes["homes"])
+
+    def merge(self, changes: DataFrame, change_no: int, label: str | None = None) -> None:
+        """Fold ``changes`` into the table. They are read twice, so pass a scan or a materialized result."""
+        self.prepare(changes, change_no, label).commit()
+
+    def prepare(self, changes: DataFrame, change_no: int, label: str | None = None) -> PendingMerge:
+        """Begin a :meth:`merge`, for a caller that also needs to see what the changes will replace."""
+        touched = [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]
+        before = self._before(change_no)
+        stored = self._scan(before, touched) if before else changes.limit(0)
+
+        def commit() -> None:
+            rows = self._combine(stored.unionByName(changes)).withColumn(BUCKET, self._bucket)
+            # For each bucket, the number of the version whose folder holds it.
+            homes = dict(before.notes["homes"] if before else {})
+            homes.update(dict.fromkeys(touched, self.workspace.next_number(self.name)))
+            self.workspace.write(
+                rows.hint("rebalance", BUCKET) if len(touched) > 1 else rows,
+                self.name,
+                partition_by=[BUCKET],
+                notes={"change_no": change_no, "label": label, "homes": homes},
+            )
+
+        return PendingMerge(stored, commit)
+
+    def obsolete_folders(self) -> list[str]:
+        """The versions that neither the table nor a repeat of its last merge needs, for a clean-up job."""
+        newest = self.workspace.require(self.name)
+        states = [state for state in (newest, self._before(newest.notes["change_no"])) if state]
+        needed = {number for state in states for number in (state.number, *state.notes["homes"].values())}
+        return [version.path for version in self.workspace.versions(self.name) if version.number not in needed]
+
+    def _before(self, change_no: int) -> Version | None:
+        versions = self.workspace.versions(self.name)
+        return next((version for version in versions if version.notes["change_no"] < change_no), None)
+
+    def _scan(self, version: Version, buckets: Iterable[str]) -> DataFrame:
+        homes = version.notes["homes"]
+        folders = [f"{self.workspace.path(self.name, homes[b])}/{BUCKET}={b}" for b in buckets if b in homes]
+        return self.workspace.spark.read.schema(version.schema).parquet(*folders).drop(BUCKET)
+
+
+class OncePerId:
+    """Feeds a table with rows that may be sent again at any later time, so that each id counts once.
+
+    Rows that share the integer ``id_column`` must be copies of each other. ``to_changes`` turns new rows into
+    changes of the table. The ids seen so far are stored beside it as bit sets, not held in executor memory.
+    """
+
+    def __init__(self, table: MergedTable, id_column: str, to_changes: Step):
+        self._table = table
+        self._id = id_column
+        self._to_changes = to_changes
+        self._seen = MergedTable(table.workspace, f"state/{table.name}", id_bucket("_word", 1 << 16), _unite_words)
+
+    def deliver(self, rows: DataFrame, name: str) -> None:
+        """Merge a named delivery. One that was merged under this name before is not even read."""
+        if not self._table.has_label(name):
+            self.merge(rows, self._table.next_change_no(), name)
+
+    def merge(self, rows: DataFrame, change_no: int, label: str | None = None) -> None:
+        """Merge the rows whose ids no earlier change held."""
+        keyed = rows.withColumn("_word", word_number(self._id))
+        words = materialize(keyed.groupBy("_word").agg(word_bits(self._id).alias("_bits"), F.count("*").alias("n")))
+        seen = self._seen.prepare(words.drop("n"), change_no)
+
+        def prepare_table() -> PendingMerge:
+            new_rows = rows
+            if change_no > 0:
+                compared = lookup(keyed, seen.stored, ["_word"])
+                new_rows = compared.where(~word_holds("_bits", self._id)).select(*rows.columns)
+            if not words.where(F.col("n") > F.bit_count("_bits")).isEmpty():
+                new_rows = new_rows.distinct()
+            return self._table.prepare(self._to_changes(new_rows), change_no, label)
+
+        pending, _ = in_parallel(rows.sparkSession, prepare_table, seen.commit)
+        # The table goes last. After a stop before this point its change number is used again, which
+        # sets the ids back to what they were.
+        pending.commit()
+
+
+class BatchLog:
+    """An append-only table with one entry per batch of a stream. A batch that is repeated adds nothing."""
 
     def __init__(self, workspace: Workspace, name: str):
         self._workspace = workspace
         self._name = name
 
-    def has(self, entry_name: str | int) -> bool:
-        return any(entry.notes["entry"] == entry_name for entry in self._workspace.versions(self._name))
-
-    def append(self, rows: DataFrame, entry_name: str | int) -> None:
-        if not self.has(entry_name):
-            self._workspace.write(rows, self._name, notes={"entry": entry_name})
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the rows of a batch, unless they are in the log already."""
+        last = self._workspace.current(self._name)
+        if last is None or last.notes["batch_no"] < batch_no:
+            self._workspace.write(rows, self._name, notes={"batch_no": batch_no})
 
     def read(self) -> DataFrame:
         """Scan all finished entries."""
         folders = [entry.path for entry in self._workspace.versions(self._name)]
-        return self._workspace.spark.read.schema(self._workspace.read(self._name).schema).parquet(*folders)
-
+        return self._workspace.spark.read.schema(self._workspace.require(self._name).schema).parquet(*folders)
 
-class Journal(Log):
-    """A log that holds each id once. Rows that share an id must be copies of each other.
-
-    It makes sums safe against rows that are sent again at any later time, without keeping every id
-    in executor memory.
-    """
-
-    def __init__(self, workspace: Workspace, name: str, id_column: str):
-        super().__init__(workspace, name)
-        self._id = id_column
 
-    def admit(self, delivery: DataFrame, delivery_name: str | int) -> None:
-        """Append the delivery's unseen rows. A delivery admitted under this name before is not read."""
-        if self.has(delivery_name):
-            return
-        unseen = delivery.distinct()
-        if self._workspace.current(self._name):
-            # Ids rise with time, so Parquet statistics skip most of the journal for this range.
-            lowest, highest = delivery.agg(F.min(self._id), F.max(self._id)).first()
-            seen = self.read().where(F.col(self._id).between(lowest, highest)).select(self._id)
-            unseen = unseen.join(seen, self._id, "left_anti")
-        self.append(unseen, delivery_name)
-
-    def catch_up(self, table: MergedTable, to_changes: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge every entry that ``table`` lacks, also one left over from a run that stopped."""
-        last_merged = table.last_merged()
-        pending = [entry for entry in self._workspace.versions(self._name) if entry.number > last_merged]
-        for entry in reversed(pending):
-            table.merge(to_changes(self._workspace.scan(entry)), entry.number)
+def _unite_words(words: DataFrame) -> DataFrame:
+    return words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Numbers are declared as variants: a field that holds text then spoils only itself.
-DOCUMENT_SCHEMA = "struct<last_updated: variant, data: struct<stations: array<variant>>, _end: boolean>"
-ENTRY_SCHEMA = """struct<
-    station_id: string, short_name: string, name: string, lat: variant, lon: variant, capacity: variant,
-    rental_methods: array<string>, rental_uris: struct<android: string, ios: string>
->"""
+# The list's items are first taken as text, so that a malformed one spoils only itself.
+DOCUMENT_SCHEMA = "last_updated double, data struct<stations: array<string>>"
+ENTRY_SCHEMA = """
+    station_id string, short_name string, name string, lat double, lon double, capacity double,
+    rental_methods array<string>, rental_uris struct<android: string, ios: string>
+"""
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,27 +17,21 @@ def flatten_feed(fetches: DataFrame) -> DataFrame:
 
     A fetch without entries keeps one row with a null ``entry_no``, as does a list item that is no
     object. ``readable`` is false if the body is not wholly valid JSON or lacks the list.
-    ``last_updated`` is in epoch seconds. Each body is parsed once.
+    ``last_updated`` is in epoch seconds. A numeric field that holds anything else is null.
     """
-    # Spark ignores whatever follows a complete JSON value. Parsing the body as the first item of a
-    # list, with a known second item, exposes such trailing text.
-    wrapped = F.concat(F.lit("["), "body", F.lit(',{"_end":true}]'))
-    parsed = fetches.select(
-        "fetch_id", "fetched_at", F.from_json(wrapped, f"array<{DOCUMENT_SCHEMA}>", STRICT_JSON).alias("items")
-    )
-    document = F.when((F.size("items") == 2) & F.get("items", 1)["_end"], F.get("items", 0))
-    listed = parsed.select(
+    documents = fetches.withColumn("document", F.from_json(_if_whole_json("body"), DOCUMENT_SCHEMA, STRICT_JSON))
+    items = F.col("document.data.stations")
+    # Parsing inside the generator keeps later filters from being pushed down as further parses.
+    entries = F.transform(items, lambda item: F.from_json(F.when(item.startswith("{"), item), ENTRY_SCHEMA, STRICT_JSON))
+    listed = documents.select(
         "fetch_id",
         "fetched_at",
-        document["data"]["stations"].isNotNull().alias("readable"),
-        _number(document["last_updated"]).alias("last_updated"),
-        document["data"]["stations"].alias("stations"),
-    )
-    entries = listed.select("*", F.posexplode_outer("stations").alias("place", "item")).withColumn(
-        "entry", F.try_variant_get("item", "$", ENTRY_SCHEMA)
+        "document.last_updated",
+        items.isNotNull().alias("readable"),
+        entries.alias("entries"),
     )
-    capacity = _number(F.col("entry.capacity"))
-    return entries.select(
+    capacity = F.col("entry.capacity")
+    return listed.select("*", F.posexplode_outer("entries").alias("place", "entry")).select(
         "fetch_id",
         "fetched_at",
         "readable",
@@ -46,8 +40,8 @@ def flatten_feed(fetches: DataFrame) -> DataFrame:
         "entry.station_id",
         "entry.short_name",
         F.col("entry.name").alias("station_name"),
-        _number(F.col("entry.lat")).alias("lat"),
-        _number(F.col("entry.lon")).alias("lon"),
+        "entry.lat",
+        "entry.lon",
         F.when(capacity == F.rint(capacity), capacity.try_cast("int")).alias("capacity"),
         "entry.rental_methods",
         F.col("entry.rental_uris.android").alias("android_uri"),
@@ -70,6 +64,10 @@ def unreadable_fetches(flat: DataFrame) -> DataFrame:
     return flat.where(~F.col("readable")).select("fetch_id", "fetched_at")
 
 
-def _number(value: Column) -> Column:
-    """A JSON number as a double. Text keeps its quotes in ``to_json`` and so becomes null."""
-    return F.to_json(value).try_cast("double")
+def _if_whole_json(text: str) -> Column:
+    """The text if it is exactly one JSON value, else null.
+
+    ``from_json`` salvages a truncated document and ignores whatever follows a complete one. As the
+    first of two items in a list, neither kind of text can be counted.
+    """
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.col(text))

@@ -1,22 +1,9 @@
 """Typed scans of the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from spokewise.sources.schemas import column_types
 
-# One dialect for reading and writing, under which any text survives the trip unchanged.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": "\\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-}
-
 
 class SchemaMismatchError(ValueError):
     """A raw table lacks a declared column or stores it with another type."""
@@ -43,11 +30,3 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a raw table after checking it against its declared schema."""
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Scan CSV files with a declared schema, so that codes such as ``064`` keep their zeros.
-
-    A header that differs from the schema, or a malformed line, fails the read.
-    """
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **options}).csv(path)

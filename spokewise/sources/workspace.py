@@ -12,10 +12,21 @@ from pyspark.sql.types import StructType
 
 from spokewise.runtime import in_parallel, shared_folder
 from spokewise.sources.files import Files
-from spokewise.sources.tables import CSV_OPTIONS
 
 MARKER = "_FINISHED.json"
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+
+# A CSV dialect under which any text survives the trip unchanged. Null is written as nothing and empty text
+# as "". The reader tells them apart only if its own word for null is something else.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_READING = {"multiLine": "true", "nullValue": "\0null", "enforceSchema": "false", "mode": "FAILFAST"}
+WRITE_OPTIONS = {"csv": CSV_DIALECT}
+READ_OPTIONS = {"csv": CSV_DIALECT | CSV_READING}
 
 
 @dataclass(frozen=True)
@@ -44,6 +55,7 @@ class Workspace:
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
         self.files = Files(spark, self.root)
         self._finished: dict[str, Version] = {}
+        self._next_numbers: dict[str, int] = {}
 
     def path(self, name: str, version: int | None = None) -> str:
         """The folder of a table, or of one of its versions."""
@@ -51,7 +63,15 @@ class Workspace:
 
     def next_number(self, name: str) -> int:
         """The number that the next write will get. Unfinished versions are never reused."""
-        return max(self._numbers(name), default=0) + 1
+        if name not in self._next_numbers:
+            folders = [folder for folder in self.files.names(self.path(name)) if re.fullmatch(r"v\d+", folder)]
+            self._next_numbers[name] = max((int(folder[1:]) for folder in folders), default=0) + 1
+        # A stream adds a version with every batch, so the folder is listed only once.
+        number = self._next_numbers[name]
+        while self.files.exists(self.path(name, number)):
+            number += 1
+        self._next_numbers[name] = number
+        return number
 
     def write(
         self,
@@ -65,7 +85,7 @@ class Workspace:
         """Store ``df`` as the new version of a table and return a scan of what was stored."""
         number = self.next_number(name)
         version = Version(number, self.path(name, number), file_format, df.schema, dict(notes or {}))
-        writer = df.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer = df.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
         writer.save(version.path, partitionBy=list(partition_by) or None)
         marker = {"format": file_format, "schema": df.schema.jsonValue(), "notes": version.notes}
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(marker))
@@ -77,14 +97,11 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """Scan the current version of a table."""
-        version = self.current(name)
-        if version is None:
-            raise FileNotFoundError(f"{self.path(name)} has no finished version")
-        return self.scan(version)
+        return self.scan(self.require(name))
 
     def scan(self, version: Version) -> DataFrame:
         """Scan one version with the schema it was written with."""
-        options = FORMAT_OPTIONS[version.file_format]
+        options = READ_OPTIONS.get(version.file_format, {})
         stored = self.spark.read.load(version.path, version.file_format, version.schema, **options)
         in_order = stored.columns == version.schema.names
         return stored if in_order else stored.select(*version.schema.names)
@@ -93,9 +110,16 @@ class Workspace:
         """The newest finished version of a table, if there is one."""
         return next(self.versions(name), None)
 
+    def require(self, name: str) -> Version:
+        """The newest finished version of a table, which must exist."""
+        version = self.current(name)
+        if version is None:
+            raise FileNotFoundError(f"{self.path(name)} has no finished version")
+        return version
+
     def versions(self, name: str) -> Iterator[Version]:
         """The finished versions of a table, newest first."""
-        for number in sorted(self._numbers(name), reverse=True):
+        for number in range(self.next_number(name) - 1, 0, -1):
             path = self.path(name, number)
             if path not in self._finished and self.files.exists(f"{path}/{MARKER}"):
                 marker = json.loads(self.files.read_text(f"{path}/{MARKER}"))
@@ -103,7 +127,3 @@ class Workspace:
                 self._finished[path] = Version(number, path, marker["format"], schema, marker["notes"])
             if path in self._finished:
                 yield self._finished[path]
-
-    def _numbers(self, name: str) -> list[int]:
-        folders = self.files.names(self.path(name))
-        return [int(folder[1:]) for folder in folders if re.fullmatch(r"v\d+", folder)]

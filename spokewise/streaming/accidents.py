@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.calendar import month_number, month_start
+from spokewise.functions.calendar import month_start
 from spokewise.functions.geo import grid_cell
 from spokewise.operators.codebook import CodeBook, label
 from spokewise.operators.grid import HEAT_CELLS_PER_DEGREE
 from spokewise.plans.accidents.corrections import CASE_KEY, case_bucket, case_key
 from spokewise.plans.inputs import placed_accidents
-from spokewise.runtime import materialize
+from spokewise.runtime import in_parallel, materialize
 from spokewise.sources.incremental import MergedTable, summing
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
@@ -20,7 +20,8 @@ class BoroughCountStream(StreamJob):
     """Cases per borough, month and priority, where a correction withdraws the filing that it replaces."""
 
     name, table = "accident_borough_counts", "cyclist_accidents"
-    GROUP = ["borough", "month_start", "priority"]
+    columns = ("id", "no_folio", "alcaldia", "fecha_even", "prioridad")
+    GROUP = ("borough", "month_start", "priority")
 
     def __init__(self, workspace: Workspace, code_labels: DataFrame):
         super().__init__(workspace)
@@ -31,27 +32,28 @@ class BoroughCountStream(StreamJob):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        filings = self._boroughs.with_labels(rows).select(
-            "id", "no_folio", label("alcaldia"), month_start("fecha_even"), "prioridad"
-        )
-        return filings.toDF("id", "no_folio", *self.GROUP)
+        return rows.withColumn("month_start", month_start("fecha_even")).withColumnRenamed("prioridad", "priority")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        filings = materialize(self._current(batch))
+        reports = self._boroughs.with_labels(batch).withColumn("borough", label("alcaldia"))
+        filings = materialize(self._current(reports.select("id", "no_folio", *self.GROUP)))
+        cases = self._cases.prepare(filings, batch_no)
+        changes = self._count_changes(filings, cases.stored)
+        in_parallel(batch.sparkSession, cases.commit, lambda: self._counts.merge(materialize(changes), batch_no))
+
+    def result(self) -> DataFrame:
+        return self._counts.read().where(F.col("cases") > 0)
+
+    def _count_changes(self, filings: DataFrame, stored: DataFrame) -> DataFrame:
+        """One more case in the group of each filing that takes effect, one less in that of the replaced one."""
         filing = F.struct("id", *self.GROUP)
-        stored = self._cases.stored_near(filings).select(*case_key(), filing.alias("old"))
-        replacing = (
+        taking_effect = (
             filings.select(*case_key(), filing.alias("new"))
-            .join(stored, CASE_KEY, "left")
+            .join(stored.select(*case_key(), filing.alias("old")), CASE_KEY, "left")
             .where(F.col("old").isNull() | (F.col("old.id") < F.col("new.id")))
         )
-        signed = replacing.select(F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("filing", "cases"))
-        # The counts go first: after a stop between the two merges, a retry skips them by batch number.
-        self._counts.merge(signed.select("filing.*", "cases").drop("id").dropna(), batch_no)
-        self._cases.merge(filings, batch_no)
-
-    def result(self) -> DataFrame:
-        return self._counts.read().where(F.col("cases") > 0)
+        signed = taking_effect.select(F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("filing", "cases"))
+        return summing(self.GROUP)(signed.select("filing.*", "cases").drop("id").dropna())
 
     @staticmethod
     def _current(filings: DataFrame) -> DataFrame:
@@ -63,37 +65,41 @@ class HotCellStream(StreamJob):
     """Accidents per map cell in four-week windows, one of which starts every Monday."""
 
     name, table = "accident_hot_cells", "cyclist_accidents"
-    KEY = ["window_start", "cell_x", "cell_y"]
-    WINDOW_DAYS = 28
+    columns = ("fecha_even", "coordenada", "coordena_1")
+    KEY = ("window_start", "cell_x", "cell_y")
+    WINDOW_WEEKS = 4
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self._counts = MergedTable(
-            workspace, "processed/live_accident_cells", month_number("window_start"), summing(self.KEY)
-        )
+        quarter = F.year("window_start") * 10 + F.quarter("window_start")
+        self._counts = MergedTable(workspace, "processed/live_accident_cells", quarter, summing(self.KEY))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        accidents = placed_accidents(rows).where(F.col("fecha_even").isNotNull())
-        mondays = [F.date_sub("fecha_even", F.weekday("fecha_even") + back) for back in range(0, self.WINDOW_DAYS, 7)]
-        return accidents.select(
-            F.explode(F.array(*mondays)).alias("window_start"),
-            *grid_cell(HEAT_CELLS_PER_DEGREE),
-            F.lit(1).alias("accidents"),
-        )
+        monday = F.date_sub("fecha_even", F.weekday("fecha_even")).alias("monday")
+        return placed_accidents(rows).dropna().select(monday, *grid_cell(HEAT_CELLS_PER_DEGREE))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self._counts.merge(batch, batch_no)
+        # Counting per week first means that only the counts, not the reports, go into four windows each.
+        weeks = materialize(batch.groupBy("monday", "cell_x", "cell_y").agg(F.count("*").alias("accidents")))
+        starts = F.array(*(F.date_sub("monday", 7 * back) for back in range(self.WINDOW_WEEKS)))
+        self._counts.merge(weeks.withColumn("window_start", F.explode(starts)).drop("monday"), batch_no)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
 def stream_accident_borough_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the reports into monthly cases per borough and priority, honouring corrections."""
+    """Stream the reports into monthly cases per borough and priority, honouring corrections.
+
+    Keeps ``processed/live_accident_counts``.
+    """
     code_labels = read_table(spark, data_dir, "code_labels")
     return BoroughCountStream(Workspace(spark, out_dir), code_labels).backfill(data_dir)
 
 
 def stream_accident_hot_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the reports into a rolling four-week heat map that moves a week at a time."""
+    """Stream the reports into a rolling four-week heat map that moves a week at a time.
+
+    Keeps ``processed/live_accident_cells``.
+    """
     return HotCellStream(Workspace(spark, out_dir)).backfill(data_dir)

@@ -1,24 +1,30 @@
-"""What all streams share: a Parquet inbox, a checkpoint, and a backfill from history."""
+"""What all streams share: a folder of Parquet files, a checkpoint, and a backfill from history."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.sources.deliveries import numbered_history
+from spokewise.sources.deliveries import delivery_count, numbered_history
+from spokewise.sources.files import Files
 from spokewise.sources.schemas import SCHEMAS
+from spokewise.sources.tables import read_table, table_path
 from spokewise.sources.workspace import Workspace
 
 
 class StreamJob(ABC):
-    """Keeps a stored result current from the files of one raw table that land in :attr:`inbox`.
+    """Keeps a stored result current from the files of one raw table, as they land in a folder.
 
-    Spark's checkpoint records which files each batch holds, and :meth:`absorb` changes nothing for a batch
-    it has stored before. So a stream that stops at any point resumes without losing or repeating a row.
+    Spark's checkpoint records which files each batch holds, and :meth:`absorb` stores the same result if it
+    is given a batch again. So a stream that stops at any point resumes without losing or repeating a row.
+    A workspace keeps one checkpoint per job, so always start a job on the same folder.
     """
 
     name: str
     table: str
+    columns: Sequence[str]
+    needs_arrival_order = False
     output_mode = "append"
 
     def __init__(self, workspace: Workspace):
@@ -37,12 +43,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start following the inbox with a trigger such as ``processingTime="1 minute"``."""
-        self.workspace.files.make_folder(self.inbox)
+    def start(self, folder: str, batch_bytes: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start following a folder, with a trigger such as ``processingTime="1 minute"``."""
         reader = self.workspace.spark.readStream.schema(SCHEMAS[self.table])
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return (
-            self.transform(reader.parquet(self.inbox, recursiveFileLookup=True))
+            self.transform(reader.parquet(str(folder)).select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.absorb)
             .option("checkpointLocation", self.workspace.path(f"streams/{self.name}/checkpoint"))
@@ -50,28 +57,37 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self) -> None:
-        """Process what is in the inbox now, then stop."""
-        self.start(availableNow=True).awaitTermination()
+    def drain(self, folder: str, batch_bytes: int | None = None) -> None:
+        """Process the files that are new in the folder, then stop."""
+        self.start(folder, batch_bytes, availableNow=True).awaitTermination()
 
     def backfill(self, data_dir: str) -> DataFrame:
-        """Feed the raw table's history through the stream in order of arrival, and return the result.
+        """Feed the raw table's history through the stream in several batches, and return the result.
 
-        The history is staged once per workspace. After a stop, a rerun goes on with what is left of it.
+        A table of several files is read where it lies, unless the job needs its rows in order of arrival.
         """
+        spark, path = self.workspace.spark, table_path(data_dir, self.table)
+        if self.needs_arrival_order or len(read_table(spark, data_dir, self.table).inputFiles()) < 2:
+            self._replay_in_order(data_dir)
+        else:
+            size = Files(spark, path).size(path)
+            self.drain(path, batch_bytes=size // delivery_count(size) + 1)
+        return self.result()
+
+    def _replay_in_order(self, data_dir: str) -> None:
+        """Stage the history as deliveries and land them in :attr:`inbox` one by one. A rerun goes on with the rest."""
         staging, files = f"streams/{self.name}/backfill", self.workspace.files
         if self.workspace.current(staging) is None:
             history = numbered_history(self.workspace.spark, data_dir, self.table)
-            self.workspace.write(history, staging, partition_by=["delivery"])
-        staged = self.workspace.current(staging)
+            self.workspace.write(history.select(*self.columns, "delivery"), staging, partition_by=["delivery"])
+        staged, landed = self.workspace.require(staging), f"{self.inbox}/*"
+        waiting = [int(name.partition("=")[2]) for name in files.names(staged.path) if name.startswith("delivery=")]
         files.make_folder(self.inbox)
-        pending = [name for name in files.names(staged.path) if name.startswith("delivery=")]
-        for delivery in pending:
-            files.move(f"{staged.path}/{delivery}", f"{self.inbox}/backfill-{delivery.partition('=')[2]}")
-            self.drain()
-        if not files.names(self.inbox):
+        if not waiting and not files.names(self.inbox):
             # An empty history still gets one batch, which creates the stored tables.
             self.workspace.scan(staged).drop("delivery").write.parquet(f"{self.inbox}/backfill-0")
-        if not pending:
-            self.drain()
-        return self.result()
+        if files.names(self.inbox):
+            self.drain(landed)
+        for number in sorted(waiting):
+            files.move(f"{staged.path}/delivery={number}", f"{self.inbox}/backfill-{number}")
+            self.drain(landed)

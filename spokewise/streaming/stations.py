@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.ordering import with_running_max
 from spokewise.runtime import in_parallel, materialize
-from spokewise.sources.incremental import Log, MergedTable, id_bucket
+from spokewise.sources.incremental import BatchLog, MergedTable, id_bucket
 from spokewise.sources.station_feed import flatten_feed, real_entries, unreadable_fetches
 from spokewise.sources.workspace import Workspace
 from spokewise.streaming.base import StreamJob
@@ -21,11 +21,13 @@ class StationChangeStream(StreamJob):
     """
 
     name, table = "station_changes", "station_feed"
+    columns = ("fetch_id", "fetched_at", "body")
+    needs_arrival_order = True
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.unreadable = Log(workspace, "quarantine/live_station_documents")
-        self._changes = Log(workspace, "processed/station_changes")
+        self.unreadable = BatchLog(workspace, "quarantine/live_station_documents")
+        self._changes = BatchLog(workspace, "processed/station_changes")
         bucket = id_bucket(F.coalesce(F.col("station_id").try_cast("long"), F.lit(0)))
         self._last_seen = MergedTable(workspace, f"streams/{self.name}/last_seen", bucket, self._newest)
 
@@ -33,17 +35,15 @@ class StationChangeStream(StreamJob):
         return flatten_feed(rows).select("fetch_id", "fetched_at", "readable", "entry_no", "station_id", *STATE)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= self._last_seen.last_merged():
-            return
         flat = materialize(batch)
         sightings = materialize(self._sightings(flat))
-        # The logs go first, because the changes are derived from the state before this batch.
+        last_seen = self._last_seen.prepare(sightings, batch_no)
         in_parallel(
             batch.sparkSession,
             lambda: self.unreadable.append(unreadable_fetches(flat), batch_no),
-            lambda: self._changes.append(self._compare(sightings, self._last_seen.stored_near(sightings)), batch_no),
+            lambda: self._changes.append(self._compare(sightings, last_seen.stored), batch_no),
+            last_seen.commit,
         )
-        self._last_seen.merge(sightings, batch_no)
 
     def result(self) -> DataFrame:
         return self._changes.read()
@@ -86,5 +86,8 @@ class StationChangeStream(StreamJob):
 
 
 def stream_station_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the station feed into a log of stations that appear, move or change capacity."""
+    """Stream the station feed into a log of stations that appear, move or change capacity.
+
+    Keeps ``processed/station_changes``, and unreadable fetches in ``quarantine/live_station_documents``.
+    """
     return StationChangeStream(Workspace(spark, out_dir)).backfill(data_dir)

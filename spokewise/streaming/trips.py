@@ -12,7 +12,8 @@ from spokewise.operators.missing import variable_summary
 from spokewise.operators.series import TIME
 from spokewise.plans.inputs import FLOW_COLUMNS, TRIP_END_COLUMNS, flow_counts, trip_ends
 from spokewise.runtime import in_parallel, materialize
-from spokewise.sources.incremental import Journal, Log, MergedTable, id_bucket, summing
+from spokewise.sources.incremental import BatchLog, MergedTable, OncePerId, id_bucket, summing
+from spokewise.sources.schemas import column_types
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 from spokewise.streaming.base import StreamJob
@@ -28,14 +29,16 @@ class HourlyDemandStream(StreamJob):
     """
 
     name, table = "hourly_demand", "bike_trips"
+    columns = ("trip_id", "started_at", "uploaded_at")
+    needs_arrival_order = True
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.late_trips = Log(workspace, "quarantine/late_trips")
+        self.late_trips = BatchLog(workspace, "quarantine/late_trips")
         self._counts = MergedTable(workspace, "processed/live_hourly_demand", F.year(TIME), summing([TIME]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        started = rows.select("trip_id", "started_at", "uploaded_at").dropna()
+        started = rows.dropna()
         return (
             started.mapInArrow(_collapse_copies, started.schema)
             .withColumn("arrived", as_instant("uploaded_at"))
@@ -55,7 +58,7 @@ class HourlyDemandStream(StreamJob):
         in_parallel(
             batch.sparkSession,
             lambda: self.late_trips.append(trips.where(is_late), batch_no),
-            lambda: self._counts.merge(counts, batch_no),
+            lambda: self._counts.merge(materialize(counts), batch_no),
         )
 
     def result(self) -> DataFrame:
@@ -65,31 +68,29 @@ class HourlyDemandStream(StreamJob):
 class StationFlowStream(StreamJob):
     """Running departures and arrivals per station, for uploads that come in any order.
 
-    A copy may come at any later time, so seen trips are kept in a journal table, not in stream state.
+    A copy may come at any later time, so the seen ids are kept in a stored table, not in stream state.
     Totals are kept for every id, so a station that is registered late has its whole history.
     """
 
     name, table = "station_flows", "bike_trips"
+    columns = ("trip_id", *TRIP_END_COLUMNS)
 
     def __init__(self, workspace: Workspace, stations: DataFrame):
         super().__init__(workspace)
         self._stations = stations.select("station_id", "short_name")
-        self._journal = Journal(workspace, f"streams/{self.name}/trips", "trip_id")
         self._totals = MergedTable(workspace, "processed/live_station_flows", id_bucket("station_id"), self._combine)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("trip_id", *TRIP_END_COLUMNS)
+        self._trips = OncePerId(self._totals, "trip_id", self._flows)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self._journal.admit(batch, batch_no)
-        self._journal.catch_up(self._totals, self._flows)
+        self._trips.merge(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._stations.join(self._totals.read(), "station_id")
 
     @staticmethod
     def _flows(trips: DataFrame) -> DataFrame:
-        return trip_ends(trips).groupBy("station_id").agg(*flow_counts(), F.max("at").alias("last_event_at"))
+        by_station = trip_ends(trips).groupBy("station_id")
+        return materialize(by_station.agg(*flow_counts(), F.max("at").alias("last_event_at")))
 
     @staticmethod
     def _combine(flows: DataFrame) -> DataFrame:
@@ -101,6 +102,7 @@ class MissingMonitorStream(StreamJob):
     """Missing values per upload day and column. The state is one row per day, so nothing expires."""
 
     name, table = "missing_monitor", "bike_trips"
+    columns = tuple(column_types(table))
     output_mode = "complete"
     SUMMARY = "processed/live_missing_values"
 
@@ -116,17 +118,26 @@ class MissingMonitorStream(StreamJob):
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the uploads into hourly demand, dropping re-sent copies and setting late trips aside."""
+    """Stream the uploads into hourly demand, dropping re-sent copies and setting late trips aside.
+
+    Keeps ``processed/live_hourly_demand`` and ``quarantine/late_trips``.
+    """
     return HourlyDemandStream(Workspace(spark, out_dir)).backfill(data_dir)
 
 
 def stream_station_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the uploads into running departures and arrivals of the registered stations."""
+    """Stream the uploads into running departures and arrivals of the registered stations.
+
+    Keeps ``processed/live_station_flows``.
+    """
     return StationFlowStream(Workspace(spark, out_dir), read_table(spark, data_dir, "stations")).backfill(data_dir)
 
 
 def stream_missing_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the uploads into a count of missing values per upload day and column."""
+    """Stream the uploads into a count of missing values per upload day and column.
+
+    Keeps ``processed/live_missing_values``.
+    """
     return MissingMonitorStream(Workspace(spark, out_dir)).backfill(data_dir)
 
 
