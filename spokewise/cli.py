@@ -1,42 +1,63 @@
-"""A command for every job, with an option for each of the job's own parameters."""
+"""A command for every job, with an option for each of the job's own parameters, and one to import files."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from spokewise.catalog import jobs
 from spokewise.runtime import build_session
+from spokewise.sources.imports import import_table
+from spokewise.sources.schemas import SCHEMAS
 from spokewise.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result."""
+    """Import a table, or run one job and show the start of its result."""
     options = vars(build_parser().parse_args(arguments))
-    name, out_dir, rows = options.pop("job"), options.pop("out"), options.pop("show")
-    job, spark = jobs()[name], build_session()
-    if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, out_dir=out_dir, **options)
+    command, spark = options.pop("command"), build_session(settings=dict(options.pop("conf")))
+    if command == "import":
+        import_table(spark, **options)
     else:
-        result = job(spark, **options)
-        if out_dir:
-            result = Workspace(spark, out_dir).write(result, f"reports/{name}")
-    result.show(rows, truncate=False)
+        rows = options.pop("show")
+        run_job(spark, command, **options).show(rows, truncate=False)
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None, **parameters: object) -> DataFrame:
+    """Run a job by name. The result of one that stores nothing by itself goes to ``reports/<name>``."""
+    job = jobs()[name]
+    if "out_dir" in inspect.signature(job).parameters:
+        return job(spark, data_dir, out_dir, **parameters)
+    result = job(spark, data_dir, **parameters)
+    return Workspace(spark, out_dir).write(result, f"reports/{name}") if out_dir else result
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. A job's help text is its docstring."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", dest="data_dir", required=True, help="folder of the raw Parquet tables")
+    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+
     parser = argparse.ArgumentParser(prog="spokewise", description="Cycling and bike-share analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+
+    def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
+        about = inspect.getdoc(function)
+        summary = about.splitlines()[0].replace("%", "%%")
+        return commands.add_parser(name, parents=[common], help=summary, description=about)
+
+    importing = add_command("import", import_table)
+    importing.add_argument("table", choices=SCHEMAS)
+    importing.add_argument("source", help="file or folder to read")
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of the raw Parquet tables")
-        command.add_argument("--out", help="folder for the stored tables")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-        _add_job_options(command, job)
+        _add_job_options(add_command(name, job), job)
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("--out", dest="out_dir", help="folder for the stored tables")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "data_dir", "out_dir"):
             continue
@@ -47,3 +68,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, nargs="+")
         else:
             command.add_argument(flag, type=parameter.annotation, default=default, help="default: %(default)s")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value

@@ -29,18 +29,18 @@ def contenders(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray,
     dropped once it lies more than ``tie`` farther away than some anchor.
     """
     ids, levels = tree
+    axes = points.T.copy()
     point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-    best = np.full(len(points), np.inf)
-    for depth, level in enumerate(levels):
+    best = _first_guess(levels, axes)
+    for depth, (low, high, anchor) in enumerate(levels):
         if depth:
             point, node = point.repeat(2), (node[:, None] * 2 + (0, 1)).ravel()
-        at = points.T.take(point, axis=1)
-        low, high, anchor = (part.take(node, axis=1) for part in level)
-        np.minimum.at(best, point, np.linalg.norm(at - anchor, axis=0))
-        gap = np.linalg.norm(at - at.clip(low, high), axis=0)
-        alive = gap <= best[point] + tie
+        gap = _gap(axes.take(point, axis=1), low, high, node)
+        alive = np.flatnonzero(gap <= best[point] + tie)
         point, node, gap = point[alive], node[alive], gap[alive]
-    return np.searchsorted(point, np.arange(len(points))), ids[node], gap
+        np.minimum.at(best, point, _length(axes.take(point, axis=1) - anchor.take(node, axis=1)))
+    alive = gap <= best[point] + tie
+    return np.searchsorted(point[alive], np.arange(len(points))), ids[node[alive]], gap[alive]
 
 
 def nearest(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
@@ -51,3 +51,20 @@ def nearest(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np
         starts, ids, gaps = contenders(tree, points[step], tie)
         found[step], distance[step] = np.minimum.reduceat(ids, starts), np.minimum.reduceat(gaps, starts)
     return found, distance
+
+
+def _first_guess(levels: list, axes: np.ndarray) -> np.ndarray:
+    """The distance to the anchor reached by always taking the nearer child, which rules out most nodes early."""
+    node = np.zeros(axes.shape[1], dtype=np.int64)
+    for low, high, _ in levels[1:]:
+        node = 2 * node + (_gap(axes, low, high, 2 * node + 1) < _gap(axes, low, high, 2 * node))
+    _, _, anchor = levels[-1]
+    return _length(axes - anchor.take(node, axis=1))
+
+
+def _gap(at: np.ndarray, low: np.ndarray, high: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return _length(at - np.minimum(np.maximum(at, low.take(node, axis=1)), high.take(node, axis=1)))
+
+
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(axis * axis for axis in vectors))

@@ -39,7 +39,10 @@ def apply_tree(tree: Tree, features: np.ndarray) -> np.ndarray:
 
 
 def boost(features: np.ndarray, target: np.ndarray, held_out: np.ndarray, plan: Boosting) -> list[Tree]:
-    """Fit trees whose values add up to the prediction; keep as many as score best on held-out rows."""
+    """Fit trees whose values add up to the prediction; keep as many as score best on held-out rows.
+
+    If all rows are held out, or none, the trees are fitted and scored on all of them.
+    """
     if held_out.all():
         held_out = ~held_out
     scored = held_out if held_out.any() else ~held_out
@@ -89,7 +92,9 @@ class _Grower:
             node = first_child[node] + (slots[feature[node], np.arange(len(rows))] > slot[node])
         return Tree(*map(np.concatenate, zip(*levels))), fitted
 
-    def _best_splits(self, slots, node, residual, count, total) -> tuple[np.ndarray, np.ndarray]:
+    def _best_splits(
+        self, slots: np.ndarray, node: np.ndarray, residual: np.ndarray, count: np.ndarray, total: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the last slot to send left and the squared error that this removes."""
         width = len(self.slot_value)
         cells, size = (slots + node * width).ravel(), len(count) * width

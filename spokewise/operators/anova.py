@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.values import is_finite, or_zero
 from spokewise.kernels.f_distribution import f_upper_tail
-from spokewise.runtime import materialize
+from spokewise.runtime import constant_rows, materialize
 
 
 def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -33,7 +33,8 @@ def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
     if counts["df_between"] > 0 and counts["df_within"] > 0 and within > 0:
         f_value = (between / counts["df_between"]) / (within / counts["df_within"])
         p_value = f_upper_tail(f_value, counts["df_between"], counts["df_within"])
-    return df.sparkSession.range(1, numPartitions=1).select(
+    return constant_rows(
+        df.sparkSession,
         *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
         F.lit(f_value).cast("double").alias("f_value"),
         F.lit(p_value).cast("double").alias("p_value"),

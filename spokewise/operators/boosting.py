@@ -1,23 +1,27 @@
-"""Boosted regression trees for many short series, one model per series.
+"""Boosted regression trees: one model per short series, or one MLlib model over any number of rows.
 
-A model is an ordinary table with a row per tree, so it is saved, reloaded and inspected like any other.
-Each series is fitted in one task. That suits series whose length the calendar bounds (8,760 hours a year,
-however many trips they count): a thousand trees take seconds there, while a cluster-wide learner pays
-several Spark jobs for every tree.
+MLlib runs several Spark jobs for every tree, which pays off for large training sets only. An hourly
+series has 8,760 rows a year however many trips it counts, and wants a thousand trees. So Spark deals
+such series out to tasks, and each is fitted where it lands. :func:`fit` chooses by the measured length.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from spokewise.functions.values import or_zero, rate
 from spokewise.kernels.trees import Boosting, Tree, apply_tree, boost
-from spokewise.runtime import spread
+from spokewise.runtime import materialize, spread
+
+MAX_SERIES_ROWS = 1_000_000
 
 TREE_FIELDS = [
     StructField("tree_no", LongType()),
@@ -29,10 +33,92 @@ TREE_FIELDS = [
 ]
 
 
+@dataclass(frozen=True)
+class SeriesTrees:
+    """One model per ``by`` group. ``trees`` is an ordinary table with a row per group and tree."""
+
+    trees: DataFrame
+    by: Sequence[str]
+    features: Sequence[str]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of each row's own model, replacing an earlier one; null without a model."""
+        rows, by, features = rows.drop("prediction"), self.by, self.features
+
+        def score_series(series: pa.Table, trees: pa.Table) -> pa.Table:
+            if trees.num_rows == 0:
+                return series.append_column("prediction", pa.nulls(series.num_rows, pa.float64()))
+            matrix, trees = _matrix(series, features), trees.sort_by("tree_no")
+            nodes = zip(*(trees[name].to_numpy() for name in Tree._fields))
+            return series.append_column("prediction", pa.array(sum(apply_tree(Tree(*t), matrix) for t in nodes)))
+
+        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        # Fresh column ids tell the two sides apart when the model was fitted on the same table.
+        models = self.trees.toDF(*self.trees.columns)
+        grouped = spread(rows, *by).groupBy(*by).cogroup(spread(models, *by).groupBy(*by))
+        return grouped.applyInArrow(score_series, schema.add("prediction", DoubleType()))
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that the splits remove; all 0 without a split."""
+        splits = self.trees.select(F.inline(F.arrays_zip("feature", "gain")))
+        gains = dict(splits.groupBy("feature").agg(F.sum("gain")).collect())
+        total = sum(gains.values()) or 1.0
+        return {name: gains.get(place, 0.0) / total for place, name in enumerate(self.features)}
+
+
+@dataclass(frozen=True)
+class PooledTrees:
+    """One MLlib model for all rows."""
+
+    pipeline: PipelineModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``prediction``, replacing an earlier one."""
+        return self.pipeline.transform(rows.drop("prediction")).drop("_features")
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that the splits remove; all 0 without a split."""
+        assembler, trees = self.pipeline.stages
+        return dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
+
+
+TreeModel = SeriesTrees | PooledTrees
+
+
 def fit(
     rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str, held_out: Column, plan: Boosting
-) -> DataFrame:
-    """Fit a model per group on non-null features. ``held_out`` rows only decide when to stop."""
+) -> TreeModel:
+    """Fit a model per numeric ``by`` key, or, if a series is too long for a task, one that splits on the key.
+
+    Features must not be null. ``held_out`` rows only decide when to stop.
+    """
+    if rows.groupBy(*by).count().where(F.col("count") > MAX_SERIES_ROWS).isEmpty():
+        return _fit_per_series(rows, by, features, target, held_out, plan)
+    return fit_pooled(rows, [*features, *by], target, held_out, plan)
+
+
+def fit_pooled(rows: DataFrame, features: Sequence[str], target: str, held_out: Column, plan: Boosting) -> PooledTrees:
+    """Fit one model across the cluster. MLlib knows no patience: it stops at the first tree without gain."""
+    training = materialize(rows.select(*features, target, held_out.alias("_held_out")))
+    learner = GBTRegressor(
+        featuresCol="_features",
+        labelCol=target,
+        maxIter=plan.max_trees,
+        maxDepth=plan.max_depth,
+        stepSize=plan.learning_rate,
+        minInstancesPerNode=plan.min_leaf_rows,
+        validationTol=0.0,
+        seed=0,
+    )
+    if training.select("_held_out").distinct().count() == 2:
+        learner.setValidationIndicatorCol("_held_out")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    return PooledTrees(Pipeline(stages=[assembler, learner]).fit(training))
+
+
+def _fit_per_series(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str, held_out: Column, plan: Boosting
+) -> SeriesTrees:
     schema = StructType([StructField(key, rows.schema[key].dataType) for key in by] + TREE_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -45,38 +131,7 @@ def fit(
         return pa.table({**keys, "tree_no": range(len(trees)), **nodes}, arrow_schema)
 
     narrow = rows.select(*by, *features, target, held_out.alias("_held_out"))
-    return spread(narrow, *by).groupBy(*by).applyInArrow(fit_series, schema)
-
-
-def predict(rows: DataFrame, model: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Add the ``prediction`` of each row's own model, replacing an earlier one; null without a model."""
-    rows = rows.drop("prediction")
-
-    def score_series(series: pa.Table, trees: pa.Table) -> pa.Table:
-        if trees.num_rows == 0:
-            return series.append_column("prediction", pa.nulls(series.num_rows, pa.float64()))
-        matrix, trees = _matrix(series, features), trees.sort_by("tree_no")
-        nodes = zip(*(trees[name].to_numpy() for name in Tree._fields))
-        return series.append_column("prediction", pa.array(sum(apply_tree(Tree(*t), matrix) for t in nodes)))
-
-    schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-    grouped = spread(rows, *by).groupBy(*by).cogroup(spread(model.toDF(*model.columns), *by).groupBy(*by))
-    return grouped.applyInArrow(score_series, schema.add("prediction", DoubleType()))
-
-
-def feature_importance(model: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each ``feature``'s share of the squared error that the splits remove, with its ``rank_no``."""
-    splits = model.select(F.inline(F.arrays_zip("feature", "gain")).alias("place", "gain"))
-    gains = splits.groupBy("place").agg(F.sum("gain").alias("gain"))
-    names = model.sparkSession.range(1, numPartitions=1).select(
-        "id", F.posexplode(F.lit(list(features))).alias("place", "feature")
-    )
-    all_features = Window.partitionBy("id")
-    shares = names.join(gains, "place", "left").withColumn(
-        "importance", or_zero(rate("gain", F.sum("gain").over(all_features)))
-    )
-    rank = F.row_number().over(all_features.orderBy(F.desc("importance"), "feature"))
-    return shares.select("feature", "importance", rank.alias("rank_no"))
+    return SeriesTrees(spread(narrow, *by).groupBy(*by).applyInArrow(fit_series, schema), by, features)
 
 
 def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:

@@ -19,15 +19,18 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 
 
-def describe(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def describe(
+    df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None, suffix: str = ""
+) -> DataFrame:
     """``n``, ``mean``, sample ``std``, ``min``, ``q1``, ``median``, ``q3`` and ``max`` of each group.
 
-    ``weight`` names a column that says how many observations a row stands for.
+    ``weight`` names a column that says how many observations a row stands for. ``suffix``, such as a
+    unit, is appended to the names of all statistics but ``n``.
     """
     n, mean = F.sum("_n"), F.col("_mass_total") / F.col("_n_total")
     squares = F.sum(F.col("_n") * F.pow(F.col("_value") - mean, 2))
     constant = F.min("_value") == F.max("_value")
-    return (
+    summary = (
         _ordered_values(df, value, by, weight)
         .groupBy(*by)
         .agg(
@@ -39,6 +42,7 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | No
             F.max("_value").alias("max"),
         )
     )
+    return summary.withColumnsRenamed({name: name + suffix for name in ("mean", "std", "min", *QUARTILES, "max")})
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -47,7 +51,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     A whisker ends at the farthest value inside the fences, which lie 1.5 box heights from the box.
     """
     values = _ordered_values(df.dropna(subset=list(by)), value, by)
-    fenced = values.select(*by, "_value", "_n").join(_fences(values, by), list(by))
+    fenced = lookup(values.select(*by, "_value", "_n"), materialize(_fences(values, by)), by, "inner")
     above_low, below_high = F.col("_value") >= F.col("fence_low"), F.col("_value") <= F.col("fence_high")
     return fenced.groupBy(*by).agg(
         F.sum("_n").alias("n"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.joins import lookup
 from spokewise.operators.ordering import with_rank
 
 
@@ -32,5 +33,5 @@ def with_node_numbers(
     numbered = links
     for side, column in (("source", source), ("target", target)):
         numbers = nodes.where(F.col("side") == side).select("name", "node").toDF(column, f"{side}_node")
-        numbered = numbered.join(numbers, column)
+        numbered = lookup(numbered, numbers, [column], "inner")
     return numbered.select(*links.columns, "source_node", "target_node")

@@ -43,6 +43,8 @@ def cluster_points(
     empty, each centroid is its members' mean, and at most the share ``tolerance`` of a group's points is
     nearer to another centroid. The result depends on neither row order nor other groups.
     """
+    if points_per_cluster > SPOTS_PER_TILE // 4:
+        raise ValueError("clusters this large do not fit into tiles; use MLlib's KMeans for few large clusters")
     spots = points.groupBy(*by, "lat", "lon").agg(F.count("*").alias("_weight"))
     spots = spots.withColumns({"_spot": F.lit(1), "_curve": z_order()})
     ordered = with_running_sums(spots, ["_spot", "_weight"], ["_curve", "lat", "lon"], by)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import hour_number, hour_start
@@ -26,11 +26,10 @@ def hourly_series(df: DataFrame, identifier: str, time: str, by: Sequence[str] =
     counts = materialize(count_ids(df.withColumn("_hour", hour_number(time)), identifier, [*by, "_hour"]))
     first, last = counts.agg(or_zero(F.min("_hour")), F.coalesce(F.max("_hour"), F.lit(-1))).first()
     if by:
-        every_hour = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_hour")
-        hours = spread(counts.select(*by).distinct(), *by).select(*by, every_hour)
+        series = _fill_between(spread(counts, *by), by, first, last)
     else:
         hours = df.sparkSession.range(first, last + 1, numPartitions=1 + (last - first + 1) // HOURS_PER_TASK)
-    series = hours.toDF(*by, "_hour").join(counts, [*by, "_hour"], "left")
+        series = hours.toDF("_hour").join(counts, "_hour", "left")
     return series.select(*by, hour_start("_hour").alias(TIME), or_zero("n").alias("events"))
 
 
@@ -68,3 +67,13 @@ def daily_errors(scored: DataFrame) -> DataFrame:
 def worst_first() -> list[Column]:
     """The order of daily errors from worst to best. Days equal but for rounding noise go by date."""
     return [F.round("mean_abs_error", 10).desc(), F.col("test_date").asc()]
+
+
+def _fill_between(counts: DataFrame, by: Sequence[str], first: int, last: int) -> DataFrame:
+    """Let each counted hour bring along the empty ones that follow it, so that no empty hour is shuffled."""
+    in_time = Window.partitionBy(*by).orderBy("_hour")
+    start = F.when(F.lag("_hour").over(in_time).isNull(), first).otherwise(F.col("_hour"))
+    stretches = counts.withColumns({"_from": start, "_to": F.lead("_hour", default=last + 1).over(in_time) - 1})
+    hours = stretches.withColumn("_each", F.explode(F.sequence("_from", "_to")))
+    own_count = F.when(F.col("_each") == F.col("_hour"), F.col("n"))
+    return hours.select(*by, F.col("_each").alias("_hour"), own_count.alias("n"))

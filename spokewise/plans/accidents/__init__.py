@@ -5,6 +5,7 @@ from spokewise.plans.accidents.load import accidents_clean_load
 from spokewise.plans.accidents.maps import (
     accidents_borough_location_check,
     accidents_borough_map,
+    accidents_geojson_layer,
     accidents_hotspot_centres,
     accidents_nearest_station,
     accidents_web_mercator,
@@ -27,6 +28,7 @@ __all__ = [
     "accidents_clean_load",
     "accidents_corrections_upsert",
     "accidents_fatal_cases",
+    "accidents_geojson_layer",
     "accidents_hotspot_centres",
     "accidents_injury_classes",
     "accidents_nearest_station",

@@ -10,6 +10,7 @@ from spokewise.operators.kmeans import refine_centres
 from spokewise.operators.nearest import with_nearest_on_globe
 from spokewise.operators.polygons import with_area, with_centroid
 from spokewise.plans.inputs import accidents_with_borough, placed_accidents, placed_stations
+from spokewise.sources.geojson import point_features
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
@@ -40,6 +41,18 @@ def accidents_web_mercator(spark: SparkSession, data_dir: str, out_dir: str | No
     return Workspace(spark, out_dir).write(layer, "processed/accident_points")
 
 
+def accidents_geojson_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the located accidents as a point layer that map tools can open, and return what is read back.
+
+    Writes newline-delimited GeoJSON to ``processed/accident_features``.
+    """
+    accidents = placed_accidents(accidents_with_borough(spark, data_dir))
+    features = point_features(accidents.select("id", "fecha_even", "borough", "tipo_de_ev", "lat", "lon"))
+    stored = Workspace(spark, out_dir).write(features, "processed/accident_features", file_format="json")
+    position = F.col("geometry.coordinates")
+    return stored.select("properties.*", position[1].alias("lat"), position[0].alias("lon"))
+
+
 def accidents_borough_location_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each report's stated borough with the borough whose polygon holds its coordinates."""
     placed = has_position("coordena_1", "coordenada")

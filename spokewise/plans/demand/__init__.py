@@ -7,9 +7,14 @@ from spokewise.plans.demand.forecast import (
     demand_forecast_importance,
     demand_forecast_next_week,
     demand_forecast_retrain,
-    region_demand_forecast,
 )
-from spokewise.plans.demand.series import demand_box_by_hour_and_month, demand_calendar_features, demand_hourly_series
+from spokewise.plans.demand.regions import region_demand_forecast, region_demand_pooled_forecast
+from spokewise.plans.demand.series import (
+    demand_box_by_hour_and_month,
+    demand_calendar_features,
+    demand_hourly_series,
+    demand_series_summary,
+)
 
 __all__ = [
     "demand_baseline_worst_days",
@@ -21,5 +26,7 @@ __all__ = [
     "demand_forecast_next_week",
     "demand_forecast_retrain",
     "demand_hourly_series",
+    "demand_series_summary",
     "region_demand_forecast",
+    "region_demand_pooled_forecast",
 ]

@@ -1,48 +1,24 @@
-"""Forecasts of hourly demand from the calendar alone."""
-
-from collections.abc import Sequence
+"""Forecasts of the whole city's hourly demand from the calendar alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import hour_number, hour_start
-from spokewise.functions.values import stable_uniform
 from spokewise.kernels.trees import Boosting
-from spokewise.operators import boosting
-from spokewise.operators.joins import lookup
 from spokewise.operators.ordering import with_rank
-from spokewise.operators.series import TIME, absolute_error, daily_errors, hourly_series, rmse, worst_first
+from spokewise.operators.series import TIME, absolute_error, daily_errors, rmse, worst_first
+from spokewise.plans.demand.model import FEATURES, fit_demand, predict_demand, save_model
 from spokewise.plans.demand.series import DECEMBER_SPLIT, JANUARY_SPLIT, Split, hourly_demand, with_calendar
-from spokewise.plans.inputs import unique_trips
-from spokewise.runtime import materialize
-from spokewise.sources.tables import read_table
+from spokewise.runtime import constant_rows, materialize
 from spokewise.sources.workspace import Workspace
 
-# The calendar parts that the models learn from.
-FEATURES = ["dayofyear", "hour", "dayofweek", "quarter", "month", "year"]
-
 SHALLOW_TREES = Boosting(max_trees=1_000, max_depth=3, learning_rate=0.01, patience=50)
 DEEP_TREES = Boosting(max_trees=10_000, max_depth=30, learning_rate=0.1, patience=500)
-REGIONAL_TREES = Boosting(max_trees=100, max_depth=3, learning_rate=0.2, patience=10)
 
-HELD_OUT_SHARE, HELD_OUT_SEED = 0.1, 42
 WORST_DAYS = 10
 HOURS_AHEAD = 168
 
-CITY = ("series",)
-
-
-def fit_demand(hours: DataFrame, plan: Boosting, by: Sequence[str] = CITY) -> DataFrame:
-    """Fit a model per series. A tenth of the given days are held out, whole, to decide when to stop."""
-    held_out = stable_uniform(HELD_OUT_SEED, F.col(TIME).cast("date")) < HELD_OUT_SHARE
-    return boosting.fit(with_calendar(hours), by, FEATURES, "events", held_out, plan)
-
-
-def predict_demand(hours: DataFrame, model: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
-    """Add each hour's ``prediction``, which is never negative, and null for a series without a model."""
-    scored = boosting.predict(with_calendar(hours), model, by, FEATURES)
-    prediction = F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction"))
-    return scored.select(*hours.columns, prediction.alias("prediction"))
+SERIES = "series_no"
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,8 +26,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Saves ``models/demand``, predicts with the reloaded model and writes ``processed/demand_forecast``.
     """
-    hours = _city_hours(spark, data_dir, JANUARY_SPLIT).fillna("gap", ["split"])
-    return _publish(hours, SHALLOW_TREES, Workspace(spark, out_dir))
+    return _publish(_city_hours(spark, data_dir), JANUARY_SPLIT, SHALLOW_TREES, Workspace(spark, out_dir))
 
 
 def demand_forecast_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,14 +34,19 @@ def demand_forecast_retrain(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Replaces ``models/demand`` and ``processed/demand_forecast``, and with it any earlier predictions.
     """
-    hours = _city_hours(spark, data_dir, DECEMBER_SPLIT).dropna(subset=["split"])
-    return _publish(hours, DEEP_TREES, Workspace(spark, out_dir))
+    hours = _city_hours(spark, data_dir).where(DECEMBER_SPLIT.part().isNotNull())
+    return _publish(hours, DECEMBER_SPLIT, DEEP_TREES, Workspace(spark, out_dir))
 
 
 def demand_forecast_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the calendar features by how much error the January model's splits on them remove."""
-    training = _part(_city_hours(spark, data_dir, JANUARY_SPLIT), "train")
-    return boosting.feature_importance(fit_demand(training, SHALLOW_TREES), FEATURES)
+    training = JANUARY_SPLIT.train(_city_hours(spark, data_dir))
+    shares = fit_demand(training, [SERIES], SHALLOW_TREES).importances()
+    ranked = [
+        F.struct(F.lit(name).alias("feature"), F.lit(shares[name]).alias("importance"), F.lit(rank).alias("rank_no"))
+        for rank, name in enumerate(sorted(FEATURES, key=lambda name: (-shares[name], name)), start=1)
+    ]
+    return constant_rows(spark, F.inline(F.array(*ranked)))
 
 
 def demand_forecast_daily_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,10 +55,10 @@ def demand_forecast_daily_errors(spark: SparkSession, data_dir: str, out_dir: st
     Writes ``processed/demand_hourly_errors``, and the ten worst days with the overall root mean squared
     error to ``reports/demand_worst_days``.
     """
-    workspace = Workspace(spark, out_dir)
-    hours = _city_hours(spark, data_dir, JANUARY_SPLIT)
-    scored = predict_demand(_part(hours, "test"), fit_demand(_part(hours, "train"), SHALLOW_TREES))
-    errors = scored.dropna().select(TIME, "events", "prediction", absolute_error().alias("abs_error"))
+    workspace, hours = Workspace(spark, out_dir), _city_hours(spark, data_dir)
+    model = fit_demand(JANUARY_SPLIT.train(hours), [SERIES], SHALLOW_TREES)
+    scored = predict_demand(JANUARY_SPLIT.test(hours), model).dropna()
+    errors = scored.select(TIME, "events", "prediction", absolute_error().alias("abs_error"))
     stored = workspace.write(errors, "processed/demand_hourly_errors")
     days = _ranked_days(stored)
     workspace.write(_worst_days(days, stored), "reports/demand_worst_days")
@@ -90,9 +70,9 @@ def demand_baseline_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the yardstick that a model has to beat.
     """
-    hours, slot = with_calendar(_city_hours(spark, data_dir, JANUARY_SPLIT)), ["dayofweek", "hour"]
-    means = _part(hours, "train").groupBy(slot).agg(F.avg("events").alias("prediction"))
-    scored = materialize(_part(hours, "test").join(means, slot).select(TIME, "events", "prediction"))
+    hours, slot = with_calendar(hourly_demand(spark, data_dir)), ["dayofweek", "hour"]
+    means = JANUARY_SPLIT.train(hours).groupBy(slot).agg(F.avg("events").alias("prediction"))
+    scored = materialize(JANUARY_SPLIT.test(hours).join(means, slot).select(TIME, "events", "prediction"))
     return _worst_days(_ranked_days(scored), scored)
 
 
@@ -101,10 +81,10 @@ def demand_forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str |
 
     Saves ``models/demand_full_history`` and predicts with the reloaded model.
     """
-    history = _city_hours(spark, data_dir, JANUARY_SPLIT)
-    model = Workspace(spark, out_dir).write(fit_demand(history, SHALLOW_TREES), "models/demand_full_history")
+    workspace, history = Workspace(spark, out_dir), _city_hours(spark, data_dir)
+    model = save_model(workspace, "models/demand_full_history", fit_demand(history, [SERIES], SHALLOW_TREES))
     coming = (
-        history.groupBy(*CITY)
+        history.groupBy(SERIES)
         .agg(F.max(hour_number(TIME)).alias("last_hour"))
         .withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(HOURS_AHEAD))))
         .withColumn(TIME, hour_start(F.col("last_hour") + F.col("hours_ahead")))
@@ -112,34 +92,16 @@ def demand_forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str |
     return predict_demand(coming, model).select(TIME, "hours_ahead", "prediction")
 
 
-def region_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Forecast January's hourly departures of every service region, with the regions fitted in parallel.
-
-    Writes ``processed/region_demand_forecast`` and each region's error to ``reports/region_forecast_rmse``.
-    """
-    workspace, region = Workspace(spark, out_dir), ["region_id"]
-    origins = read_table(spark, data_dir, "stations").select(F.col("station_id").alias("origin_id"), "region_id")
-    trips = lookup(read_table(spark, data_dir, "bike_trips"), origins.dropna(), ["origin_id"], "inner")
-    hours = hourly_series(trips, "trip_id", "started_at", region).withColumn("split", JANUARY_SPLIT.part())
-    model = fit_demand(_part(hours, "train"), REGIONAL_TREES, region)
-    scored = predict_demand(_part(hours, "test").drop("split"), model, region).fillna(0.0, ["prediction"])
-    stored = workspace.write(scored, "processed/region_demand_forecast")
-    workspace.write(stored.groupBy(region).agg(rmse().alias("rmse")), "reports/region_forecast_rmse")
-    return stored
-
-
-def _city_hours(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
-    return hourly_demand(spark, data_dir).withColumns({"series": F.lit("city"), "split": split.part()})
-
-
-def _part(hours: DataFrame, name: str) -> DataFrame:
-    return hours.where(F.col("split") == name)
+def _city_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_demand(spark, data_dir).withColumn(SERIES, F.lit(0))
 
 
-def _publish(hours: DataFrame, plan: Boosting, workspace: Workspace) -> DataFrame:
-    model = workspace.write(fit_demand(_part(hours, "train"), plan), "models/demand")
-    predictions = predict_demand(_part(hours, "test"), model).select(TIME, "prediction")
-    stored = workspace.write(hours.drop(*CITY).join(predictions, TIME, "left"), "processed/demand_forecast")
+def _publish(hours: DataFrame, split: Split, plan: Boosting, workspace: Workspace) -> DataFrame:
+    """Fit and save a model, then store the series with its predictions for the test hours."""
+    model = save_model(workspace, "models/demand", fit_demand(split.train(hours), [SERIES], plan))
+    predictions = predict_demand(split.test(hours), model).select(TIME, "prediction")
+    labelled = hours.select(TIME, "events", F.coalesce(split.part(), F.lit("gap")).alias("split"))
+    stored = workspace.write(labelled.join(predictions, TIME, "left"), "processed/demand_forecast")
     return stored.withColumn("test_rmse", stored.agg(rmse()).scalar())
 
 

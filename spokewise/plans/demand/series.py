@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import calendar_features, in_period, strictly_between
-from spokewise.operators.distribution import box_stats
+from spokewise.operators.distribution import box_stats, describe
 from spokewise.operators.frequency import stack
 from spokewise.operators.series import TIME, check_gapless, hourly_series
 from spokewise.sources.tables import read_table
@@ -25,6 +25,14 @@ class Split(NamedTuple):
         in_training = in_period(TIME, self.train_start, self.train_end)
         return F.when(in_training, "train").when(in_period(TIME, self.test_start), "test")
 
+    def train(self, hours: DataFrame) -> DataFrame:
+        """The hours that a model may learn from."""
+        return hours.where(self.part() == "train")
+
+    def test(self, hours: DataFrame) -> DataFrame:
+        """The hours that a model is scored on."""
+        return hours.where(self.part() == "test")
+
 
 JANUARY_SPLIT = Split(None, "2024-01-01", "2024-01-02")
 DECEMBER_SPLIT = Split("2023-01-02", "2023-12-01", "2023-12-01")
@@ -72,3 +80,9 @@ def demand_box_by_hour_and_month(spark: SparkSession, data_dir: str) -> DataFram
     groups = stack(["hour", "month"], "grouped_by", "group_no")
     hours = with_calendar(hourly_demand(spark, data_dir)).select(groups, "events")
     return box_stats(hours, "events", ["grouped_by", "group_no"])
+
+
+def demand_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise hourly demand in each part of the January split, to show if the test hours resemble the past."""
+    hours = hourly_demand(spark, data_dir).withColumn("split", F.coalesce(JANUARY_SPLIT.part(), F.lit("gap")))
+    return describe(hours, "events", ["split"], suffix="_events")

@@ -9,14 +9,16 @@ from spokewise.plans.quality.missing_values import (
     missing_scan_count,
     missing_scatter_frame,
     missing_shadow_matrix,
+    missing_sorted_columns,
     missing_spans,
     missing_totals,
     missing_values_audit,
     missing_variable_table,
 )
-from spokewise.plans.quality.profiles import accidents_describe, trips_column_info
+from spokewise.plans.quality.profiles import accidents_column_info, accidents_describe, trips_column_info
 
 __all__ = [
+    "accidents_column_info",
     "accidents_describe",
     "missing_bind_shadow",
     "missing_case_summary",
@@ -26,6 +28,7 @@ __all__ = [
     "missing_scan_count",
     "missing_scatter_frame",
     "missing_shadow_matrix",
+    "missing_sorted_columns",
     "missing_spans",
     "missing_totals",
     "missing_values_audit",

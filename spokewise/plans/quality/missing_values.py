@@ -20,14 +20,16 @@ ACCIDENT_STAND_INS = ["SD", "", 0, 99]
 def missing_values_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the missing cells in every column of five raw tables, and rank each table's columns.
 
-    Writes ``processed/missing_values_audit``. :func:`audited_table` gives a table in the ranked order.
+    Writes ``processed/missing_values_audit``. :func:`missing_sorted_columns` gives a table in the ranked order.
     """
     audit = _for_each_table(spark, data_dir, missing.variable_summary)
     return Workspace(spark, out_dir).write(audit, "processed/missing_values_audit")
 
 
-def audited_table(spark: SparkSession, data_dir: str, table: str, most_missing_first: bool = True) -> DataFrame:
-    """A raw table with its columns in the audit's order, or in reverse."""
+def missing_sorted_columns(
+    spark: SparkSession, data_dir: str, table: str = "bikeways", most_missing_first: bool = True
+) -> DataFrame:
+    """Return a raw table with its columns ordered by how much they lack, or in reverse."""
     return missing.sort_variables(read_table(spark, data_dir, table), most_missing_first)
 
 

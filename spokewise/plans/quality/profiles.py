@@ -15,3 +15,8 @@ def accidents_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trip table's columns with their types, filled cells and exact numbers of distinct values."""
     return column_info(read_table(spark, data_dir, "bike_trips"))
+
+
+def accidents_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accident file's columns with their types, filled cells and exact numbers of distinct values."""
+    return column_info(read_table(spark, data_dir, "cyclist_accidents"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import or_zero
+from spokewise.functions.values import or_zero, percent
+from spokewise.operators.ordering import with_rank
 from spokewise.runtime import materialize
 from spokewise.sources.borough_csv import report_lines
 from spokewise.sources.tables import read_table
@@ -48,3 +49,22 @@ def borough_reports_total_check(spark: SparkSession, data_dir: str) -> DataFrame
         .otherwise("mismatch")
     )
     return reports.withColumn("verdict", verdict)
+
+
+def borough_reports_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the boroughs of each year by their mean number of accidents over all readable report lines.
+
+    Total lines take no part, so they cannot pass for the worst borough. ``pct`` is the share of the year.
+    """
+    lines = report_lines(read_table(spark, data_dir, "borough_reports"))
+    number = F.when(F.col("kind") == "borough", F.col("accidents"))
+    means = lines.groupBy("report_year", "borough").agg(F.count(number).alias("lines"), F.avg(number).alias("mean"))
+    ranked = with_rank(means.dropna(), [F.desc("mean"), "borough"], by=["report_year"], totals=["mean"])
+    return ranked.select(
+        "report_year",
+        "borough",
+        "lines",
+        F.col("mean").alias("mean_accidents"),
+        percent("mean", "mean_total").alias("pct"),
+        "rank_no",
+    )

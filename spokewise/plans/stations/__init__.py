@@ -6,8 +6,13 @@ from spokewise.plans.stations.clusters import (
     station_clusters_by_region,
     station_systems_comparison,
 )
-from spokewise.plans.stations.feed import station_feed_load, station_register_upsert
-from spokewise.plans.stations.flows import station_daily_imbalance, station_flows, station_flows_monthly_merge
+from spokewise.plans.stations.feed import station_feed_load, station_feed_longitude_check, station_register_upsert
+from spokewise.plans.stations.flows import (
+    station_daily_imbalance,
+    station_flows,
+    station_flows_monthly_merge,
+    station_yearly_flows,
+)
 from spokewise.plans.stations.maps import station_demand_heat_map, station_marker_grid
 from spokewise.plans.stations.proximity import (
     station_accident_exposure,
@@ -26,6 +31,7 @@ __all__ = [
     "station_daily_imbalance",
     "station_demand_heat_map",
     "station_feed_load",
+    "station_feed_longitude_check",
     "station_flows",
     "station_flows_monthly_merge",
     "station_marker_grid",
@@ -36,4 +42,5 @@ __all__ = [
     "station_register_upsert",
     "station_systems_comparison",
     "station_walk_groups",
+    "station_yearly_flows",
 ]

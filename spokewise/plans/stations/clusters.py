@@ -13,7 +13,7 @@ from spokewise.operators.distribution import box_stats, describe
 from spokewise.operators.joins import lookup
 from spokewise.operators.kmeans import cluster_count, cluster_points
 from spokewise.plans.inputs import placed_stations, station_systems
-from spokewise.runtime import in_parallel, materialize
+from spokewise.runtime import constant_rows, in_parallel, materialize
 from spokewise.sources.workspace import Workspace
 
 STATIONS_PER_CLUSTER = 5
@@ -63,9 +63,9 @@ def station_cluster_neighbours(spark: SparkSession, data_dir: str, out_dir: str
     """
     stations = _cluster(placed_stations(spark, data_dir)).select("station_id", "short_name", "cluster")
     names = stations.select("cluster", "short_name").dropna().distinct()
-    others = names.groupBy("cluster").agg((F.count("*") - 1).alias("near_stations"))
+    others = materialize(names.groupBy("cluster").agg((F.count("*") - 1).alias("near_stations")))
     homes = names.groupBy("short_name").agg(F.min("cluster").alias("cluster"))
-    per_name = materialize(homes.join(others, "cluster").drop("cluster"))
+    per_name = materialize(lookup(homes, others, ["cluster"]).drop("cluster"))
     Workspace(spark, out_dir).write(describe(per_name, "near_stations"), "reports/cluster_neighbours")
     return lookup(stations, per_name, ["short_name"]).select(*stations.columns, "near_stations")
 
@@ -84,7 +84,7 @@ def station_systems_comparison(spark: SparkSession, data_dir: str, out_dir: str
         lambda: one_way_anova(stored, "centroid_km", "system_name").first(),
         lambda: workspace.write(box_stats(stored, "centroid_km", ["system_name"]), "processed/system_distance_box"),
     )
-    systems = spark.range(1, numPartitions=1).select(F.explode(F.lit(["old", "new"])).alias("system_name"))
+    systems = constant_rows(spark, F.explode(F.lit(["old", "new"])).alias("system_name"))
     return systems.join(summary, "system_name", "left").select(
         "system_name",
         or_zero("n").alias("n_stations"),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import from_epoch_seconds
 from spokewise.functions.text import parse_digits
+from spokewise.operators.distribution import describe
+from spokewise.operators.frequency import stack
 from spokewise.runtime import materialize
 from spokewise.sources.incremental import MergedTable, id_bucket
 from spokewise.sources.station_feed import flatten_feed, is_placeholder, real_entries, unreadable_fetches
@@ -33,6 +35,13 @@ def station_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def station_feed_longitude_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the fetched longitudes with and without the placeholders at 0, to show how far these distort."""
+    versions = {"as_fetched": F.col("lon"), "without_placeholders": F.when(~is_placeholder(), F.col("lon"))}
+    longitudes = flatten_feed(read_table(spark, data_dir, "station_feed")).select(stack(versions, "entries"))
+    return describe(longitudes, "value", ["entries"], suffix="_lon")
+
+
 class StationRegister:
     """A stored copy of the station register that fetched documents update.
 

@@ -1,9 +1,10 @@
 """Departures and arrivals per station."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import month_number, month_start
+from spokewise.functions.values import or_zero
 from spokewise.operators.balance import daily_swings
 from spokewise.operators.ordering import with_rank
 from spokewise.plans.inputs import FLOW_COLUMNS, TRIP_END_COLUMNS, flow_counts, station_events, trip_ends, unique_trips
@@ -41,6 +42,18 @@ def station_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored
 
 
+def station_yearly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each registered station's events per calendar year, to compare its use from one year to the next.
+
+    ``previous_events`` is 0 if the station had none in the year before.
+    """
+    ends = trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna()
+    years = ends.groupBy("station_id", F.year("at").alias("year")).agg(*flow_counts())
+    year_before = Window.partitionBy("station_id").orderBy("year").rangeBetween(-1, -1)
+    compared = years.withColumn("previous_events", or_zero(F.sum("global_events").over(year_before)))
+    return read_table(spark, data_dir, "stations").select("station_id", "short_name").join(compared, "station_id")
+
+
 class MonthlyFlows:
     """Stored departures and arrivals per station and month. A merge rewrites only the months it touches."""
 

@@ -1,14 +1,19 @@
-"""Flow diagrams of the rides that the cyclists were on."""
+"""The rides that the cyclists were on: between which places, and for how long."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.functions.recode import pick
+from spokewise.functions.recode import fold, pick
+from spokewise.operators.distribution import box_stats
 from spokewise.operators.flows import flow_nodes, with_node_numbers
 from spokewise.operators.frequency import count_by
-from spokewise.plans.survey.load import answers
+from spokewise.plans.inputs import code_book
+from spokewise.plans.survey.load import RIDE_TIME, UNKNOWN_TIME, answers
 from spokewise.runtime import materialize
+from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
+PURPOSE = "p6"
+
 # The colours of the links that leave source nodes 0 to 7.
 LINK_COLOURS = ["red", "blue", "orange", "yellow", "green", "cyan", "purple", "pink"]
 
@@ -38,6 +43,14 @@ def survey_borough_sankey(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stored
 
 
+def survey_ride_time_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of the stated ride time in minutes, by purpose. Unknown times are left out."""
+    hours, minutes = (fold(part, [UNKNOWN_TIME], into=None).cast("long") for part in RIDE_TIME)
+    rides = read_table(spark, data_dir, "cyclist_survey").select(PURPOSE, (hours * 60 + minutes).alias("minutes"))
+    labelled = code_book(spark, data_dir, PURPOSE).decode(rides).withColumnRenamed(PURPOSE, "purpose")
+    return box_stats(labelled, "minutes", ["purpose"])
+
+
 def _diagram(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = materialize(count_by(rides.toDF("source", "target"), ["source", "target"], "respondents"))
     nodes = flow_nodes(links)

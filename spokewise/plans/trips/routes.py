@@ -47,8 +47,8 @@ def trips_distance_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     destinations = stations.select("station_id", "lat", "lon").toDF("dest_id", "dest_lat", "dest_lon")
     uploads = _between(spark, data_dir, origins, destinations)
     measured = uploads.withColumn("km", distance_km("lat", "lon", "dest_lat", "dest_lon"))
-    summary = describe(count_ids(measured, "trip_id", ["region_id", "km"]), "km", ["region_id"], weight="n")
-    return summary.toDF("region_id", "trips", *(f"{name}_km" for name in summary.columns[2:]))
+    lengths = count_ids(measured, "trip_id", ["region_id", "km"])
+    return describe(lengths, "km", ["region_id"], weight="n", suffix="_km").withColumnRenamed("n", "trips")
 
 
 def approx_top_routes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

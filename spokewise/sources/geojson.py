@@ -1,4 +1,4 @@
-"""GeoJSON polygons as nested arrays."""
+"""Reading GeoJSON polygons as nested arrays, and shaping points as GeoJSON features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,22 @@ RINGS = "array<array<array<double>>>"
 def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """One row per feature of GeoJSON files: the declared ``properties`` and ``geometry_json``."""
     schema = f"features array<struct<properties: struct<{properties}>, geometry: string>>"
-    features = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    features = spark.read.schema(schema).json(str(path), multiLine=True, mode="FAILFAST")
     return features.select(F.inline("features")).select(
         "properties.*", F.col("geometry").alias("geometry_json")
     )
 
 
+def point_features(points: DataFrame) -> DataFrame:
+    """Rows with ``lat`` and ``lon`` as features; written as JSON they are newline-delimited GeoJSON."""
+    properties = [as_column(name) for name in points.columns if name not in ("lat", "lon")]
+    return points.select(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
+        F.struct(*properties).alias("properties"),
+    )
+
+
 def polygons_of(geometry_json: ColumnOrName) -> Column:
     """A Polygon or MultiPolygon as a list of polygons, each a list of rings of [lon, lat]."""
     text = as_column(geometry_json)

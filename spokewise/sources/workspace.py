@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -83,13 +83,20 @@ class Workspace:
         notes: Mapping | None = None,
     ) -> DataFrame:
         """Store ``df`` as the new version of a table and return a scan of what was stored."""
-        number = self.next_number(name)
-        version = Version(number, self.path(name, number), file_format, df.schema, dict(notes or {}))
         writer = df.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
-        writer.save(version.path, partitionBy=list(partition_by) or None)
-        marker = {"format": file_format, "schema": df.schema.jsonValue(), "notes": version.notes}
+        save = partial(writer.save, partitionBy=list(partition_by) or None)
+        return self.scan(self.publish(name, save, file_format, df.schema, notes))
+
+    def publish(
+        self, name: str, save: Callable[[str], None], file_format: str, schema: StructType, notes: Mapping | None = None
+    ) -> Version:
+        """Let ``save`` fill the folder of a new version, then mark that version as finished."""
+        number = self.next_number(name)
+        version = Version(number, self.path(name, number), file_format, schema, dict(notes or {}))
+        save(version.path)
+        marker = {"format": file_format, "schema": schema.jsonValue(), "notes": version.notes}
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(marker))
-        return self.scan(version)
+        return version
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Store several Parquet tables at the same time and return their scans in order."""
