@@ -22,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     block_size = EDGES_PER_BLOCK
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_lowest_reachable, _blocks(batches, block_size))
 
     layers = []
     ranged = edges.toDF("a", "b").repartitionByRange("a", "b")
     while True:
-        stars = materialize(ranged.sortWithinPartitions("a").mapInArrow(contract, "node long, root long"))
+        stars = materialize(ranged.sortWithinPartitions("a").mapInArrow(shrink, "node long, root long"))
         lowest = stars.groupBy("node").agg(F.min("root").alias("component"))
         layers.append(lowest)
         bridges = stars.join(lowest, "node").where(F.col("root") != F.col("component"))

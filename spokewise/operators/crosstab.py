@@ -50,7 +50,7 @@ class CrossTabs:
         return self._fill(rows, "row_total", "row_rank")
 
     def wide(self, tab: str, row_name: str) -> DataFrame:
-        """One cross-tab with a column per category and a ``total``."""
+        """One cross-tab with a ``total`` and a column per category; a clashing name gets an underscore."""
         categories = self.categories[tab]
         cells = [or_zero(F.col("cells")[category]) for category in categories]
         table = self._rows.where(F.col("tab") == tab).select("row", "row_total", *cells)

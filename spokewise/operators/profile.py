@@ -74,8 +74,8 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     matrix = constant_rows(df.sparkSession, F.inline(F.array(*cells))).join(measured, "pair", "left")
     # Rounding can leave the diagonal a hair off 1, and carry a perfect fit beyond it.
     is_perfect = (F.col("variable_a") == F.col("variable_b")) | (F.abs("r") > 1)
-    correlation = F.when(is_perfect, F.signum("r")).otherwise(F.col("r"))
-    return matrix.select("variable_a", "variable_b", or_zero("n_pairs").alias("n_pairs"), correlation.alias("correlation"))
+    correlation = F.when(is_perfect, F.signum("r")).otherwise(F.col("r")).alias("correlation")
+    return matrix.select("variable_a", "variable_b", or_zero("n_pairs").alias("n_pairs"), correlation)
 
 
 def _tally_values(df: DataFrame, cells: dict[int, Column]) -> DataFrame:

@@ -57,8 +57,8 @@ def pairs_within(sites: DataFrame, radius_km: float) -> DataFrame:
         .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
     )
     key, squared = [*CELL, "_family", "_shard"], _squared_distance()
-    differ = (F.col("id") != F.col("neighbour_id")) & F.coalesce(F.col("_name") != F.col("_neighbour_name"), F.lit(True))
-    pairs = _meet(asking, dealt, key).where(differ & (squared <= chord**2))
+    names_differ = F.coalesce(F.col("_name") != F.col("_neighbour_name"), F.lit(True))
+    pairs = _meet(asking, dealt, key).where((squared <= chord**2) & names_differ).where("id != neighbour_id")
     return pairs.select("id", "neighbour_id", chord_to_km(F.sqrt(squared)).alias("distance_km"))
 
 
@@ -85,7 +85,8 @@ def bunches_within(
             break
         side /= 2
         inside = materialize(lookup(targets, crowded, key, "left_semi"))
-        boxes = materialize(crowded.withColumn("_crowded", F.lit(True)).join(_boxes(inside, key, side, measures), key, "left"))
+        marked = crowded.withColumn("_crowded", F.lit(True))
+        boxes = materialize(marked.join(_boxes(inside, key, side, measures), key, "left"))
         boxed = lookup(probes, boxes, key)
         calm = boxed.where(F.col("_crowded").isNull()).select(*probes.columns)
         found.append(tested(calm, lookup(targets, crowded, key, "left_anti")))

@@ -12,7 +12,7 @@ series AS (
 ),
 parts AS (
     SELECT CAST(events AS DOUBLE) AS x,
-        CASE WHEN fecha_hora < '2024-01-01' THEN 'train' WHEN fecha_hora < '2024-01-02' THEN 'gap' ELSE 'test' END AS split
+        if(fecha_hora < '2024-01-01', 'train', if(fecha_hora < '2024-01-02', 'gap', 'test')) AS split
     FROM series
 )
 SELECT split, count(*) AS n, avg(x) AS mean_events, stddev_samp(x) AS std_events, min(x) AS min_events,

@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM cyclist_accidents
 ),
 counted AS (
-    SELECT report AS id, CAST(list_sum(CAST([*COLUMNS(* EXCLUDE report)] AS INTEGER[])) AS INTEGER) AS n_missing FROM gaps
+    SELECT report AS id, CAST(list_sum(CAST([*COLUMNS(* EXCLUDE report)] AS INTEGER[])) AS INTEGER) AS n_missing
+    FROM gaps
 )
 SELECT id, n_missing, 100 * n_missing / 41 AS pct_missing
 FROM counted

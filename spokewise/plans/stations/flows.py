@@ -95,4 +95,5 @@ def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     hubs = materialize(uploaded_ends.where(F.col("count") > HUB_EVENTS).select("station_id"))
     days = daily_swings(trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna(), "station_id", hubs)
     docks = read_table(spark, data_dir, "stations").select("station_id", "capacity")
-    return days.join(docks, "station_id").select(*days.columns, (F.col("swing") > F.col("capacity")).alias("over_capacity"))
+    over_capacity = (F.col("swing") > F.col("capacity")).alias("over_capacity")
+    return days.join(docks, "station_id").select(*days.columns, over_capacity)

@@ -4,7 +4,8 @@ WITH coded AS (
         regexp_replace(CAST(bar AS VARCHAR), '\.0$', '') AS bar_code,
         regexp_replace(CAST(p17_2 AS VARCHAR), '\.0$', '') AS side_code
     FROM (
-        SELECT 'kind' AS crosstab, 'p17_1' AS question, p17_1 AS bar, p17_2 FROM cyclist_survey WHERE p17_1 NOT IN (8, 9)
+        SELECT 'kind' AS crosstab, 'p17_1' AS question, p17_1 AS bar, p17_2
+        FROM cyclist_survey WHERE p17_1 NOT IN (8, 9)
         UNION ALL SELECT 'blame', 'p17_3', p17_3, p17_2 FROM cyclist_survey
     )
     WHERE NOT isnan(bar) AND NOT isnan(p17_2)

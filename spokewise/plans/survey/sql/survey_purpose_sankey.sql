@@ -16,5 +16,7 @@ placed AS (
 SELECT source, target, respondents,
     dense_rank() OVER (ORDER BY source) - 1 AS source_node,
     count(DISTINCT source) OVER () + dense_rank() OVER (ORDER BY first_place) - 1 AS target_node,
-    ['red', 'blue', 'orange', 'yellow', 'green', 'cyan', 'purple', 'pink'][dense_rank() OVER (ORDER BY source)] AS colour
+    list_extract(
+        ['red', 'blue', 'orange', 'yellow', 'green', 'cyan', 'purple', 'pink'], dense_rank() OVER (ORDER BY source)
+    ) AS colour
 FROM placed

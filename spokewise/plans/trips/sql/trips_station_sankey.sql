@@ -1,6 +1,7 @@
 -- Trips between stations as weighted links with node numbers.
 WITH links AS (
-    SELECT origin_id, dest_id, count(DISTINCT trip_id) AS trips, row_number() OVER (ORDER BY origin_id, dest_id) AS place
+    SELECT origin_id, dest_id, count(DISTINCT trip_id) AS trips,
+        row_number() OVER (ORDER BY origin_id, dest_id) AS place
     FROM bike_trips
     WHERE origin_id IS NOT NULL AND dest_id IS NOT NULL
     GROUP BY origin_id, dest_id

@@ -21,14 +21,13 @@ def flatten_feed(fetches: DataFrame) -> DataFrame:
     """
     documents = fetches.withColumn("document", F.from_json(_if_whole_json("body"), DOCUMENT_SCHEMA, STRICT_JSON))
     items = F.col("document.data.stations")
-    # Parsing inside the generator keeps later filters from being pushed down as further parses.
-    entries = F.transform(items, lambda item: F.from_json(F.when(item.startswith("{"), item), ENTRY_SCHEMA, STRICT_JSON))
+    # Parsing the items before they become rows keeps later filters from being pushed down as further parses.
     listed = documents.select(
         "fetch_id",
         "fetched_at",
         "document.last_updated",
         items.isNotNull().alias("readable"),
-        entries.alias("entries"),
+        F.transform(items, _parse_entry).alias("entries"),
     )
     capacity = F.col("entry.capacity")
     return listed.select("*", F.posexplode_outer("entries").alias("place", "entry")).select(
@@ -64,6 +63,10 @@ def unreadable_fetches(flat: DataFrame) -> DataFrame:
     return flat.where(~F.col("readable")).select("fetch_id", "fetched_at")
 
 
+def _parse_entry(item: Column) -> Column:
+    return F.from_json(F.when(item.startswith("{"), item), ENTRY_SCHEMA, STRICT_JSON)
+
+
 def _if_whole_json(text: str) -> Column:
     """The text if it is exactly one JSON value, else null.
 

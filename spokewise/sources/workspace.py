@@ -23,6 +23,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 CSV_READING = {"multiLine": "true", "nullValue": "\0null", "enforceSchema": "false", "mode": "FAILFAST"}
 WRITE_OPTIONS = {"csv": CSV_DIALECT}

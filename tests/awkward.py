@@ -75,7 +75,7 @@ def bike_trips() -> list[dict]:
     # Both clock changes of 2023 in New York, the sample week's bounds and the turn of the year.
     days = [datetime(2023, 3, 12), datetime(2023, 11, 5), datetime(2023, 1, 1), datetime(2023, 1, 8)]
     days += [datetime(2023, 12, 31, 22), datetime(2024, 1, 2), datetime(2024, 1, 14, 21)]
-    offsets = [timedelta(0), timedelta(hours=1, minutes=30), timedelta(hours=2, minutes=30), timedelta(0, 10799, 999999)]
+    offsets = [timedelta(hours=hours) for hours in (0, 1.5, 2.5)] + [timedelta(hours=3, microseconds=-1)]
     lengths = [timedelta(0), timedelta(seconds=-0.5), timedelta(seconds=59.5), timedelta(hours=1), timedelta(days=40)]
     delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=70)]
     trips = []
@@ -137,7 +137,8 @@ def station_feed() -> list[dict]:
 def cyclist_accidents() -> list[dict]:
     draw = random.Random(2)
     unusable = [(None, -99.5), (19.5, None), (NAN, -99.5), (0.0, 0.0), (-99.5, 19.5), (19.5, INF), (19.5, 180.5)]
-    usable = [(19.5, -99.5), (19.5 + 304 * METRE, -99.5), (19.75, -99.75), (90.0, 5.0), (-17.0, 180.0), (-0.001, -0.001)]
+    usable = [(19.5, -99.5), (19.5 + 304 * METRE, -99.5), (19.75, -99.75)]
+    usable += [(90.0, 5.0), (-17.0, 180.0), (-0.001, -0.001)]
     rows = _rows(
         draw,
         400,
@@ -156,7 +157,10 @@ def cyclist_accidents() -> list[dict]:
             *("POLICONTUDIDO", "POLICONTUNDIDO POLICONTUNDIDO", "SIN SIGNOS VITALES", "SIN DIAGNOSTICO", "LUXACIÓN"),
             *("FX TCE", "TCE", "DERECHO TCE", "HX CX", "posible deceso", "x" * 5000 + " MUERTE", "", "SD", None),
         ],
-        edad_lesio=["27", "027", " 27 ", "26.5", "27.5", "26.51", "26.", "-3", "23 Y 41", "SD", "", "9" * 9, "9" * 10, None],
+        edad_lesio=[
+            *("27", "027", " 27 ", "26.5", "27.5", "26.51", "26.", "-3", "23 Y 41"),
+            *("SD", "", "9" * 9, "9" * 10, None),
+        ],
         total_occi=[0, 0, 1, 2, 99, -1, None],
         total_lesi=[2**31 - 1, 1],
         observacio=["99", "SD", "sd", None],
@@ -187,7 +191,7 @@ def road_incidents() -> list[dict]:
 
 def borough_reports() -> list[dict]:
     bodies = [
-        '﻿Borough,Accidents\r\nOeste,"1,918"\r\n\r\nEste, 82 \r\nTOTAL,"2,000"\r\n',
+        '\ufeffBorough,Accidents\r\nOeste,"1,918"\r\n\r\nEste, 82 \r\nTOTAL,"2,000"\r\n',
         'Borough,Accidents\nOeste,1,918\n"Este, ""Alto""",7\nEste,7\n,3\n"",4\nSource: made up\nTOTAL,5\n"TOTAL",21',
         "Borough,Accidents\nOeste,ND\nEste,12.5\nSur,\n,\nNorte,-4\n Centro ,007\n#7,1\nTOTAL,8",
         "Borough,Accidents\nOeste,1\nTOTAL,1\nTOTAL,ND",
@@ -240,15 +244,16 @@ def boroughs() -> list[dict]:
         return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
 
     hole = square(-99.8, 19.7, 0.1)
+    overlap = [[-98.6, 19.1], [-98.1, 19.2], [-98.55, 19.6], [-98.6, 19.1]]
     shapes = {
         "Oeste": {"type": "Polygon", "coordinates": [square(-100, 19, 1), hole]},
         "Éste": {"coordinates": [[square(-99, 19, 1)[::-1]], [hole]], "type": "MultiPolygon"},
-        "Zona doble": {"type": "Polygon", "coordinates": [[[-98.6, 19.1], [-98.1, 19.2], [-98.55, 19.6], [-98.6, 19.1]]]},
+        "Zona doble": {"type": "Polygon", "coordinates": [overlap]},
         "Flat": {"type": "Polygon", "coordinates": [[[1, 1], [2, 2], [3, 3], [1, 1]]]},
         "Dot": {"type": "Point", "coordinates": [1, 1]},
     }
     texts = {name: json.dumps(shape) for name, shape in shapes.items()} | {"Torn": '{"type": "Polygon", "coordi'}
-    return [{"nomgeo": name, "cvegeo": code, "geometry_json": text} for code, (name, text) in enumerate(texts.items(), 1)]
+    return [{"nomgeo": name, "cvegeo": code, "geometry_json": texts[name]} for code, name in enumerate(texts, 1)]
 
 
 def code_labels() -> list[dict]:

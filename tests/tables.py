@@ -1,4 +1,4 @@
-"""Writing small raw tables, and comparing results."""
+"""Building small tables, and comparing results."""
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -7,7 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spokewise.sources.schemas import SCHEMAS, column_types
 
@@ -32,6 +34,19 @@ SPARK_TYPES = {
 }
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows. Going through Arrow keeps Python workers out of every later action."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable) -> list:
+    """The expression's value for each row. With a single column, a row is just its value."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [value for (value,) in frame(spark, schema, rows).select(expression).collect()]
+
+
 def write_rows(path: Path, table: str, rows: Sequence[Mapping]) -> None:
     """Write rows of a raw table to one Parquet file. Columns that a row leaves out are null."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in column_types(table).items()})
@@ -40,9 +55,11 @@ def write_rows(path: Path, table: str, rows: Sequence[Mapping]) -> None:
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write a complete data folder. Tables that are not given are empty."""
+    """Write a complete data folder. Tables that are neither given nor there already are empty."""
     for table in SCHEMAS:
-        write_rows(folder / f"{table}.parquet", table, tables.get(table, []))
+        path = folder / f"{table}.parquet"
+        if table in tables or not path.exists():
+            write_rows(path, table, tables.get(table, []))
     return str(folder)
 
 
