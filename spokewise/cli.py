@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from spokewise.sources.workspace import Workspace
 def main(arguments: Sequence[str] | None = None) -> None:
     """Import a table, or run one job and show the start of its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("spokewise").setLevel(logging.INFO)
     command, spark = options.pop("command"), build_session(settings=dict(options.pop("conf")))
     if command == "import":
         import_table(spark, **options)

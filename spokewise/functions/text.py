@@ -51,6 +51,16 @@ def matching(text: ColumnOrName, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
+def whole_json(text: ColumnOrName) -> Column:
+    """The text if it is exactly one JSON value, else null.
+
+    ``from_json`` salvages a truncated document and ignores whatever follows a complete one. As the
+    first of two items in a list, neither kind of text can be counted.
+    """
+    text = as_column(text)
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+
+
 def parse_digits(text: ColumnOrName, max_digits: int = 18) -> Column:
     """Text of nothing but digits as a bigint, anything else as null."""
     return matching(text, f"[0-9]{{1,{max_digits}}}").cast("long")

@@ -50,8 +50,8 @@ class CodeBook:
         cells = []
         for field in self.fields:
             cell = F.struct(F.lit(field).alias("field_name"), code_text(df.schema[field]).alias("code"))
-            cells.append(F.when(~is_missing(df.schema[field]) & label(field).isNull(), cell))
-        found = self.with_labels(df).select(F.inline(F.array_compact(F.array(*cells))))
+            cells.append(F.when(~is_missing(df.schema[field]) & label(field).isNull(), cell).alias(field))
+        found = self.with_labels(df).select(cells).select(F.inline(F.array_compact(F.array(*self.fields))))
         return count_by(found, ["field_name", "code"], "n_rows")
 
     def _join_labels(self, df: DataFrame) -> DataFrame:

@@ -9,24 +9,31 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geo import EARTH_RADIUS_KM, longest_chord, z_cell
 from spokewise.operators.components import connected_components
+from spokewise.operators.frequency import count_by
 from spokewise.operators.joins import lookup
 from spokewise.operators.radius import bunches_within
 from spokewise.runtime import materialize
 
+ALL_SITES = "all"
+
 
 def neighbour_counts(sites: DataFrame, radius_km: float) -> DataFrame:
     """``id``, ``name`` and the number of ``neighbours`` of every site, without listing any pairs.
 
-    Every site is counted in two layers, among all sites and among its namesakes. The difference leaves
-    out the site itself and those that share its name.
+    A site whose name is used more than once is counted in two layers, among all sites and among its
+    namesakes. The difference leaves out the site itself and those that share its name.
     """
-    layers = F.array_compact(F.array(F.lit("all"), F.concat(F.lit("named "), "name")))
-    layered = sites.withColumn("_layer", F.explode(layers))
+    uses = count_by(sites, ["name"])
+    shared = uses.where(F.col("n") > 1).select("name", F.concat(F.lit("named "), "name").alias("_namesakes"))
+    layers = F.explode(F.array_compact(F.array(F.lit(ALL_SITES), "_namesakes")))
+    layered = lookup(sites, materialize(shared), ["name"]).withColumn("_layer", layers)
+
+    probes = layered.select("id", F.col("_namesakes").isNull().alias("_unshared"), "_layer", "lat", "lon")
     targets = layered.select("_layer", "lat", "lon", F.lit(1).alias("_sites"))
-    reached = bunches_within(layered, targets, radius_km, {"_sites": F.sum}, by=["_layer"])
-    signed = F.when(F.col("_layer") == "all", F.col("_sites")).otherwise(-F.col("_sites"))
-    unnamed_self = F.col("name").isNull().cast("int")
-    return reached.groupBy("id", "name").agg((F.sum(signed) - unnamed_self).alias("neighbours"))
+    reached = bunches_within(probes, targets, radius_km, {"_sites": F.sum}, by=["_layer"])
+    signed = F.when(F.col("_layer") == ALL_SITES, F.col("_sites")).otherwise(-F.col("_sites"))
+    counts = reached.groupBy("id").agg((F.sum(signed) - F.max("_unshared").cast("int")).alias("neighbours"))
+    return sites.select("id", "name").join(counts, "id")
 
 
 def with_chain_group(points: DataFrame, radius_km: float) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins by great-circle distance between tables that have valid ``lat`` and ``lon``.
 
-Positions become unit vectors and space is cut into cubes two radii wide, so a probe meets its targets
-through an equi-join on at most eight cells, anywhere on the globe. Crowded cells are split:
+Positions become unit vectors and space is cut into cubes four radii wide, so a probe meets its targets
+through an equi-join on one to eight cells, anywhere on the globe. Crowded cells are split:
 :func:`pairs_within` deals their targets into shards, and :func:`bunches_within` halves them until most
 parts lie wholly in or out of a probe's reach, so that their targets need not be paired off at all.
 """
@@ -100,7 +100,8 @@ def bunches_within(
 
 
 def _cell_side(chord: float) -> float:
-    return 2.000001 * chord
+    """Wider cells mean more distance tests but fewer copies of each probe, and a test is far cheaper."""
+    return 4 * chord
 
 
 def _as_targets(points: DataFrame) -> DataFrame:
@@ -116,13 +117,12 @@ def _target_cell(side: float) -> dict[str, Column]:
 
 
 def _in_surrounding_cells(probes: DataFrame, chord: float) -> DataFrame:
-    """Each probe once for each of the eight cells that its ball can overlap."""
-    placed = probes.withColumns(dict(zip(PROBE, unit_vector())))
-    cells = {
-        cell: F.floor((F.col(axis) - chord) / _cell_side(chord)) + F.bit_get("_corner", F.lit(bit))
-        for bit, (cell, axis) in enumerate(zip(CELL, PROBE))
-    }
-    return placed.withColumn("_corner", F.explode(F.lit(list(range(8))))).withColumns(cells).drop("_corner")
+    """Each probe once for each cell that its ball can overlap."""
+    side, placed = _cell_side(chord), probes.withColumns(dict(zip(PROBE, unit_vector())))
+    for cell, axis in zip(CELL, PROBE):
+        first, last = F.floor((F.col(axis) - chord) / side), F.floor((F.col(axis) + chord) / side)
+        placed = placed.withColumn(cell, F.explode(F.sequence(first, last)))
+    return placed
 
 
 def _meet(probes: DataFrame, targets: DataFrame, key: Sequence[str]) -> DataFrame:

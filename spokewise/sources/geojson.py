@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.text import whole_json
 from spokewise.functions.values import ColumnOrName, as_column, is_finite
 
 RINGS = "array<array<array<double>>>"
@@ -30,7 +31,7 @@ def point_features(points: DataFrame) -> DataFrame:
 def polygons_of(geometry_json: ColumnOrName) -> Column:
     """A Polygon or MultiPolygon as a list of polygons, each a list of rings of [lon, lat]."""
     text = as_column(geometry_json)
-    kind = F.get_json_object(text, "$.type")
+    kind = F.get_json_object(whole_json(text), "$.type")
     single = F.from_json(text, f"coordinates {RINGS}")["coordinates"]
     several = F.from_json(text, f"coordinates array<{RINGS}>")["coordinates"]
     return F.when(kind == "Polygon", F.array(single)).when(kind == "MultiPolygon", several)

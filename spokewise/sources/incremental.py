@@ -15,6 +15,9 @@ from spokewise.sources.workspace import Version, Workspace
 BUCKET = "bucket"
 ID_BUCKETS = 1024
 
+# Every task writes a file for each bucket it holds. Beyond this many, it pays to gather the buckets first.
+FEW_BUCKETS = 32
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -81,7 +84,7 @@ class MergedTable:
             homes = dict(before.notes["homes"] if before else {})
             homes.update(dict.fromkeys(touched, self.workspace.next_number(self.name)))
             self.workspace.write(
-                rows.hint("rebalance", BUCKET) if len(touched) > 1 else rows,
+                rows.hint("rebalance", BUCKET) if len(touched) > FEW_BUCKETS else rows,
                 self.name,
                 partition_by=[BUCKET],
                 notes={"change_no": change_no, "label": label, "homes": homes},

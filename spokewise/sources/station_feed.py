@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.text import whole_json
+
 # The list's items are first taken as text, so that a malformed one spoils only itself.
 DOCUMENT_SCHEMA = "last_updated double, data struct<stations: array<string>>"
 ENTRY_SCHEMA = """
@@ -19,7 +21,7 @@ def flatten_feed(fetches: DataFrame) -> DataFrame:
     object. ``readable`` is false if the body is not wholly valid JSON or lacks the list.
     ``last_updated`` is in epoch seconds. A numeric field that holds anything else is null.
     """
-    documents = fetches.withColumn("document", F.from_json(_if_whole_json("body"), DOCUMENT_SCHEMA, STRICT_JSON))
+    documents = fetches.withColumn("document", F.from_json(whole_json("body"), DOCUMENT_SCHEMA, STRICT_JSON))
     items = F.col("document.data.stations")
     # Parsing the items before they become rows keeps later filters from being pushed down as further parses.
     listed = documents.select(
@@ -65,12 +67,3 @@ def unreadable_fetches(flat: DataFrame) -> DataFrame:
 
 def _parse_entry(item: Column) -> Column:
     return F.from_json(F.when(item.startswith("{"), item), ENTRY_SCHEMA, STRICT_JSON)
-
-
-def _if_whole_json(text: str) -> Column:
-    """The text if it is exactly one JSON value, else null.
-
-    ``from_json`` salvages a truncated document and ignores whatever follows a complete one. As the
-    first of two items in a list, neither kind of text can be counted.
-    """
-    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.col(text))

@@ -1,6 +1,7 @@
 """The output folder of a study, with its ``interim``, ``processed`` and ``models`` tables."""
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from spokewise.runtime import in_parallel, shared_folder
 from spokewise.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_FINISHED.json"
 
 # A CSV dialect under which any text survives the trip unchanged. Null is written as nothing and empty text
@@ -97,6 +100,7 @@ class Workspace:
         save(version.path)
         marker = {"format": file_format, "schema": schema.jsonValue(), "notes": version.notes}
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(marker))
+        logger.info("stored %s", version.path)
         return version
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
