@@ -2,7 +2,8 @@
 
 import numpy as np
 
-QUERIES_PER_STEP = 4096
+# So many pairs of point and node are tested at once. This bounds memory even where little can be ruled out.
+MAX_OPEN_NODES = 16_384
 
 
 def build_tree(ids: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.ndarray) -> tuple:
@@ -30,27 +31,31 @@ def contenders(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray,
     """
     ids, levels = tree
     axes = points.T.copy()
-    point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-    best = _first_guess(levels, axes)
-    for depth, (low, high, anchor) in enumerate(levels):
-        if depth:
-            point, node = point.repeat(2), (node[:, None] * 2 + (0, 1)).ravel()
+    best, found = _first_guess(levels, axes), [(ids[:0], ids[:0], np.empty(0))]
+    searches = [(0, np.arange(len(points)), np.zeros(len(points), dtype=np.int64))]
+    while searches:
+        depth, point, node = searches.pop()
+        low, high, anchor = levels[depth]
         gap = _gap(axes.take(point, axis=1), low, high, node)
         alive = np.flatnonzero(gap <= best[point] + tie)
         point, node, gap = point[alive], node[alive], gap[alive]
         np.minimum.at(best, point, _length(axes.take(point, axis=1) - anchor.take(node, axis=1)))
+        if depth + 1 == len(levels):
+            found.append([part[gap <= best[point] + tie] for part in (point, node, gap)])
+            continue
+        point, node = point.repeat(2), (node[:, None] * 2 + (0, 1)).ravel()
+        for first in reversed(range(0, len(point), MAX_OPEN_NODES)):
+            searches.append((depth + 1, point[first : first + MAX_OPEN_NODES], node[first : first + MAX_OPEN_NODES]))
+
+    point, node, gap = map(np.concatenate, zip(*found))
     alive = gap <= best[point] + tie
     return np.searchsorted(point[alive], np.arange(len(points))), ids[node[alive]], gap[alive]
 
 
 def nearest(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
     """In a tree of points, the id of and distance to each point's nearest; ties go to the lowest id."""
-    found, distance = np.empty(len(points), dtype=np.int64), np.empty(len(points))
-    for first in range(0, len(points), QUERIES_PER_STEP):
-        step = slice(first, first + QUERIES_PER_STEP)
-        starts, ids, gaps = contenders(tree, points[step], tie)
-        found[step], distance[step] = np.minimum.reduceat(ids, starts), np.minimum.reduceat(gaps, starts)
-    return found, distance
+    starts, ids, gaps = contenders(tree, points, tie)
+    return np.minimum.reduceat(ids, starts), np.minimum.reduceat(gaps, starts)
 
 
 def _first_guess(levels: list, axes: np.ndarray) -> np.ndarray:

@@ -99,7 +99,9 @@ def fit(
 
 def fit_pooled(rows: DataFrame, features: Sequence[str], target: str, held_out: Column, plan: Boosting) -> PooledTrees:
     """Fit one model across the cluster. MLlib knows no patience: it stops at the first tree without gain."""
-    training = materialize(rows.select(*features, target, held_out.alias("_held_out")))
+    # Every level of every tree reads all partitions, so they are evened out once beforehand.
+    narrow = rows.select(*features, target, held_out.alias("_held_out"))
+    training = materialize(narrow.hint("rebalance", *features).sortWithinPartitions(*features, target))
     learner = GBTRegressor(
         featuresCol="_features",
         labelCol=target,

@@ -72,7 +72,11 @@ def flow_counts() -> list[Column]:
     ]
 
 
+def events_per_station(trips: DataFrame) -> DataFrame:
+    """The :func:`flow_counts` of every station id that some trip names. Each trip must occur once."""
+    return trip_ends(trips.select("origin_id", "dest_id")).groupBy("station_id").agg(*flow_counts())
+
+
 def station_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`flow_counts` of every station id that some trip names."""
-    ends = trip_ends(unique_trips(spark, data_dir, "origin_id", "dest_id"))
-    return ends.groupBy("station_id").agg(*flow_counts())
+    """The :func:`events_per_station` of the raw trip table."""
+    return events_per_station(unique_trips(spark, data_dir, "origin_id", "dest_id"))

@@ -1,15 +1,17 @@
-"""Rebuilding the study's base tables from the raw ones."""
+"""Rebuilding the study's interim and processed tables from the raw ones."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.geo import has_position
+from spokewise.operators.codebook import CodeBook
+from spokewise.operators.series import hourly_series
 from spokewise.plans.accidents.load import clean_accidents
-from spokewise.plans.demand.series import hourly_demand
-from spokewise.plans.inputs import code_book, placed_stations, station_events
+from spokewise.plans.inputs import events_per_station
 from spokewise.plans.stations.flows import ranked_flows
 from spokewise.plans.survey.load import CODED, label_questionnaires
 from spokewise.runtime import in_parallel
@@ -21,69 +23,74 @@ MANIFEST = "manifest"
 
 
 class Output(NamedTuple):
-    """A table of the study. The first of its ``inputs`` is the source that its rows are counted against."""
+    """A table of the study. ``build`` is given its ``inputs``, which are raw tables or earlier outputs."""
 
-    layer: str
-    name: str
-    inputs: list[str]
-    build: Callable[[SparkSession, str], DataFrame]
+    table: str
+    source: str
+    inputs: Sequence[str]
+    build: Callable[..., DataFrame]
 
 
-def _accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    accidents = read_table(spark, data_dir, "cyclist_accidents")
-    return clean_accidents(accidents, read_table(spark, data_dir, "code_labels")).dropna(subset=["borough"])
+def _accidents(accidents: DataFrame, code_labels: DataFrame) -> DataFrame:
+    return clean_accidents(accidents, code_labels).dropna(subset=["borough"])
 
 
-def _questionnaires(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_questionnaires(read_table(spark, data_dir, "cyclist_survey"), code_book(spark, data_dir, *CODED))
+def _questionnaires(forms: DataFrame, code_labels: DataFrame) -> DataFrame:
+    return label_questionnaires(forms, CodeBook(code_labels, CODED))
 
 
-def _bikeways(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bikeways")
+def _station_flows(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    return ranked_flows(events_per_station(trips), stations)
 
 
-def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bike_trips").distinct()
+def _hourly_demand(trips: DataFrame) -> DataFrame:
+    return hourly_series(trips, "trip_id", "started_at")
 
 
-def _station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_flows(station_events(spark, data_dir), read_table(spark, data_dir, "stations"))
-
-
-OUTPUTS = [
-    Output("interim", "accidents", ["cyclist_accidents", "code_labels"], _accidents),
-    Output("interim", "survey", ["cyclist_survey", "code_labels"], _questionnaires),
-    Output("interim", "bikeways", ["bikeways"], _bikeways),
-    Output("interim", "stations", ["stations"], placed_stations),
-    Output("interim", "trips", ["bike_trips"], _trips),
-    Output("processed", "station_flows", ["bike_trips", "stations"], _station_flows),
-    Output("processed", "hourly_demand", ["bike_trips"], hourly_demand),
+# The outputs of one stage are built side by side.
+STAGES = [
+    [
+        Output("interim/accidents", "cyclist_accidents", ["cyclist_accidents", "code_labels"], _accidents),
+        Output("interim/survey", "cyclist_survey", ["cyclist_survey", "code_labels"], _questionnaires),
+        Output("interim/bikeways", "bikeways", ["bikeways"], lambda segments: segments),
+        Output("interim/stations", "stations", ["stations"], lambda stations: stations.where(has_position())),
+        Output("interim/trips", "bike_trips", ["bike_trips"], lambda uploads: uploads.distinct()),
+        # Counting ids is cheapest in their order of arrival, which only the raw table keeps.
+        Output("processed/hourly_demand", "bike_trips", ["bike_trips"], _hourly_demand),
+    ],
+    [Output("processed/station_flows", "bike_trips", ["interim/trips", "stations"], _station_flows)],
 ]
+RAW_TABLES = ["cyclist_accidents", "code_labels", "cyclist_survey", "bikeways", "stations", "bike_trips"]
 
 
 def study_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the study's interim and processed tables, and return a manifest of their row counts.
 
-    All inputs are checked before anything is written. An output that was finished from the same input
-    files is kept, so a run resumes where an earlier one stopped. The manifest is written last.
+    All inputs are checked before anything is written. An output that was finished from the same inputs is
+    kept, so a run resumes where an earlier one stopped. The manifest is written last.
     """
     workspace, raw_files = Workspace(spark, out_dir), Files(spark, str(data_dir))
-    names = {table for output in OUTPUTS for table in output.inputs}
-    raw = {table: read_table(spark, data_dir, table) for table in names}
-    fingerprints = {table: raw_files.fingerprint(table_path(data_dir, table)) for table in names}
+    tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+    fingerprints = {name: raw_files.fingerprint(table_path(data_dir, name)) for name in RAW_TABLES}
 
     def refresh(output: Output) -> DataFrame:
-        table = f"{output.layer}/{output.name}"
         notes = {"built_from": [fingerprints[name] for name in output.inputs]}
-        finished = workspace.current(table)
+        finished = workspace.current(output.table)
         if finished is None or finished.notes != notes:
-            workspace.write(output.build(spark, data_dir), table, notes=notes)
-        return workspace.read(table).agg(
-            F.lit(output.name).alias("output_name"),
-            F.lit(output.layer).alias("layer"),
-            F.lit(raw[output.inputs[0]].count()).cast("long").alias("source_rows"),
-            F.count("*").alias("written_rows"),
-        )
-
-    entries = in_parallel(spark, *(partial(refresh, output) for output in OUTPUTS))
+            workspace.write(output.build(*(tables[name] for name in output.inputs)), output.table, notes=notes)
+        version = workspace.require(output.table)
+        tables[output.table], fingerprints[output.table] = workspace.scan(version), version.number
+        return _manifest_entry(output, tables[output.source], tables[output.table])
+
+    entries = [entry for stage in STAGES for entry in in_parallel(spark, *(partial(refresh, out) for out in stage))]
     return workspace.write(reduce(DataFrame.union, entries), MANIFEST)
+
+
+def _manifest_entry(output: Output, source: DataFrame, stored: DataFrame) -> DataFrame:
+    layer, name = output.table.split("/")
+    return stored.agg(
+        F.lit(name).alias("output_name"),
+        F.lit(layer).alias("layer"),
+        F.lit(source.count()).cast("long").alias("source_rows"),
+        F.count("*").alias("written_rows"),
+    )

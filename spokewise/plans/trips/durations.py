@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spokewise.functions.calendar import seconds_between
 from spokewise.operators.anova import one_way_anova
 from spokewise.operators.distribution import approximate_box
-from spokewise.plans.inputs import unique_trips
 from spokewise.sources.tables import read_table
 
 SMALLEST_P_VALUE = 1e-12
@@ -14,8 +13,8 @@ SMALLEST_P_VALUE = 1e-12
 
 def trips_duration_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether mean trip duration differs between rider genders, as they were recorded."""
-    trips = _with_duration(unique_trips(spark, data_dir, "started_at", "ended_at", "rider_gender"))
-    test = one_way_anova(trips, "seconds", "rider_gender").withColumnRenamed("n", "n_trips")
+    trips = _with_duration(read_table(spark, data_dir, "bike_trips")).select("trip_id", "rider_gender", "seconds")
+    test = one_way_anova(trips.distinct(), "seconds", "rider_gender").withColumnRenamed("n", "n_trips")
     return test.withColumn("p_value", F.when(F.col("p_value") < SMALLEST_P_VALUE, 0.0).otherwise(F.col("p_value")))
 
 

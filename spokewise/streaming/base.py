@@ -1,17 +1,23 @@
 """What all streams share: a folder of Parquet files, a checkpoint, and a backfill from history."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokewise.runtime import SHUFFLE_PARTITIONS
 from spokewise.sources.deliveries import delivery_count, numbered_history
 from spokewise.sources.files import Files
 from spokewise.sources.schemas import SCHEMAS
 from spokewise.sources.tables import read_table, table_path
 from spokewise.sources.workspace import Workspace
 
+BYTES_PER_PARTITION = 32 << 20
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """Keeps a stored result current from the files of one raw table, as they land in a folder.
@@ -19,6 +25,9 @@ class StreamJob(ABC):
     Spark's checkpoint records which files each batch holds, and :meth:`absorb` stores the same result if it
     is given a batch again. So a stream that stops at any point resumes without losing or repeating a row.
     A workspace keeps one checkpoint per job, so always start a job on the same folder.
+
+    ``partitions`` is the number of shuffle and state partitions, by default the session's. Each state
+    partition is saved with every batch, even when empty, and their number is fixed at the first start.
     """
 
     name: str
@@ -26,6 +35,7 @@ class StreamJob(ABC):
     columns: Sequence[str]
     needs_arrival_order = False
     output_mode = "append"
+    partitions: int | None = None
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
@@ -48,14 +58,14 @@ class StreamJob(ABC):
         reader = self.workspace.spark.readStream.schema(SCHEMAS[self.table])
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return (
+        writer = (
             self.transform(reader.parquet(str(folder)).select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.absorb)
             .option("checkpointLocation", self.workspace.path(f"streams/{self.name}/checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        return _start_with_partitions(self.workspace.spark, writer, self.partitions)
 
     def drain(self, folder: str, batch_bytes: int | None = None) -> None:
         """Process the files that are new in the folder, then stop."""
@@ -67,11 +77,14 @@ class StreamJob(ABC):
         A table of several files is read where it lies, unless the job needs its rows in order of arrival.
         """
         spark, path = self.workspace.spark, table_path(data_dir, self.table)
-        if self.needs_arrival_order or len(read_table(spark, data_dir, self.table).inputFiles()) < 2:
+        history, size = read_table(spark, data_dir, self.table), Files(spark, path).size(path)
+        batch_bytes = size // delivery_count(size) + 1
+        if self.partitions is None:
+            self.partitions = max(spark.sparkContext.defaultParallelism, batch_bytes // BYTES_PER_PARTITION)
+        if self.needs_arrival_order or len(history.inputFiles()) < 2:
             self._replay_in_order(data_dir)
         else:
-            size = Files(spark, path).size(path)
-            self.drain(path, batch_bytes=size // delivery_count(size) + 1)
+            self.drain(path, batch_bytes)
         return self.result()
 
     def _replay_in_order(self, data_dir: str) -> None:
@@ -91,3 +104,14 @@ class StreamJob(ABC):
         for number in sorted(waiting):
             files.move(f"{staged.path}/delivery={number}", f"{self.inbox}/backfill-{number}")
             self.drain(landed)
+
+
+def _start_with_partitions(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the caller's own value is back right after."""
+    with _starting:
+        own_value = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or own_value)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, own_value)

@@ -104,6 +104,7 @@ class MissingMonitorStream(StreamJob):
     name, table = "missing_monitor", "bike_trips"
     columns = tuple(column_types(table))
     output_mode = "complete"
+    partitions = 4
     SUMMARY = "processed/live_missing_values"
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from spokewise import catalog
 from spokewise.sources.workspace import Workspace
 from spokewise.streaming.stations import StationChangeStream
-from spokewise.streaming.trips import HourlyDemandStream
+from spokewise.streaming.trips import HourlyDemandStream, MissingMonitorStream
 from tests import awkward
 from tests.stops import stopping_at
 from tests.tables import assert_matches_sql, assert_same_rows, write_rows
@@ -92,3 +92,10 @@ def test_station_changes_are_the_same_in_one_batch_and_unreadable_documents_are_
     stream.drain(tmp_path / "landing")
     assert_matches_sql(stream.result(), awkward_dir, STATEMENTS["stream_station_changes"])
     assert stream.unreadable.read().count() == 9
+
+
+def test_a_stream_sizes_its_state_without_changing_the_session(spark, small_dir, tmp_path):
+    before = spark.conf.getAll
+    JOBS["stream_missing_monitor"](spark, small_dir, tmp_path)
+    assert len(list(tmp_path.glob("streams/*/checkpoint/state/0/[0-9]*"))) == MissingMonitorStream.partitions
+    assert spark.conf.getAll == before

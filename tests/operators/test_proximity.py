@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.kernels import box_tree
 from spokewise.operators import components, joins, nearest, radius
 from spokewise.operators.neighbours import neighbour_counts, with_chain_group
 from tests import brute_force
@@ -88,3 +90,14 @@ def test_components_join_up_across_blocks(spark, monkeypatch, many_partitions):
     edges += [(draw.randrange(2_000, 2_400), draw.randrange(2_000, 2_400)) for _ in range(200)]
     found = components.connected_components(frame(spark, "a long, b long", edges))
     assert dict(found.collect()) == brute_force.components(edges)
+
+
+def test_the_search_stays_exact_when_nearly_all_targets_are_equally_far(monkeypatch):
+    monkeypatch.setattr(box_tree, "MAX_OPEN_NODES", 64)
+    draw = np.random.default_rng(0)
+    shell = draw.normal(size=(700, 3))
+    shell /= np.linalg.norm(shell, axis=1, keepdims=True)
+    probes, tree = draw.normal(scale=1e-3, size=(50, 3)), box_tree.build_tree(np.arange(700), shell, shell, shell)
+    ids, _ = box_tree.nearest(tree, probes, nearest.TIE)
+    assert ids.tolist() == np.linalg.norm(probes[:, None] - shell, axis=2).argmin(axis=1).tolist()
+    assert len(box_tree.nearest(tree, probes[:0], nearest.TIE)[0]) == 0
