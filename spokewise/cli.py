@@ -19,7 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spokewise").setLevel(logging.INFO)
-    command, spark = options.pop("command"), build_session(settings=dict(options.pop("conf")))
+    command = options.pop("command")
+    spark = build_session(settings=dict(options.pop("conf")))
     if command == "import":
         import_table(spark, **options)
     else:
@@ -64,7 +65,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "data_dir", "out_dir"):
             continue
-        flag, default = "--" + name.replace("_", "-"), parameter.default
+        flag = "--" + name.replace("_", "-")
+        default = parameter.default
         if parameter.annotation is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif default is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import ColumnOrName, as_column, round_half_even
 
 EARTH_RADIUS_KM = 6370.0
+KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 WEB_MERCATOR_RADIUS_M = 6378137.0
 
 # Distances are reported, and compared with a radius, in steps of 10 m.
@@ -19,13 +20,15 @@ CURVE_STEPS = 2**31 - 1
 
 def has_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """True for coordinates in range. Longitude 0 is the placeholder for an unknown position."""
-    lat, lon = as_column(lat), as_column(lon)
+    lat = as_column(lat)
+    lon = as_column(lon)
     return lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180) & (lon != 0)
 
 
 def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
     """The position as x, y, z on the unit sphere, where poles and the antimeridian are not special."""
-    lat, lon = F.radians(as_column(lat)), F.radians(as_column(lon))
+    lat = F.radians(as_column(lat))
+    lon = F.radians(as_column(lon))
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
 
 
@@ -44,13 +47,15 @@ def longest_chord(radius_km: float) -> float:
 def distance_km(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName) -> Column:
     """The rounded great-circle distance, by the haversine formula: equal points give exactly 0."""
     lat_a, lon_a, lat_b, lon_b = (F.radians(as_column(part)) for part in (lat_a, lon_a, lat_b, lon_b))
-    north, east = F.sin((lat_b - lat_a) / 2), F.sin((lon_b - lon_a) / 2)
+    north = F.sin((lat_b - lat_a) / 2)
+    east = F.sin((lon_b - lon_a) / 2)
     return chord_to_km(2 * F.sqrt(north * north + F.cos(lat_a) * F.cos(lat_b) * east * east))
 
 
 def web_mercator(lat: ColumnOrName, lon: ColumnOrName) -> tuple[Column, Column]:
     """x and y in metres (EPSG:3857); both are null at the poles and out of range."""
-    lat, lon = as_column(lat), as_column(lon)
+    lat = as_column(lat)
+    lon = as_column(lon)
     projectable = (F.abs(lat) < 90) & (F.abs(lon) <= 180)
     x = WEB_MERCATOR_RADIUS_M * F.radians(lon)
     y = WEB_MERCATOR_RADIUS_M * F.log(F.tan(math.pi / 4 + F.radians(lat) / 2))
@@ -81,5 +86,5 @@ def z_order(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
 
 def z_cell(max_km: float) -> Column:
     """The :func:`z_order` of a square cell around ``lat`` and ``lon`` that is at most ``max_km`` across."""
-    step_diagonal_km = math.sqrt(2) * 2 * math.pi * EARTH_RADIUS_KM / CURVE_STEPS
+    step_diagonal_km = math.sqrt(2) * KM_PER_DEGREE * 360 / CURVE_STEPS
     return F.shiftright(z_order(), 2 * math.floor(math.log2(max_km / step_diagonal_km)))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import ColumnOrName, as_column
 
 # Spanish letters with marks, and their plain forms in the same order.
-ACUTE_LETTERS, ACUTE_PLAIN = "áéíóúÁÉÍÓÚ", "aeiouAEIOU"
-OTHER_LETTERS, OTHER_PLAIN = "üñÜÑ", "unUN"
+ACUTE_LETTERS = "áéíóúÁÉÍÓÚ"
+ACUTE_PLAIN = "aeiouAEIOU"
+OTHER_LETTERS = "üñÜÑ"
+OTHER_PLAIN = "unUN"
 
 
 def strip_accents(text: ColumnOrName) -> Column:

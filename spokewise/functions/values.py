@@ -74,7 +74,8 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
     The rounding is done on integers, because a binary fraction cannot tell an exact tie.
     """
-    scaled, whole = as_column(part).cast("long") * 10_000, F.nullif(as_column(whole), F.lit(0))
+    scaled = as_column(part).cast("long") * 10_000
+    whole = F.nullif(as_column(whole), F.lit(0))
     hundredths = quotient(scaled, whole)
     goes_up = scaled % whole * 2 + hundredths % 2 > whole
     return (hundredths + goes_up.cast("int")) / 100

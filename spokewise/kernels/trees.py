@@ -48,7 +48,9 @@ def boost(features: np.ndarray, target: np.ndarray, held_out: np.ndarray, plan:
     scored = held_out if held_out.any() else ~held_out
     grower = _Grower(features[~held_out], plan)
     mean = target[~held_out].mean()
-    residual, misses, scored_features = target[~held_out] - mean, target[scored] - mean, features[scored]
+    residual = target[~held_out] - mean
+    misses = target[scored] - mean
+    scored_features = features[scored]
     trees, kept, least_error = [], 0, np.inf
     while len(trees) < min(plan.max_trees, kept + plan.patience):
         tree, fitted = grower.grow(residual)
@@ -73,7 +75,9 @@ class _Grower:
 
     def grow(self, residual: np.ndarray) -> tuple[Tree, np.ndarray]:
         """One tree fitted to the residuals, and its value for each training row."""
-        rows, slots, fitted = np.arange(len(residual)), self.slots, np.empty(len(residual))
+        rows = np.arange(len(residual))
+        slots = self.slots
+        fitted = np.empty(len(residual))
         node, levels, n_nodes = np.zeros(len(rows), dtype=np.int64), [], 0
         while len(rows):
             count, total = np.bincount(node), np.bincount(node, residual)
@@ -83,12 +87,16 @@ class _Grower:
             splits, value = gain > MIN_GAIN, self.plan.learning_rate * total / count
             first_child = 2 * (np.cumsum(splits) - 1)
             n_nodes += len(count)
-            feature, left = self.slot_feature[slot], (n_nodes + first_child) * splits
+            feature = self.slot_feature[slot]
+            left = (n_nodes + first_child) * splits
             levels.append((feature, self.slot_value[slot], left, value, gain * splits))
             if not splits.all():
                 fitted[rows] = value[node]
                 stay = np.flatnonzero(splits[node])
-                rows, node, residual, slots = rows[stay], node[stay], residual[stay], slots.take(stay, axis=1)
+                rows = rows[stay]
+                node = node[stay]
+                residual = residual[stay]
+                slots = slots.take(stay, axis=1)
             node = first_child[node] + (slots[feature[node], np.arange(len(rows))] > slot[node])
         return Tree(*map(np.concatenate, zip(*levels))), fitted
 

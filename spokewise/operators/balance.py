@@ -34,7 +34,8 @@ def daily_swings(events: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
         timed = _flat(instants).withColumn("minute", F.hour("at") * 60 + F.minute("at"))
         hub_days = _chain(_chain(timed, [*day, "minute"], "at"), day, "minute")
         days = hub_days.union(_chain(_flat(lookup(steps, hubs, [key], "left_anti")), day, "at"))
-    highest, lowest = F.greatest(_net() + F.col("peak"), F.lit(0)), F.least(_net() + F.col("trough"), F.lit(0))
+    highest = F.greatest(_net() + F.col("peak"), F.lit(0))
+    lowest = F.least(_net() + F.col("trough"), F.lit(0))
     return days.select(*day, "departures", "arrivals", (highest - lowest).alias("swing"))
 
 

@@ -43,12 +43,15 @@ class SeriesTrees:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` of each row's own model, replacing an earlier one; null without a model."""
-        rows, by, features = rows.drop("prediction"), self.by, self.features
+        rows = rows.drop("prediction")
+        by = self.by
+        features = self.features
 
         def score_series(series: pa.Table, trees: pa.Table) -> pa.Table:
             if trees.num_rows == 0:
                 return series.append_column("prediction", pa.nulls(series.num_rows, pa.float64()))
-            matrix, trees = _matrix(series, features), trees.sort_by("tree_no")
+            matrix = _matrix(series, features)
+            trees = trees.sort_by("tree_no")
             nodes = zip(*(trees[name].to_numpy() for name in Tree._fields))
             return series.append_column("prediction", pa.array(sum(apply_tree(Tree(*t), matrix) for t in nodes)))
 

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction of bounded blocks of edges."""
+"""Connected components by repeatedly shrinking bounded blocks of edges."""
 
 from collections.abc import Iterator
 
@@ -14,37 +14,43 @@ EDGES_PER_BLOCK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of bigint edges with its ``component``'s lowest node.
+    """Each ``node`` of the bigint edges from ``a`` to ``b``, with its ``component``'s lowest node.
 
     A pass cuts the edges into ranges and shrinks what hangs together inside a block to its lowest node.
     Nodes that lie in several blocks give the next pass its edges. However long a chain is, a block
     swallows its part at once, so few passes are needed if nearby nodes have nearby numbers.
     """
-    block_size = EDGES_PER_BLOCK
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_lowest_reachable, _blocks(batches, block_size))
-
-    layers = []
-    ranged = edges.toDF("a", "b").repartitionByRange("a", "b")
+    passes = []
+    ranged = edges.select("a", "b").repartitionByRange("a", "b")
     while True:
-        stars = materialize(ranged.sortWithinPartitions("a").mapInArrow(shrink, "node long, root long"))
+        stars = materialize(_shrink_blocks(ranged, EDGES_PER_BLOCK))
         lowest = stars.groupBy("node").agg(F.min("root").alias("component"))
-        layers.append(lowest)
-        bridges = stars.join(lowest, "node").where(F.col("root") != F.col("component"))
-        bridges = materialize(bridges.select("root", "component").distinct().toDF("a", "b"))
+        passes.append(lowest)
+        disagreeing = stars.join(lowest, "node").where(F.col("root") != F.col("component"))
+        bridges = materialize(disagreeing.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct())
         n_bridges = bridges.count()
         if n_bridges == 0:
             break
-        ranged = bridges.repartitionByRange(1 + n_bridges // block_size, "a", "b")
+        ranged = bridges.repartitionByRange(1 + n_bridges // EDGES_PER_BLOCK, "a", "b")
 
-    labels = materialize(layers.pop())
-    for layer in reversed(layers):
-        merged = lookup(layer, labels.toDF("component", "_merged"), ["component"])
-        labels = materialize(merged.select("node", F.coalesce("_merged", "component").alias("component")))
+    # Each pass labelled the roots of the one before it, so the final labels are handed back down.
+    labels = materialize(passes.pop())
+    for earlier in reversed(passes):
+        final = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
+        merged = lookup(earlier, final, ["component"])
+        labels = materialize(merged.select("node", F.coalesce("_final", "component").alias("component")))
     return labels
 
 
+def _shrink_blocks(edges: DataFrame, block_size: int) -> DataFrame:
+    """A row of ``node`` and ``root`` for each node and each block that it occurs in."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_lowest_reachable, _blocks(batches, block_size))
+
+    return edges.sortWithinPartitions("a", "b").mapInArrow(shrink, "node long, root long")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
     """Regroup Arrow batches into arrays of about ``size`` edges."""
     pending, n_pending = [], 0

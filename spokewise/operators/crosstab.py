@@ -40,14 +40,18 @@ class CrossTabs:
             or_zero(F.sum("value")).alias("row_total"),
         )
 
-    def long(self) -> DataFrame:
-        """``tab``, ``row``, ``category`` and ``value`` of every cell, 0 where no record falls."""
-        return self._fill(self._rows)
+    def long(self, **names: str) -> DataFrame:
+        """``tab``, ``row``, ``category`` and ``value`` of every cell, 0 where no record falls.
 
-    def ranked(self) -> DataFrame:
-        """The long form with ``row_total`` and ``row_rank``: largest total first, ties by name."""
+        ``names`` gives any of these columns another name.
+        """
+        return self._fill(self._rows).withColumnsRenamed(names)
+
+    def ranked(self, row: str = "row", **names: str) -> DataFrame:
+        """The :meth:`long` form with ``<row>_total`` and ``<row>_rank``: largest total first, ties by name."""
         rows = with_rank(self._rows, [F.desc("row_total"), "row"], by=["tab"], name="row_rank")
-        return self._fill(rows, "row_total", "row_rank")
+        row_names = {"row": row, "row_total": f"{row}_total", "row_rank": f"{row}_rank"}
+        return self._fill(rows, "row_total", "row_rank").withColumnsRenamed(row_names | names)
 
     def wide(self, tab: str, row_name: str) -> DataFrame:
         """One cross-tab with a ``total`` and a column per category; a clashing name gets an underscore."""

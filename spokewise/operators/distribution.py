@@ -27,7 +27,8 @@ def describe(
     ``weight`` names a column that says how many observations a row stands for. ``suffix``, such as a
     unit, is appended to the names of all statistics but ``n``.
     """
-    n, mean = F.sum("_n"), F.col("_mass_total") / F.col("_n_total")
+    n = F.sum("_n")
+    mean = F.col("_mass_total") / F.col("_n_total")
     squares = F.sum(F.col("_n") * F.pow(F.col("_value") - mean, 2))
     constant = F.min("_value") == F.max("_value")
     summary = (
@@ -52,7 +53,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """
     values = _ordered_values(df.dropna(subset=list(by)), value, by)
     fenced = lookup(values.select(*by, "_value", "_n"), materialize(_fences(values, by)), by, "inner")
-    above_low, below_high = F.col("_value") >= F.col("fence_low"), F.col("_value") <= F.col("fence_high")
+    above_low = F.col("_value") >= F.col("fence_low")
+    below_high = F.col("_value") <= F.col("fence_high")
     return fenced.groupBy(*by).agg(
         F.sum("_n").alias("n"),
         *(F.max(name).alias(name) for name in QUARTILES),
@@ -66,7 +68,8 @@ def outliers(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The rows strictly outside their group's fences, with the ``side`` and the ``fence`` passed."""
     rows = df.dropna(subset=list(by)).where(is_finite(value))
     fenced = lookup(rows, materialize(_fences(_ordered_values(rows, value, by), by)), by, "inner")
-    low, high = F.col(value) < F.col("fence_low"), F.col(value) > F.col("fence_high")
+    low = F.col(value) < F.col("fence_low")
+    high = F.col(value) > F.col("fence_high")
     return fenced.where(low | high).select(
         *df.columns,
         F.when(low, "low").otherwise("high").alias("side"),
@@ -148,7 +151,8 @@ def _quartiles() -> list[Column]:
     quartiles = []
     for name, share in QUARTILES.items():
         place = (F.col("_n_total") - 1) * share
-        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+        below = value_at(F.floor(place))
+        above = value_at(F.ceil(place))
         quartiles.append((below + (above - below) * F.max(place - F.floor(place))).alias(name))
     return quartiles
 

@@ -4,8 +4,11 @@ MLlib keeps all centres on one machine and tests every point against each. That
 number of clusters grows with the data, as it does with one cluster per five stations. So
 :func:`cluster_points` starts from compact tiles that are clustered in parallel, and then mends the seams
 with ordinary Lloyd passes over the whole table, using the nearest-neighbour join.
+
+Both functions work on *spots*: distinct positions, weighted by the number of points on them.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,6 +24,8 @@ from spokewise.operators.nearest import with_nearest
 from spokewise.operators.ordering import with_rank, with_running_sums
 from spokewise.runtime import materialize, spread
 
+logger = logging.getLogger(__name__)
+
 SPOTS_PER_TILE = 2_048
 
 # Farther than any two positions lie apart, in degrees.
@@ -46,13 +51,11 @@ def cluster_points(
     if points_per_cluster > SPOTS_PER_TILE // 4:
         raise ValueError("clusters this large do not fit into tiles; use MLlib's KMeans for few large clusters")
     spots = points.groupBy(*by, "lat", "lon").agg(F.count("*").alias("_weight"))
-    spots = spots.withColumns({"_spot": F.lit(1), "_curve": z_order()})
-    ordered = with_running_sums(spots, ["_spot", "_weight"], ["_curve", "lat", "lon"], by)
-    clustered = materialize(_cluster_tiles(ordered, by, points_per_cluster, seed))
+    clustered = materialize(_cluster_tiles(_cut_tiles(spots, by, points_per_cluster), by, seed))
 
     columns = [*by, "lat", "lon", *CLUSTER_COLUMNS]
-    with_seams = clustered.where(F.col("_tiles") > 1)
     settled = clustered.where(F.col("_tiles") == 1).select(*columns)
+    with_seams = clustered.where(F.col("_tiles") > 1)
     if not with_seams.isEmpty():
         settled = settled.union(_mend_seams(with_seams, by, tolerance).select(*columns))
     return lookup(points, settled, [*by, "lat", "lon"], "inner").select(*points.columns, *CLUSTER_COLUMNS)
@@ -63,16 +66,21 @@ def refine_centres(points: DataFrame, first_by: str, k: int, passes: int) -> Dat
 
     The first ``k`` distinct positions in the order of ``first_by`` start as centres. Returns
     ``centre_no``, ``lat``, ``lon`` and the number ``n`` of points that each got in the last pass.
+    Only the ``k`` centres are ever collected.
     """
-    spots = materialize(points.groupBy("lat", "lon").agg(F.count("*").alias("n"), F.min(first_by).alias("at")))
-    centres = np.array(spots.orderBy("at").limit(k).select("lat", "lon").collect()).reshape(-1, 2)
+    spots = points.groupBy("lat", "lon").agg(F.count("*").alias("n"), F.min(first_by).alias("first"))
+    spots = materialize(spots)
+    centres = np.array(spots.orderBy("first").limit(k).select("lat", "lon").collect()).reshape(-1, 2)
     sizes = np.zeros(len(centres), dtype=np.int64)
+
     means = [F.sum(F.col(axis) * F.col("n")) / F.sum("n") for axis in ("lat", "lon")]
     for _ in range(passes if len(centres) else 0):
         moved = spots.groupBy(_closest_of(centres.copy())).agg(F.sum("n"), *means).collect()
         sizes[:] = 0
         for number, size, lat, lon in moved:
-            sizes[number], centres[number] = size, (lat, lon)
+            sizes[number] = size
+            centres[number] = lat, lon
+
     numbers = np.arange(len(centres), dtype=np.int32)
     result = pa.table({"centre_no": numbers, "lat": centres[:, 0], "lon": centres[:, 1], "n": sizes})
     return points.sparkSession.createDataFrame(result)
@@ -86,27 +94,37 @@ def _closest_of(centres: np.ndarray) -> Column:
     return closest("lat", "lon")
 
 
-def _cluster_tiles(ordered: DataFrame, by: Sequence[str], points_per_cluster: int, seed: int) -> DataFrame:
-    """Cut each group into equal runs along the curve, and give each run its share of the clusters."""
-    n_tiles = F.ceil(F.col("_spot_total") / SPOTS_PER_TILE)
-    k = F.least(cluster_count(F.col("_weight_total"), points_per_cluster), F.col("_spot_total"))
-    tiled = ordered.select(
-        *by,
-        *("lat", "lon", "_weight", "_spot_before", "_spot_total"),
-        k.alias("k"),
+def _cut_tiles(spots: DataFrame, by: Sequence[str], points_per_cluster: int) -> DataFrame:
+    """Number each group's spots along the Z-curve and cut them into ``_tiles`` runs of equal length."""
+    on_curve = spots.withColumns({"_spot": F.lit(1), "_curve": z_order()})
+    ordered = with_running_sums(on_curve, ["_spot", "_weight"], ["_curve", "lat", "lon"], by)
+    n_spots = F.col("_spot_total")
+    n_tiles = F.ceil(n_spots / SPOTS_PER_TILE)
+    return ordered.select(
+        *spots.columns,
+        F.col("_spot_before").alias("_place"),
+        n_spots.alias("_spots"),
+        F.least(cluster_count(F.col("_weight_total"), points_per_cluster), n_spots).alias("k"),
         n_tiles.alias("_tiles"),
-        F.floor(F.col("_spot_before") / F.col("_spot_total") * n_tiles).alias("_tile"),
+        F.floor(F.col("_spot_before") / n_spots * n_tiles).alias("_tile"),
     )
 
+
+def _cluster_tiles(tiled: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """Cluster every tile on its own. It gets the same share of its group's cluster numbers as of its spots."""
+
     def cluster(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("_spot_before")
-        start, n_spots, n_clusters = (tile[name][0].as_py() for name in ("_spot_before", "_spot_total", "k"))
-        first, end = (place * n_clusters // n_spots for place in (start, start + tile.num_rows))
+        tile = tile.sort_by("_place")
+        start, n_spots, k = (tile[name][0].as_py() for name in ("_place", "_spots", "k"))
+        first_cluster = start * k // n_spots
+        n_clusters = (start + tile.num_rows) * k // n_spots - first_cluster
         positions = np.column_stack([tile["lat"], tile["lon"]])
-        labels, centres = lloyd.cluster_tile(positions, tile["_weight"].to_numpy(), end - first, seed)
-        for name, values in zip(CLUSTER_COLUMNS[1:], (first + labels, *centres[labels].T)):
-            tile = tile.append_column(name, pa.array(values))
-        return tile
+        labels, centres = lloyd.cluster_tile(positions, tile["_weight"].to_numpy(), n_clusters, seed)
+        return (
+            tile.append_column("cluster", pa.array(first_cluster + labels))
+            .append_column("centroid_lat", pa.array(centres[labels, 0]))
+            .append_column("centroid_lon", pa.array(centres[labels, 1]))
+        )
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in tiled.dtypes)
     schema += ", cluster long, centroid_lat double, centroid_lon double"
@@ -114,34 +132,49 @@ def _cluster_tiles(ordered: DataFrame, by: Sequence[str], points_per_cluster: in
 
 
 def _mend_seams(spots: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
-    """Run Lloyd passes across tiles until few enough points of each group would change cluster."""
-    # Each group gets a plane of its own, so one nearest-neighbour join serves all groups.
-    if by:
-        planes = materialize(with_rank(spots.select(*by).distinct(), by, name="_plane"))
-        spots = lookup(spots, planes, by)
-    else:
-        spots = spots.withColumn("_plane", F.lit(0))
-    member = [*by, "_plane", "lat", "lon", "_weight", "k"]
-    point = [F.col("lat"), F.col("lon"), F.col("_plane") * PLANE_SPACING]
-    own_distance = F.hypot(F.col("lat") - F.col("centroid_lat"), F.col("lon") - F.col("centroid_lon"))
-    wants_to_move = F.col("_gain") > lloyd.MIN_GAIN
-    misplaced = F.sum(F.when(wants_to_move, F.col("_weight")).otherwise(0)) / F.sum("_weight")
+    """Run Lloyd passes across tiles until few enough points of each group would change cluster.
 
+    Every pass lowers the squared error, so the loop ends.
+    """
+    spots = _with_planes(spots.select(*by, "lat", "lon", "_weight", *CLUSTER_COLUMNS), by)
+    misplaced = F.sum(F.col("_weight") * _wants_to_move().cast("int")) / F.sum("_weight")
     while True:
-        centres = spots.select("_plane", "cluster", "centroid_lat", "centroid_lon")
-        centres = centres.toDF("_plane", "cluster", "lat", "lon")
-        compared = with_nearest(spots, centres, "cluster", point, [F.col("_plane"), z_order()])
-        compared = materialize(compared.withColumn("_gain", own_distance - F.col("nearest_distance")))
+        compared = materialize(_with_gain(spots))
         open_planes = compared.groupBy("_plane").agg((misplaced > tolerance).alias("_open")).where("_open")
+        open_planes = materialize(open_planes)
         if open_planes.isEmpty():
             return spots
-        # In every cluster the member with the least to gain stays, so no cluster runs empty.
-        in_cluster = Window.partitionBy("_plane", "cluster")
-        may_leave = F.row_number().over(in_cluster.orderBy("_gain", "lat", "lon")) > 1
-        moved = compared.withColumn("_leaves", may_leave & wants_to_move).join(open_planes, "_plane", "left")
-        cluster = F.when(F.col("_open") & F.col("_leaves"), F.col("nearest_id")).otherwise(F.col("cluster"))
-        means = {f"centroid_{axis}": _exact_mean(axis, in_cluster) for axis in ("lat", "lon")}
-        spots = materialize(moved.select(*member, cluster.alias("cluster")).withColumns(means))
+        logger.info("some points are nearer to a centroid of another tile; running a further pass")
+        spots = materialize(_move_spots(lookup(compared, open_planes, ["_plane"])).select(*spots.columns))
+
+
+def _with_planes(spots: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each group a ``_plane`` of its own, so that one nearest-neighbour join serves all groups."""
+    if not by:
+        return spots.withColumn("_plane", F.lit(0))
+    return lookup(spots, materialize(with_rank(spots.select(*by).distinct(), by, name="_plane")), by)
+
+
+def _with_gain(spots: DataFrame) -> DataFrame:
+    """Add each spot's nearest cluster, and by how much it is nearer than the spot's own."""
+    centres = spots.select("_plane", "cluster", F.col("centroid_lat").alias("lat"), F.col("centroid_lon").alias("lon"))
+    point = [F.col("lat"), F.col("lon"), F.col("_plane") * PLANE_SPACING]
+    compared = with_nearest(spots, centres, "cluster", point, locality=[F.col("_plane"), z_order()])
+    own_distance = F.hypot(F.col("lat") - F.col("centroid_lat"), F.col("lon") - F.col("centroid_lon"))
+    return compared.withColumn("_gain", own_distance - F.col("nearest_distance"))
+
+
+def _move_spots(compared: DataFrame) -> DataFrame:
+    """One Lloyd pass in the open planes. The member with the least to gain stays, so no cluster runs empty."""
+    members = Window.partitionBy("_plane", "cluster")
+    may_leave = F.row_number().over(members.orderBy("_gain", "lat", "lon")) > 1
+    leaves = F.col("_open") & may_leave & _wants_to_move()
+    moved = compared.withColumn("cluster", F.when(leaves, F.col("nearest_id")).otherwise(F.col("cluster")))
+    return moved.withColumns({f"centroid_{axis}": _exact_mean(axis, members) for axis in ("lat", "lon")})
+
+
+def _wants_to_move() -> Column:
+    return F.col("_gain") > lloyd.MIN_GAIN
 
 
 def _exact_mean(axis: str, members: WindowSpec) -> Column:

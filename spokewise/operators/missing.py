@@ -53,7 +53,8 @@ def variable_summary(df: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
 
 def totals(df: DataFrame) -> DataFrame:
     """One row: ``n_rows``, ``n_columns`` and the numbers of cells ``n_missing`` and ``n_complete``."""
-    n_rows, n_missing = F.count("*"), F.coalesce(F.sum(_missing_in_row(df)), F.lit(0))
+    n_rows = F.count("*")
+    n_missing = F.coalesce(F.sum(_missing_in_row(df)), F.lit(0))
     return df.agg(
         n_rows.alias("n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),
@@ -146,8 +147,10 @@ def spans(df: DataFrame, variable: str, order_by: str, span_rows: int) -> DataFr
     ``order_by`` is an integer column. For any other order, number the rows with ``with_rank`` first.
     """
     steps = _steps(df, variable, order_by)
-    start, end = F.col("_rows_before"), F.col("_rows_before") + F.col("_rows")
-    first, last = quotient(start, span_rows), quotient(end - 1, span_rows)
+    start = F.col("_rows_before")
+    end = F.col("_rows_before") + F.col("_rows")
+    first = quotient(start, span_rows)
+    last = quotient(end - 1, span_rows)
     # A step of very many equal rows covers very many spans; two stages keep each list short.
     chunks = steps.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(SPANS_PER_CHUNK))))
     chunk_end = F.least(F.col("_chunk") + SPANS_PER_CHUNK - 1, last)
@@ -208,7 +211,8 @@ def fill_with_dummies(
 
 def scatter_frame(df: DataFrame, x: str, y: str, keys: Sequence[str], **dummy_options: float) -> DataFrame:
     """``x`` and ``y`` with dummies for missing values, and the flags ``x_na``, ``y_na`` and ``nullity``."""
-    x_na, y_na = is_missing(df.schema[x]), is_missing(df.schema[y])
+    x_na = is_missing(df.schema[x])
+    y_na = is_missing(df.schema[y])
     flagged = df.select(
         *keys,
         as_column(x).alias("x"),

@@ -73,32 +73,34 @@ def _search_all(probes: DataFrame, targets: pa.Table, point: Sequence[Column]) -
 
 
 def _tiles(spots: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the ordered targets into equal tiles, larger ones if there would be too many to broadcast."""
     tile_size = max(TARGETS_PER_TILE, 1 + spots.count() // BROADCAST_BOXES)
     tile = quotient(F.col("rank_no") - 1, tile_size).alias("_tile")
     return materialize(with_rank(spots, order).select(tile, "_id", *AXES))
 
 
 def _search_tiles(probes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each distinct probe position with its ``_answer``."""
     visits = materialize(probes.withColumn("_tile", F.explode(_possible_tiles(tiles))))
     # A popular tile is copied, so that no task gets more than its share of the probes.
+    # This table has a row per tile, and there are at most BROADCAST_BOXES tiles.
     copies = visits.groupBy("_tile").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("_copies"))
     copies = F.broadcast(materialize(copies))
-    asking = visits.join(copies, "_tile").select("_tile", F.pmod(F.xxhash64(*AXES), "_copies"), *AXES)
-    holding = tiles.join(copies, "_tile").select(
-        "_tile", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)), "_id", *AXES
-    )
+    own_copy = F.pmod(F.xxhash64(*AXES), "_copies").alias("_copy")
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy")
+    asking = visits.join(copies, "_tile").select("_tile", own_copy, *AXES)
+    holding = tiles.join(copies, "_tile").select("_tile", every_copy, "_id", *AXES)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         ids, distances = box_tree.nearest(_point_tree(held), _points(asked), TIE)
         return pa.table({**{axis: asked[axis] for axis in AXES}, "nearest_id": ids, "nearest_distance": distances})
 
-    task = ["_tile", "_copy"]
-    offers = (
-        asking.toDF(*task, *AXES)
-        .groupBy(*task)
-        .cogroup(holding.toDF(*task, "_id", *AXES).groupBy(*task))
-        .applyInArrow(search, f"_x double, _y double, _z double, {ANSWER}")
-    )
+    paired = asking.groupBy("_tile", "_copy").cogroup(holding.groupBy("_tile", "_copy"))
+    return _best_offers(paired.applyInArrow(search, f"_x double, _y double, _z double, {ANSWER}"))
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    """Of the answers that a probe got, one from each tile it visited, the nearest with the lowest id."""
     gathered = offers.groupBy(*AXES).agg(
         F.collect_list(F.struct("nearest_id", "nearest_distance")).alias("_per_tile"),
         F.min("nearest_distance").alias("_least"),

@@ -44,5 +44,5 @@ def with_chain_group(points: DataFrame, radius_km: float) -> DataFrame:
     spots = materialize(numbered.select("node", "lat", "lon").distinct())
     # One edge per bunch is enough: the members of a bunch all link to its lowest node.
     links = bunches_within(spots, spots.withColumnRenamed("node", "other"), radius_km, {"other": F.min})
-    edges = links.select(F.greatest("node", "other"), F.least("node", "other")).distinct()
+    edges = links.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
     return lookup(numbered, connected_components(edges), ["node"]).drop("node")

@@ -104,7 +104,8 @@ def _carried(
     """
     parts = sliced.groupBy("_slice", *by).agg(*(aggregate(column).alias(column) for column in columns))
     across = Window.partitionBy(*by).orderBy("_slice")
-    earlier, everywhere = across.rowsBetween(*EARLIER_ROWS), across.rowsBetween(*ALL_ROWS)
+    earlier = across.rowsBetween(*EARLIER_ROWS)
+    everywhere = across.rowsBetween(*ALL_ROWS)
     return parts.select(
         (F.count("*").over(everywhere) > 1).alias("_spans"),
         *(F.col(key).alias(f"_of_{key}") for key in ("_slice", *by)),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.geo import KM_PER_DEGREE
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize
 from spokewise.sources.geojson import is_readable, polygons_of
@@ -37,7 +38,7 @@ def polygon_edges(areas: DataFrame, name: str) -> DataFrame:
 
 
 def with_centroid(areas: DataFrame, name: str) -> DataFrame:
-    """Add the area centroid as ``anchor_lon`` and ``anchor_lat``; null if unreadable or flat.
+    """Add the area centroid as ``anchor_lon`` and ``anchor_lat``, and ``area_km2``; null if unreadable or flat.
 
     Holes subtract and the parts of a MultiPolygon add up, whichever way their rings run.
     """
@@ -55,10 +56,13 @@ def with_centroid(areas: DataFrame, name: str) -> DataFrame:
         )
     )
     sign = F.signum("size") * F.when(F.col("ring") == 0, 1).otherwise(-1)
-    size = F.sum(sign * F.col("size"))
+    signed_size = F.sum(sign * F.col("size"))
+    size = F.when(signed_size > MIN_AREA, signed_size)
+    anchor_lat = F.sum(sign * F.col("moment_y")) / size
     centroids = rings.groupBy(F.col("area").alias(name)).agg(
-        F.when(size > MIN_AREA, F.sum(sign * F.col("moment_x")) / size).alias("anchor_lon"),
-        F.when(size > MIN_AREA, F.sum(sign * F.col("moment_y")) / size).alias("anchor_lat"),
+        (F.sum(sign * F.col("moment_x")) / size).alias("anchor_lon"),
+        anchor_lat.alias("anchor_lat"),
+        (size * KM_PER_DEGREE**2 * F.cos(F.radians(anchor_lat))).alias("area_km2"),
     )
     return areas.join(centroids, name, "left")
 
@@ -72,7 +76,8 @@ def with_area(points: DataFrame, areas: DataFrame, name: str) -> DataFrame:
     edges = materialize(polygon_edges(areas, name).where(F.col("y1") != F.col("y2")))
     (mean_height,) = edges.agg(F.avg(F.abs(F.col("y2") - F.col("y1")))).first()
     band_height = (mean_height or 1.0) / BANDS_PER_EDGE
-    lat, lon = F.col("lat"), F.col("lon")
+    lat = F.col("lat")
+    lon = F.col("lon")
 
     def crosses_ray(edge: Column) -> Column:
         x1, y1, x2, y2 = (edge[corner] for corner in ("x1", "y1", "x2", "y2"))

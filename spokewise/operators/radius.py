@@ -22,6 +22,7 @@ TESTS_PER_CELL = 1_000_000
 MAX_HALVINGS = 24
 
 CELL = ["_cell_x", "_cell_y", "_cell_z"]
+SHARD = [*CELL, "_family", "_shard"]
 PROBE = ["_probe_x", "_probe_y", "_probe_z"]
 TARGET = ["_target_x", "_target_y", "_target_z"]
 MIXED = "mixed"
@@ -39,26 +40,12 @@ def pairs_within(sites: DataFrame, radius_km: float) -> DataFrame:
     named = sites.select("id", F.concat(F.lit("named "), "name").alias("_name"), "lat", "lon")
     targets = _in_own_cell(_as_targets(named), _cell_side(chord))
     crowds = materialize(_shard_counts(targets))
+    dealt = _in_own_shard(lookup(targets, crowds, CELL))
+    asking = _in_other_families_shards(lookup(_in_surrounding_cells(named, chord), crowds, CELL))
 
-    family = F.when(F.map_contains_key("_shards", F.col("_name")), F.col("_name")).otherwise(MIXED)
-    dealt = lookup(targets, crowds, CELL).select(
-        *CELL,
-        family.alias("_family"),
-        F.pmod(F.xxhash64("id"), F.coalesce(F.col("_shards")[family], F.lit(1))).alias("_shard"),
-        F.col("id").alias("neighbour_id"),
-        F.col("_name").alias("_neighbour_name"),
-        *TARGET,
-    )
-    families = F.explode(F.coalesce("_shards", F.create_map(F.lit(MIXED), F.lit(1).cast("long"))))
-    asking = (
-        lookup(_in_surrounding_cells(named, chord), crowds, CELL)
-        .select("id", "_name", *PROBE, *CELL, families.alias("_family", "_count"))
-        .where(~F.col("_family").eqNullSafe(F.col("_name")))
-        .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-    )
-    key, squared = [*CELL, "_family", "_shard"], _squared_distance()
+    squared = _squared_distance()
     names_differ = F.coalesce(F.col("_name") != F.col("_neighbour_name"), F.lit(True))
-    pairs = _meet(asking, dealt, key).where((squared <= chord**2) & names_differ).where("id != neighbour_id")
+    pairs = _meet(asking, dealt, SHARD).where((squared <= chord**2) & names_differ).where("id != neighbour_id")
     return pairs.select("id", "neighbour_id", chord_to_km(F.sqrt(squared)).alias("distance_km"))
 
 
@@ -70,10 +57,13 @@ def bunches_within(
     ``measures`` maps a target column to how it is merged, such as ``F.sum`` or ``F.min``. The targets
     of one bunch are also within reach of each other. Probes meet only targets that agree in ``by``.
     """
-    chord, key, output = longest_chord(radius_km), [*by, *CELL], [*probes.columns, *measures]
+    chord = longest_chord(radius_km)
+    key = [*by, *CELL]
+    output = [*probes.columns, *measures]
     side = _cell_side(chord)
     spots = targets.groupBy(*by, "lat", "lon").agg(*(merge(c).alias(c) for c, merge in measures.items()))
-    probes, targets = _in_surrounding_cells(probes, chord), _in_own_cell(_as_targets(spots), side)
+    probes = _in_surrounding_cells(probes, chord)
+    targets = _in_own_cell(_as_targets(spots), side)
 
     def tested(some_probes: DataFrame, some_targets: DataFrame) -> DataFrame:
         return _meet(some_probes, some_targets, key).where(_squared_distance() <= chord**2).select(*output)
@@ -83,6 +73,8 @@ def bunches_within(
         crowded = materialize(_crowded_cells(probes, targets, key))
         if crowded.isEmpty():
             break
+
+        # Outside the crowded cells, every probe is tested against every target of its cell.
         side /= 2
         inside = materialize(lookup(targets, crowded, key, "left_semi"))
         marked = crowded.withColumn("_crowded", F.lit(True))
@@ -91,11 +83,13 @@ def bunches_within(
         calm = boxed.where(F.col("_crowded").isNull()).select(*probes.columns)
         found.append(tested(calm, lookup(targets, crowded, key, "left_anti")))
 
+        # A crowded cell is taken whole, ruled out, or visited again in halves.
         nearest, farthest, diagonal = _squared_box_distances()
         is_whole = F.greatest(farthest, diagonal) <= chord**2
         found.append(boxed.where(is_whole).select(*output))
         halved = boxed.where((nearest <= chord**2) & ~is_whole).drop(*CELL).select("*", F.inline("_halves"))
-        probes, targets = materialize(halved.select(*probes.columns)), _in_own_cell(inside, side)
+        probes = materialize(halved.select(*probes.columns))
+        targets = _in_own_cell(inside, side)
     return reduce(DataFrame.unionByName, [*found, tested(probes, targets)])
 
 
@@ -118,9 +112,11 @@ def _target_cell(side: float) -> dict[str, Column]:
 
 def _in_surrounding_cells(probes: DataFrame, chord: float) -> DataFrame:
     """Each probe once for each cell that its ball can overlap."""
-    side, placed = _cell_side(chord), probes.withColumns(dict(zip(PROBE, unit_vector())))
+    side = _cell_side(chord)
+    placed = probes.withColumns(dict(zip(PROBE, unit_vector())))
     for cell, axis in zip(CELL, PROBE):
-        first, last = F.floor((F.col(axis) - chord) / side), F.floor((F.col(axis) + chord) / side)
+        first = F.floor((F.col(axis) - chord) / side)
+        last = F.floor((F.col(axis) + chord) / side)
         placed = placed.withColumn(cell, F.explode(F.sequence(first, last)))
     return placed
 
@@ -139,6 +135,29 @@ def _shard_counts(targets: DataFrame) -> DataFrame:
     return families.groupBy(*CELL).agg(shards, F.max("shards").alias("most")).where(F.col("most") > 1).drop("most")
 
 
+def _in_own_shard(targets: DataFrame) -> DataFrame:
+    """Deal the targets of each family over its shards. A cell that is not crowded has a single shard."""
+    family = F.when(F.map_contains_key("_shards", F.col("_name")), F.col("_name")).otherwise(MIXED)
+    return targets.select(
+        *CELL,
+        family.alias("_family"),
+        F.pmod(F.xxhash64("id"), F.coalesce(F.col("_shards")[family], F.lit(1))).alias("_shard"),
+        F.col("id").alias("neighbour_id"),
+        F.col("_name").alias("_neighbour_name"),
+        *TARGET,
+    )
+
+
+def _in_other_families_shards(probes: DataFrame) -> DataFrame:
+    """Each probe once for every shard of its cell, except the shards that hold only its namesakes."""
+    families = F.coalesce("_shards", F.create_map(F.lit(MIXED), F.lit(1).cast("long")))
+    return (
+        probes.select("id", "_name", *PROBE, *CELL, F.explode(families).alias("_family", "_count"))
+        .where(~F.col("_family").eqNullSafe(F.col("_name")))
+        .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
+    )
+
+
 def _crowded_cells(probes: DataFrame, targets: DataFrame, key: Sequence[str]) -> DataFrame:
     """The cells with too many tests for one task, or with too many rows on one side alone."""
     sides = probes.select(*key, F.lit(False).alias("_is_target")).union(targets.select(*key, F.lit(True)))

@@ -20,7 +20,8 @@ def frequent_items(df: DataFrame, item: Column, share: float) -> DataFrame:
     ``estimate`` is off by at most ``share / 4`` of ``total``, the exact number of rows with an item.
     """
     # A frequent-items sketch errs by at most 3.5 * rows / slots, and fills three quarters of its slots.
-    tracked, most_hits = int(11 / share), int(2 / share)
+    tracked = int(11 / share)
+    most_hits = int(2 / share)
     items = df.select(item.alias("item"), (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")).dropna()
     partial = items.groupBy("merger").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch")

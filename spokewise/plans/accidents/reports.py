@@ -59,8 +59,8 @@ def accidents_calendar_report(spark: SparkSession, data_dir: str, out_dir: str |
     )
     ranges = {name: F.sequence(F.lit(first), F.lit(last)) for name, (first, last) in CALENDAR_ORDINALS.items()}
     levels = constant_rows(spark, stack(ranges)).withColumn("value", F.explode("value"))
-    counts = fill_counts(recount(texts, ordinal), levels)
-    report = counts.toDF("dimension", "ordinal", "accidents").sortWithinPartitions("dimension", "ordinal")
+    counts = fill_counts(recount(texts, ordinal), levels).sortWithinPartitions("variable", "value")
+    report = counts.withColumnsRenamed({"variable": "dimension", "value": "ordinal", "n": "accidents"})
     return Workspace(spark, out_dir).write(report, "processed/accidents_calendar")
 
 

@@ -10,6 +10,7 @@ from spokewise.plans.bikeways.network import (
     bikeways_borough_map,
     bikeways_borough_report,
     bikeways_coverage_load,
+    bikeways_growth_by_year,
     bikeways_length_matrix,
 )
 
@@ -18,6 +19,7 @@ __all__ = [
     "bikeways_borough_report",
     "bikeways_correlation",
     "bikeways_coverage_load",
+    "bikeways_growth_by_year",
     "bikeways_length_box",
     "bikeways_length_histogram",
     "bikeways_length_matrix",

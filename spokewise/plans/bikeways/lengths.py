@@ -11,7 +11,7 @@ from spokewise.sources.tables import read_table
 def bikeways_length_histogram(spark: SparkSession, data_dir: str, max_km: float = 5.0, bins: int = 30) -> DataFrame:
     """Count segments in 30 equal bins of length from 0 to 5 km."""
     counts = histogram(read_table(spark, data_dir, "bikeways"), "long_km", 0, max_km, bins)
-    return counts.toDF("bin_no", "km_from", "km_to", "segments")
+    return counts.withColumnsRenamed({"bin_from": "km_from", "bin_to": "km_to", "n": "segments"})
 
 
 def bikeways_length_box(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import finite_or_null, is_finite, or_zero
+from spokewise.functions.values import finite_or_null, is_finite, or_zero, percent
 from spokewise.operators.crosstab import CrossTabs
 from spokewise.operators.frequency import count_by
-from spokewise.operators.ordering import with_rank
+from spokewise.operators.ordering import with_rank, with_running_sums
 from spokewise.operators.polygons import with_centroid
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
@@ -29,7 +29,7 @@ def bikeways_borough_report(spark: SparkSession, data_dir: str, out_dir: str | N
             "processed/bikeway_kinds": count_by(bikeways, ["tipo_ic"], "segments"),
         }
     )
-    return tabs.ranked().toDF("breakdown", "borough", "category", "segments", "borough_total", "borough_rank")
+    return tabs.ranked(tab="breakdown", row="borough", value="segments")
 
 
 def bikeways_length_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def bikeways_length_matrix(spark: SparkSession, data_dir: str, out_dir: str | No
     bikeways = read_table(spark, data_dir, "bikeways")
     tabs = CrossTabs(bikeways, {"km": ("alcaldia", "tipo_ic")}, finite_or_null("long_km"))
     Workspace(spark, out_dir).write(tabs.wide("km", "borough"), "processed/bikeway_km_matrix")
-    return tabs.long().drop("tab").toDF("borough", "kind", "total_km")
+    return tabs.long(row="borough", category="kind", value="total_km").drop("tab")
 
 
 def bikeways_borough_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,24 +65,45 @@ def bikeways_borough_map(spark: SparkSession, data_dir: str, out_dir: str | None
 def bikeways_coverage_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reach_km: float = 0.5
 ) -> DataFrame:
-    """Estimate, per borough and service status, the area that lies within 500 m of a bikeway.
+    """Estimate, per borough and service status, how much of the borough lies within 500 m of a bikeway.
 
     The inventory has lengths but no geometry. A segment's corridor is therefore taken as a strip with
-    half a disc at each end, and overlaps stay in, so ``max_served_km2`` is an upper bound. Segments
-    without a usable length are counted as ``unmeasured``. Writes the corridors to ``interim/bikeway_coverage``.
+    half a disc at each end, and overlaps stay in, so ``max_served_pct`` is an upper bound on what the borough's
+    own segments serve. It is null for a name without a polygon. Segments without a usable length are counted
+    as ``unmeasured``. Writes the corridors to ``interim/bikeway_coverage``.
     """
-    length = F.when(is_finite("long_km") & (F.col("long_km") >= 0), F.col("long_km"))
     corridors = read_table(spark, data_dir, "bikeways").select(
         "id_tramo",
         F.col("alcaldia").alias("borough"),
         F.col("estado").alias("status"),
-        length.alias("length_km"),
-        (2 * reach_km * length + math.pi * reach_km**2).alias("corridor_km2"),
+        _usable_length().alias("length_km"),
+        (2 * reach_km * _usable_length() + math.pi * reach_km**2).alias("corridor_km2"),
     )
     stored = Workspace(spark, out_dir).write(corridors, "interim/bikeway_coverage")
-    return stored.groupBy("borough", "status").agg(
+    served = stored.groupBy("borough", "status").agg(
         F.count("*").alias("segments"),
         F.count_if(F.col("length_km").isNull()).alias("unmeasured"),
         or_zero(F.sum("length_km")).alias("bikeway_km"),
-        or_zero(F.sum("corridor_km2")).alias("max_served_km2"),
+        or_zero(F.sum("corridor_km2")).alias("corridor_km2"),
     )
+    sizes = with_centroid(read_table(spark, data_dir, "boroughs"), "nomgeo").select(
+        F.col("nomgeo").alias("borough"), F.col("area_km2").alias("borough_km2")
+    )
+    share = percent(F.least("corridor_km2", "borough_km2"), "borough_km2")
+    return served.join(sizes, "borough", "left").withColumn("max_served_pct", share)
+
+
+def bikeways_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each borough's network grew: what opened in a year, and the length reached by its end."""
+    segments = read_table(spark, data_dir, "bikeways").withColumnsRenamed({"alcaldia": "borough", "a_habilita": "year"})
+    years = (
+        segments.dropna(subset=["borough", "year"])
+        .groupBy("borough", "year")
+        .agg(F.count("*").alias("segments"), or_zero(F.sum(_usable_length())).alias("opened_km"))
+    )
+    grown = with_running_sums(years, ["opened_km"], ["year"], by=["borough"])
+    return grown.select(*years.columns, (F.col("opened_km_before") + F.col("opened_km")).alias("network_km"))
+
+
+def _usable_length() -> Column:
+    return F.when(is_finite("long_km") & (F.col("long_km") >= 0), F.col("long_km"))

@@ -1,10 +1,43 @@
 -- An upper bound on the area within 500 m of a bikeway, per borough and status.
-WITH corridors AS (
+WITH shapes AS (
+    SELECT nomgeo, CASE geometry ->> '$.type'
+        WHEN 'Polygon' THEN [TRY_CAST(geometry -> '$.coordinates' AS DOUBLE[][][])]
+        WHEN 'MultiPolygon' THEN TRY_CAST(geometry -> '$.coordinates' AS DOUBLE[][][][])
+    END AS polygons
+    FROM (SELECT nomgeo, TRY_CAST(geometry_json AS JSON) AS geometry FROM boroughs)
+),
+edges AS (
+    SELECT nomgeo, part_no, ring_no, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+    FROM shapes,
+        unnest(polygons) WITH ORDINALITY AS parts(rings, part_no),
+        unnest(rings) WITH ORDINALITY AS outlines(ring, ring_no),
+        unnest(range(1, len(ring))) AS vertices(i)
+),
+ring_sums AS (
+    SELECT nomgeo, ring_no,
+        sum((x1 - x2) * (y1 + y2 - 2 * y0) / 2) AS size,
+        sum((x1 - x2) * ((y1 * y1 + y1 * y2 + y2 * y2) / 3 - y0 * y0) / 2) AS moment_y
+    FROM (SELECT *, min(y1) OVER (PARTITION BY nomgeo) AS y0 FROM edges)
+    GROUP BY nomgeo, part_no, ring_no
+),
+areas AS (
+    SELECT nomgeo AS borough,
+        sum(weight * size) * pow(radians(6370), 2) * cos(radians(sum(weight * moment_y) / sum(weight * size))) AS km2
+    FROM (SELECT *, sign(size) * if(ring_no = 1, 1, -1) AS weight FROM ring_sums)
+    GROUP BY nomgeo
+    HAVING sum(weight * size) > 1e-14
+),
+corridors AS (
     SELECT alcaldia AS borough, estado AS status, CASE WHEN isfinite(long_km) AND long_km >= 0 THEN long_km END AS km
     FROM bikeways
+),
+served AS (
+    SELECT borough, status, count(*) AS segments, count(*) - count(km) AS unmeasured,
+        coalesce(sum(km), 0) AS bikeway_km,
+        coalesce(sum(2 * 0.5 * km + pi() * 0.5 * 0.5), 0) AS corridor_km2
+    FROM corridors
+    GROUP BY borough, status
 )
-SELECT borough, status, count(*) AS segments, count(*) - count(km) AS unmeasured,
-    coalesce(sum(km), 0) AS bikeway_km,
-    coalesce(sum(2 * 0.5 * km + pi() * 0.5 * 0.5), 0) AS max_served_km2
-FROM corridors
-GROUP BY borough, status
+SELECT served.*, km2 AS borough_km2, 100 * least(corridor_km2, km2) / km2 AS max_served_pct
+FROM served
+LEFT JOIN areas USING (borough)

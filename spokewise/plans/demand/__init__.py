@@ -1,5 +1,6 @@
 """Hourly demand and its forecasts."""
 
+from spokewise.plans.demand.backtest import demand_forecast_backtest
 from spokewise.plans.demand.forecast import (
     demand_baseline_worst_days,
     demand_forecast,
@@ -21,6 +22,7 @@ __all__ = [
     "demand_box_by_hour_and_month",
     "demand_calendar_features",
     "demand_forecast",
+    "demand_forecast_backtest",
     "demand_forecast_daily_errors",
     "demand_forecast_importance",
     "demand_forecast_next_week",

@@ -7,8 +7,8 @@ from spokewise.functions.calendar import hour_number, hour_start
 from spokewise.kernels.trees import Boosting
 from spokewise.operators.ordering import with_rank
 from spokewise.operators.series import TIME, absolute_error, daily_errors, rmse, worst_first
-from spokewise.plans.demand.model import FEATURES, fit_demand, predict_demand, save_model
-from spokewise.plans.demand.series import DECEMBER_SPLIT, JANUARY_SPLIT, Split, hourly_demand, with_calendar
+from spokewise.plans.demand.model import FEATURES, fit_demand, predict_demand, predict_weekly_mean, save_model
+from spokewise.plans.demand.series import DECEMBER_SPLIT, JANUARY_SPLIT, Split, hourly_demand
 from spokewise.runtime import constant_rows, materialize
 from spokewise.sources.workspace import Workspace
 
@@ -55,7 +55,8 @@ def demand_forecast_daily_errors(spark: SparkSession, data_dir: str, out_dir: st
     Writes ``processed/demand_hourly_errors``, and the ten worst days with the overall root mean squared
     error to ``reports/demand_worst_days``.
     """
-    workspace, hours = Workspace(spark, out_dir), _city_hours(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    hours = _city_hours(spark, data_dir)
     model = fit_demand(JANUARY_SPLIT.train(hours), [SERIES], SHALLOW_TREES)
     scored = predict_demand(JANUARY_SPLIT.test(hours), model).dropna()
     errors = scored.select(TIME, "events", "prediction", absolute_error().alias("abs_error"))
@@ -70,9 +71,8 @@ def demand_baseline_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the yardstick that a model has to beat.
     """
-    hours, slot = with_calendar(hourly_demand(spark, data_dir)), ["dayofweek", "hour"]
-    means = JANUARY_SPLIT.train(hours).groupBy(slot).agg(F.avg("events").alias("prediction"))
-    scored = materialize(JANUARY_SPLIT.test(hours).join(means, slot).select(TIME, "events", "prediction"))
+    hours = hourly_demand(spark, data_dir)
+    scored = materialize(predict_weekly_mean(JANUARY_SPLIT.test(hours), JANUARY_SPLIT.train(hours)))
     return _worst_days(_ranked_days(scored), scored)
 
 
@@ -81,7 +81,8 @@ def demand_forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str |
 
     Saves ``models/demand_full_history`` and predicts with the reloaded model.
     """
-    workspace, history = Workspace(spark, out_dir), _city_hours(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    history = _city_hours(spark, data_dir)
     model = save_model(workspace, "models/demand_full_history", fit_demand(history, [SERIES], SHALLOW_TREES))
     coming = (
         history.groupBy(SERIES)

@@ -18,7 +18,8 @@ from spokewise.sources.workspace import Workspace
 # The calendar parts that the models learn from.
 FEATURES = ["dayofyear", "hour", "dayofweek", "quarter", "month", "year"]
 
-HELD_OUT_SHARE, HELD_OUT_SEED = 0.1, 42
+HELD_OUT_SHARE = 0.1
+HELD_OUT_SEED = 42
 MLLIB_FORMAT = "mllib"
 
 
@@ -39,6 +40,13 @@ def predict_demand(hours: DataFrame, model: TreeModel) -> DataFrame:
     return model.predict(with_calendar(hours)).select(*hours.columns, prediction.alias("prediction"))
 
 
+def predict_weekly_mean(hours: DataFrame, past: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Predict the past's mean for the same weekday and hour. Hours for which there is none are left out."""
+    slot = [*by, "dayofweek", "hour"]
+    means = with_calendar(past).groupBy(slot).agg(F.avg("events").alias("prediction"))
+    return with_calendar(hours).join(means, slot).select(*hours.columns, "prediction")
+
+
 def save_model(workspace: Workspace, name: str, model: TreeModel) -> TreeModel:
     """Store a model in place of an earlier one, and return it as it is read back."""
     if isinstance(model, PooledTrees):

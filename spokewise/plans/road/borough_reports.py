@@ -18,7 +18,8 @@ def borough_reports_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes ``interim/borough_accidents``, ``interim/borough_totals`` and ``quarantine/borough_report_lines``.
     """
-    lines, kind = materialize(report_lines(read_table(spark, data_dir, "borough_reports"))), F.col("kind")
+    lines = materialize(report_lines(read_table(spark, data_dir, "borough_reports")))
+    kind = F.col("kind")
     boroughs, totals, _ = Workspace(spark, out_dir).write_all(
         {
             "interim/borough_accidents": lines.where(kind == "borough").select(LINE_COLUMNS),
@@ -31,7 +32,8 @@ def borough_reports_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def borough_reports_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check in every report that the last stated total equals the sum of the borough lines."""
-    is_borough, number = F.col("kind") == "borough", F.col("accidents")
+    is_borough = F.col("kind") == "borough"
+    number = F.col("accidents")
     reports = (
         report_lines(read_table(spark, data_dir, "borough_reports"))
         .groupBy("report_id")

@@ -23,7 +23,8 @@ def station_radius_neighbours(
     Writes ``processed/station_neighbours`` and ``processed/station_neighbour_histogram``.
     """
     workspace = Workspace(spark, out_dir)
-    counts = neighbour_counts(_sites(spark, data_dir), radius_km).toDF("station_id", "short_name", "neighbours")
+    counts = neighbour_counts(_sites(spark, data_dir), radius_km)
+    counts = counts.withColumnsRenamed({"id": "station_id", "name": "short_name"})
     stored = workspace.write(counts, "processed/station_neighbours")
     workspace.write(_density_histogram(stored), "processed/station_neighbour_histogram")
     return stored.withColumn("mean_neighbours", stored.agg(F.avg("neighbours")).scalar())
@@ -86,7 +87,7 @@ def station_network_change(spark: SparkSession, data_dir: str, radius_km: float
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = placed_stations(spark, data_dir).select("station_id", "short_name", "lat", "lon")
-    return stations.toDF("id", "name", "lat", "lon")
+    return stations.withColumnsRenamed({"station_id": "id", "short_name": "name"})
 
 
 def _density_histogram(counts: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def study_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     All inputs are checked before anything is written. An output that was finished from the same inputs is
     kept, so a run resumes where an earlier one stopped. The manifest is written last.
     """
-    workspace, raw_files = Workspace(spark, out_dir), Files(spark, str(data_dir))
+    workspace = Workspace(spark, out_dir)
+    raw_files = Files(spark, str(data_dir))
     tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
     fingerprints = {name: raw_files.fingerprint(table_path(data_dir, name)) for name in RAW_TABLES}
 
@@ -79,7 +80,8 @@ def study_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
         if finished is None or finished.notes != notes:
             workspace.write(output.build(*(tables[name] for name in output.inputs)), output.table, notes=notes)
         version = workspace.require(output.table)
-        tables[output.table], fingerprints[output.table] = workspace.scan(version), version.number
+        tables[output.table] = workspace.scan(version)
+        fingerprints[output.table] = version.number
         return _manifest_entry(output, tables[output.source], tables[output.table])
 
     entries = [entry for stage in STAGES for entry in in_parallel(spark, *(partial(refresh, out) for out in stage))]

@@ -37,7 +37,8 @@ def survey_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``interim/survey``, and the codes that lack a label to ``reports/survey_unlisted_codes``.
     """
-    forms, book = read_table(spark, data_dir, "cyclist_survey"), code_book(spark, data_dir, *CODED)
+    forms = read_table(spark, data_dir, "cyclist_survey")
+    book = code_book(spark, data_dir, *CODED)
     stored, _ = Workspace(spark, out_dir).write_all(
         {"interim/survey": label_questionnaires(forms, book), "reports/survey_unlisted_codes": book.unlisted(forms)}
     )

@@ -40,9 +40,10 @@ def survey_motives_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def survey_motives_radar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each motive its rating profile in percent, with the two non-answers merged as ``otro``."""
-    *rated, unknown, unanswered = (rounded_percent(F.col("counts")[i], "base") for i in range(len(RATINGS)))
-    profile = _tallies(spark, data_dir).select("question", *rated, round_half_even(unknown + unanswered, 2))
-    return profile.toDF("question", "mucho", "algo", "poco", "nada", "otro")
+    shares = {name: rounded_percent(F.col("counts")[place], "base") for place, name in enumerate(RATINGS.values())}
+    merged = round_half_even(shares.pop("No sabe") + shares.pop("No contesto"), 2)
+    rated = [share.alias(name.lower()) for name, share in shares.items()]
+    return _tallies(spark, data_dir).select("question", *rated, merged.alias("otro"))
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:

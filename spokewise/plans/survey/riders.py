@@ -13,8 +13,13 @@ from spokewise.runtime import materialize
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
-INCOME, SCHOOLING, BIKE_OWNER = "p23_1", "p21_nivel", "p24"
-HAD_CRASH, CRASH_KIND, OTHER_SIDE, BLAME = "p17", "p17_1", "p17_2", "p17_3"
+INCOME = "p23_1"
+SCHOOLING = "p21_nivel"
+BIKE_OWNER = "p24"
+HAD_CRASH = "p17"
+CRASH_KIND = "p17_1"
+OTHER_SIDE = "p17_2"
+BLAME = "p17_3"
 
 # The codes and labels of "does not know" and "did not answer".
 NON_ANSWERS = {8: "No sabe", 9: "No contesto"}
@@ -41,7 +46,9 @@ def survey_crash_share(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_by(answers(spark, data_dir, HAD_CRASH), [HAD_CRASH])
     folded = materialize(fold_counts(counts, HAD_CRASH, list(NON_ANSWERS.values()), into="Otro"))
     shares = folded.withColumn("total", folded.agg(F.sum("n")).scalar())
-    return shares.select(HAD_CRASH, "n", percent("n", "total")).toDF("answer", "respondents", "pct")
+    return shares.select(
+        F.col(HAD_CRASH).alias("answer"), F.col("n").alias("respondents"), percent("n", "total").alias("pct")
+    )
 
 
 def survey_crash_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +58,4 @@ def survey_crash_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     crashes = code_book(spark, data_dir, *forms.columns).decode(forms)
     tabs = CrossTabs(crashes, {"kind": (CRASH_KIND, OTHER_SIDE), "blame": (BLAME, OTHER_SIDE)})
-    return tabs.ranked().toDF("crosstab", "bar", "other_side", "respondents", "bar_total", "bar_rank")
+    return tabs.ranked(tab="crosstab", row="bar", category="other_side", value="respondents")

@@ -12,6 +12,8 @@ from spokewise.runtime import materialize
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
+ORIGIN_KIND = "p1"
+DESTINATION_KIND = "p3"
 PURPOSE = "p6"
 
 # The colours of the links that leave source nodes 0 to 7.
@@ -23,7 +25,7 @@ def survey_purpose_sankey(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Writes ``processed/purpose_flow_links`` and ``processed/purpose_flow_nodes``.
     """
-    links, nodes = _diagram(answers(spark, data_dir, "p3", "p1"))
+    links, nodes = _diagram(spark, data_dir, source=DESTINATION_KIND, target=ORIGIN_KIND)
     coloured = links.withColumn("colour", pick(LINK_COLOURS, "source_node"))
     stored, _ = Workspace(spark, out_dir).write_all(
         {"processed/purpose_flow_links": coloured, "processed/purpose_flow_nodes": nodes}
@@ -36,7 +38,7 @@ def survey_borough_sankey(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Writes ``processed/borough_flow_links`` and ``processed/borough_flow_nodes``.
     """
-    links, nodes = _diagram(answers(spark, data_dir, "munori", "mundes"))
+    links, nodes = _diagram(spark, data_dir, source="munori", target="mundes")
     stored, _ = Workspace(spark, out_dir).write_all(
         {"processed/borough_flow_links": links, "processed/borough_flow_nodes": nodes}
     )
@@ -51,7 +53,9 @@ def survey_ride_time_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(labelled, "minutes", ["purpose"])
 
 
-def _diagram(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    links = materialize(count_by(rides.toDF("source", "target"), ["source", "target"], "respondents"))
+def _diagram(spark: SparkSession, data_dir: str, source: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """The numbered links between the answers to two questions, and their nodes."""
+    rides = answers(spark, data_dir, source, target).withColumnsRenamed({source: "source", target: "target"})
+    links = materialize(count_by(rides, ["source", "target"], "respondents"))
     nodes = flow_nodes(links)
     return with_node_numbers(links, nodes), nodes

@@ -22,7 +22,7 @@ def approx_trip_duration_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate the quartiles of trip duration for each hour of the day, in one pass over all uploads."""
     uploads = _with_duration(read_table(spark, data_dir, "bike_trips")).withColumn("hour", F.hour("started_at"))
     box = approximate_box(uploads, "seconds", ["hour"])
-    return box.toDF("hour", "n", "min_s", "q1_s", "median_s", "q3_s", "max_s")
+    return box.withColumnsRenamed({name: f"{name}_s" for name in ("min", "q1", "median", "q3", "max")})
 
 
 def _with_duration(trips: DataFrame) -> DataFrame:

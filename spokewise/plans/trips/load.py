@@ -50,7 +50,8 @@ def trips_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Writes ``interim/valid_trips`` in folders by start month and the other trips to ``quarantine/trips``,
     then checks that what was stored accounts for every input row.
     """
-    workspace, is_ok = Workspace(spark, out_dir), F.col("status") == "ok"
+    workspace = Workspace(spark, out_dir)
+    is_ok = F.col("status") == "ok"
     uploads = read_table(spark, data_dir, "bike_trips")
     # Copies share their status, so each output drops its own copies and no row is shuffled for both.
     checked = with_status(uploads, read_table(spark, data_dir, "stations"))

@@ -34,7 +34,8 @@ def trips_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     boroughs = read_table(spark, data_dir, "boroughs")
     stations = placed_stations(spark, data_dir)
     homes = materialize(with_area(stations, boroughs, "nomgeo").select("station_id", "area")).dropna()
-    origins, destinations = homes.toDF("origin_id", "origin_borough"), homes.toDF("dest_id", "dest_borough")
+    origins = homes.toDF("origin_id", "origin_borough")
+    destinations = homes.toDF("dest_id", "dest_borough")
     uploads = _between(spark, data_dir, origins, destinations)
     flows = count_ids(uploads, "trip_id", ["origin_borough", "dest_borough"], "trips")
     leaving = F.sum("trips").over(Window.partitionBy("origin_borough"))

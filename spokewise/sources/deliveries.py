@@ -31,7 +31,9 @@ def numbered_history(spark: SparkSession, data_dir: str, table: str) -> DataFram
 def named_deliveries(spark: SparkSession, data_dir: str, table: str) -> dict[str, DataFrame]:
     """The same ranges as separate scans, under names that stay the same while the raw table does."""
     history, cuts = _cut_history(spark, data_dir, table)
-    arrival, parts, rest = F.col(ARRIVAL[table]), [], history
+    arrival = F.col(ARRIVAL[table])
+    parts = []
+    rest = history
     for cut in cuts:
         parts.append(rest.where(arrival <= cut))
         rest = history.where(arrival > cut)
@@ -41,7 +43,9 @@ def named_deliveries(spark: SparkSession, data_dir: str, table: str) -> dict[str
 
 
 def _cut_history(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list[Column]]:
-    history, arrival, path = read_table(spark, data_dir, table), ARRIVAL[table], table_path(data_dir, table)
+    history = read_table(spark, data_dir, table)
+    arrival = ARRIVAL[table]
+    path = table_path(data_dir, table)
     first, last = history.agg(F.min(arrival), F.max(arrival)).first()
     count = 1 if first is None else delivery_count(Files(spark, path).size(path))
     cuts = [first + (last - first) * number // count for number in range(1, count)]

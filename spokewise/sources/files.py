@@ -11,6 +11,7 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """True if there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -20,6 +21,7 @@ class Files:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
@@ -28,6 +30,7 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

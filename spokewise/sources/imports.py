@@ -28,7 +28,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str, **options: str) -
     fit its column fails the read. ``options`` go to Spark's CSV reader, for instance ``encoding``.
     """
     dialect = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST", **options}
-    texts, declared = spark.read.options(**dialect).csv(str(path)), column_types(table)
+    texts = spark.read.options(**dialect).csv(str(path))
+    declared = column_types(table)
     headers = {name.lower(): name for name in texts.columns}
     if absent := [name for name in declared if name not in headers]:
         raise SchemaMismatchError(f"{table}: the header lacks {', '.join(absent)}")

@@ -16,7 +16,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Return the declared columns of ``table`` in their order, or fail naming every mismatch."""
-    declared, found = column_types(table), dict(df.dtypes)
+    declared = column_types(table)
+    found = dict(df.dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'absent')}"
         for name, kind in declared.items()

@@ -19,7 +19,8 @@ from spokewise.streaming.base import StreamJob
 class BoroughCountStream(StreamJob):
     """Cases per borough, month and priority, where a correction withdraws the filing that it replaces."""
 
-    name, table = "accident_borough_counts", "cyclist_accidents"
+    name = "accident_borough_counts"
+    table = "cyclist_accidents"
     columns = ("id", "no_folio", "alcaldia", "fecha_even", "prioridad")
     GROUP = ("borough", "month_start", "priority")
 
@@ -64,7 +65,8 @@ class BoroughCountStream(StreamJob):
 class HotCellStream(StreamJob):
     """Accidents per map cell in four-week windows, one of which starts every Monday."""
 
-    name, table = "accident_hot_cells", "cyclist_accidents"
+    name = "accident_hot_cells"
+    table = "cyclist_accidents"
     columns = ("fecha_even", "coordenada", "coordena_1")
     KEY = ("window_start", "cell_x", "cell_y")
     WINDOW_WEEKS = 4

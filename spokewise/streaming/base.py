@@ -76,8 +76,10 @@ class StreamJob(ABC):
 
         A table of several files is read where it lies, unless the job needs its rows in order of arrival.
         """
-        spark, path = self.workspace.spark, table_path(data_dir, self.table)
-        history, size = read_table(spark, data_dir, self.table), Files(spark, path).size(path)
+        spark = self.workspace.spark
+        path = table_path(data_dir, self.table)
+        history = read_table(spark, data_dir, self.table)
+        size = Files(spark, path).size(path)
         batch_bytes = size // delivery_count(size) + 1
         if self.partitions is None:
             self.partitions = max(spark.sparkContext.defaultParallelism, batch_bytes // BYTES_PER_PARTITION)
@@ -89,11 +91,13 @@ class StreamJob(ABC):
 
     def _replay_in_order(self, data_dir: str) -> None:
         """Stage the history as deliveries and land them in :attr:`inbox` one by one. A rerun goes on with the rest."""
-        staging, files = f"streams/{self.name}/backfill", self.workspace.files
+        staging = f"streams/{self.name}/backfill"
+        files = self.workspace.files
         if self.workspace.current(staging) is None:
             history = numbered_history(self.workspace.spark, data_dir, self.table)
             self.workspace.write(history.select(*self.columns, "delivery"), staging, partition_by=["delivery"])
-        staged, landed = self.workspace.require(staging), f"{self.inbox}/*"
+        staged = self.workspace.require(staging)
+        landed = f"{self.inbox}/*"
         waiting = [int(name.partition("=")[2]) for name in files.names(staged.path) if name.startswith("delivery=")]
         files.make_folder(self.inbox)
         if not waiting and not files.names(self.inbox):

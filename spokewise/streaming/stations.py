@@ -20,7 +20,8 @@ class StationChangeStream(StreamJob):
     is newer than the one that the station was last seen in.
     """
 
-    name, table = "station_changes", "station_feed"
+    name = "station_changes"
+    table = "station_feed"
     columns = ("fetch_id", "fetched_at", "body")
     needs_arrival_order = True
 
@@ -61,7 +62,8 @@ class StationChangeStream(StreamJob):
         """A state starts with its time, so the greatest earlier state is the last one that counted."""
         history = sightings.withColumn("is_new", F.lit(True)).unionByName(last_seen.withColumn("is_new", F.lit(False)))
         compared = with_running_max(history, "state", ["is_new", "fetched_at", "fetch_id"], by=["station_id"])
-        now, before = F.col("state"), F.col("state_before")
+        now = F.col("state")
+        before = F.col("state_before")
         event = (
             F.when(before.isNull(), "appeared")
             .when(now["last_updated"] <= before["last_updated"], None)

@@ -28,7 +28,8 @@ class HourlyDemandStream(StreamJob):
     that finds copies only covers the last day of uploads: any row older than that must be a copy.
     """
 
-    name, table = "hourly_demand", "bike_trips"
+    name = "hourly_demand"
+    table = "bike_trips"
     columns = ("trip_id", "started_at", "uploaded_at")
     needs_arrival_order = True
 
@@ -72,7 +73,8 @@ class StationFlowStream(StreamJob):
     Totals are kept for every id, so a station that is registered late has its whole history.
     """
 
-    name, table = "station_flows", "bike_trips"
+    name = "station_flows"
+    table = "bike_trips"
     columns = ("trip_id", *TRIP_END_COLUMNS)
 
     def __init__(self, workspace: Workspace, stations: DataFrame):
@@ -101,7 +103,8 @@ class StationFlowStream(StreamJob):
 class MissingMonitorStream(StreamJob):
     """Missing values per upload day and column. The state is one row per day, so nothing expires."""
 
-    name, table = "missing_monitor", "bike_trips"
+    name = "missing_monitor"
+    table = "bike_trips"
     columns = tuple(column_types(table))
     output_mode = "complete"
     partitions = 4

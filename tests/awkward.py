@@ -146,6 +146,7 @@ def cyclist_accidents() -> list[dict]:
         fecha_even=[date(2023, 3, 12), date(2023, 3, 13), date(2023, 12, 31), date(1969, 12, 28), None],
         ano_evento=[2023],
         mes=["Enero", " FEBRERO ", "márzo", "MÁYO", "Ene", "diciembre", "", None],
+        # The garbled weekday and hospital texts are corrupted on purpose, and made up for the tests.
         dia=["Lunes", "miA(c)rcoles", "MIÉRCOLES", " sábado", "Sabado", "miA(c)rcoles ", "ñü", "domingo\t", None],
         hora=["0:00", "2:30", "08:05", "23:59", "24:00", "8.30", "8:5", "8:60", " 8:30", "8:30\n", "٨:30", "", None],
         condicion=["LESIONADO", "Lesionado", "OCCISO", "", "SD", None],

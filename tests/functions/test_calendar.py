@@ -41,7 +41,8 @@ def test_epoch_seconds_are_utc(spark):
 
 
 def test_periods_hold_their_start_but_not_their_end(spark):
-    days, bounds = [datetime(2024, 1, day) for day in (1, 2, 3)], ("2024-01-01", "2024-01-03")
+    days = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    bounds = ("2024-01-01", "2024-01-03")
     assert evaluate(spark, calendar.in_period("t", *bounds), "t timestamp_ntz", days) == [True, True, False]
     assert evaluate(spark, calendar.strictly_between("t", *bounds), "t timestamp_ntz", days) == [False, True, False]
 

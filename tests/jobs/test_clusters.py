@@ -21,7 +21,8 @@ def data_dir(request) -> str:
 
 
 def test_one_cluster_per_five_stations(spark, data_dir, tmp_path):
-    rows, out = stations.station_clusters(spark, data_dir, tmp_path).collect(), Workspace(spark, tmp_path)
+    rows = stations.station_clusters(spark, data_dir, tmp_path).collect()
+    out = Workspace(spark, tmp_path)
     assert_same_rows([(row.station_id,) for row in rows], sql_rows(data_dir, PLACED))
     assert_is_kmeans(rows, len(rows) // 5, settled_share=0.99)
     distances = [round(great_circle_km((row.lat, row.lon), (row.centroid_lat, row.centroid_lon)), 2) for row in rows]
@@ -43,7 +44,8 @@ def test_each_region_is_clustered_to_the_end(spark, data_dir):
 
 
 def test_a_name_counts_the_other_names_in_its_lowest_cluster(spark, data_dir, tmp_path):
-    rows, names = stations.station_cluster_neighbours(spark, data_dir, tmp_path).collect(), defaultdict(set)
+    rows = stations.station_cluster_neighbours(spark, data_dir, tmp_path).collect()
+    names = defaultdict(set)
     for row in rows:
         names[row.cluster] |= {row.short_name} - {None}
     for row in rows:
@@ -53,7 +55,8 @@ def test_a_name_counts_the_other_names_in_its_lowest_cluster(spark, data_dir, tm
 
 
 def test_the_comparison_follows_from_the_stored_distances(spark, data_dir, tmp_path):
-    summary, out = stations.station_systems_comparison(spark, data_dir, tmp_path), Workspace(spark, tmp_path)
+    summary = stations.station_systems_comparison(spark, data_dir, tmp_path)
+    out = Workspace(spark, tmp_path)
     stored = out.read("processed/system_clusters").collect()
     km = {name: np.array([row.centroid_km for row in stored if row.system_name == name]) for name in ("old", "new")}
     within = sum(xs.var() * len(xs) for xs in km.values())

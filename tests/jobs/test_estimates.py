@@ -45,7 +45,8 @@ def test_distinct_bikes_and_destinations(spark, data_dir):
 def test_top_routes(spark, data_dir):
     statement = "SELECT origin_id, dest_id, count(*) FROM bike_trips GROUP BY ALL"
     exact = {(origin, dest): n for origin, dest, n in sql_rows(data_dir, statement) if None not in (origin, dest)}
-    total, found = sum(exact.values()), trips.approx_top_routes(spark, data_dir).collect()
+    total = sum(exact.values())
+    found = trips.approx_top_routes(spark, data_dir).collect()
     assert {route for route, n in exact.items() if n >= 0.001 * total} <= {row[:2] for row in found}
     for origin, dest, estimate, total_rows in found:
         assert total_rows == total and exact[origin, dest] >= 0.0005 * total
@@ -61,7 +62,8 @@ def test_duration_quartiles(spark, data_dir):
     for box, (hour, seconds) in zip(found, sql_rows(data_dir, statement), strict=True):
         assert (box.hour, box.n, box.min_s, box.max_s) == (hour, len(seconds), seconds[0], seconds[-1])
         for share, value in ((0.25, box.q1_s), (0.5, box.median_s), (0.75, box.q3_s)):
-            lowest, highest = math.floor((share - 0.001) * box.n) - 1, math.ceil((share + 0.001) * box.n)
+            lowest = math.floor((share - 0.001) * box.n) - 1
+            highest = math.ceil((share + 0.001) * box.n)
             assert seconds[max(lowest, 0)] <= value <= seconds[min(highest, box.n - 1)]
 
 

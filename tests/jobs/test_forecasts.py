@@ -138,3 +138,14 @@ def test_without_training_hours_nothing_is_predicted(spark, tmp_path):
 
 def test_without_trips_there_is_no_next_week(spark, empty_dir):
     assert demand.demand_forecast_next_week(spark, empty_dir).isEmpty()
+
+
+def test_the_backtest_scores_each_month_from_its_own_past(spark, sample_dir, series):
+    months = demand.demand_forecast_backtest(spark, sample_dir, months=3).orderBy("test_month").collect()
+    assert [f"{month.test_month:%Y-%m}" for month in months] == ["2023-11", "2023-12", "2024-01"]
+    for month in months:
+        past, tested = series[series.index.date < month.test_month], series[f"{month.test_month:%Y-%m}"]
+        usual = past.groupby([past.index.dayofweek, past.index.hour]).mean()
+        baseline = rmse(tested - [usual[hour.dayofweek, hour.hour] for hour in tested.index])
+        assert (month.n_hours, month.baseline_rmse) == (len(tested), pytest.approx(baseline))
+        assert month.model_rmse < 0.8 * rmse(tested - past.mean())

@@ -15,7 +15,8 @@ STATEMENTS = catalog.expected_sql()
 
 
 def test_corrections_in_any_order_with_overlaps_repeats_and_a_stop(spark, awkward_dir, tmp_path):
-    reports, cases = read_table(spark, awkward_dir, "cyclist_accidents"), AccidentCases(Workspace(spark, tmp_path))
+    reports = read_table(spark, awkward_dir, "cyclist_accidents")
+    cases = AccidentCases(Workspace(spark, tmp_path))
     late, early = reports.where("id > 400"), reports.where("id < 700")
     cases.merge(late, "late")
     before = cases.read().collect()
@@ -43,7 +44,8 @@ def test_monthly_flows_go_on_with_the_first_unmerged_delivery(spark, awkward_dir
 
 
 def test_an_outdated_document_never_wins_in_the_register(spark, awkward_dir, tmp_path):
-    stations, feed = read_table(spark, awkward_dir, "stations"), read_table(spark, awkward_dir, "station_feed")
+    stations = read_table(spark, awkward_dir, "stations")
+    feed = read_table(spark, awkward_dir, "station_feed")
 
     def reopened() -> StationRegister:
         return StationRegister(Workspace(spark, tmp_path), stations)

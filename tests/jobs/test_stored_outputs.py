@@ -26,7 +26,8 @@ def test_accidents_are_stored_whole_and_a_strict_failure_changes_nothing(spark,
         accidents.accidents_clean_load(spark, awkward_dir, out.root)
     with pytest.raises(Exception, match="unlisted borough"):
         accidents.accidents_clean_load(spark, awkward_dir, out.root, strict=True)
-    clean, quarantined = out.read("interim/accidents"), out.read("quarantine/accidents")
+    clean = out.read("interim/accidents")
+    quarantined = out.read("quarantine/accidents")
     assert set(column_types("cyclist_accidents")) < set(clean.columns)
     assert clean.count() + quarantined.count() == len(awkward.cyclist_accidents())
     reasons = {None: "no borough", "oeste": "unlisted borough", "OESTE ": "unlisted borough"}

@@ -69,8 +69,12 @@ def test_a_running_stream_drops_copies_however_late_and_forgets_old_trips(spark,
         started = start + timedelta(days=day)
         return {"trip_id": trip_id, "started_at": started, "uploaded_at": started + timedelta(hours=hours_to_upload)}
 
-    first, late, second, third = trip(1, 0), trip(2, 0, hours_to_upload=25), trip(3, 30), trip(4, 30, 24)
-    stream, landing = HourlyDemandStream(Workspace(spark, tmp_path / "out")), tmp_path / "landing"
+    first = trip(1, 0)
+    late = trip(2, 0, hours_to_upload=25)
+    second = trip(3, 30)
+    third = trip(4, 30, 24)
+    stream = HourlyDemandStream(Workspace(spark, tmp_path / "out"))
+    landing = tmp_path / "landing"
     landing.mkdir()
     query = stream.start(landing, processingTime="0 seconds")
     try:

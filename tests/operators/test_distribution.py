@@ -49,7 +49,8 @@ def test_describing_nothing_gives_a_row_of_nulls(values):
 def test_box_statistics(values, many_partitions):
     expected = []
     for name, xs in GROUPS.items():
-        (low, high), (q1, median, q3) = fences(xs), np.quantile(xs, [0.25, 0.5, 0.75])
+        low, high = fences(xs)
+        q1, median, q3 = np.quantile(xs, [0.25, 0.5, 0.75])
         inside = xs[(xs >= low) & (xs <= high)]
         whiskers = min(q1, inside.min()), max(q3, inside.max())
         expected.append((name, len(xs), q1, median, q3, *whiskers, len(xs) - len(inside)))

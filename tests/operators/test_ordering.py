@@ -21,7 +21,8 @@ def rows(spark):
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_running_sums_and_maxima(rows, many_partitions, by):
     window = Window.partitionBy(*by).orderBy("id")
-    earlier, whole = window.rowsBetween(*ordering.EARLIER_ROWS), window.rowsBetween(*ordering.ALL_ROWS)
+    earlier = window.rowsBetween(*ordering.EARLIER_ROWS)
+    whole = window.rowsBetween(*ordering.ALL_ROWS)
     sums = rows.select("*", F.zeroifnull(F.sum("x").over(earlier)), F.sum("x").over(whole))
     assert_same_rows(ordering.with_running_sums(rows, ["x"], ["id"], by), sums)
     assert_same_rows(ordering.with_running_max(rows, "x", ["id"], by), rows.select("*", F.max("x").over(earlier)))

@@ -1,6 +1,7 @@
 """Centroids and point-in-polygon on shapes whose answers are known."""
 
 import json
+import math
 
 import pytest
 
@@ -32,7 +33,12 @@ def areas(spark):
 def test_centroids(areas):
     anchors = {"ell": (5 / 6, 5 / 6), "holed": (181 / 15, 31 / 15), "islands": (15.75, 0.75), "diamond": (14.0, 3.0)}
     expected = [(row.name, *anchors.get(row.name, (None, None))) for row in areas.collect()]
-    assert_same_rows(with_centroid(areas, "name").drop("geometry_json"), expected)
+    assert_same_rows(with_centroid(areas, "name").select("name", "anchor_lon", "anchor_lat"), expected)
+
+
+def test_areas_are_in_square_kilometres(areas):
+    on_the_sphere = 6370**2 * math.radians(1) * (math.sin(math.radians(1)) + math.sin(math.radians(2)))
+    assert with_centroid(areas, "name").where("name = 'ell'").first().area_km2 == pytest.approx(on_the_sphere, rel=1e-4)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])

@@ -97,7 +97,8 @@ def test_the_search_stays_exact_when_nearly_all_targets_are_equally_far(monkeypa
     draw = np.random.default_rng(0)
     shell = draw.normal(size=(700, 3))
     shell /= np.linalg.norm(shell, axis=1, keepdims=True)
-    probes, tree = draw.normal(scale=1e-3, size=(50, 3)), box_tree.build_tree(np.arange(700), shell, shell, shell)
+    probes = draw.normal(scale=1e-3, size=(50, 3))
+    tree = box_tree.build_tree(np.arange(700), shell, shell, shell)
     ids, _ = box_tree.nearest(tree, probes, nearest.TIE)
     assert ids.tolist() == np.linalg.norm(probes[:, None] - shell, axis=2).argmin(axis=1).tolist()
     assert len(box_tree.nearest(tree, probes[:0], nearest.TIE)[0]) == 0

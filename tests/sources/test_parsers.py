@@ -26,10 +26,12 @@ def json_entries(body: str) -> list[tuple]:
 
 def test_a_document_is_read_exactly_if_it_is_valid_json(spark):
     stations = [{"name": "añb \U0001f6b2", "lat": 1.5, "has_kiosk": True, "rental_uris": {"ios": "x"}}, {"lat": 2}]
-    intact, draw = json.dumps({"ttl": 60, "data": {"stations": stations}}, ensure_ascii=False), random.Random(0)
+    intact = json.dumps({"ttl": 60, "data": {"stations": stations}}, ensure_ascii=False)
+    draw = random.Random(0)
     bodies = []
     for _ in range(3_000):
-        place, splinter = draw.randrange(len(intact) + 1), draw.choice([*"{}[],:\"'\\ \n0-.e/", "NaN", ""])
+        place = draw.randrange(len(intact) + 1)
+        splinter = draw.choice([*"{}[],:\"'\\ \n0-.e/", "NaN", ""])
         bodies.append(intact[:place] + splinter + intact[place + draw.choice([0, 0, 1, 500]) :])
     fetches = frame(spark, "fetch_id long, body string, fetched_at timestamp_ntz", enumerate(bodies))
     found = flatten_feed(fetches).dropna(subset=["entry_no"]).select("fetch_id", "entry_no", "station_name", "lat")
