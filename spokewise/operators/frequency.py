@@ -9,7 +9,7 @@ from spokewise.functions.idsets import word_bits, word_number
 from spokewise.functions.recode import fold
 from spokewise.functions.values import add_up, as_column
 from spokewise.operators.ordering import with_rank
-from spokewise.runtime import constant_rows
+from spokewise.runtime import constant_rows, materialize
 
 
 def stack(columns: Mapping[object, Column] | Sequence[str], name: str = "variable", value: str = "value") -> Column:
@@ -33,6 +33,11 @@ def count_ids(df: DataFrame, identifier: str, keys: Sequence[str], name: str = "
     return words.groupBy(*keys).agg(F.sum(F.bit_count("_bits")).alias(name))
 
 
+def heavy_keys(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The values of ``key`` that have more than ``max_rows`` rows, materialized for use in several joins."""
+    return materialize(count_by(df, [key]).where(F.col("n") > max_rows).select(key))
+
+
 def value_counts(df: DataFrame, columns: Mapping[str, Column] | Sequence[str]) -> DataFrame:
     """``variable``, ``value`` and the count ``n`` of each non-null value of each column."""
     return count_by(df.select(stack(columns)), ["variable", "value"])

@@ -24,7 +24,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     on = list(on)
     if size_in_bytes(dimension) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), on, how)
-    key = F.xxhash64(*on)
+    # Equal keys of different types, such as int and bigint, must get the same hash on both sides.
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
     (hot_keys,) = facts.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
     is_hot = key.isin(hot_keys)
     hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), on, how)

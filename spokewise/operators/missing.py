@@ -31,6 +31,7 @@ def variable_summary(df: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     The rank puts the most missing column first, ties in table order. ``by`` gives one summary per
     group. One pass; it also works on a stream.
     """
+    # Sorting a group's tallies as one array ranks them without a window, which a stream could not run.
     tallies = [
         F.struct(
             (-F.count_if(is_missing(field))).alias("negated"),
@@ -72,13 +73,13 @@ def case_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def variable_table(df: DataFrame) -> DataFrame:
     """How many columns have each number of missing cells, the commonest number first."""
     table = _tabulate(variable_summary(df).select("n_missing"))
-    return table.toDF("n_missing_in_variable", "n_variables", "pct_variables", "rank_no")
+    return table.withColumnsRenamed({"n_missing": "n_missing_in_variable", "n": "n_variables", "pct": "pct_variables"})
 
 
 def case_table(df: DataFrame) -> DataFrame:
     """How many rows have each number of missing cells, the commonest number first."""
     table = _tabulate(df.select(_missing_in_row(df).alias("n_missing")))
-    return table.toDF("n_missing_in_case", "n_cases", "pct_case", "rank_no")
+    return table.withColumnsRenamed({"n_missing": "n_missing_in_case", "n": "n_cases", "pct": "pct_case"})
 
 
 def patterns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -151,15 +152,23 @@ def spans(df: DataFrame, variable: str, order_by: str, span_rows: int) -> DataFr
     end = F.col("_rows_before") + F.col("_rows")
     first = quotient(start, span_rows)
     last = quotient(end - 1, span_rows)
-    # A step of very many equal rows covers very many spans; two stages keep each list short.
-    chunks = steps.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(SPANS_PER_CHUNK))))
-    chunk_end = F.least(F.col("_chunk") + SPANS_PER_CHUNK - 1, last)
-    pieces = chunks.withColumn("span_counter", F.explode(F.sequence("_chunk", chunk_end)))
-    span_start = F.col("span_counter") * span_rows
-    overlap = F.least(end, span_start + span_rows) - F.greatest(start, span_start)
-    counted = pieces.groupBy("span_counter").agg(
-        F.sum(F.when(F.col("_missing"), overlap).otherwise(0)).alias("n_missing"),
-        F.sum(F.when(F.col("_missing"), 0).otherwise(overlap)).alias("n_complete"),
+
+    # A much repeated id covers very many whole spans, all alike. One row stands for a chunk of them
+    # until after the shuffle, so that they are not all made by one task.
+    chunks = F.when(last - first > 1, F.sequence(first + 1, last - 1, F.lit(SPANS_PER_CHUNK))).otherwise(F.array())
+    reached = F.when(first == last, F.array(first)).otherwise(F.concat(F.array(first, last), chunks))
+    span = F.col("_span")
+    alike_until = F.when(span.isin(first, last), span).otherwise(F.least(span + SPANS_PER_CHUNK, last) - 1)
+    overlap = F.least(end, (span + 1) * span_rows) - F.greatest(start, span * span_rows)
+    counted = (
+        steps.withColumn("_span", F.explode(reached))
+        .groupBy("_span")
+        .agg(
+            F.max(alike_until).alias("_until"),
+            F.sum(F.when(F.col("_missing"), overlap).otherwise(0)).alias("n_missing"),
+            F.sum(F.when(F.col("_missing"), 0).otherwise(overlap)).alias("n_complete"),
+        )
+        .select(F.explode(F.sequence("_span", "_until")).alias("span_counter"), "n_missing", "n_complete")
     )
     pct_missing = percent("n_missing", F.col("n_missing") + F.col("n_complete"))
     return counted.withColumns({"pct_missing": pct_missing, "pct_complete": 100 - pct_missing})
@@ -239,11 +248,14 @@ def _steps(df: DataFrame, variable: str, order_by: str) -> DataFrame:
 
 def _tabulate(counts: DataFrame) -> DataFrame:
     """Frequency, share and rank of each ``n_missing``. The table's width bounds how many there are."""
-    frequencies = counts.groupBy("n_missing").count()
+    frequencies = counts.groupBy("n_missing").agg(F.count("*").alias("n"))
     listed = frequencies.agg(
-        F.sort_array(F.collect_list(F.struct(-F.col("count"), "n_missing", "count"))).alias("ranked"),
-        F.sum("count").alias("total"),
+        F.sort_array(F.collect_list(F.struct(-F.col("n"), "n_missing", "n"))).alias("ranked"),
+        F.sum("n").alias("total"),
     )
     return listed.select("total", F.posexplode("ranked").alias("place", "entry")).select(
-        "entry.n_missing", "entry.count", percent(F.col("entry.count"), "total"), F.col("place") + 1
+        "entry.n_missing",
+        "entry.n",
+        percent(F.col("entry.n"), "total").alias("pct"),
+        (F.col("place") + 1).alias("rank_no"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.calendar import month_number, month_start
 from spokewise.functions.values import or_zero
 from spokewise.operators.balance import daily_swings
+from spokewise.operators.frequency import heavy_keys
 from spokewise.operators.ordering import with_rank
 from spokewise.plans.inputs import FLOW_COLUMNS, TRIP_END_COLUMNS, flow_counts, station_events, trip_ends, unique_trips
 from spokewise.runtime import in_parallel, materialize
@@ -92,8 +93,7 @@ def station_flows_monthly_merge(spark: SparkSession, data_dir: str, out_dir: str
 
 def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per station and day how far the stock of bikes swings, and if the docks can absorb that."""
-    uploaded_ends = trip_ends(read_table(spark, data_dir, "bike_trips")).groupBy("station_id").count()
-    hubs = materialize(uploaded_ends.where(F.col("count") > HUB_EVENTS).select("station_id"))
+    hubs = heavy_keys(trip_ends(read_table(spark, data_dir, "bike_trips")), "station_id", HUB_EVENTS)
     days = daily_swings(trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna(), "station_id", hubs)
     docks = read_table(spark, data_dir, "stations").select("station_id", "capacity")
     over_capacity = (F.col("swing") > F.col("capacity")).alias("over_capacity")

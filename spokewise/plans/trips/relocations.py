@@ -1,25 +1,36 @@
 """Bikes that turn up at another station than the one they were left at."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokewise.operators.frequency import heavy_keys
+from spokewise.operators.joins import lookup
 from spokewise.operators.ordering import with_running_max
 from spokewise.plans.inputs import trip_ends, unique_trips
+from spokewise.sources.tables import read_table
 
+# No real bike makes more trips than this, but a stand-in id can, and is then too much for one task.
+MAX_BIKE_TRIPS = 100_000
 
-def relocations(trips: DataFrame) -> DataFrame:
+
+def relocations(trips: DataFrame, overused: DataFrame) -> DataFrame:
     """``bike_id``, ``origin_id`` and ``dest_id`` of each move between one trip's end and the bike's next start.
 
-    Each trip must occur once. A move with an unknown end is left out.
+    Each trip must occur once. A move with an unknown end is left out. The history of an ``overused`` bike id
+    is walked in slices.
     """
-    # A leg starts with its place in the bike's history, so the greatest earlier leg is the previous one.
-    legs = trips.dropna(subset=["bike_id", "started_at"]).select(
-        "bike_id", "origin_id", F.struct("started_at", "trip_id", "dest_id").alias("leg")
-    )
-    moves = with_running_max(legs, "leg", ["leg"], by=["bike_id"]).select(
-        "bike_id", F.col("leg_before.dest_id").alias("origin_id"), F.col("origin_id").alias("dest_id")
-    )
-    return moves.where(F.col("origin_id") != F.col("dest_id"))
+    leg = F.struct("started_at", "trip_id", "dest_id").alias("leg")
+    legs = trips.dropna(subset=["bike_id", "started_at"]).select("bike_id", "origin_id", leg)
+    history = Window.partitionBy("bike_id").orderBy("leg")
+    followed = lookup(legs, overused, ["bike_id"], "left_anti").withColumn("leg_before", F.lag("leg").over(history))
+    if not overused.isEmpty():
+        # A leg starts with its place in the history, so the greatest earlier leg is the previous one.
+        long_histories = lookup(legs, overused, ["bike_id"], "left_semi")
+        followed = followed.unionByName(with_running_max(long_histories, "leg", ["leg"], by=["bike_id"]))
+
+    left_at = F.col("leg_before.dest_id")
+    found_at = F.col("origin_id")
+    return followed.where(left_at != found_at).select("bike_id", left_at.alias("origin_id"), found_at.alias("dest_id"))
 
 
 def trips_bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +39,8 @@ def trips_bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     These moves are the operator's rebalancing, which departures and arrivals alone do not show.
     """
     trips = unique_trips(spark, data_dir, "bike_id", "origin_id", "dest_id", "started_at")
-    ends = trip_ends(relocations(trips))
+    overused = heavy_keys(read_table(spark, data_dir, "bike_trips"), "bike_id", MAX_BIKE_TRIPS)
+    ends = trip_ends(relocations(trips, overused))
     return ends.groupBy("station_id").agg(
         F.count_if("is_departure").alias("taken_away"), F.count_if(~F.col("is_departure")).alias("brought_in")
     )

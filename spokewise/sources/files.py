@@ -51,8 +51,13 @@ class Files:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def count(self, path: str) -> int:
+        """The number of files under a folder; 1 for a file."""
+        return self._system.getContentSummary(self._path(path)).getFileCount()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file or folder is replaced or grows."""
         status = self._system.getFileStatus(self._path(path))
         content = self._system.getContentSummary(self._path(path))
-        return f"{path}:{status.getModificationTime()}:{content.getFileCount()}:{content.getLength()}"
+        full_path = status.getPath().toString()
+        return f"{full_path}:{status.getModificationTime()}:{content.getFileCount()}:{content.getLength()}"

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise.runtime import SHUFFLE_PARTITIONS
-from spokewise.sources.deliveries import delivery_count, numbered_history
+from spokewise.sources.deliveries import MIN_DELIVERIES, delivery_count, numbered_history
 from spokewise.sources.files import Files
 from spokewise.sources.schemas import SCHEMAS
-from spokewise.sources.tables import read_table, table_path
-from spokewise.sources.workspace import Workspace
+from spokewise.sources.tables import conform, table_path
+from spokewise.sources.workspace import Version, Workspace
 
 BYTES_PER_PARTITION = 32 << 20
 
 _starting = threading.Lock()
 
 
+class HistoryChangedError(RuntimeError):
+    """A backfill is resumed, but the raw table is no longer the one that it began with."""
+
+
 class StreamJob(ABC):
     """Keeps a stored result current from the files of one raw table, as they land in a folder.
 
@@ -75,28 +79,39 @@ class StreamJob(ABC):
         """Feed the raw table's history through the stream in several batches, and return the result.
 
         A table of several files is read where it lies, unless the job needs its rows in order of arrival.
+        Otherwise it is cut into deliveries, which land in :attr:`inbox` one by one.
         """
         spark = self.workspace.spark
         path = table_path(data_dir, self.table)
-        history = read_table(spark, data_dir, self.table)
-        size = Files(spark, path).size(path)
+        raw_files = Files(spark, path)
+        conform(spark.read.parquet(path), self.table)
+
+        size = raw_files.size(path)
         batch_bytes = size // delivery_count(size) + 1
         if self.partitions is None:
             self.partitions = max(spark.sparkContext.defaultParallelism, batch_bytes // BYTES_PER_PARTITION)
-        if self.needs_arrival_order or len(history.inputFiles()) < 2:
-            self._replay_in_order(data_dir)
+
+        began_in_inbox = self.workspace.files.exists(self.inbox)
+        if self.needs_arrival_order or began_in_inbox or raw_files.count(path) < MIN_DELIVERIES:
+            self._land_deliveries(self._stage(data_dir, raw_files.fingerprint(path)))
         else:
             self.drain(path, batch_bytes)
         return self.result()
 
-    def _replay_in_order(self, data_dir: str) -> None:
-        """Stage the history as deliveries and land them in :attr:`inbox` one by one. A rerun goes on with the rest."""
-        staging = f"streams/{self.name}/backfill"
+    def _stage(self, data_dir: str, fingerprint: str) -> Version:
+        """Write the job's columns of the history with a folder per delivery, once per workspace."""
+        name = f"streams/{self.name}/backfill"
+        if self.workspace.current(name) is None:
+            history = numbered_history(self.workspace.spark, data_dir, self.table).select(*self.columns, "delivery")
+            self.workspace.write(history, name, partition_by=["delivery"], notes={"source": fingerprint})
+        staged = self.workspace.require(name)
+        if staged.notes["source"] != fingerprint:
+            raise HistoryChangedError(f"{self.table} has changed since its backfill began; use a new output folder")
+        return staged
+
+    def _land_deliveries(self, staged: Version) -> None:
+        """Finish what is in the inbox, then move the waiting deliveries there, each for a batch of its own."""
         files = self.workspace.files
-        if self.workspace.current(staging) is None:
-            history = numbered_history(self.workspace.spark, data_dir, self.table)
-            self.workspace.write(history.select(*self.columns, "delivery"), staging, partition_by=["delivery"])
-        staged = self.workspace.require(staging)
         landed = f"{self.inbox}/*"
         waiting = [int(name.partition("=")[2]) for name in files.names(staged.path) if name.startswith("delivery=")]
         files.make_folder(self.inbox)

@@ -8,11 +8,12 @@ import pytest
 
 from spokewise import catalog
 from spokewise.sources.workspace import Workspace
+from spokewise.streaming.base import HistoryChangedError
 from spokewise.streaming.stations import StationChangeStream
 from spokewise.streaming.trips import HourlyDemandStream, MissingMonitorStream
 from tests import awkward
 from tests.stops import stopping_at
-from tests.tables import assert_matches_sql, assert_same_rows, write_rows
+from tests.tables import assert_matches_sql, assert_same_rows, write_rows, write_tables
 
 JOBS, STATEMENTS = catalog.jobs(), catalog.expected_sql()
 
@@ -62,6 +63,15 @@ def test_shuffled_files_are_streamed_where_they_lie(spark, tmp_path, name, strea
     assert finished_batches(out) == 3 and not list(out.glob("streams/*/backfill"))
 
 
+def test_a_finished_backfill_can_be_repeated_but_not_with_another_history(spark, tmp_path):
+    reports = awkward.cyclist_accidents()
+    raw, job = write_tables(tmp_path / "raw", cyclist_accidents=reports[:50]), JOBS["stream_accident_hot_cells"]
+    assert_same_rows(job(spark, raw, tmp_path / "out").collect(), job(spark, raw, tmp_path / "out"))
+    write_tables(tmp_path / "raw", cyclist_accidents=reports)
+    with pytest.raises(HistoryChangedError):
+        job(spark, raw, tmp_path / "out")
+
+
 def test_a_running_stream_drops_copies_however_late_and_forgets_old_trips(spark, tmp_path):
     start = datetime(2023, 3, 12, 2)
 

@@ -24,6 +24,12 @@ def test_a_large_dimension_gives_the_rows_of_a_plain_join(facts, dimension, monk
     assert_same_rows(joins.lookup(facts, dimension, ["key"], how), facts.join(dimension, "key", how))
 
 
+def test_a_hot_key_finds_its_partner_of_another_integer_type(facts, dimension, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert joins.lookup(facts, narrow, ["key"], "inner").count() == facts.join(dimension, "key").count()
+
+
 def test_neither_a_hot_key_nor_null_lands_in_one_task(facts, dimension, monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     sizes = joins.lookup(facts, dimension, ["key"]).groupBy(F.spark_partition_id()).count().collect()
