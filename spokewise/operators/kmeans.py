@@ -9,7 +9,7 @@ Both functions work on *spots*: distinct positions, weighted by the number of po
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -73,25 +73,31 @@ def refine_centres(points: DataFrame, first_by: str, k: int, passes: int) -> Dat
     centres = np.array(spots.orderBy("first").limit(k).select("lat", "lon").collect()).reshape(-1, 2)
     sizes = np.zeros(len(centres), dtype=np.int64)
 
-    means = [F.sum(F.col(axis) * F.col("n")) / F.sum("n") for axis in ("lat", "lon")]
     for _ in range(passes if len(centres) else 0):
-        moved = spots.groupBy(_closest_of(centres.copy())).agg(F.sum("n"), *means).collect()
-        sizes[:] = 0
-        for number, size, lat, lon in moved:
+        totals = _partial_sums(spots, centres.copy()).groupBy("centre_no").sum("n", "lat", "lon").collect()
+        for number, size, lat_sum, lon_sum in totals:
             sizes[number] = size
-            centres[number] = lat, lon
+            if size:
+                centres[number] = lat_sum / size, lon_sum / size
 
     numbers = np.arange(len(centres), dtype=np.int32)
     result = pa.table({"centre_no": numbers, "lat": centres[:, 0], "lon": centres[:, 1], "n": sizes})
     return points.sparkSession.createDataFrame(result)
 
 
-def _closest_of(centres: np.ndarray) -> Column:
-    @F.arrow_udf("long")
-    def closest(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        return pa.array(lloyd.closest_centre(np.column_stack([lat, lon]), centres))
+def _partial_sums(spots: DataFrame, centres: np.ndarray) -> DataFrame:
+    """For each batch of spots and each centre, the number and the summed coordinates of the points nearest to it."""
 
-    return closest("lat", "lon")
+    def add_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, lat, lon = (column.to_numpy() for column in batch.columns)
+            closest = lloyd.closest_centre(np.column_stack([lat, lon]), centres)
+            terms = {"n": n, "lat": n * lat, "lon": n * lon}
+            sums = {name: np.bincount(closest, values, len(centres)) for name, values in terms.items()}
+            yield pa.record_batch({"centre_no": np.arange(len(centres)), **sums})
+
+    schema = "centre_no long, n double, lat double, lon double"
+    return spots.select("n", "lat", "lon").mapInArrow(add_up_batches, schema)
 
 
 def _cut_tiles(spots: DataFrame, by: Sequence[str], points_per_cluster: int) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.text import whole_json
 
-# The list's items are first taken as text, so that a malformed one spoils only itself.
-DOCUMENT_SCHEMA = "last_updated double, data struct<stations: array<string>>"
-ENTRY_SCHEMA = """
-    station_id string, short_name string, name string, lat double, lon double, capacity double,
-    rental_methods array<string>, rental_uris struct<android: string, ios: string>
-"""
+DOCUMENT_SCHEMA = "struct<last_updated: double, data: struct<stations: array<{item}>>>"
+ENTRY_SCHEMA = """struct<
+    station_id: string, short_name: string, name: string, lat: double, lon: double, capacity: double,
+    rental_methods: array<string>, rental_uris: struct<android: string, ios: string>
+>"""
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -21,16 +20,7 @@ def flatten_feed(fetches: DataFrame) -> DataFrame:
     object. ``readable`` is false if the body is not wholly valid JSON or lacks the list.
     ``last_updated`` is in epoch seconds. A numeric field that holds anything else is null.
     """
-    documents = fetches.withColumn("document", F.from_json(whole_json("body"), DOCUMENT_SCHEMA, STRICT_JSON))
-    items = F.col("document.data.stations")
-    # Parsing the items before they become rows keeps later filters from being pushed down as further parses.
-    listed = documents.select(
-        "fetch_id",
-        "fetched_at",
-        "document.last_updated",
-        items.isNotNull().alias("readable"),
-        F.transform(items, _parse_entry).alias("entries"),
-    )
+    listed = _parse_documents(fetches).withColumn("readable", F.col("entries").isNotNull())
     capacity = F.col("entry.capacity")
     return listed.select("*", F.posexplode_outer("entries").alias("place", "entry")).select(
         "fetch_id",
@@ -65,5 +55,26 @@ def unreadable_fetches(flat: DataFrame) -> DataFrame:
     return flat.where(~F.col("readable")).select("fetch_id", "fetched_at")
 
 
-def _parse_entry(item: Column) -> Column:
-    return F.from_json(F.when(item.startswith("{"), item), ENTRY_SCHEMA, STRICT_JSON)
+def _parse_documents(fetches: DataFrame) -> DataFrame:
+    """Each fetch with its ``last_updated`` and its list of ``entries``.
+
+    One item that is no object voids a typed list. Only such documents are parsed again, item by item.
+    """
+
+    def parse(item_type: str) -> Column:
+        return F.from_json("body", DOCUMENT_SCHEMA.format(item=item_type), STRICT_JSON)
+
+    def parse_item(item: Column) -> Column:
+        return F.from_json(F.when(item.startswith("{"), item), ENTRY_SCHEMA, STRICT_JSON)
+
+    parsed = (
+        fetches.withColumn("body", whole_json("body"))
+        .withColumn("typed", parse(ENTRY_SCHEMA))
+        .withColumn("again", F.when(F.col("typed.data.stations").isNull(), parse("string")))
+    )
+    return parsed.select(
+        "fetch_id",
+        "fetched_at",
+        F.coalesce("again.last_updated", "typed.last_updated").alias("last_updated"),
+        F.coalesce("typed.data.stations", F.transform("again.data.stations", parse_item)).alias("entries"),
+    )

@@ -49,17 +49,21 @@ class HourlyDemandStream(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        # Reading the batch once, in full, is what commits the state, also when it is stored already.
-        trips = materialize(batch)
-        if batch_no > 0 and trips.isEmpty():
-            return
         is_late = F.col("uploaded_at") > F.col("started_at") + F.expr(LATE_AFTER)
-        hours = trips.where(~is_late).groupBy(hour_number("started_at").alias("hour")).count()
-        counts = hours.select(hour_start("hour").alias(TIME), F.col("count").alias("events"))
+        if_late = [F.when(is_late, F.col(name)).alias(name) for name in self.columns]
+        # One pass, which also commits the state, serves both outputs: late trips keep a row each, and
+        # the others fall together by hour.
+        groups = materialize(batch.groupBy(hour_number("started_at").alias("hour"), *if_late).count())
+        if batch_no > 0 and groups.isEmpty():
+            return
+
+        late = groups.where(F.col("trip_id").isNotNull()).select(*self.columns)
+        on_time = groups.where(F.col("trip_id").isNull())
+        counts = on_time.select(hour_start("hour").alias(TIME), F.col("count").alias("events"))
         in_parallel(
             batch.sparkSession,
-            lambda: self.late_trips.append(trips.where(is_late), batch_no),
-            lambda: self._counts.merge(materialize(counts), batch_no),
+            lambda: self.late_trips.append(late, batch_no),
+            lambda: self._counts.merge(counts, batch_no),
         )
 
     def result(self) -> DataFrame:
