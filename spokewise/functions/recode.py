@@ -25,7 +25,7 @@ def code_text(field: StructField) -> Column:
 
 def label_of(code: ColumnOrName, labels: Mapping[object, str]) -> Column:
     """The label of a code, null if it has none."""
-    return _literal_map(labels)[as_column(code).cast("string")]
+    return _literal_map(labels, "string")[as_column(code).cast("string")]
 
 
 def label_of_field(field: StructField, labels: Mapping[str, str]) -> Column:
@@ -33,8 +33,8 @@ def label_of_field(field: StructField, labels: Mapping[str, str]) -> Column:
     if not isinstance(field.dataType, IntegralType):
         return label_of(code_text(field), labels)
     plain = [code for code in labels if re.fullmatch("0|-?[1-9][0-9]{0,18}", code)]
-    by_number = _literal_map({code: labels[code] for code in plain if -(2**63) <= int(code) < 2**63})
-    return by_number.cast("map<bigint,string>")[as_column(field.name)]
+    by_number = {int(code): labels[code] for code in plain if -(2**63) <= int(code) < 2**63}
+    return _literal_map(by_number, "bigint")[as_column(field.name)]
 
 
 def recode(code: ColumnOrName, labels: Mapping[object, str]) -> Column:
@@ -59,6 +59,7 @@ def pick(choices: Sequence[object], index: ColumnOrName) -> Column:
     return F.get(F.lit(list(choices)), as_column(index).try_cast("int"))
 
 
-def _literal_map(labels: Mapping[object, str]) -> Column:
+def _literal_map(labels: Mapping[object, str], key_type: str) -> Column:
     """One constant in the plan, where ``create_map`` would take two calls into the JVM for each entry."""
-    return F.from_json(F.lit(json.dumps(dict(labels))), "map<string,string>")
+    entries = json.dumps([{"key": key, "value": value} for key, value in labels.items()])
+    return F.map_from_entries(F.from_json(F.lit(entries), f"array<struct<key: {key_type}, value: string>>"))

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import ColumnOrName, as_column, or_zero
+from spokewise.functions.values import as_column, or_zero
 from spokewise.operators.ordering import with_rank
-from spokewise.runtime import collect_at_most, materialize
+from spokewise.runtime import collect_at_most, materialize, spread
 
-# As for Spark's own pivot: every category becomes a column.
-MAX_CATEGORIES = 10_000
+# Up to this many categories are listed in the plan. As for Spark's own pivot, a wide table can have no more.
+MAX_LISTED_CATEGORIES = 10_000
+CATEGORIES_PER_SHARD = 1_000
 
 
 class CrossTabs:
@@ -18,27 +19,22 @@ class CrossTabs:
 
     ``tabs`` maps each cross-tab's name to its text columns ``(row, category)``; a record that lacks
     either is left out of that cross-tab. Cells count records, or add up ``value`` if it is given.
-    There may be any number of rows, and up to ``MAX_CATEGORIES`` categories.
     """
 
-    def __init__(
-        self, df: DataFrame, tabs: Mapping[str, tuple[ColumnOrName, ColumnOrName]], value: Column | None = None
-    ):
+    def __init__(self, df: DataFrame, tabs: Mapping[str, tuple[str, str]], value: Column | None = None):
         places = [
             F.struct(F.lit(tab).alias("tab"), as_column(row).alias("row"), as_column(category).alias("category"))
             for tab, (row, category) in tabs.items()
         ]
         records = df.select(F.inline(F.array(*places)), (F.lit(1) if value is None else value).alias("value"))
         records = records.dropna(subset=["row", "category"])
-        cells = materialize(records.groupBy("tab", "row", "category").agg(F.sum("value").alias("value")))
-        found = collect_at_most(cells.select("tab", "category").distinct(), MAX_CATEGORIES)
-        if found is None:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories; put that column on the rows instead")
-        self.categories = {tab: sorted(pair.category for pair in found if pair.tab == tab) for tab in tabs}
-        self._rows = cells.groupBy("tab", "row").agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "value"))).alias("cells"),
-            or_zero(F.sum("value")).alias("row_total"),
-        )
+        self._cells = materialize(records.groupBy("tab", "row", "category").agg(F.sum("value").alias("value")))
+        self._rows = self._cells.groupBy("tab", "row").agg(or_zero(F.sum("value")).alias("row_total"))
+        self._categories = self._cells.select("tab", "category").distinct()
+
+        self._listed = None
+        if (found := collect_at_most(self._categories, MAX_LISTED_CATEGORIES)) is not None:
+            self._listed = {tab: sorted(pair.category for pair in found if pair.tab == tab) for tab in tabs}
 
     def long(self, **names: str) -> DataFrame:
         """``tab``, ``row``, ``category`` and ``value`` of every cell, 0 where no record falls.
@@ -55,16 +51,30 @@ class CrossTabs:
 
     def wide(self, tab: str, row_name: str) -> DataFrame:
         """One cross-tab with a ``total`` and a column per category; a clashing name gets an underscore."""
-        categories = self.categories[tab]
-        cells = [or_zero(F.col("cells")[category]) for category in categories]
-        table = self._rows.where(F.col("tab") == tab).select("row", "row_total", *cells)
+        if self._listed is None:
+            raise ValueError(f"a table cannot have over {MAX_LISTED_CATEGORIES} category columns; use the long form")
+        categories = self._listed[tab]
+        rows = self._cells.where(F.col("tab") == tab).groupBy("row")
+        gathered = rows.agg(
+            or_zero(F.sum("value")).alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("category", "value"))).alias("cells"),
+        )
+        table = gathered.select("row", "total", *(or_zero(F.col("cells")[category]) for category in categories))
         return table.toDF(*_distinct_names([row_name, "total", *categories]))
 
     def _fill(self, rows: DataFrame, *keep: str) -> DataFrame:
-        by_tab = (F.when(F.col("tab") == tab, F.lit(listed)) for tab, listed in self.categories.items())
-        filled = rows.withColumn("category", F.explode(F.coalesce(*by_tab).cast("array<string>")))
-        value = or_zero(F.col("cells")[F.col("category")])
-        return filled.select("tab", "row", "category", value.alias("value"), *keep)
+        cells = self._with_categories(rows).join(self._cells, ["tab", "row", "category"], "left")
+        return cells.select("tab", "row", "category", or_zero("value").alias("value"), *keep)
+
+    def _with_categories(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every category of its cross-tab: from the list, or else shard by shard."""
+        if self._listed is not None:
+            by_tab = (F.when(F.col("tab") == tab, F.lit(listed)) for tab, listed in self._listed.items())
+            return rows.withColumn("category", F.explode(F.coalesce(*by_tab).cast("array<string>")))
+        n_shards = 1 + self._categories.count() // CATEGORIES_PER_SHARD
+        dealt = self._categories.withColumn("_shard", F.pmod(F.hash("category"), F.lit(n_shards)))
+        copied = rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+        return spread(copied, "tab", "_shard").join(dealt.hint("merge"), ["tab", "_shard"])
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

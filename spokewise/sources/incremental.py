@@ -1,6 +1,6 @@
 """Stored tables that are kept current change by change."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,10 @@ from spokewise.sources.workspace import Version, Workspace
 BUCKET = "bucket"
 ID_BUCKETS = 1024
 
+# Until it has taken this many rows, a table is cheaper to rewrite than to keep in many small folders.
+SMALL_TABLE_ROWS = 1_000_000
+ONLY_BUCKET = "all"
+
 # Every task writes a file for each bucket it holds. Beyond this many, it pays to gather the buckets first.
 FEW_BUCKETS = 32
 
@@ -66,7 +70,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """Scan the whole table."""
         version = self.workspace.require(self.name)
-        return self._scan(version, version.notes["homes"])
+        return self._scan(version, self._homes(version))
 
     def merge(self, changes: DataFrame, change_no: int, label: str | None = None) -> None:
         """Fold ``changes`` into the table. They are read twice, so pass a scan or a materialized result."""
@@ -74,21 +78,22 @@ class MergedTable:
 
     def prepare(self, changes: DataFrame, change_no: int, label: str | None = None) -> PendingMerge:
         """Begin a :meth:`merge`, for a caller that also needs to see what the changes will replace."""
-        touched = [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]
+        touched = dict(changes.groupBy(self._bucket).count().collect())
         before = self._before(change_no)
-        stored = self._scan(before, touched) if before else changes.limit(0)
+        homes = self._homes(before) if before else {}
+        replaced = {bucket: homes.pop(bucket) for bucket in (ONLY_BUCKET, *touched) if bucket in homes}
+        stored = self._scan(before, replaced) if before else changes.limit(0)
+        rows_taken = sum(touched.values()) + (before.notes["rows_taken"] if before else 0)
 
         def commit() -> None:
-            rows = self._combine(stored.unionByName(changes)).withColumn(BUCKET, self._bucket)
-            # For each bucket, the number of the version whose folder holds it.
-            homes = dict(before.notes["homes"] if before else {})
-            homes.update(dict.fromkeys(touched, self.workspace.next_number(self.name)))
-            self.workspace.write(
-                rows.hint("rebalance", BUCKET) if len(touched) > FEW_BUCKETS else rows,
-                self.name,
-                partition_by=[BUCKET],
-                notes={"change_no": change_no, "label": label, "homes": homes},
-            )
+            rows = self._combine(stored.unionByName(changes))
+            if rows_taken <= SMALL_TABLE_ROWS and not homes:
+                rows = rows.withColumn(BUCKET, F.lit(ONLY_BUCKET))
+            else:
+                rows = rows.withColumn(BUCKET, self._bucket)
+                rows = rows.hint("rebalance", BUCKET) if len(touched) > FEW_BUCKETS else rows
+            notes = {"change_no": change_no, "label": label, "rows_taken": rows_taken, "untouched": homes}
+            self.workspace.write(rows, self.name, partition_by=[BUCKET], notes=notes)
 
         return PendingMerge(stored, commit)
 
@@ -96,16 +101,20 @@ class MergedTable:
         """The versions that neither the table nor a repeat of its last merge needs, for a clean-up job."""
         newest = self.workspace.require(self.name)
         states = [state for state in (newest, self._before(newest.notes["change_no"])) if state]
-        needed = {number for state in states for number in (state.number, *state.notes["homes"].values())}
+        needed = {number for state in states for number in (state.number, *self._homes(state).values())}
         return [version.path for version in self.workspace.versions(self.name) if version.number not in needed]
 
     def _before(self, change_no: int) -> Version | None:
         versions = self.workspace.versions(self.name)
         return next((version for version in versions if version.notes["change_no"] < change_no), None)
 
-    def _scan(self, version: Version, buckets: Iterable[str]) -> DataFrame:
-        homes = version.notes["homes"]
-        folders = [f"{self.workspace.path(self.name, homes[b])}/{BUCKET}={b}" for b in buckets if b in homes]
+    def _homes(self, version: Version) -> dict[str, int]:
+        """For each bucket of the table at that version, the number of the version whose folder holds it."""
+        folders = [name for name in self.workspace.files.names(version.path) if name.startswith(f"{BUCKET}=")]
+        return version.notes["untouched"] | {folder.partition("=")[2]: version.number for folder in folders}
+
+    def _scan(self, version: Version, homes: Mapping[str, int]) -> DataFrame:
+        folders = [f"{self.workspace.path(self.name, number)}/{BUCKET}={bucket}" for bucket, number in homes.items()]
         return self.workspace.spark.read.schema(version.schema).parquet(*folders).drop(BUCKET)
 
 

@@ -51,11 +51,21 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small tables in several partitions and stop Spark from broadcasting them, as with large ones."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def configure(spark):
+    """A function that changes a setting of the session until the end of the test."""
+    changed = []
+
+    def set_until_the_end(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield set_until_the_end
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small tables in several partitions and stop Spark from broadcasting them, as with large ones."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

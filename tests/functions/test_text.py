@@ -49,7 +49,9 @@ def test_code_text_is_plain_decimal(spark):
     assert found == ["8", "0", "2.5", "0.00001", "10000000000", "1" + "0" * 20, None, None]
 
 
-def test_an_integer_matches_only_its_plain_spelling(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_integer_matches_only_its_plain_spelling(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
     labels = {"09": "padded", "1": "one", "-0": "signed", "x": "text", "9" * 19: "huge"}
     cases = {9: None, 1: "one", 0: None, None: None}
     assert_maps(spark, label_of_field(StructField("x", IntegerType()), labels), cases, "x int")

@@ -26,6 +26,7 @@ def test_results_do_not_depend_on_the_limits(spark, awkward_dir, monkeypatch, ma
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_SHARE", 0.2)
     monkeypatch.setattr(ordering, "CROWDED_BLOCK_ROWS", 100)
+    monkeypatch.setattr(incremental, "SMALL_TABLE_ROWS", 20)
     monkeypatch.setattr(incremental, "FEW_BUCKETS", 1)
     monkeypatch.setattr(flows, "HUB_EVENTS", 300)
     monkeypatch.setattr(relocations, "MAX_BIKE_TRIPS", 290)

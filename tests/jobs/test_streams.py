@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from spokewise import catalog
+from spokewise.sources import incremental
 from spokewise.sources.workspace import Workspace
 from spokewise.streaming.base import HistoryChangedError
 from spokewise.streaming.stations import StationChangeStream
@@ -35,7 +36,8 @@ def finished_batches(root: Path) -> int:
         ("stream_station_flows", "processed/live_station_flows"),
     ],
 )
-def test_a_stream_resumes_after_stopping_inside_its_second_batch(spark, awkward_dir, tmp_path, name, table):
+def test_a_stream_resumes_after_a_stop_in_its_second_batch(spark, awkward_dir, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr(incremental, "SMALL_TABLE_ROWS", 0)
     with stopping_at(f"{tmp_path}/{table}/v000002"):
         JOBS[name](spark, awkward_dir, tmp_path)
     assert 1 <= finished_batches(tmp_path) <= 2

@@ -38,6 +38,16 @@ def test_wide_cross_tabs_keep_categories_apart_that_differ_in_case(spark):
     assert_same_rows(wide, [("p", 3, 2, 1, 0), ("q", 1, 0, 0, 1)])
 
 
+def test_too_many_categories_to_list_still_give_every_cell(spark, monkeypatch):
+    monkeypatch.setattr(crosstab, "MAX_LISTED_CATEGORIES", 5)
+    monkeypatch.setattr(crosstab, "CATEGORIES_PER_SHARD", 4)
+    records = spark.range(20).selectExpr("string(id % 3) AS r", "string(id) AS c")
+    tabs = crosstab.CrossTabs(records, {"tab": ("r", "c")})
+    assert_same_rows(tabs.long(), [("tab", str(r), str(c), int(c % 3 == r)) for r in range(3) for c in range(20)])
+    with pytest.raises(ValueError, match="long form"):
+        tabs.wide("tab", "r")
+
+
 def test_targets_are_numbered_by_first_appearance(spark, many_partitions):
     links = frame(spark, "source string, target string", [("b", "a"), ("a", "z"), ("a", "y"), ("b", "z")])
     nodes = flow_nodes(links)

@@ -2,15 +2,21 @@
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from spokewise.sources import deliveries
+from spokewise.sources import deliveries, incremental
 from spokewise.sources.incremental import BatchLog, MergedTable, OncePerId, summing
 from spokewise.sources.workspace import Workspace
 from tests.stops import stopping_at
 from tests.tables import assert_same_rows, frame
 
 
+@pytest.fixture(autouse=True)
+def buckets_from_the_start(monkeypatch):
+    monkeypatch.setattr(incremental, "SMALL_TABLE_ROWS", 0)
+
+
 def open_counts(spark, root) -> MergedTable:
     return MergedTable(Workspace(spark, root), "counts", F.col("key") % 2, summing(["key"]))
 
@@ -29,6 +35,15 @@ def test_a_merge_rewrites_only_its_buckets_and_can_be_repeated(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "counts/v000003").glob("bucket=*")] == ["bucket=1"]
 
 
+def test_a_small_table_is_one_folder_until_it_has_grown(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "SMALL_TABLE_ROWS", 3)
+    table = open_counts(spark, tmp_path)
+    for change_no, rows in enumerate([[(1, 1), (2, 1)], [(1, 1)], [(1, 1)], [(2, 1)]]):
+        table.merge(changes(spark, *rows), change_no)
+    assert_same_rows(table.read(), [(1, 3), (2, 2)])
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("counts/v*"))] == [1, 1, 2, 1]
+
+
 def test_the_table_and_its_last_merge_survive_without_the_obsolete_folders(spark, tmp_path):
     table = open_counts(spark, tmp_path / "full")
     for change_no, key in enumerate([2, 1, 1, 1]):
