@@ -1,6 +1,10 @@
 """Cleaning, classifying and coercing text."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,16 +26,17 @@ def strip_accents(text: ColumnOrName) -> Column:
 
 
 def name_key(text: ColumnOrName) -> Column:
-    """A form of a name in which case, outer spaces and acute accents no longer differ."""
-    return F.lower(F.translate(F.trim(as_column(text)), ACUTE_LETTERS, ACUTE_PLAIN))
+    """A form of a name in which outer spaces, acute accents and the case of A to Z no longer differ."""
+    return F.translate(F.trim(as_column(text)), ascii_uppercase + ACUTE_LETTERS, ascii_lowercase + ACUTE_PLAIN.lower())
 
 
 def contains_any(text: ColumnOrName, needles: Sequence[str], ignore_case: bool = False) -> Column:
     """True if any needle occurs anywhere in the text; false for null."""
-    text = F.lower(as_column(text)) if ignore_case else as_column(text)
-    found = F.lit(False)
-    for needle in needles:
-        found = found | text.contains(needle.lower() if ignore_case else needle)
+    text = as_column(text)
+    if ignore_case:
+        found = text.rlike("(?iu)" + "|".join(map(re.escape, needles)))
+    else:
+        found = reduce(or_, map(text.contains, needles))
     return F.coalesce(found, F.lit(False))
 
 

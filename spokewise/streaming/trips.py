@@ -40,9 +40,11 @@ class HourlyDemandStream(StreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         started = rows.dropna()
+        # The watermark starts at 1970-01-01, and would drop an upload that is stamped with that time or less.
+        arrived = F.greatest(as_instant("uploaded_at"), F.timestamp_seconds(F.lit(1)))
         return (
             started.mapInArrow(_collapse_copies, started.schema)
-            .withColumn("arrived", as_instant("uploaded_at"))
+            .withColumn("arrived", arrived)
             .withWatermark("arrived", "1 day")
             .dropDuplicates(["trip_id", "arrived"])
             .drop("arrived")

@@ -102,6 +102,13 @@ def test_a_running_stream_drops_copies_however_late_and_forgets_old_trips(spark,
     assert remembered == 2
 
 
+def test_an_upload_stamped_with_the_epoch_is_counted(spark, tmp_path):
+    start = datetime(2023, 5, 1, 8)
+    stamps = [datetime(1970, 1, 1), datetime(1969, 1, 1), start]
+    trips = [{"trip_id": number, "started_at": start, "uploaded_at": at} for number, at in enumerate(stamps)]
+    assert JOBS["stream_hourly_demand"](spark, write_tables(tmp_path, bike_trips=trips * 2)).collect() == [(start, 3)]
+
+
 def test_station_changes_are_the_same_in_one_batch_and_unreadable_documents_are_kept(spark, awkward_dir, tmp_path):
     write_rows(tmp_path / "landing/all.parquet", "station_feed", awkward.station_feed())
     stream = StationChangeStream(Workspace(spark, tmp_path / "out"))
