@@ -46,7 +46,7 @@ def _shrink_blocks(edges: DataFrame, block_size: int) -> DataFrame:
     """A row of ``node`` and ``root`` for each node and each block that it occurs in."""
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_lowest_reachable, _blocks(batches, block_size))
+        return map(lowest_reachable, _blocks(batches, block_size))
 
     return edges.sortWithinPartitions("a", "b").mapInArrow(shrink, "node long, root long")
 
@@ -64,7 +64,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray
         yield np.concatenate(pending)
 
 
-def _lowest_reachable(edges: np.ndarray) -> pa.RecordBatch:
+def lowest_reachable(edges: np.ndarray) -> pa.RecordBatch:
     """Each node of a block with the lowest node it reaches there, by hooking and pointer jumping."""
     nodes, ends = np.unique(edges.ravel(), return_inverse=True)
     ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
