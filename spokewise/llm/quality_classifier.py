@@ -20,7 +20,7 @@ THRESHOLD = 0.3
 WORD_KINDS = {
     "capital_words": r"^\P{Ll}*\p{Lu}\P{Ll}*$",
     "symbol_words": r"[#*$%&|<>!{}\[\]=^~\\]",
-    "letterless_words": r"^\PL*$",
+    "lone_marks": r"^[^\pL\pN]*$",
     "sentence_ends": r"[.?]$",
 }
 STATISTICS = ["words", "word_length", *WORD_KINDS, "stutters", "repeated_words", "repeated_triples"]
@@ -81,7 +81,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, ridge: float = 0.05, max_labels: int = 500_000
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.3, ridge: float = 0.05, max_labels: int = 500_000
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``. Only ``text`` is an input.
 
@@ -108,9 +108,14 @@ def fit_quality_model(
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each whole ``text``'s ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` on and else 0.
 
-    A null text is scored as the empty one.
+    A text without a word, such as a null one, has no statistics to go by and scores 0.
     """
-    scored = with_computed(docs, lambda texts: [model.score(text_statistics(texts))], "score double", text_of())
+
+    def scores(texts: pa.Array) -> list[np.ndarray]:
+        has_words = np.asarray(pc.match_substring_regex(texts, r"[^ \t-\r]"))
+        return [model.score(text_statistics(texts)) * has_words]
+
+    scored = with_computed(docs, scores, "score double", text_of())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
