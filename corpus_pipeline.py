@@ -17,7 +17,7 @@ from spokewise.sources.workspace import Workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those it rejects. Without labels all stay."""
+    """Train the quality classifier and drop what it rejects. Without labels, only documents without a word go."""
     return drop_poor_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
