@@ -31,7 +31,8 @@ def learn_weights(pages: DataFrame, main_text: str | None = None) -> dict[Token,
     pages with an ``<article>`` or ``<main>`` label themselves. Every labelled page also counts as if it were
     unmarked, so the weights carry over to pages without such markup. Pages without a label are ignored.
 
-    Words are held above zero and tags below. There are a few hundred tokens at most, whatever the pages hold.
+    Words keep at least half their built-in weight, and tags stay below zero. There are a few hundred tokens at
+    most, whatever the pages hold.
     """
     labels = [F.col(main_text).alias("label")] if main_text else []
     schema = "zone string, setting string, kind string, is_content boolean, n long"
@@ -46,7 +47,7 @@ def learn_weights(pages: DataFrame, main_text: str | None = None) -> dict[Token,
         odds = (inside[token] / inside.total() + 1e-12) / (around[token] / around.total() + 1e-12)
         observed, n = max(-MAX_WEIGHT, min(MAX_WEIGHT, math.log(odds))), inside[token] + around[token]
         blended = (n * observed + PRIOR_STRENGTH * _prior_weight(token)) / (n + PRIOR_STRENGTH)
-        return max(blended, LEAST_WORD_WEIGHT) if token[2] == "word" else min(blended, -LEAST_TAG_COST)
+        return max(blended, _prior_weight(token) / 2) if token[2] == "word" else min(blended, -LEAST_TAG_COST)
 
     return {token: weight(token) for token in inside | around}
 
