@@ -2,34 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from spokewise.functions.values import add_up, as_column, or_zero
+from spokewise.runtime import SHUFFLE_PARTITIONS
 
 BROADCAST_BYTES = 32 << 20
 HOT_SHARE = 0.001
 
+# Salts land in partitions at random, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 4
+MAX_SALTS = 4_096
+
 VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has at most one row per key.
 
-    The dimension is measured, and broadcast if it is small. Of a larger one only the rows for the facts'
-    hot keys are broadcast, at most ``1 / HOT_SHARE``. The other facts are shuffled, and spread evenly.
-    Either table may be read more than once, so pass scans or materialized results.
+    The dimension is measured, and broadcast if it is small. For a larger one, a pass over the facts' keys finds
+    the hot ones, at most ``1 / HOT_SHARE``, and these are salted within a single shuffled join.
+    Either table may be read twice, so pass scans or materialized results.
+    """
+    return lookup_roles(facts, [(dimension, on)], how)
+
+
+def lookup_roles(facts: DataFrame, roles: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+    """Do a :func:`lookup` of one dimension in several roles, such as the stations as origins and as destinations.
+
+    A role is the dimension under its own column names, with its key. Only the first is measured, so put the widest
+    there. One pass finds the hot keys of all roles.
     """
-    on = list(on)
-    if size_in_bytes(dimension) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(dimension), on, how)
+    if size_in_bytes(roles[0][0]) <= BROADCAST_BYTES:
+        for dimension, on in roles:
+            facts = facts.join(F.broadcast(dimension), list(on), how)
+        return facts
+
     # Equal keys of different types, such as int and bigint, must get the same hash on both sides.
-    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    (hot_keys,) = facts.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    is_hot = key.isin(hot_keys)
-    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), on, how)
-    return hot.unionByName(facts.where(~is_hot).join(dimension.hint("merge"), on, how))
+    keys = [F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on)) for _, on in roles]
+    hashed = facts.select(*(key.alias(f"key_{number}") for number, key in enumerate(keys)))
+    for (dimension, on), key, hot_keys in zip(roles, keys, hashed.freqItems(hashed.columns, HOT_SHARE).first()):
+        facts = _salted_join(facts, dimension, on, how, key.isin(hot_keys))
+    return facts
 
 
 def size_in_bytes(df: DataFrame) -> int:
@@ -37,3 +53,12 @@ def size_in_bytes(df: DataFrame) -> int:
     wide = [as_column(field.name) for field in df.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
     row_bytes = 8 * (1 + len(df.columns)) + add_up(or_zero(F.octet_length(cell.cast("string"))) for cell in wide)
     return df.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, is_hot: Column) -> DataFrame:
+    """Hot facts take their partition's number as salt, which also parts equal rows and is the same on a retry."""
+    n_partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_salts = F.when(is_hot, min(SALTS_PER_PARTITION * n_partitions, MAX_SALTS)).otherwise(1)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import month_number, seconds_between
 from spokewise.functions.values import nan_to_null, or_zero
-from spokewise.operators.joins import lookup
+from spokewise.operators.joins import lookup_roles
 from spokewise.runtime import in_parallel
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
@@ -17,10 +17,8 @@ class UnbalancedLoadError(RuntimeError):
 
 def with_status(uploads: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``status``: ``ok``, or the first check of stations and times that the upload fails."""
-    checked = uploads
-    for end in ("origin_id", "dest_id"):
-        registered = stations.select(F.col("station_id").alias(end), F.lit(True).alias(f"known_{end}"))
-        checked = lookup(checked, registered, [end])
+    known = stations.select("station_id", F.lit(True))
+    checked = lookup_roles(uploads, [(known.toDF(end, f"known_{end}"), [end]) for end in ("origin_id", "dest_id")])
     status = (
         F.when(F.col("started_at").isNull(), "no_start")
         .when(F.col("known_origin_id").isNull(), "unknown_origin")
@@ -47,24 +45,21 @@ def as_trips(uploads: DataFrame) -> DataFrame:
 def trips_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load uploads into a validated trip table: drop re-sent copies, check stations and times.
 
-    Writes ``interim/valid_trips`` in folders by start month and the other trips to ``quarantine/trips``,
-    then checks that what was stored accounts for every input row.
+    One pass writes ``interim/checked_trips`` in folders by status, and the ``ok`` trips further by start month.
+    The other folders are copied to ``quarantine/trips``. What was stored must account for every input row.
     """
     workspace = Workspace(spark, out_dir)
     is_ok = F.col("status") == "ok"
     uploads = read_table(spark, data_dir, "bike_trips")
-    # Copies share their status, so each output drops its own copies and no row is shuffled for both.
-    checked = with_status(uploads, read_table(spark, data_dir, "stations"))
-    by_month = as_trips(checked.where(is_ok)).withColumn("start_month", month_number("start_date"))
-    by_month = by_month.hint("rebalance", "start_month")
-    valid, quarantined, received = in_parallel(
+    trips = as_trips(with_status(uploads, read_table(spark, data_dir, "stations")))
+    by_month = trips.withColumn("start_month", F.when(is_ok, month_number("start_date")))
+    stored = workspace.write(by_month, "interim/checked_trips", partition_by=["status", "start_month"])
+    (kept, dropped), received, _ = in_parallel(
         spark,
-        lambda: workspace.write(by_month, "interim/valid_trips", partition_by=["start_month"]),
-        lambda: workspace.write(as_trips(checked.where(~is_ok)), "quarantine/trips"),
+        stored.agg(F.count("*"), or_zero(F.sum(F.col("copies") - 1))).first,
         uploads.count,
+        lambda: workspace.write(stored.where(~is_ok).drop("start_month"), "quarantine/trips"),
     )
-    stored = valid.drop("start_month").unionByName(quarantined)
-    kept, dropped = stored.agg(F.count("*"), or_zero(F.sum(F.col("copies") - 1))).first()
     if kept + dropped != received:
         raise UnbalancedLoadError(f"{kept} trips and {dropped} copies do not add up to {received} rows")
     return stored.select("trip_id", "start_date", "duration_s", "status", "copies")

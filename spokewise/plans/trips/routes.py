@@ -8,7 +8,7 @@ from spokewise.functions.values import percent
 from spokewise.operators.distribution import describe
 from spokewise.operators.flows import flow_nodes, with_node_numbers
 from spokewise.operators.frequency import count_ids
-from spokewise.operators.joins import lookup
+from spokewise.operators.joins import lookup_roles
 from spokewise.operators.polygons import with_area
 from spokewise.operators.sketches import distinct_estimate, frequent_items
 from spokewise.plans.inputs import placed_stations
@@ -23,8 +23,7 @@ def trips_station_sankey(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``processed/station_routes`` and ``processed/station_flow_nodes``.
     """
     workspace = Workspace(spark, out_dir)
-    routes = count_ids(read_table(spark, data_dir, "bike_trips"), "trip_id", ["origin_id", "dest_id"], "trips")
-    links = workspace.write(routes, "processed/station_routes")
+    links = workspace.write(_routes(spark, data_dir), "processed/station_routes")
     nodes = workspace.write(flow_nodes(links, "origin_id", "dest_id"), "processed/station_flow_nodes")
     return with_node_numbers(links, nodes, "origin_id", "dest_id")
 
@@ -36,8 +35,8 @@ def trips_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = materialize(with_area(stations, boroughs, "nomgeo").select("station_id", "area")).dropna()
     origins = homes.toDF("origin_id", "origin_borough")
     destinations = homes.toDF("dest_id", "dest_borough")
-    uploads = _between(spark, data_dir, origins, destinations)
-    flows = count_ids(uploads, "trip_id", ["origin_borough", "dest_borough"], "trips")
+    routes = _between(spark, data_dir, origins, destinations)
+    flows = routes.groupBy("origin_borough", "dest_borough").agg(F.sum("trips").alias("trips"))
     leaving = F.sum("trips").over(Window.partitionBy("origin_borough"))
     return flows.withColumn("pct_of_origin", percent("trips", leaving))
 
@@ -47,10 +46,9 @@ def trips_distance_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = placed_stations(spark, data_dir)
     origins = stations.select(F.col("station_id").alias("origin_id"), "lat", "lon", "region_id").dropna()
     destinations = stations.select("station_id", "lat", "lon").toDF("dest_id", "dest_lat", "dest_lon")
-    uploads = _between(spark, data_dir, origins, destinations)
-    measured = uploads.withColumn("km", distance_km("lat", "lon", "dest_lat", "dest_lon"))
-    lengths = count_ids(measured, "trip_id", ["region_id", "km"])
-    return describe(lengths, "km", ["region_id"], weight="n", suffix="_km").withColumnRenamed("n", "trips")
+    routes = _between(spark, data_dir, origins, destinations)
+    measured = routes.withColumn("km", distance_km("lat", "lon", "dest_lat", "dest_lon"))
+    return describe(measured, "km", ["region_id"], weight="trips", suffix="_km").withColumnRenamed("n", "trips")
 
 
 def approx_top_routes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
@@ -74,7 +72,11 @@ def approx_station_distinct_bikes(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_ids(read_table(spark, data_dir, "bike_trips"), "trip_id", ["origin_id", "dest_id"], "trips")
+
+
 def _between(spark: SparkSession, data_dir: str, origins: DataFrame, destinations: DataFrame) -> DataFrame:
-    """The uploads whose ``origin_id`` and ``dest_id`` are both listed, with the columns of both lists."""
-    departed = lookup(read_table(spark, data_dir, "bike_trips"), origins, ["origin_id"], "inner")
-    return lookup(departed, destinations, ["dest_id"], "inner")
+    """The routes whose ``origin_id`` and ``dest_id`` are both listed, with their ``trips`` and both lists' columns."""
+    roles = [(origins, ["origin_id"]), (destinations, ["dest_id"])]
+    return lookup_roles(materialize(_routes(spark, data_dir)), roles, "inner")

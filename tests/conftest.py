@@ -26,16 +26,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at scale 0.01."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The sample tables at scale 0.001."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -53,15 +59,15 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """A function that changes a setting of the session until the end of the test."""
-    changed = []
+    earlier = {}
 
     def set_until_the_end(name: str, value: str) -> None:
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
 
     yield set_until_the_end
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -5,24 +5,25 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spokewise import catalog
+from spokewise.runtime import materialize
+from spokewise.sources.workspace import Workspace
+from tests.plans import assert_scalable, physical_plan, watching_plans
 from tests.tables import assert_matches_sql
 
 STATEMENTS = catalog.expected_sql()
-UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def compare(spark, data_dir: str, name: str) -> None:
     result = catalog.jobs()[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(physical_plan(result))
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The outcomes of all selected comparisons. They run side by side, as each leaves most cores idle."""
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_plans(spark, assert_scalable), ThreadPoolExecutor(6) as pool:
         return {
             (case["folder"], case["name"]): pool.submit(
                 compare, spark, request.getfixturevalue(case["folder"]), case["name"]
@@ -51,3 +52,10 @@ def test_the_comparison_notices_a_wrong_result(spark, small_dir, spoil):
     result = catalog.jobs()["accidents_web_mercator"](spark, small_dir)
     with pytest.raises(AssertionError):
         assert_matches_sql(spoil(result), small_dir, STATEMENTS["accidents_web_mercator"])
+
+
+def test_a_cross_join_is_noticed_behind_a_write_or_a_checkpoint(spark, tmp_path):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    for store in (materialize, lambda df: Workspace(spark, tmp_path).write(df, "pairs")):
+        with watching_plans(spark, assert_scalable), pytest.raises(AssertionError, match="does not scale"):
+            store(pairs)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from spokewise import catalog
+from spokewise.operators import joins
+from tests.plans import watching_plans
 
 JOBS = catalog.jobs()
 
@@ -21,7 +23,6 @@ def plan_of(spark, data_dir: str, name: str, capsys) -> str:
         ("accidents_per_trip_by_hour", {"fecha_even", "hora", "trip_id", "started_at"}),
         ("approx_top_routes", {"origin_id", "dest_id"}),
         ("missing_spans", {"trip_id", "rider_age"}),
-        ("trips_borough_flows", {"trip_id", "origin_id", "dest_id"}),
     ],
 )
 def test_scans_read_only_the_columns_in_use(spark, small_dir, capsys, name, columns):
@@ -40,3 +41,15 @@ def test_the_position_filter_reaches_the_scan(spark, small_dir, capsys):
 )
 def test_jobs_that_keep_their_rows_do_not_shuffle_them(spark, small_dir, capsys, name):
     assert not re.search(r"\bExchange\b", plan_of(spark, small_dir, name, capsys))
+
+
+@pytest.mark.parametrize(
+    ("name", "widths"), [("trips_load", [2, 9]), ("trips_borough_flows", [3]), ("trips_distance_describe", [3])]
+)
+def test_a_large_register_adds_at_most_one_narrow_scan_of_the_trips(spark, small_dir, monkeypatch, name, widths):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plans = []
+    with watching_plans(spark, plans.append):
+        JOBS[name](spark, small_dir).collect()
+    scans = re.findall(r"FileScan parquet \[([^]]*origin_id[^]]*)\]", "".join(plans))
+    assert [columns.count("#") for columns in scans if "copies" not in columns] == widths

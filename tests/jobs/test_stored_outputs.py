@@ -130,13 +130,15 @@ def test_the_map_centre_is_the_mean_of_the_placed_stations(spark, tmp_path, out)
 
 
 def test_trips_are_stored_once_by_month_even_after_a_stop(spark, awkward_dir, out):
-    with stopping_at("valid_trips/v000001"):
+    with stopping_at("checked_trips/v000001"):
         trips.trips_load(spark, awkward_dir, out.root)
     result = trips.trips_load(spark, awkward_dir, out.root)
-    valid = out.read("interim/valid_trips")
+    valid = out.read("interim/checked_trips").where("status = 'ok'")
     assert_same_rows(valid.select("trip_id"), result.where("status = 'ok'").select("trip_id"))
     assert valid.where(F.isnan("rider_age")).isEmpty()
-    months = {folder.name[-6:] for folder in Path(out.require("interim/valid_trips").path).glob("start_month=*")}
+    rejected = result.where("status != 'ok'")
+    assert_same_rows(out.read("quarantine/trips").select(rejected.columns), rejected)
+    months = {folder.name[-6:] for folder in Path(out.require("interim/checked_trips").path).glob("status=ok/*")}
     assert months == {"202301", "202303", "202311", "202312", "202401"}
 
 

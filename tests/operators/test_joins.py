@@ -10,7 +10,7 @@ from tests.tables import assert_same_rows, frame
 @pytest.fixture
 def facts(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
-    return spark.range(30_000, numPartitions=12).withColumn("key", key)
+    return spark.range(30_000, numPartitions=60).withColumn("key", key)
 
 
 @pytest.fixture
@@ -30,7 +30,8 @@ def test_a_hot_key_finds_its_partner_of_another_integer_type(facts, dimension, m
     assert joins.lookup(facts, narrow, ["key"], "inner").count() == facts.join(dimension, "key").count()
 
 
-def test_neither_a_hot_key_nor_null_lands_in_one_task(facts, dimension, monkeypatch, many_partitions):
+def test_neither_a_hot_key_nor_null_lands_in_one_task(facts, dimension, monkeypatch, many_partitions, configure):
+    configure("spark.sql.shuffle.partitions", "20")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     sizes = joins.lookup(facts, dimension, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < 3_000
