@@ -1,17 +1,21 @@
 """Cutting a raw table's history into deliveries, to backfill a table that is kept incrementally."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.values import stable_uniform
 from spokewise.sources.files import Files
 from spokewise.sources.tables import read_table, table_path
 
 # A stop loses at most one delivery's work, so a large history is cut into more of them.
 MIN_DELIVERIES = 3
 DELIVERY_BYTES = 256 << 30
+SAMPLED_ROWS_PER_DELIVERY = 200
 
 # The never-null column that rises as a table's rows arrive.
 ARRIVAL = {"bike_trips": "uploaded_at", "cyclist_accidents": "id", "station_feed": "fetched_at"}
@@ -23,7 +27,7 @@ def delivery_count(history_bytes: int) -> int:
 
 
 def numbered_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw table with each row's ``delivery``: which of several equal ranges of arrival it lies in."""
+    """A raw table with each row's ``delivery``: which of several equally full ranges of arrival it lies in."""
     history, cuts = _cut_history(spark, data_dir, table)
     return history.withColumn("delivery", _cuts_below(F.col(ARRIVAL[table]), cuts))
 
@@ -46,12 +50,22 @@ def _cut_history(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFr
     history = read_table(spark, data_dir, table)
     arrival = ARRIVAL[table]
     path = table_path(data_dir, table)
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-    count = 1 if first is None else delivery_count(Files(spark, path).size(path))
-    cuts = [first + (last - first) * number // count for number in range(1, count)]
+    cuts = _quantiles(history, arrival, delivery_count(Files(spark, path).size(path)))
     return history, [F.lit(str(cut)).cast(history.schema[arrival].dataType) for cut in cuts]
 
 
+def _quantiles(history: DataFrame, arrival: str, n_parts: int) -> list:
+    """The distinct values that cut the rows into about equal parts.
+
+    The sample is chosen by a hash of each row's id, so a job that is resumed finds the same cuts again.
+    """
+    is_sampled = stable_uniform(0, history.columns[0]) * history.count() < n_parts * SAMPLED_ROWS_PER_DELIVERY
+    counts = sorted(history.where(is_sampled).groupBy(arrival).count().collect())
+    reached = list(accumulate(count for _, count in counts))
+    places = {bisect_left(reached, reached[-1] * part / n_parts) for part in range(1, n_parts) if counts}
+    return [counts[place][arrival] for place in sorted(places)]
+
+
 def _cuts_below(value: Column, cuts: Sequence[Column]) -> Column:
     """How many of the ascending cuts lie below the value, by bisection."""
     if not cuts:

@@ -22,6 +22,12 @@ ONLY_BUCKET = "all"
 # Every task writes a file for each bucket it holds. Beyond this many, it pays to gather the buckets first.
 FEW_BUCKETS = 32
 
+# A bucket's latest run is rewritten only together with at least 1 / RUN_GROWTH as many newer rows.
+RUN_GROWTH = 2
+
+# Per bucket its runs, oldest first: the number of the version whose folder holds the run, and the rows that went in.
+Runs = dict[str, list[list[int]]]
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -43,10 +49,14 @@ class PendingMerge(NamedTuple):
 
 
 class MergedTable:
-    """A table cut into buckets, of which a merge rewrites only those that its changes touch.
+    """A table into which a merge writes about as many rows as it changes.
 
     ``bucket`` is a non-null integer expression of the key with a bounded range, such as the month.
-    ``combine`` reduces stored and changed rows to one row per key.
+    ``combine`` reduces rows to one per key, with the same result in whatever order and portions it gets them.
+
+    A bucket is stored as a few runs, which are combined when they are read. A merge adds a run to each bucket it
+    touches and takes in only those earlier runs that are hardly larger. So a row is rewritten a logarithmic
+    number of times, even if every delivery touches every bucket.
 
     Changes are numbered, and each is applied to the table as it stood before that number. So repeating a
     merge after a stop gives the same table again, whether or not the first attempt got through.
@@ -70,7 +80,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """Scan the whole table."""
         version = self.workspace.require(self.name)
-        return self._scan(version, self._homes(version))
+        return self._combined(version, version.notes["runs"])
 
     def merge(self, changes: DataFrame, change_no: int, label: str | None = None) -> None:
         """Fold ``changes`` into the table. They are read twice, so pass a scan or a materialized result."""
@@ -80,20 +90,28 @@ class MergedTable:
         """Begin a :meth:`merge`, for a caller that also needs to see what the changes will replace."""
         touched = dict(changes.groupBy(self._bucket).count().collect())
         before = self._before(change_no)
-        homes = self._homes(before) if before else {}
-        replaced = {bucket: homes.pop(bucket) for bucket in (ONLY_BUCKET, *touched) if bucket in homes}
-        stored = self._scan(before, replaced) if before else changes.limit(0)
+        runs: Runs = dict(before.notes["runs"]) if before else {}
+        affected = {bucket: runs[bucket] for bucket in (ONLY_BUCKET, *touched) if bucket in runs}
+        stored = self._combined(before, affected) if before else changes.limit(0)
         rows_taken = sum(touched.values()) + (before.notes["rows_taken"] if before else 0)
 
         def commit() -> None:
-            rows = self._combine(stored.unionByName(changes))
-            if rows_taken <= SMALL_TABLE_ROWS and not homes:
-                rows = rows.withColumn(BUCKET, F.lit(ONLY_BUCKET))
-            else:
-                rows = rows.withColumn(BUCKET, self._bucket)
-                rows = rows.hint("rebalance", BUCKET) if len(touched) > FEW_BUCKETS else rows
-            notes = {"change_no": change_no, "label": label, "rows_taken": rows_taken, "untouched": homes}
-            self.workspace.write(rows, self.name, partition_by=[BUCKET], notes=notes)
+            is_small = rows_taken <= SMALL_TABLE_ROWS and runs.keys() <= {ONLY_BUCKET}
+            kept, absorbed, sizes = _choose_runs(runs, touched)
+            rows = self._combine(self._scan(before, absorbed).unionByName(changes) if before else changes)
+            rows = rows.withColumn(BUCKET, F.lit(ONLY_BUCKET) if is_small else self._bucket)
+            if not is_small and len(touched) > FEW_BUCKETS:
+                rows = rows.hint("rebalance", BUCKET)
+            number = self.workspace.next_number(self.name)
+
+            def save(path: str) -> dict:
+                rows.write.save(path, "parquet", partitionBy=BUCKET)
+                folders = [name.partition("=") for name in self.workspace.files.names(path)]
+                written = [bucket for column, _, bucket in folders if column == BUCKET]
+                grown = {bucket: [*kept.get(bucket, []), [number, sizes.get(bucket, 0)]] for bucket in written}
+                return {"change_no": change_no, "label": label, "rows_taken": rows_taken, "runs": kept | grown}
+
+            self.workspace.publish(self.name, save, "parquet", rows.schema)
 
         return PendingMerge(stored, commit)
 
@@ -101,20 +119,23 @@ class MergedTable:
         """The versions that neither the table nor a repeat of its last merge needs, for a clean-up job."""
         newest = self.workspace.require(self.name)
         states = [state for state in (newest, self._before(newest.notes["change_no"])) if state]
-        needed = {number for state in states for number in (state.number, *self._homes(state).values())}
+        needed = {number for state in states for runs in state.notes["runs"].values() for number, _ in runs}
+        needed |= {state.number for state in states}
         return [version.path for version in self.workspace.versions(self.name) if version.number not in needed]
 
     def _before(self, change_no: int) -> Version | None:
         versions = self.workspace.versions(self.name)
         return next((version for version in versions if version.notes["change_no"] < change_no), None)
 
-    def _homes(self, version: Version) -> dict[str, int]:
-        """For each bucket of the table at that version, the number of the version whose folder holds it."""
-        folders = [name for name in self.workspace.files.names(version.path) if name.startswith(f"{BUCKET}=")]
-        return version.notes["untouched"] | {folder.partition("=")[2]: version.number for folder in folders}
+    def _combined(self, version: Version, runs: Runs) -> DataFrame:
+        """One row per key of these buckets. Those that are a single run are only scanned."""
+        layered = {bucket: own for bucket, own in runs.items() if len(own) > 1}
+        compact = self._scan(version, {bucket: own for bucket, own in runs.items() if bucket not in layered})
+        return compact.unionByName(self._combine(self._scan(version, layered))) if layered else compact
 
-    def _scan(self, version: Version, homes: Mapping[str, int]) -> DataFrame:
-        folders = [f"{self.workspace.path(self.name, number)}/{BUCKET}={bucket}" for bucket, number in homes.items()]
+    def _scan(self, version: Version, runs: Runs) -> DataFrame:
+        homes = [(bucket, number) for bucket, own in runs.items() for number, _ in own]
+        folders = [f"{self.workspace.path(self.name, number)}/{BUCKET}={bucket}" for bucket, number in homes]
         return self.workspace.spark.read.schema(version.schema).parquet(*folders).drop(BUCKET)
 
 
@@ -176,5 +197,19 @@ class BatchLog:
         return self._workspace.spark.read.schema(self._workspace.require(self._name).schema).parquet(*folders)
 
 
+def _choose_runs(runs: Runs, touched: Mapping[str, int]) -> tuple[Runs, Runs, dict[str, int]]:
+    """The runs that a merge of so many rows per bucket keeps, those it takes in, and the rows of its new runs."""
+    kept, absorbed, sizes = {}, {}, dict(touched)
+    for bucket, own in runs.items():
+        n_kept = 0 if bucket == ONLY_BUCKET else len(own)
+        while bucket in sizes and n_kept and own[n_kept - 1][1] <= RUN_GROWTH * sizes[bucket]:
+            n_kept -= 1
+            sizes[bucket] += own[n_kept][1]
+        absorbed[bucket] = own[n_kept:]
+        if n_kept:
+            kept[bucket] = own[:n_kept]
+    return kept, absorbed, sizes
+
+
 def _unite_words(words: DataFrame) -> DataFrame:
     return words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))

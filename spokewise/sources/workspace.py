@@ -4,7 +4,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ from spokewise.sources.files import Files
 logger = logging.getLogger(__name__)
 
 MARKER = "_FINISHED.json"
+OUTPUT_SETTING = "spark.spokewise.output.dir"
 
 # A CSV dialect under which any text survives the trip unchanged. Null is written as nothing and empty text
 # as "". The reader tells them apart only if its own word for null is something else.
@@ -51,11 +52,13 @@ class Workspace:
     Readers take the newest marked folder. So a rerun replaces a table without adding rows, a stop
     leaves the previous table readable, and nothing is ever deleted. One job writes a table at a time.
 
-    Without a ``root`` the tables go to a new folder in the cluster's shared folder.
+    Without a ``root`` the tables go to the folder that ``spark.spokewise.output.dir`` names, or else to a
+    new one in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        root = root or spark.conf.get(OUTPUT_SETTING, None)
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
         self.files = Files(spark, self.root)
         self._finished: dict[str, Version] = {}
@@ -88,16 +91,20 @@ class Workspace:
     ) -> DataFrame:
         """Store ``df`` as the new version of a table and return a scan of what was stored."""
         writer = df.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
-        save = partial(writer.save, partitionBy=list(partition_by) or None)
-        return self.scan(self.publish(name, save, file_format, df.schema, notes))
+
+        def save(path: str) -> Mapping | None:
+            writer.save(path, partitionBy=list(partition_by) or None)
+            return notes
+
+        return self.scan(self.publish(name, save, file_format, df.schema))
 
     def publish(
-        self, name: str, save: Callable[[str], None], file_format: str, schema: StructType, notes: Mapping | None = None
+        self, name: str, save: Callable[[str], Mapping | None], file_format: str, schema: StructType
     ) -> Version:
-        """Let ``save`` fill the folder of a new version, then mark that version as finished."""
+        """Let ``save`` fill the folder of a new version, then mark it as finished, with any notes that are returned."""
         number = self.next_number(name)
-        version = Version(number, self.path(name, number), file_format, schema, dict(notes or {}))
-        save(version.path)
+        path = self.path(name, number)
+        version = Version(number, path, file_format, schema, dict(save(path) or {}))
         marker = {"format": file_format, "schema": schema.jsonValue(), "notes": version.notes}
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(marker))
         logger.info("stored %s", version.path)
@@ -107,6 +114,18 @@ class Workspace:
         """Store several Parquet tables at the same time and return their scans in order."""
         return in_parallel(self.spark, *(partial(self.write, df, name) for name, df in tables.items()))
 
+    def write_blocks(self, blocks: Iterable[DataFrame], name: str) -> None:
+        """Store a table that comes in blocks of columns as ``name``, ``name_2`` and so on.
+
+        The first is written last, and its notes list the ``further_blocks`` that belong to it.
+        """
+        blocks = iter(blocks)
+        first, further = next(blocks), []
+        for number, block in enumerate(blocks, start=2):
+            further.append(f"{name}_{number}")
+            self.write(block, further[-1])
+        self.write(first, name, notes={"further_blocks": further})
+
     def read(self, name: str) -> DataFrame:
         """Scan the current version of a table."""
         return self.scan(self.require(name))

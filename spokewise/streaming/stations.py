@@ -29,7 +29,7 @@ class StationChangeStream(StreamJob):
         super().__init__(workspace)
         self.unreadable = BatchLog(workspace, "quarantine/live_station_documents")
         self._changes = BatchLog(workspace, "processed/station_changes")
-        bucket = id_bucket(F.coalesce(F.col("station_id").try_cast("long"), F.lit(0)))
+        bucket = id_bucket(F.coalesce(F.col("station_id").try_cast("long"), F.xxhash64("station_id")))
         self._last_seen = MergedTable(workspace, f"streams/{self.name}/last_seen", bucket, self._newest)
 
     def transform(self, rows: DataFrame) -> DataFrame:

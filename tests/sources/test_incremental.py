@@ -1,6 +1,7 @@
 """Merged tables under repeats and stops."""
 
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from spokewise.sources import deliveries, incremental
 from spokewise.sources.incremental import BatchLog, MergedTable, OncePerId, summing
 from spokewise.sources.workspace import Workspace
 from tests.stops import stopping_at
-from tests.tables import assert_same_rows, frame
+from tests.tables import assert_same_rows, frame, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +36,16 @@ def test_a_merge_rewrites_only_its_buckets_and_can_be_repeated(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "counts/v000003").glob("bucket=*")] == ["bucket=1"]
 
 
+def test_small_deliveries_that_touch_every_bucket_rewrite_few_rows(spark, tmp_path):
+    table = open_counts(spark, tmp_path)
+    table.merge(spark.range(1_000).selectExpr("id AS key", "1L AS n"), 0)
+    for change_no in range(1, 6):
+        table.merge(changes(spark, (change_no, 1), (change_no + 1, 1)), change_no)
+    written = [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.glob("counts/v*"))]
+    assert written[0] == 1_000 and max(written[1:]) <= 6
+    assert_same_rows(table.read(), (dict.fromkeys(range(1_000), 1) | {1: 2, 2: 3, 3: 3, 4: 3, 5: 3, 6: 2}).items())
+
+
 def test_a_small_table_is_one_folder_until_it_has_grown(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "SMALL_TABLE_ROWS", 3)
     table = open_counts(spark, tmp_path)
@@ -84,3 +95,10 @@ def test_a_large_history_is_cut_into_more_deliveries_in_order_of_arrival(spark,
     named = deliveries.named_deliveries(spark, awkward_dir, "cyclist_accidents")
     assert len(named) > deliveries.MIN_DELIVERIES and numbers == sorted(numbers)
     assert [part.count() for part in named.values()] == [numbers.count(number) for number in range(len(named))]
+
+
+def test_a_stray_time_stamp_leaves_the_deliveries_balanced(spark, tmp_path):
+    stamps = [datetime(1970, 1, 1), *(datetime(2023, 1, 1) + timedelta(hours=hours) for hours in range(2_999))]
+    data_dir = write_tables(tmp_path, bike_trips=[{"trip_id": n, "uploaded_at": at} for n, at in enumerate(stamps)])
+    sizes = [part.count() for part in deliveries.named_deliveries(spark, data_dir, "bike_trips").values()]
+    assert sum(sizes) == 3_000 and sizes == pytest.approx([1_000] * 3, rel=0.2)

@@ -39,3 +39,11 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
 def test_partitioned_tables_keep_their_column_order_and_types(spark, tmp_path):
     table = frame(spark, "code string, n int", [("007", 1), (None, 2)])
     assert_same_rows(Workspace(spark, tmp_path).write(table, "t", partition_by=["code"]), table)
+
+
+def test_a_configured_root_is_the_same_for_every_job(spark, tmp_path):
+    spark.conf.set("spark.spokewise.output.dir", str(tmp_path))
+    try:
+        assert Workspace(spark).root == str(tmp_path)
+    finally:
+        spark.conf.unset("spark.spokewise.output.dir")
