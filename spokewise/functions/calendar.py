@@ -83,12 +83,6 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return wall_clock("1970-01-01") + F.expr("INTERVAL 1 SECOND") * in_calendar
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A wall-clock time read as UTC. Watermarks need an instant, and UTC has no clock changes."""
-    elapsed = (as_column(time) - wall_clock("1970-01-01")).cast("decimal(18,6)")
-    return F.timestamp_seconds(elapsed)
-
-
 def calendar_features(time: ColumnOrName) -> dict[str, Column]:
     """The calendar parts of a time by name. Monday is day 0 and weeks are ISO weeks."""
     time = as_column(time)

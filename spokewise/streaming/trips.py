@@ -1,17 +1,15 @@
 """Streams over trip uploads."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.calendar import as_instant, hour_number, hour_start
+from spokewise.functions.calendar import hour_number, hour_start
 from spokewise.operators.missing import variable_summary
 from spokewise.operators.series import TIME
 from spokewise.plans.inputs import FLOW_COLUMNS, TRIP_END_COLUMNS, flow_counts, trip_ends
-from spokewise.runtime import in_parallel, materialize
+from spokewise.runtime import materialize
 from spokewise.sources.incremental import BatchLog, MergedTable, OncePerId, id_bucket, summing
 from spokewise.sources.schemas import column_types
 from spokewise.sources.tables import read_table
@@ -24,14 +22,13 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 class HourlyDemandStream(StreamJob):
     """Trips per hour of their start. Trips uploaded over 24 hours after it go to a side table.
 
-    Trips first arrive in order of ``uploaded_at``, and a re-sent copy repeats that time. So the state
-    that finds copies only covers the last day of uploads: any row older than that must be a copy.
+    Uploads and their copies may come in any order. The ids seen so far are kept as bit sets in a stored table,
+    so the stream holds no state, and no time stamp can make it drop a trip.
     """
 
     name = "hourly_demand"
     table = "bike_trips"
     columns = ("trip_id", "started_at", "uploaded_at")
-    needs_arrival_order = True
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
@@ -39,38 +36,24 @@ class HourlyDemandStream(StreamJob):
         self._counts = MergedTable(workspace, "processed/live_hourly_demand", F.year(TIME), summing([TIME]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        started = rows.dropna()
-        # The watermark starts at 1970-01-01, and would drop an upload that is stamped with that time or less.
-        arrived = F.greatest(as_instant("uploaded_at"), F.timestamp_seconds(F.lit(1)))
-        return (
-            started.mapInArrow(_collapse_copies, started.schema)
-            .withColumn("arrived", arrived)
-            .withWatermark("arrived", "1 day")
-            .dropDuplicates(["trip_id", "arrived"])
-            .drop("arrived")
-        )
+        return rows.dropna()
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        is_late = F.col("uploaded_at") > F.col("started_at") + F.expr(LATE_AFTER)
-        if_late = [F.when(is_late, F.col(name)).alias(name) for name in self.columns]
-        # One pass, which also commits the state, serves both outputs: late trips keep a row each, and
-        # the others fall together by hour.
-        groups = materialize(batch.groupBy(hour_number("started_at").alias("hour"), *if_late).count())
-        if batch_no > 0 and groups.isEmpty():
-            return
-
-        late = groups.where(F.col("trip_id").isNotNull()).select(*self.columns)
-        on_time = groups.where(F.col("trip_id").isNull())
-        counts = on_time.select(hour_start("hour").alias(TIME), F.col("count").alias("events"))
-        in_parallel(
-            batch.sparkSession,
-            lambda: self.late_trips.append(late, batch_no),
-            lambda: self._counts.merge(counts, batch_no),
-        )
+        OncePerId(self._counts, "trip_id", partial(self._count_on_time, batch_no)).merge(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _count_on_time(self, batch_no: int, trips: DataFrame) -> DataFrame:
+        """Log the late ones among a batch's new trips, and count the others by hour."""
+        is_late = F.col("uploaded_at") > F.col("started_at") + F.expr(LATE_AFTER)
+        if_late = [F.when(is_late, F.col(name)).alias(name) for name in self.columns]
+        # One pass serves both outputs: late trips keep a row each, and the others fall together by hour.
+        groups = materialize(trips.groupBy(hour_number("started_at").alias("hour"), *if_late).count())
+        self.late_trips.append(groups.where(F.col("trip_id").isNotNull()).select(*self.columns), batch_no)
+        on_time = groups.where(F.col("trip_id").isNull())
+        return on_time.select(hour_start("hour").alias(TIME), F.col("count").alias("events"))
+
 
 class StationFlowStream(StreamJob):
     """Running departures and arrivals per station, for uploads that come in any order.
@@ -149,9 +132,3 @@ def stream_missing_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
     Keeps ``processed/live_missing_values``.
     """
     return MissingMonitorStream(Workspace(spark, out_dir)).backfill(data_dir)
-
-
-def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which streaming deduplication does not do by itself."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["trip_id"], return_index=True)[1])

@@ -74,7 +74,7 @@ def test_a_finished_backfill_can_be_repeated_but_not_with_another_history(spark,
         job(spark, raw, tmp_path / "out")
 
 
-def test_a_running_stream_drops_copies_however_late_and_forgets_old_trips(spark, tmp_path):
+def test_a_running_stream_drops_copies_however_late_and_holds_no_state(spark, tmp_path):
     start = datetime(2023, 3, 12, 2)
 
     def trip(trip_id: int, day: int, hours_to_upload: int = 1) -> dict:
@@ -94,12 +94,23 @@ def test_a_running_stream_drops_copies_however_late_and_forgets_old_trips(spark,
             write_rows(tmp_path / "draft.parquet", "bike_trips", uploads)
             (tmp_path / "draft.parquet").rename(landing / f"{number}.parquet")
             query.processAllAvailable()
-        remembered = query.lastProgress.stateOperators[0].numRowsTotal
+        state = query.lastProgress.stateOperators
     finally:
         query.stop()
     assert_same_rows(stream.result(), [(start, 1), (start + timedelta(days=30), 2)])
     assert [row.trip_id for row in stream.late_trips.read().collect()] == [2]
-    assert remembered == 2
+    assert not state
+
+
+def test_an_upload_from_the_far_future_makes_no_later_trip_vanish(spark, tmp_path):
+    start = datetime(2023, 5, 1, 8)
+    stream = HourlyDemandStream(Workspace(spark, tmp_path / "out"))
+    for number, uploaded in enumerate([datetime(2099, 1, 1), start, start]):
+        trip = {"trip_id": number, "started_at": start, "uploaded_at": uploaded}
+        write_rows(tmp_path / f"landing/{number}.parquet", "bike_trips", [trip])
+        stream.drain(tmp_path / "landing")
+    assert stream.result().collect() == [(start, 2)]
+    assert [row.trip_id for row in stream.late_trips.read().collect()] == [0]
 
 
 def test_an_upload_stamped_with_the_epoch_is_counted(spark, tmp_path):
