@@ -1,60 +1,67 @@
-"""A command for every job, with an option for each of the job's own parameters, and one to import files."""
+"""A command for every job, with an option for each of the job's own parameters, and two to import files."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.catalog import jobs
+from spokewise import catalog
 from spokewise.runtime import build_session
+from spokewise.sources.hourly_counts import import_series
 from spokewise.sources.imports import import_table
 from spokewise.sources.schemas import SCHEMAS
 from spokewise.sources.workspace import Workspace
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Import a table, or run one job and show the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Import files, or run one job and show the start of its result. ``jobs`` replaces all of the study's commands."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spokewise").setLevel(logging.INFO)
     command = options.pop("command")
     spark = build_session(settings=dict(options.pop("conf")))
-    if command == "import":
-        import_table(spark, **options)
+    if command in (import_table, import_series):
+        command(spark, **options)
     else:
         rows = options.pop("show")
         run_job(spark, command, **options).show(rows, truncate=False)
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None, **parameters: object) -> DataFrame:
-    """Run a job by name. The result of one that stores nothing by itself goes to ``reports/<name>``."""
-    job = jobs()[name]
+def run_job(
+    spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, out_dir: str | None, **parameters: object
+) -> DataFrame:
+    """Run a job. The result of one that stores nothing by itself goes to ``reports/<name>``."""
     if "out_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, out_dir, **parameters)
     result = job(spark, data_dir, **parameters)
-    return Workspace(spark, out_dir).write(result, f"reports/{name}") if out_dir else result
+    return Workspace(spark, out_dir).write(result, f"reports/{job.__name__}") if out_dir else result
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """The parser of all commands. A job's help text is its docstring."""
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", dest="data_dir", required=True, help="folder of the raw Parquet tables")
-    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
-
-    parser = argparse.ArgumentParser(prog="spokewise", description="Cycling and bike-share analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    parser = argparse.ArgumentParser(prog="spokewise", description="Analytics jobs on Spark.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
-        summary = about.splitlines()[0].replace("%", "%%")
-        return commands.add_parser(name, parents=[common], help=summary, description=about)
-
-    importing = add_command("import", import_table)
-    importing.add_argument("table", choices=SCHEMAS)
-    importing.add_argument("source", help="file or folder to read")
-    for name, job in jobs().items():
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.set_defaults(command=function, conf=[])
+        command.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="Spark setting")
+        if "data_dir" in inspect.signature(function).parameters:
+            command.add_argument("--data", dest="data_dir", required=True, help="folder of the raw Parquet tables")
+        return command
+
+    if jobs is None:
+        table, series = add_command("import", import_table), add_command("import-series", import_series)
+        table.add_argument("table", choices=SCHEMAS)
+        series.add_argument("--out", dest="out_dir", required=True, help="folder for the stored tables")
+        for importing in (table, series):
+            importing.add_argument("source", help="file or folder to read")
+    for name, job in (jobs or catalog.jobs()).items():
         _add_job_options(add_command(name, job), job)
     return parser
 

@@ -1,6 +1,8 @@
-"""Least-squares boosting (Friedman, 2001) for one series with a few discrete features."""
+"""Least-squares boosting (Friedman, 2001) for one bounded block of rows with a few discrete features."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ class Boosting:
     max_depth: int
     learning_rate: float
     patience: int
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
 
 
 class Tree(NamedTuple):
@@ -39,27 +41,31 @@ def apply_tree(tree: Tree, features: np.ndarray) -> np.ndarray:
 
 
 def boost(features: np.ndarray, target: np.ndarray, held_out: np.ndarray, plan: Boosting) -> list[Tree]:
-    """Fit trees whose values add up to the prediction; keep as many as score best on held-out rows.
+    """Fit trees whose values add up to the prediction to all rows, as many as score best in a held-out trial.
 
-    If all rows are held out, or none, the trees are fitted and scored on all of them.
+    If all rows are held out, or none, the trial is fitted and scored on all of them.
     """
-    if held_out.all():
-        held_out = ~held_out
+    fitted = held_out if held_out.all() else ~held_out
     scored = held_out if held_out.any() else ~held_out
-    grower = _Grower(features[~held_out], plan)
-    mean = target[~held_out].mean()
-    residual = target[~held_out] - mean
-    misses = target[scored] - mean
-    scored_features = features[scored]
-    trees, kept, least_error = [], 0, np.inf
-    while len(trees) < min(plan.max_trees, kept + plan.patience):
-        tree, fitted = grower.grow(residual)
-        trees.append(tree)
-        residual -= fitted
+    misses, scored_features = target[scored], features[scored]
+    best_count, least_error = 0, np.inf
+    for count, tree in enumerate(_grow_trees(features[fitted], target[fitted], plan), start=1):
         misses -= apply_tree(tree, scored_features)
         if (error := np.square(misses).sum()) < least_error:
-            kept, least_error = len(trees), error
-    return [trees[0]._replace(value=trees[0].value + mean), *trees[1:kept]]
+            best_count, least_error = count, error
+        if count >= min(plan.max_trees, best_count + plan.patience):
+            break
+    return list(islice(_grow_trees(features, target, plan), best_count))
+
+
+def _grow_trees(features: np.ndarray, target: np.ndarray, plan: Boosting) -> Iterator[Tree]:
+    """Trees without end, each fitted to what the earlier ones miss. The first also carries the mean."""
+    grower, offset = _Grower(features, plan), target.mean()
+    residual = target - offset
+    while True:
+        tree, fitted = grower.grow(residual)
+        yield tree._replace(value=tree.value + offset)
+        residual, offset = residual - fitted, 0.0
 
 
 class _Grower:

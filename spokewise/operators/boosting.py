@@ -1,10 +1,12 @@
-"""Boosted regression trees: one model per short series, or one MLlib model over any number of rows.
+"""Boosted regression trees, as a committee for each series or as one MLlib model over all rows.
 
-MLlib runs several Spark jobs for every tree, which pays off for large training sets only. An hourly
-series has 8,760 rows a year however many trips it counts, and wants a thousand trees. So Spark deals
-such series out to tasks, and each is fitted where it lands. :func:`fit` chooses by the measured length.
+MLlib runs several Spark jobs for every level of every tree, which suits few trees on very many rows. An hourly
+series has few rows and wants a thousand trees. So its rows are dealt out to the members of a committee, each of which
+is fitted in a task of its own, and their predictions are averaged (pasting; Breiman, 1999). The caller chooses the
+learner, and each works the same way at any size.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,50 +18,57 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from spokewise.kernels.trees import Boosting, Tree, apply_tree, boost
+from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize, spread
 
-MAX_SERIES_ROWS = 1_000_000
+SCORED_ROWS_PER_TASK = 50_000
+MIN_POOLED_GAIN = 0.01
 
-TREE_FIELDS = [
-    StructField("tree_no", LongType()),
-    StructField("feature", ArrayType(LongType())),
-    StructField("threshold", ArrayType(DoubleType())),
-    StructField("left", ArrayType(LongType())),
-    StructField("value", ArrayType(DoubleType())),
-    StructField("gain", ArrayType(DoubleType())),
-]
+TREE_COLUMNS = """
+    n_rows long, tree_no long,
+    feature array<long>, threshold array<double>, left array<long>, value array<double>, gain array<double>
+"""
 
 
 @dataclass(frozen=True)
-class SeriesTrees:
-    """One model per ``by`` group. ``trees`` is an ordinary table with a row per group and tree."""
+class Committees:
+    """A committee per ``by`` group.
+
+    ``trees`` is an ordinary table with a row per group, ``member`` and tree. A member's vote weighs as much as
+    the ``n_rows`` it learned from.
+    """
 
     trees: DataFrame
     by: Sequence[str]
     features: Sequence[str]
+    n_members: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` of each row's own model, replacing an earlier one; null without a model."""
-        rows = rows.drop("prediction")
-        by = self.by
-        features = self.features
-
-        def score_series(series: pa.Table, trees: pa.Table) -> pa.Table:
-            if trees.num_rows == 0:
-                return series.append_column("prediction", pa.nulls(series.num_rows, pa.float64()))
-            matrix = _matrix(series, features)
-            trees = trees.sort_by("tree_no")
-            nodes = zip(*(trees[name].to_numpy() for name in Tree._fields))
-            return series.append_column("prediction", pa.array(sum(apply_tree(Tree(*t), matrix) for t in nodes)))
-
-        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        """Add the ``prediction`` of each row's own committee, replacing an earlier one; null without a committee."""
+        rows, features, case = rows.drop("prediction"), self.features, [*self.by, *self.features]
+        cases = materialize(rows.select(*case).distinct())
+        n_blocks = _parts_needed(cases, self.by, SCORED_ROWS_PER_TASK)
+
+        def vote(asked: pa.Table, trees: pa.Table) -> pa.Table:
+            asked, trees = asked.select(case)[: len(asked) if len(trees) else 0], trees.sort_by("tree_no")
+            matrix, nodes = _matrix(asked, features), zip(*(trees[name].to_numpy() for name in Tree._fields))
+            votes = sum((apply_tree(Tree(*tree), matrix) for tree in nodes), np.zeros(len(asked)))
+            weights = trees["n_rows"].take(np.zeros(len(asked), int))
+            return asked.append_column("vote", pa.array(votes)).append_column("n_rows", weights)
+
+        task = [*self.by, "member", "block"]
+        in_blocks = cases.withColumn("block", F.pmod(F.hash(*features), F.lit(n_blocks)))
+        asking = spread(in_blocks.withColumn("member", _each_below(self.n_members)), *task)
         # Fresh column ids tell the two sides apart when the model was fitted on the same table.
-        models = self.trees.toDF(*self.trees.columns)
-        grouped = spread(rows, *by).groupBy(*by).cogroup(spread(models, *by).groupBy(*by))
-        return grouped.applyInArrow(score_series, schema.add("prediction", DoubleType()))
+        voting = spread(self.trees.toDF(*self.trees.columns).withColumn("block", _each_below(n_blocks)), *task)
+        paired = asking.groupBy(*task).cogroup(voting.groupBy(*task))
+        votes = paired.applyInArrow(vote, _schema(cases, "vote double, n_rows long"))
+        mean = F.sum(F.col("vote") * F.col("n_rows")) / F.sum("n_rows")
+        predictions = materialize(votes.groupBy(*case).agg(mean.alias("prediction")))
+        return lookup(rows, predictions, case).select(*rows.columns, "prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove; all 0 without a split."""
@@ -85,58 +94,77 @@ class PooledTrees:
         return dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
 
 
-TreeModel = SeriesTrees | PooledTrees
+TreeModel = Committees | PooledTrees
 
 
-def fit(
-    rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str, held_out: Column, plan: Boosting
-) -> TreeModel:
-    """Fit a model per numeric ``by`` key, or, if a series is too long for a task, one that splits on the key.
+def fit_committees(
+    rows: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    held_out: Column,
+    plan: Boosting,
+    *,
+    lot: Column,
+    rows_per_member: int,
+) -> Committees:
+    """Fit a committee for each ``by`` group, large enough that a member gets about ``rows_per_member`` rows at most.
 
-    Features must not be null. ``held_out`` rows only decide when to stop.
+    The integer ``lot`` numbers even bundles of rows, which are dealt to the members in turn. Features must not be
+    null. A member's ``held_out`` rows decide how many trees it gets, and these are then fitted to all its rows.
     """
-    if rows.groupBy(*by).count().where(F.col("count") > MAX_SERIES_ROWS).isEmpty():
-        return _fit_per_series(rows, by, features, target, held_out, plan)
-    return fit_pooled(rows, [*features, *by], target, held_out, plan)
+    narrow = materialize(rows.select(*by, *features, target, held_out.alias("_held_out"), lot.alias("_lot")))
+    n_members = _parts_needed(narrow, by, rows_per_member)
+    dealt, keys = narrow.withColumn("member", F.pmod("_lot", F.lit(n_members)).cast("int")), [*by, "member"]
+    schema = _schema(dealt.select(*keys), TREE_COLUMNS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_member(share: pa.Table) -> pa.Table:
+        share = share.sort_by([(name, "ascending") for name in (*features, target)])
+        observed = share[target].to_numpy().astype(float)
+        trees = boost(_matrix(share, features), observed, share["_held_out"].to_numpy(), plan)
+        owner = {key: [share[key][0]] * len(trees) for key in keys} | {"n_rows": [len(share)] * len(trees)}
+        return pa.table({**owner, "tree_no": range(len(trees)), **dict(zip(Tree._fields, zip(*trees)))}, arrow_schema)
+
+    return Committees(spread(dealt, *keys).groupBy(*keys).applyInArrow(fit_member, schema), by, features, n_members)
 
 
 def fit_pooled(rows: DataFrame, features: Sequence[str], target: str, held_out: Column, plan: Boosting) -> PooledTrees:
-    """Fit one model across the cluster. MLlib knows no patience: it stops at the first tree without gain."""
+    """Fit one model across the cluster.
+
+    MLlib knows no patience. It stops at the first tree that lowers the held-out error by less than the share
+    ``MIN_POOLED_GAIN``, and that many trees are then fitted to all rows. If all rows are held out, or none, the error
+    on all of them decides.
+    """
     # Every level of every tree reads all partitions, so they are evened out once beforehand.
     narrow = rows.select(*features, target, held_out.alias("_held_out"))
     training = materialize(narrow.hint("rebalance", *features).sortWithinPartitions(*features, target))
-    learner = GBTRegressor(
-        featuresCol="_features",
-        labelCol=target,
-        maxIter=plan.max_trees,
-        maxDepth=plan.max_depth,
-        stepSize=plan.learning_rate,
-        minInstancesPerNode=plan.min_leaf_rows,
-        validationTol=0.0,
-        seed=0,
-    )
-    if training.select("_held_out").distinct().count() == 2:
-        learner.setValidationIndicatorCol("_held_out")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    return PooledTrees(Pipeline(stages=[assembler, learner]).fit(training))
-
-
-def _fit_per_series(
-    rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str, held_out: Column, plan: Boosting
-) -> SeriesTrees:
-    schema = StructType([StructField(key, rows.schema[key].dataType) for key in by] + TREE_FIELDS)
-    arrow_schema = to_arrow_schema(schema)
 
-    def fit_series(series: pa.Table) -> pa.Table:
-        series = series.sort_by([(name, "ascending") for name in (*features, target)])
-        observed = series[target].to_numpy().astype(float)
-        trees = boost(_matrix(series, features), observed, series["_held_out"].to_numpy(), plan)
-        keys = {key: [series[key][0]] * len(trees) for key in by}
-        nodes = dict(zip(Tree._fields, zip(*trees)))
-        return pa.table({**keys, "tree_no": range(len(trees)), **nodes}, arrow_schema)
+    def fit(examples: DataFrame, n_trees: int, **stopping: object) -> PipelineModel:
+        shape = {"maxIter": n_trees, "maxDepth": plan.max_depth, "minInstancesPerNode": plan.min_leaf_rows}
+        learner = GBTRegressor(featuresCol="_features", labelCol=target, stepSize=plan.learning_rate, seed=0, **shape)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+        return Pipeline(stages=[assembler, learner.setParams(**stopping)]).fit(examples)
+
+    trial = training
+    if training.select("_held_out").distinct().count() < 2:
+        trial = training.withColumn("_held_out", F.explode(F.lit([False, True])))
+    stopped = fit(trial, plan.max_trees, validationIndicatorCol="_held_out", validationTol=MIN_POOLED_GAIN)
+    return PooledTrees(fit(training, stopped.stages[-1].getNumTrees))
+
+
+def _parts_needed(rows: DataFrame, by: Sequence[str], rows_per_part: int) -> int:
+    """Into how many parts the largest group has to be cut."""
+    (largest,) = rows.groupBy(*by).count().agg(F.max("count")).first()
+    return math.ceil((largest or 1) / rows_per_part)
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
 
-    narrow = rows.select(*by, *features, target, held_out.alias("_held_out"))
-    return SeriesTrees(spread(narrow, *by).groupBy(*by).applyInArrow(fit_series, schema), by, features)
+def _schema(keys: DataFrame, more: str) -> StructType:
+    return StructType([*(StructField(field.name, field.dataType) for field in keys.schema), *StructType.fromDDL(more)])
 
 
 def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:

@@ -23,14 +23,21 @@ def hourly_series(df: DataFrame, identifier: str, time: str, by: Sequence[str] =
 
     Every ``by`` group covers the same hours. The length of a series depends on the calendar, not on the rows.
     """
-    counts = materialize(count_ids(df.withColumn("_hour", hour_number(time)), identifier, [*by, "_hour"]))
+    counts = count_ids(df.withColumn("_hour", hour_number(time)), identifier, [*by, "_hour"], "events")
+    return fill_hours(counts, "_hour", by)
+
+
+def fill_hours(counts: DataFrame, hour: str, by: Sequence[str] = ()) -> DataFrame:
+    """Turn counts per ``hour`` number into a gapless series over ``fecha_hora``; added hours count 0."""
+    measures = [name for name in counts.columns if name not in (hour, *by)]
+    counts = materialize(counts.withColumnRenamed(hour, "_hour"))
     first, last = counts.agg(or_zero(F.min("_hour")), F.coalesce(F.max("_hour"), F.lit(-1))).first()
     if by:
-        series = _fill_between(spread(counts, *by), by, first, last)
+        series = _fill_between(spread(counts, *by), by, measures, first, last)
     else:
-        hours = df.sparkSession.range(first, last + 1, numPartitions=1 + (last - first + 1) // HOURS_PER_TASK)
+        hours = counts.sparkSession.range(first, last + 1, numPartitions=1 + (last - first + 1) // HOURS_PER_TASK)
         series = hours.toDF("_hour").join(counts, "_hour", "left")
-    return series.select(*by, hour_start("_hour").alias(TIME), or_zero("n").alias("events"))
+    return series.select(*by, hour_start("_hour").alias(TIME), *(or_zero(name).alias(name) for name in measures))
 
 
 def check_gapless(series: DataFrame) -> None:
@@ -69,11 +76,11 @@ def worst_first() -> list[Column]:
     return [F.round("mean_abs_error", 10).desc(), F.col("test_date").asc()]
 
 
-def _fill_between(counts: DataFrame, by: Sequence[str], first: int, last: int) -> DataFrame:
+def _fill_between(counts: DataFrame, by: Sequence[str], measures: Sequence[str], first: int, last: int) -> DataFrame:
     """Let each counted hour bring along the empty ones that follow it, so that no empty hour is shuffled."""
     in_time = Window.partitionBy(*by).orderBy("_hour")
     start = F.when(F.lag("_hour").over(in_time).isNull(), first).otherwise(F.col("_hour"))
     stretches = counts.withColumns({"_from": start, "_to": F.lead("_hour", default=last + 1).over(in_time) - 1})
     hours = stretches.withColumn("_each", F.explode(F.sequence("_from", "_to")))
-    own_count = F.when(F.col("_each") == F.col("_hour"), F.col("n"))
-    return hours.select(*by, F.col("_each").alias("_hour"), own_count.alias("n"))
+    own_counts = [F.when(F.col("_each") == F.col("_hour"), F.col(name)).alias(name) for name in measures]
+    return hours.select(*by, F.col("_each").alias("_hour"), *own_counts)

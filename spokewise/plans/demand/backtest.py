@@ -14,7 +14,7 @@ from spokewise.runtime import materialize
 def demand_forecast_backtest(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """Forecast each of the last six months from the hours before it, and compare with the weekly mean.
 
-    The months' models are fitted in parallel. ``baseline_rmse`` is the error of the mean per weekday and
+    The months' committees are fitted in parallel. ``baseline_rmse`` is the error of the mean per weekday and
     hour; an error is null for a month without any history.
     """
     series = materialize(hourly_demand(spark, data_dir))
@@ -25,7 +25,7 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str, months: int = 6
     past = trials.where(month_start(TIME) < F.col("test_month"))
     tested = trials.where(month_start(TIME) == F.col("test_month"))
 
-    by_model = predict_demand(tested, fit_demand(past, ["months_back"], SHALLOW_TREES))
+    by_model = predict_demand(tested, fit_demand(past, SHALLOW_TREES, ["months_back"]))
     by_mean = predict_weekly_mean(tested, past, ["months_back"])
     model_errors = by_model.groupBy("test_month").agg(F.count("*").alias("n_hours"), rmse().alias("model_rmse"))
     return model_errors.join(by_mean.groupBy("test_month").agg(rmse().alias("baseline_rmse")), "test_month", "left")

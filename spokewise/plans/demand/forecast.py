@@ -1,4 +1,7 @@
-"""Forecasts of the whole city's hourly demand from the calendar alone."""
+"""Forecasts of the whole city's hourly demand from the calendar alone.
+
+With ``imported``, a job takes the series that was imported into the output folder, and reads no trips.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +10,8 @@ from spokewise.functions.calendar import hour_number, hour_start
 from spokewise.kernels.trees import Boosting
 from spokewise.operators.ordering import with_rank
 from spokewise.operators.series import TIME, absolute_error, daily_errors, rmse, worst_first
-from spokewise.plans.demand.model import FEATURES, fit_demand, predict_demand, predict_weekly_mean, save_model
-from spokewise.plans.demand.series import DECEMBER_SPLIT, JANUARY_SPLIT, Split, hourly_demand
+from spokewise.plans.demand.model import FEATURES, predict_demand, predict_weekly_mean, saved_model
+from spokewise.plans.demand.series import DECEMBER_SPLIT, JANUARY_SPLIT, Split, city_hours, hourly_demand
 from spokewise.runtime import constant_rows, materialize
 from spokewise.sources.workspace import Workspace
 
@@ -18,30 +21,40 @@ DEEP_TREES = Boosting(max_trees=10_000, max_depth=30, learning_rate=0.1, patienc
 WORST_DAYS = 10
 HOURS_AHEAD = 168
 
-SERIES = "series_no"
+# The January jobs share this model, so only the first of them to run in an output folder fits it.
+JANUARY_MODEL = "models/demand"
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imported: bool = False
+) -> DataFrame:
     """Forecast January 2024 with shallow boosted trees, and return the series with the predictions.
 
     Saves ``models/demand``, predicts with the reloaded model and writes ``processed/demand_forecast``.
     """
-    return _publish(_city_hours(spark, data_dir), JANUARY_SPLIT, SHALLOW_TREES, Workspace(spark, out_dir))
+    workspace = Workspace(spark, out_dir)
+    return _publish(city_hours(workspace, data_dir, imported), JANUARY_SPLIT, SHALLOW_TREES, workspace, JANUARY_MODEL)
 
 
-def demand_forecast_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def demand_forecast_retrain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imported: bool = False
+) -> DataFrame:
     """Retrain with deep trees on 2023 up to November, and predict from December on.
 
-    Replaces ``models/demand`` and ``processed/demand_forecast``, and with it any earlier predictions.
+    Saves ``models/demand_deep`` and replaces ``processed/demand_forecast``, and with it any earlier predictions.
     """
-    hours = _city_hours(spark, data_dir).where(DECEMBER_SPLIT.part().isNotNull())
-    return _publish(hours, DECEMBER_SPLIT, DEEP_TREES, Workspace(spark, out_dir))
+    workspace = Workspace(spark, out_dir)
+    hours = city_hours(workspace, data_dir, imported).where(DECEMBER_SPLIT.part().isNotNull())
+    return _publish(hours, DECEMBER_SPLIT, DEEP_TREES, workspace, "models/demand_deep")
 
 
-def demand_forecast_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imported: bool = False
+) -> DataFrame:
     """Rank the calendar features by how much error the January model's splits on them remove."""
-    training = JANUARY_SPLIT.train(_city_hours(spark, data_dir))
-    shares = fit_demand(training, [SERIES], SHALLOW_TREES).importances()
+    workspace = Workspace(spark, out_dir)
+    training = JANUARY_SPLIT.train(city_hours(workspace, data_dir, imported))
+    shares = saved_model(workspace, JANUARY_MODEL, training, SHALLOW_TREES).importances()
     ranked = [
         F.struct(F.lit(name).alias("feature"), F.lit(shares[name]).alias("importance"), F.lit(rank).alias("rank_no"))
         for rank, name in enumerate(sorted(FEATURES, key=lambda name: (-shares[name], name)), start=1)
@@ -49,15 +62,17 @@ def demand_forecast_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return constant_rows(spark, F.inline(F.array(*ranked)))
 
 
-def demand_forecast_daily_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def demand_forecast_daily_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imported: bool = False
+) -> DataFrame:
     """Score the January forecast day by day, and rank the days from worst to best.
 
     Writes ``processed/demand_hourly_errors``, and the ten worst days with the overall root mean squared
     error to ``reports/demand_worst_days``.
     """
     workspace = Workspace(spark, out_dir)
-    hours = _city_hours(spark, data_dir)
-    model = fit_demand(JANUARY_SPLIT.train(hours), [SERIES], SHALLOW_TREES)
+    hours = city_hours(workspace, data_dir, imported)
+    model = saved_model(workspace, JANUARY_MODEL, JANUARY_SPLIT.train(hours), SHALLOW_TREES)
     scored = predict_demand(JANUARY_SPLIT.test(hours), model).dropna()
     errors = scored.select(TIME, "events", "prediction", absolute_error().alias("abs_error"))
     stored = workspace.write(errors, "processed/demand_hourly_errors")
@@ -76,30 +91,27 @@ def demand_baseline_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _worst_days(_ranked_days(scored), scored)
 
 
-def demand_forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def demand_forecast_next_week(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imported: bool = False
+) -> DataFrame:
     """Train on all history and forecast the 168 hours that follow it.
 
     Saves ``models/demand_full_history`` and predicts with the reloaded model.
     """
     workspace = Workspace(spark, out_dir)
-    history = _city_hours(spark, data_dir)
-    model = save_model(workspace, "models/demand_full_history", fit_demand(history, [SERIES], SHALLOW_TREES))
+    history = city_hours(workspace, data_dir, imported)
+    model = saved_model(workspace, "models/demand_full_history", history, SHALLOW_TREES)
     coming = (
-        history.groupBy(SERIES)
-        .agg(F.max(hour_number(TIME)).alias("last_hour"))
+        history.agg(F.max(hour_number(TIME)).alias("last_hour"))
         .withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(HOURS_AHEAD))))
         .withColumn(TIME, hour_start(F.col("last_hour") + F.col("hours_ahead")))
     )
     return predict_demand(coming, model).select(TIME, "hours_ahead", "prediction")
 
 
-def _city_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_demand(spark, data_dir).withColumn(SERIES, F.lit(0))
-
-
-def _publish(hours: DataFrame, split: Split, plan: Boosting, workspace: Workspace) -> DataFrame:
+def _publish(hours: DataFrame, split: Split, plan: Boosting, workspace: Workspace, model_name: str) -> DataFrame:
     """Fit and save a model, then store the series with its predictions for the test hours."""
-    model = save_model(workspace, "models/demand", fit_demand(split.train(hours), [SERIES], plan))
+    model = saved_model(workspace, model_name, split.train(hours), plan)
     predictions = predict_demand(split.test(hours), model).select(TIME, "prediction")
     labelled = hours.select(TIME, "events", F.coalesce(split.part(), F.lit("gap")).alias("split"))
     stored = workspace.write(labelled.join(predictions, TIME, "left"), "processed/demand_forecast")

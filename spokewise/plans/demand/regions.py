@@ -14,8 +14,11 @@ from spokewise.runtime import materialize
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
-REGIONAL_TREES = Boosting(max_trees=100, max_depth=3, learning_rate=0.2, patience=10)
-POOLED_TREES = Boosting(max_trees=10, max_depth=5, learning_rate=0.3, patience=1)
+# Held-out error ends both fits long before this.
+MAX_TREES = 1_000
+
+# A region's counts are low and noisy, and the regions already fill the cluster, so a member gets two years of them.
+WEEKS_PER_MEMBER = 104
 
 
 def region_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +28,29 @@ def region_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series(uploads, "trip_id", "started_at", ["region_id"])
 
 
-def region_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def region_demand_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_trees: int = MAX_TREES
+) -> DataFrame:
     """Forecast January's hourly departures of every service region, with the regions fitted in parallel.
 
+    A fit ends after ten trees without gain on held-out days, or at ``max_trees``.
     Writes ``processed/region_demand_forecast`` and each region's error to ``reports/region_demand_forecast_rmse``.
     """
     hours = region_hours(spark, data_dir)
-    model = fit_demand(JANUARY_SPLIT.train(hours), ["region_id"], REGIONAL_TREES)
+    plan = Boosting(max_trees, max_depth=3, learning_rate=0.2, patience=10)
+    model = fit_demand(JANUARY_SPLIT.train(hours), plan, ["region_id"], WEEKS_PER_MEMBER)
     scored = predict_demand(JANUARY_SPLIT.test(hours), model).withColumn("prediction", or_zero("prediction"))
     return _publish(scored, Workspace(spark, out_dir), "region_demand_forecast")
 
 
-def region_demand_pooled_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def region_demand_pooled_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_trees: int = MAX_TREES
+) -> DataFrame:
     """Forecast all regions with one MLlib model, so that quiet regions borrow the rhythm of busy ones.
 
-    A region enters the model through its mean demand in the training hours. Saves ``models/region_demand``
-    and writes ``processed/region_pooled_forecast`` and ``reports/region_pooled_forecast_rmse``.
+    A region enters the model through its mean demand in the training hours. The fit ends when held-out error
+    stops falling, or at ``max_trees``. Saves ``models/region_demand`` and writes
+    ``processed/region_pooled_forecast`` and ``reports/region_pooled_forecast_rmse``.
     """
     workspace = Workspace(spark, out_dir)
     hours = region_hours(spark, data_dir)
@@ -50,7 +60,8 @@ def region_demand_pooled_forecast(spark: SparkSession, data_dir: str, out_dir: s
     else:
         hours = lookup(hours, levels, ["region_id"])
         training = with_calendar(JANUARY_SPLIT.train(hours))
-        fitted = fit_pooled(training, [*FEATURES, "level"], "events", is_held_out(), POOLED_TREES)
+        plan = Boosting(max_trees, max_depth=5, learning_rate=0.3, patience=1)
+        fitted = fit_pooled(training, [*FEATURES, "level"], "events", is_held_out(), plan)
         model = save_model(workspace, "models/region_demand", fitted)
         scored = predict_demand(JANUARY_SPLIT.test(hours), model).drop("level")
     return _publish(scored, workspace, "region_pooled_forecast")

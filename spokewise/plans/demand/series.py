@@ -9,6 +9,7 @@ from spokewise.functions.calendar import calendar_features, in_period, strictly_
 from spokewise.operators.distribution import box_stats, describe
 from spokewise.operators.frequency import stack
 from spokewise.operators.series import TIME, check_gapless, hourly_series
+from spokewise.sources.hourly_counts import IMPORTED_SERIES
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
@@ -44,6 +45,13 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series(read_table(spark, data_dir, "bike_trips"), "trip_id", "started_at")
 
 
+def city_hours(workspace: Workspace, data_dir: str, imported: bool) -> DataFrame:
+    """The series that was ``imported`` into the workspace, or else the one counted from the trips."""
+    if imported:
+        return workspace.read(IMPORTED_SERIES).select(TIME, "events")
+    return hourly_demand(workspace.spark, data_dir)
+
+
 def with_calendar(series: DataFrame) -> DataFrame:
     """Add the calendar features of each hour."""
     return series.withColumns(calendar_features(TIME))
@@ -60,19 +68,22 @@ def demand_hourly_series(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored
 
 
-def demand_calendar_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def demand_calendar_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imported: bool = False
+) -> DataFrame:
     """Build the modelling table: calendar features, both train and test splits and the sample week.
 
-    Writes ``processed/demand_features``.
+    Writes ``processed/demand_features``. With ``imported`` it takes the imported series in place of the trips.
     """
-    table = with_calendar(hourly_demand(spark, data_dir)).withColumns(
+    workspace = Workspace(spark, out_dir)
+    table = with_calendar(city_hours(workspace, data_dir, imported)).withColumns(
         {
             "first_split": JANUARY_SPLIT.part(),
             "second_split": DECEMBER_SPLIT.part(),
             "in_sample_week": strictly_between(TIME, *SAMPLE_WEEK),
         }
     )
-    return Workspace(spark, out_dir).write(table, "processed/demand_features")
+    return workspace.write(table, "processed/demand_features")
 
 
 def demand_box_by_hour_and_month(spark: SparkSession, data_dir: str) -> DataFrame:

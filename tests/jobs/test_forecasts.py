@@ -8,7 +8,6 @@ import pytest
 
 from spokewise import catalog
 from spokewise.plans import demand
-from spokewise.plans.demand.forecast import SERIES
 from spokewise.plans.demand.model import load_model, predict_demand
 from spokewise.sources.workspace import Workspace
 from tests.tables import assert_same_rows, sql_rows, write_tables
@@ -51,7 +50,7 @@ def test_january_is_forecast_much_better_than_by_the_mean(january, series):
 
 def test_the_saved_model_predicts_the_same_again(spark, january):
     out = Workspace(spark, january[1].root)
-    stored = out.read("processed/demand_forecast").dropna().selectExpr(f"0 AS {SERIES}", "fecha_hora", "prediction")
+    stored = out.read("processed/demand_forecast").dropna().select("fecha_hora", "prediction")
     assert_same_rows(predict_demand(stored, load_model(out, "models/demand")), stored)
 
 
@@ -67,10 +66,12 @@ def test_daily_errors_are_those_of_the_january_forecast(spark, sample_dir, janua
     assert_same_rows(worst, [(day, rmse(test.miss)) for day, _ in days[:10]])
 
 
-def test_the_hour_matters_most(spark, sample_dir):
-    ranked = demand.demand_forecast_importance(spark, sample_dir).toPandas().sort_values("rank_no")
+def test_the_hour_matters_most_to_the_saved_model(spark, sample_dir, january):
+    out = january[1]
+    ranked = demand.demand_forecast_importance(spark, sample_dir, out.root).toPandas().sort_values("rank_no")
     assert ranked.feature.iloc[0] == "hour" and ranked.rank_no.tolist() == [1, 2, 3, 4, 5, 6]
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
+    assert out.require("models/demand").number == 1
 
 
 def test_retraining_replaces_earlier_predictions(spark, sample_dir, january, series, tmp_path):
@@ -84,8 +85,11 @@ def test_retraining_replaces_earlier_predictions(spark, sample_dir, january, ser
     assert stored.columns == ["fecha_hora", "events", "split", "prediction"] and stored.count() == len(hours)
 
 
-def test_next_week_has_the_weekly_rhythm(spark, sample_dir, series):
-    week = demand.demand_forecast_next_week(spark, sample_dir).toPandas().sort_values("hours_ahead")
+def test_next_week_is_learned_from_every_hour_and_has_the_weekly_rhythm(spark, sample_dir, series, tmp_path):
+    week = demand.demand_forecast_next_week(spark, sample_dir, tmp_path).toPandas().sort_values("hours_ahead")
+    first_trees = Workspace(spark, tmp_path).read("models/demand_full_history").where("tree_no = 0").collect()
+    assert sum(tree.n_rows for tree in first_trees) == len(series) > 3 * max(tree.n_rows for tree in first_trees)
+    assert sum(tree.n_rows * tree.value[0] for tree in first_trees) == pytest.approx(series.sum())
     assert week.fecha_hora.tolist() == [series.index[-1] + timedelta(hours=ahead) for ahead in range(1, 169)]
     usual = series.groupby([series.index.dayofweek, series.index.hour]).mean()
     assert np.corrcoef(week.prediction, [usual[hour.dayofweek, hour.hour] for hour in week.fecha_hora])[0, 1] > 0.9
@@ -112,6 +116,8 @@ def test_regions_are_forecast_better_than_by_their_means(spark, sample_dir, tmp_
     assert np.array_equal(found.events, truth) and (found.prediction >= 0).all(axis=None)
     assert rmse((truth - found.prediction).stack()) < 0.8 * rmse((truth - counts[:"2023-12-31"].mean()).stack())
     assert_same_rows(Workspace(spark, tmp_path).read(report), (truth - found.prediction).apply(rmse).items())
+    if job is demand.region_demand_pooled_forecast:
+        assert 1 < load_model(Workspace(spark, tmp_path), "models/region_demand").pipeline.stages[-1].getNumTrees < 100
 
 
 def test_later_hours_never_influence_the_model(spark, tmp_path):
@@ -125,6 +131,13 @@ def test_later_hours_never_influence_the_model(spark, tmp_path):
     assert dict(forecasts[0].collect())[datetime(2024, 1, 3, 8)] == pytest.approx(5, abs=0.1)
 
 
+def test_a_saved_model_is_not_reused_for_other_hours(spark, tmp_path):
+    for per_peak in (2, 6):
+        data_dir = write_tables(tmp_path / "raw", bike_trips=commuter_trips(datetime(2023, 11, 20), 45, per_peak))
+        predictions = demand.demand_forecast(spark, data_dir, tmp_path / "out").select("fecha_hora", "prediction")
+        assert dict(predictions.collect())[datetime(2024, 1, 3, 8)] == pytest.approx(per_peak, abs=0.2)
+
+
 def test_without_training_hours_nothing_is_predicted(spark, tmp_path):
     trips = commuter_trips(datetime(2024, 1, 5), days=2, per_peak=1)
     data_dir = write_tables(tmp_path, bike_trips=trips, stations=[{"station_id": 1, "region_id": 7}])

@@ -39,14 +39,19 @@ def test_fitting_noise_stops_early():
     assert len(boost(FEATURES, noise, np.arange(300) < 100, Boosting(1_000, 5, 0.3, patience=20))) < 20
 
 
-@pytest.mark.parametrize(("max_rows", "kind"), [(10_000, boosting.SeriesTrees), (100, boosting.PooledTrees)])
-def test_both_learners_predict_unseen_rows(spark, monkeypatch, max_rows, kind):
-    monkeypatch.setattr(boosting, "MAX_SERIES_ROWS", max_rows)
+@pytest.mark.parametrize("rows_per_member", [10_000, 120, None], ids=["one member", "four members", "pooled"])
+def test_both_learners_predict_unseen_rows(spark, monkeypatch, rows_per_member):
+    monkeypatch.setattr(boosting, "SCORED_ROWS_PER_TASK", 10)
     rows = spark.range(1_000, numPartitions=2).selectExpr("id", "id % 2 AS g", "id % 5 AS x", "id % 7 AS idle")
     rows = rows.withColumn("y", F.when(F.col("x") > 2, 10 + 5 * F.col("g")).otherwise(0))
-    model = boosting.fit(rows.where("id < 900"), ["g"], ["idle", "x"], "y", F.col("id") < 90, Boosting(8, 2, 0.6, 8))
+    past, task = rows.where("id < 900"), ("y", F.col("id") < 90, Boosting(8, 2, 0.6, 8))
+    if rows_per_member:
+        dealing = {"lot": F.expr("id div 30"), "rows_per_member": rows_per_member}
+        model = boosting.fit_committees(past, ["g"], ["idle", "x"], *task, **dealing)
+    else:
+        model = boosting.fit_pooled(past, ["idle", "x", "g"], *task)
     scored = model.predict(rows.where("id >= 900").withColumn("prediction", F.lit(-1.0)))
-    assert isinstance(model, kind) and scored.columns == [*rows.columns, "prediction"]
+    assert scored.columns == [*rows.columns, "prediction"]
     assert scored.agg(F.max(F.abs(F.col("y") - F.col("prediction")))).first()[0] < 0.1
     shares = model.importances()
     assert sum(shares.values()) == pytest.approx(1) and shares["x"] > 0.8
@@ -54,6 +59,7 @@ def test_both_learners_predict_unseen_rows(spark, monkeypatch, max_rows, kind):
 
 def test_a_series_without_a_model_gets_no_prediction(spark):
     rows = spark.range(100).selectExpr("id % 2 AS g", "id AS x", "3 AS y")
-    model = boosting.fit(rows.where("g = 0"), ["g"], ["x"], "y", F.lit(True), Boosting(5, 2, 0.5, 5))
+    task = ["g"], ["x"], "y", F.lit(True), Boosting(5, 2, 0.5, 5)
+    model = boosting.fit_committees(rows.where("g = 0"), *task, lot=F.col("x"), rows_per_member=25)
     assert dict(model.predict(rows).select("g", "prediction").distinct().collect()) == {0: 3.0, 1: None}
     assert model.importances() == {"x": 0.0}
