@@ -58,6 +58,24 @@ def nearest(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np
     return np.minimum.reduceat(ids, starts), np.minimum.reduceat(gaps, starts)
 
 
+def build_segment_tree(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Straight segments, with a tree of their boxes."""
+    boxes = build_tree(np.arange(len(ids)), np.minimum(starts, ends), np.maximum(starts, ends), (starts + ends) / 2)
+    return boxes, ids, starts, ends - starts
+
+
+def nearest_segment(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
+    """In a tree of segments, the id of and distance to each point's nearest; ties go to the lowest id."""
+    boxes, ids, starts, steps = tree
+    firsts, found, _ = contenders(boxes, points, tie)
+    counts = np.diff(firsts, append=len(found))
+    offset, step = points.repeat(counts, axis=0) - starts[found], steps[found]
+    along = (offset * step).sum(axis=1) / np.maximum((step * step).sum(axis=1), np.finfo(float).tiny)
+    gaps = _length((offset - along.clip(0, 1)[:, None] * step).T)
+    least = np.minimum.reduceat(gaps, firsts)
+    return np.minimum.reduceat(np.where(gaps <= least.repeat(counts) + tie, ids[found], ids.max()), firsts), least
+
+
 def _first_guess(levels: list, axes: np.ndarray) -> np.ndarray:
     """The distance to the anchor reached by always taking the nearer child, which rules out most nodes early."""
     node = np.zeros(axes.shape[1], dtype=np.int64)

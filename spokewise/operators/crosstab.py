@@ -1,18 +1,22 @@
 """Cross-tabs with every combination present, in long and in wide form."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import as_column, or_zero
+from spokewise.functions.values import as_column, or_zero, quotient
 from spokewise.operators.ordering import with_rank
 from spokewise.runtime import collect_at_most, materialize, spread
 
-# Up to this many categories are listed in the plan. As for Spark's own pivot, a wide table can have no more.
+# Up to this many categories are listed in the plan. More are joined, shard by shard.
 MAX_LISTED_CATEGORIES = 10_000
 CATEGORIES_PER_SHARD = 1_000
 
+# Spark and most readers slow down badly on very wide tables, so the wide form comes in blocks of this many categories.
+CATEGORIES_PER_TABLE = 1_000
+
 
 class CrossTabs:
     """Several cross-tabs of one table from one scan.
@@ -49,18 +53,29 @@ class CrossTabs:
         row_names = {"row": row, "row_total": f"{row}_total", "row_rank": f"{row}_rank"}
         return self._fill(rows, "row_total", "row_rank").withColumnsRenamed(row_names | names)
 
-    def wide(self, tab: str, row_name: str) -> DataFrame:
-        """One cross-tab with a ``total`` and a column per category; a clashing name gets an underscore."""
-        if self._listed is None:
-            raise ValueError(f"a table cannot have over {MAX_LISTED_CATEGORIES} category columns; use the long form")
-        categories = self._listed[tab]
-        rows = self._cells.where(F.col("tab") == tab).groupBy("row")
-        gathered = rows.agg(
-            or_zero(F.sum("value")).alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("category", "value"))).alias("cells"),
-        )
-        table = gathered.select("row", "total", *(or_zero(F.col("cells")[category]) for category in categories))
-        return table.toDF(*_distinct_names([row_name, "total", *categories]))
+    def wide(self, tab: str, row_name: str) -> Iterator[DataFrame]:
+        """One cross-tab with a ``total`` and a column per category; a clashing name gets an underscore.
+
+        There is a table for every ``CATEGORIES_PER_TABLE`` categories in their order, and each has all the rows.
+        """
+        for categories in self._category_blocks(tab):
+            place = F.array_position(F.lit(categories).cast("array<string>"), F.col("category"))
+            cell = F.when(place > 0, F.struct(place, "value"))
+            rows = self._cells.where(F.col("tab") == tab).groupBy("row")
+            gathered = rows.agg(or_zero(F.sum("value")).alias("total"), F.collect_list(cell).alias("cells"))
+            columns = (f"coalesce(cells[{place}L], 0)" for place in range(1, len(categories) + 1))
+            table = gathered.withColumn("cells", F.map_from_entries("cells")).selectExpr("row", "total", *columns)
+            yield table.toDF(*_distinct_names([row_name, "total", *categories]))
+
+    def _category_blocks(self, tab: str) -> Iterator[list[str]]:
+        """The sorted categories of one cross-tab, fetched a table's worth at a time."""
+        if self._listed is not None and len(self._listed[tab]) <= CATEGORIES_PER_TABLE:
+            yield self._listed[tab]
+            return
+        ranked = materialize(with_rank(self._categories.where(F.col("tab") == tab), ["category"]))
+        block = quotient(F.col("rank_no") - 1, CATEGORIES_PER_TABLE)
+        for number in range(max(1, math.ceil(ranked.count() / CATEGORIES_PER_TABLE))):
+            yield sorted(row.category for row in ranked.where(block == number).collect())
 
     def _fill(self, rows: DataFrame, *keep: str) -> DataFrame:
         cells = self._with_categories(rows).join(self._cells, ["tab", "row", "category"], "left")

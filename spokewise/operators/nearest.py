@@ -1,18 +1,18 @@
-"""Exact nearest-neighbour join, with no limit on the distance.
+"""Exact nearest-neighbour join to points or to line segments, with no limit on the distance.
 
 Up to ``BROADCAST_BOXES`` distinct targets are broadcast as a search tree, and the probes are not shuffled
 at all. More targets are cut into compact tiles, of which only the bounding boxes are broadcast. Each
 probe is then sent to the few tiles that can hold its nearest target, and the best answer is kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import chord_to_km, unit_vector, z_order
+from spokewise.functions.geo import EARTH_RADIUS_KM, chord_to_km, unit_vector, z_order
 from spokewise.functions.values import quotient
 from spokewise.kernels import box_tree
 from spokewise.operators.joins import lookup
@@ -23,10 +23,14 @@ BROADCAST_BOXES = 1 << 18
 TARGETS_PER_TILE = 16_384
 PROBES_PER_TASK = 200_000
 
+# Edges are cut into pieces of at most this many degrees, whose chords stay within a millimetre of them.
+PIECE_DEGREES = 0.002
+
 # Distances this close differ only by rounding (about 10 nm on the globe), and count as a tie.
 TIE = 2e-15
 
 AXES = ["_x", "_y", "_z"]
+END_AXES = [f"end{axis}" for axis in AXES]
 ANSWER = "nearest_id long, nearest_distance double"
 
 
@@ -36,16 +40,39 @@ def with_nearest_on_globe(probes: DataFrame, targets: DataFrame, target_id: str)
     return found.withColumn("distance_km", chord_to_km("nearest_distance")).drop("nearest_distance")
 
 
+def with_nearest_line(probes: DataFrame, edges: DataFrame, line_id: str) -> DataFrame:
+    """Add the ``nearest_id`` of a line and the great-circle ``distance_m`` to its nearest point.
+
+    Each edge runs straight in degrees from (``x1``, ``y1``) to (``x2``, ``y2``).
+    """
+    east, north = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    n_pieces = F.greatest(F.ceil(F.hypot(east, north) / PIECE_DEGREES), F.lit(1))
+    pieces = edges.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
+    for prefix, share in (("", (F.col("piece") - 1) / n_pieces), ("end_", F.col("piece") / n_pieces)):
+        corner = {f"{prefix}lat": F.col("y1") + share * north, f"{prefix}lon": F.col("x1") + share * east}
+        pieces = pieces.withColumns(corner)
+    found = with_nearest(probes, pieces, line_id, unit_vector(), [z_order()], unit_vector("end_lat", "end_lon"))
+    half_chord = F.when(F.col("nearest_distance") > 2, 1.0).otherwise(F.col("nearest_distance") / 2)
+    return found.withColumn("distance_m", 2000 * EARTH_RADIUS_KM * F.asin(half_chord)).drop("nearest_distance")
+
+
 def with_nearest(
-    probes: DataFrame, targets: DataFrame, target_id: str, point: Sequence[Column], locality: Sequence[Column]
+    probes: DataFrame,
+    targets: DataFrame,
+    target_id: str,
+    point: Sequence[Column],
+    locality: Sequence[Column],
+    end: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``nearest_id`` and the straight-line ``nearest_distance``; both are null without targets.
 
     ``point`` gives three finite coordinates for a row of either table, and ``locality`` is a sort order
-    that keeps nearby targets together. Ties go to the lowest id.
+    that keeps nearby targets together. With ``end``, a target is the short segment from its point to there.
+    Ties go to the lowest id.
     """
     axes = dict(zip(AXES, point))
-    spots = targets.withColumns(axes).groupBy(*AXES)
+    corners = axes | dict(zip(END_AXES, end))
+    spots = targets.withColumns(corners).groupBy(*corners)
     lowest_id = F.min(target_id).cast("long").alias("_id")
     few = spots.agg(lowest_id).limit(BROADCAST_BOXES + 1).toArrow()
     if few.num_rows == 0:
@@ -62,11 +89,12 @@ def with_nearest(
 
 
 def _search_all(probes: DataFrame, targets: pa.Table, point: Sequence[Column]) -> Column:
-    tree = probes.sparkSession.sparkContext.broadcast(_point_tree(targets))
+    nearest, built = _search_tree(targets)
+    tree = probes.sparkSession.sparkContext.broadcast(built)
 
     @F.arrow_udf(ANSWER)
     def search(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        answer = box_tree.nearest(tree.value, np.column_stack([x, y, z]), TIE)
+        answer = nearest(tree.value, np.column_stack([x, y, z]), TIE)
         return pa.StructArray.from_arrays(answer, ["nearest_id", "nearest_distance"])
 
     return search(*point)
@@ -76,7 +104,7 @@ def _tiles(spots: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the ordered targets into equal tiles, larger ones if there would be too many to broadcast."""
     tile_size = max(TARGETS_PER_TILE, 1 + spots.count() // BROADCAST_BOXES)
     tile = quotient(F.col("rank_no") - 1, tile_size).alias("_tile")
-    return materialize(with_rank(spots, order).select(tile, "_id", *AXES))
+    return materialize(with_rank(spots, order).select(tile, *spots.drop(*order).columns))
 
 
 def _search_tiles(probes: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -89,10 +117,11 @@ def _search_tiles(probes: DataFrame, tiles: DataFrame) -> DataFrame:
     own_copy = F.pmod(F.xxhash64(*AXES), "_copies").alias("_copy")
     every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy")
     asking = visits.join(copies, "_tile").select("_tile", own_copy, *AXES)
-    holding = tiles.join(copies, "_tile").select("_tile", every_copy, "_id", *AXES)
+    holding = tiles.join(copies, "_tile").select("_tile", every_copy, *tiles.drop("_tile").columns)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        ids, distances = box_tree.nearest(_point_tree(held), _points(asked), TIE)
+        nearest, tree = _search_tree(held)
+        ids, distances = nearest(tree, _points(asked), TIE)
         return pa.table({**{axis: asked[axis] for axis in AXES}, "nearest_id": ids, "nearest_distance": distances})
 
     paired = asking.groupBy("_tile", "_copy").cogroup(holding.groupBy("_tile", "_copy"))
@@ -111,9 +140,10 @@ def _best_offers(offers: DataFrame) -> DataFrame:
 
 def _possible_tiles(tiles: DataFrame) -> Column:
     """For a probe, the tiles whose box is no farther away than some known target."""
+    ends = dict(zip(AXES, END_AXES if END_AXES[0] in tiles.columns else AXES))
     boxes = tiles.groupBy("_tile").agg(
-        *(F.min(axis).alias(f"low{axis}") for axis in AXES),
-        *(F.max(axis).alias(f"high{axis}") for axis in AXES),
+        *(F.min(F.least(axis, end)).alias(f"low{axis}") for axis, end in ends.items()),
+        *(F.max(F.greatest(axis, end)).alias(f"high{axis}") for axis, end in ends.items()),
         *(F.min_by(axis, "_id").alias(axis) for axis in AXES),
     )
     boxes = boxes.toArrow()
@@ -132,6 +162,9 @@ def _points(table: pa.Table, prefix: str = "") -> np.ndarray:
     return np.column_stack([table[prefix + axis].to_numpy() for axis in AXES])
 
 
-def _point_tree(targets: pa.Table) -> tuple:
-    points = _points(targets)
-    return box_tree.build_tree(targets["_id"].to_numpy(), points, points, points)
+def _search_tree(targets: pa.Table) -> tuple[Callable, tuple]:
+    """The function that finds the nearest of these points or segments, and the tree that it searches."""
+    ids, points = targets["_id"].to_numpy(), _points(targets)
+    if END_AXES[0] in targets.column_names:
+        return box_tree.nearest_segment, box_tree.build_segment_tree(ids, points, _points(targets, "end"))
+    return box_tree.nearest, box_tree.build_tree(ids, points, points, points)

@@ -1,15 +1,14 @@
 """How the bikeway network is spread over the boroughs."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import finite_or_null, is_finite, or_zero, percent
+from spokewise.functions.values import finite_or_null, is_finite, or_zero
 from spokewise.operators.crosstab import CrossTabs
 from spokewise.operators.frequency import count_by
 from spokewise.operators.ordering import with_rank, with_running_sums
 from spokewise.operators.polygons import with_centroid
+from spokewise.runtime import in_parallel
 from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
@@ -22,12 +21,12 @@ def bikeways_borough_report(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     bikeways = read_table(spark, data_dir, "bikeways")
     tabs = CrossTabs(bikeways, {column: ("alcaldia", column) for column in ("estado", "tipo_ic")})
-    Workspace(spark, out_dir).write_all(
-        {
-            "processed/bikeways_by_status": tabs.wide("estado", "borough"),
-            "processed/bikeways_by_kind": tabs.wide("tipo_ic", "borough"),
-            "processed/bikeway_kinds": count_by(bikeways, ["tipo_ic"], "segments"),
-        }
+    workspace = Workspace(spark, out_dir)
+    in_parallel(
+        spark,
+        lambda: workspace.write_blocks(tabs.wide("estado", "borough"), "processed/bikeways_by_status"),
+        lambda: workspace.write_blocks(tabs.wide("tipo_ic", "borough"), "processed/bikeways_by_kind"),
+        lambda: workspace.write(count_by(bikeways, ["tipo_ic"], "segments"), "processed/bikeway_kinds"),
     )
     return tabs.ranked(tab="breakdown", row="borough", value="segments")
 
@@ -39,7 +38,7 @@ def bikeways_length_matrix(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     bikeways = read_table(spark, data_dir, "bikeways")
     tabs = CrossTabs(bikeways, {"km": ("alcaldia", "tipo_ic")}, finite_or_null("long_km"))
-    Workspace(spark, out_dir).write(tabs.wide("km", "borough"), "processed/bikeway_km_matrix")
+    Workspace(spark, out_dir).write_blocks(tabs.wide("km", "borough"), "processed/bikeway_km_matrix")
     return tabs.long(row="borough", category="kind", value="total_km").drop("tab")
 
 
@@ -62,37 +61,6 @@ def bikeways_borough_map(spark: SparkSession, data_dir: str, out_dir: str | None
     return Workspace(spark, out_dir).write(layer, "processed/bikeways_borough_map").drop("geometry_json")
 
 
-def bikeways_coverage_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reach_km: float = 0.5
-) -> DataFrame:
-    """Estimate, per borough and service status, how much of the borough lies within 500 m of a bikeway.
-
-    The inventory has lengths but no geometry. A segment's corridor is therefore taken as a strip with
-    half a disc at each end, and overlaps stay in, so ``max_served_pct`` is an upper bound on what the borough's
-    own segments serve. It is null for a name without a polygon. Segments without a usable length are counted
-    as ``unmeasured``. Writes the corridors to ``interim/bikeway_coverage``.
-    """
-    corridors = read_table(spark, data_dir, "bikeways").select(
-        "id_tramo",
-        F.col("alcaldia").alias("borough"),
-        F.col("estado").alias("status"),
-        _usable_length().alias("length_km"),
-        (2 * reach_km * _usable_length() + math.pi * reach_km**2).alias("corridor_km2"),
-    )
-    stored = Workspace(spark, out_dir).write(corridors, "interim/bikeway_coverage")
-    served = stored.groupBy("borough", "status").agg(
-        F.count("*").alias("segments"),
-        F.count_if(F.col("length_km").isNull()).alias("unmeasured"),
-        or_zero(F.sum("length_km")).alias("bikeway_km"),
-        or_zero(F.sum("corridor_km2")).alias("corridor_km2"),
-    )
-    sizes = with_centroid(read_table(spark, data_dir, "boroughs"), "nomgeo").select(
-        F.col("nomgeo").alias("borough"), F.col("area_km2").alias("borough_km2")
-    )
-    share = percent(F.least("corridor_km2", "borough_km2"), "borough_km2")
-    return served.join(sizes, "borough", "left").withColumn("max_served_pct", share)
-
-
 def bikeways_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each borough's network grew: what opened in a year, and the length reached by its end."""
     segments = read_table(spark, data_dir, "bikeways").withColumnsRenamed({"alcaldia": "borough", "a_habilita": "year"})

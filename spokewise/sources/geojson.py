@@ -1,4 +1,4 @@
-"""Reading GeoJSON polygons as nested arrays, and shaping points as GeoJSON features."""
+"""Reading GeoJSON polygons and lines as nested arrays, and shaping points as GeoJSON features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.text import whole_json
 from spokewise.functions.values import ColumnOrName, as_column, is_finite
 
-RINGS = "array<array<array<double>>>"
+POSITIONS = "array<array<double>>"
+RINGS = f"array<{POSITIONS}>"
 
 
 def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
@@ -30,14 +31,32 @@ def point_features(points: DataFrame) -> DataFrame:
 
 def polygons_of(geometry_json: ColumnOrName) -> Column:
     """A Polygon or MultiPolygon as a list of polygons, each a list of rings of [lon, lat]."""
-    text = as_column(geometry_json)
-    kind = F.get_json_object(whole_json(text), "$.type")
-    single = F.from_json(text, f"coordinates {RINGS}")["coordinates"]
-    several = F.from_json(text, f"coordinates array<{RINGS}>")["coordinates"]
-    return F.when(kind == "Polygon", F.array(single)).when(kind == "MultiPolygon", several)
+    return _parts_of(geometry_json, "Polygon", RINGS)
+
+
+def lines_of(geometry_json: ColumnOrName) -> Column:
+    """A LineString or MultiLineString as a list of lines, each a list of [lon, lat]; null for anything else."""
+    return _parts_of(geometry_json, "LineString", POSITIONS)
+
+
+def line_edges(lines: DataFrame) -> DataFrame:
+    """In place of ``parts``, as :func:`lines_of` gives them, each edge from (``x1``, ``y1``) to (``x2``, ``y2``)."""
+    parts = lines.withColumn("start", F.explode("parts")).withColumn("end", F.slice("start", 2, F.size("start")))
+    others = lines.drop("parts").columns
+    edges = parts.select(*others, F.inline(F.arrays_zip("start", "end"))).where(F.col("end").isNotNull())
+    corners = {"x1": F.get("start", 0), "y1": F.get("start", 1), "x2": F.get("end", 0), "y2": F.get("end", 1)}
+    return edges.withColumns(corners).drop("start", "end")
 
 
 def is_readable(polygons: ColumnOrName) -> Column:
     """True if every vertex of every ring has two finite coordinates."""
     vertices = F.flatten(F.flatten(as_column(polygons)))
     return F.forall(vertices, lambda vertex: is_finite(F.get(vertex, 0)) & is_finite(F.get(vertex, 1)))
+
+
+def _parts_of(geometry_json: ColumnOrName, kind: str, part_type: str) -> Column:
+    text = as_column(geometry_json)
+    stated = F.get_json_object(whole_json(text), "$.type")
+    single = F.from_json(text, f"coordinates {part_type}")["coordinates"]
+    several = F.from_json(text, f"coordinates array<{part_type}>")["coordinates"]
+    return F.when(stated == kind, F.array(single)).when(stated == f"Multi{kind}", several)

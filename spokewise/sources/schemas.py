@@ -6,6 +6,10 @@ SCHEMAS = {
         started_at timestamp_ntz, ended_at timestamp_ntz, uploaded_at timestamp_ntz,
         rider_gender string, rider_age double
     """,
+    "bike_trips_old": """
+        trip_id bigint, bike_id bigint, origin_id bigint, dest_id bigint,
+        started_at timestamp_ntz, ended_at timestamp_ntz
+    """,
     "stations": """
         station_id bigint, short_name string, station_name string, region_id bigint,
         lat double, lon double, capacity int, rental_methods array<string>
@@ -43,6 +47,7 @@ SCHEMAS = {
         vialidad string, tipo_via string, estado string, instancia string,
         a_habilita int, a_licita int, a_corte int, long_km double
     """,
+    "bikeway_lines": "id_tramo bigint, geometry_json string",
     "boroughs": "nomgeo string, cvegeo int, geometry_json string",
     "code_labels": "field_name string, code string, label_text string",
 }

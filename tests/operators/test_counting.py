@@ -33,7 +33,7 @@ def test_folding_keeps_the_total_and_always_has_its_category(spark):
 
 def test_wide_cross_tabs_keep_categories_apart_that_differ_in_case(spark):
     records = frame(spark, "r string, c string", [("p", "a"), ("p", "A"), ("p", "A"), ("q", "total"), (None, "z")])
-    wide = crosstab.CrossTabs(records, {"tab": ("r", "c")}).wide("tab", "place")
+    (wide,) = crosstab.CrossTabs(records, {"tab": ("r", "c")}).wide("tab", "place")
     assert wide.columns == ["place", "total", "A", "a_", "total_"]
     assert_same_rows(wide, [("p", 3, 2, 1, 0), ("q", 1, 0, 0, 1)])
 
@@ -44,8 +44,11 @@ def test_too_many_categories_to_list_still_give_every_cell(spark, monkeypatch):
     records = spark.range(20).selectExpr("string(id % 3) AS r", "string(id) AS c")
     tabs = crosstab.CrossTabs(records, {"tab": ("r", "c")})
     assert_same_rows(tabs.long(), [("tab", str(r), str(c), int(c % 3 == r)) for r in range(3) for c in range(20)])
-    with pytest.raises(ValueError, match="long form"):
-        tabs.wide("tab", "r")
+    monkeypatch.setattr(crosstab, "CATEGORIES_PER_TABLE", 8)
+    blocks = list(tabs.wide("tab", "r"))
+    assert [len(block.columns) - 2 for block in blocks] == [8, 8, 4]
+    cells = [("tab", row.r, c, row[c]) for block in blocks for row in block.collect() for c in block.columns[2:]]
+    assert_same_rows(cells, tabs.long())
 
 
 def test_targets_are_numbered_by_first_appearance(spark, many_partitions):
