@@ -39,14 +39,12 @@ def cluster_count(n_points: Column, points_per_cluster: int) -> Column:
     return F.greatest(quotient(n_points, points_per_cluster), F.lit(1))
 
 
-def cluster_points(
-    points: DataFrame, points_per_cluster: int, seed: int, by: Sequence[str] = (), tolerance: float = 0.0
-) -> DataFrame:
+def cluster_points(points: DataFrame, points_per_cluster: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``k``, ``cluster`` (from 0), ``centroid_lat`` and ``centroid_lon``, one model per ``by`` group.
 
     ``k`` is :func:`cluster_count`, but at most the group's number of distinct positions. No cluster is
-    empty, each centroid is its members' mean, and at most the share ``tolerance`` of a group's points is
-    nearer to another centroid. The result depends on neither row order nor other groups.
+    empty, each centroid is its members' mean, and no point is nearer to another centroid, however
+    many there are. The result depends on neither row order nor other groups.
     """
     if points_per_cluster > SPOTS_PER_TILE // 4:
         raise ValueError("clusters this large do not fit into tiles; use MLlib's KMeans for few large clusters")
@@ -57,7 +55,7 @@ def cluster_points(
     settled = clustered.where(F.col("_tiles") == 1).select(*columns)
     with_seams = clustered.where(F.col("_tiles") > 1)
     if not with_seams.isEmpty():
-        settled = settled.union(_mend_seams(with_seams, by, tolerance).select(*columns))
+        settled = settled.union(_mend_seams(with_seams, by).select(*columns))
     return lookup(points, settled, [*by, "lat", "lon"], "inner").select(*points.columns, *CLUSTER_COLUMNS)
 
 
@@ -137,21 +135,18 @@ def _cluster_tiles(tiled: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     return spread(tiled, *by, "_tile").groupBy(*by, "_tile").applyInArrow(cluster, schema)
 
 
-def _mend_seams(spots: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
-    """Run Lloyd passes across tiles until few enough points of each group would change cluster.
+def _mend_seams(spots: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Run Lloyd passes across tiles until no point would change cluster.
 
     Every pass lowers the squared error, so the loop ends.
     """
     spots = _with_planes(spots.select(*by, "lat", "lon", "_weight", *CLUSTER_COLUMNS), by)
-    misplaced = F.sum(F.col("_weight") * _wants_to_move().cast("int")) / F.sum("_weight")
     while True:
         compared = materialize(_with_gain(spots))
-        open_planes = compared.groupBy("_plane").agg((misplaced > tolerance).alias("_open")).where("_open")
-        open_planes = materialize(open_planes)
-        if open_planes.isEmpty():
+        if compared.where(_wants_to_move()).isEmpty():
             return spots
         logger.info("some points are nearer to a centroid of another tile; running a further pass")
-        spots = materialize(_move_spots(lookup(compared, open_planes, ["_plane"])).select(*spots.columns))
+        spots = materialize(_move_spots(compared).select(*spots.columns))
 
 
 def _with_planes(spots: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -171,10 +166,10 @@ def _with_gain(spots: DataFrame) -> DataFrame:
 
 
 def _move_spots(compared: DataFrame) -> DataFrame:
-    """One Lloyd pass in the open planes. The member with the least to gain stays, so no cluster runs empty."""
+    """One Lloyd pass. The member with the least to gain stays, so no cluster runs empty."""
     members = Window.partitionBy("_plane", "cluster")
     may_leave = F.row_number().over(members.orderBy("_gain", "lat", "lon")) > 1
-    leaves = F.col("_open") & may_leave & _wants_to_move()
+    leaves = may_leave & _wants_to_move()
     moved = compared.withColumn("cluster", F.when(leaves, F.col("nearest_id")).otherwise(F.col("cluster")))
     return moved.withColumns({f"centroid_{axis}": _exact_mean(axis, members) for axis in ("lat", "lon")})
 

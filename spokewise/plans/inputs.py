@@ -31,6 +31,15 @@ def station_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.union(new).toDF("system_name", "site_id", "lat", "lon").where(has_position())
 
 
+def system_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of distinct ``trips`` per ``system_name``, ``origin_id`` and ``dest_id``, null ids included."""
+    old, new = (
+        read_table(spark, data_dir, table).select(F.lit(system).alias("system_name"), "trip_id", "origin_id", "dest_id")
+        for system, table in (("old", "bike_trips_old"), ("new", "bike_trips"))
+    )
+    return old.union(new).groupBy("system_name", "origin_id", "dest_id").agg(F.count_distinct("trip_id").alias("trips"))
+
+
 def placed_accidents(accidents: DataFrame) -> DataFrame:
     """The accident rows that have a usable position, with it as ``lat`` and ``lon``."""
     return accidents.withColumnsRenamed({"coordena_1": "lat", "coordenada": "lon"}).where(has_position())

@@ -2,6 +2,7 @@
 
 from spokewise.plans.stations.clusters import (
     station_cluster_neighbours,
+    station_cluster_use,
     station_clusters,
     station_clusters_by_region,
     station_systems_comparison,
@@ -13,7 +14,7 @@ from spokewise.plans.stations.flows import (
     station_flows_monthly_merge,
     station_yearly_flows,
 )
-from spokewise.plans.stations.maps import station_demand_heat_map, station_marker_grid
+from spokewise.plans.stations.maps import station_demand_heat_map, station_marker_grid, station_systems_use_map
 from spokewise.plans.stations.proximity import (
     station_accident_exposure,
     station_neighbour_histogram,
@@ -26,6 +27,7 @@ from spokewise.plans.stations.proximity import (
 __all__ = [
     "station_accident_exposure",
     "station_cluster_neighbours",
+    "station_cluster_use",
     "station_clusters",
     "station_clusters_by_region",
     "station_daily_imbalance",
@@ -41,6 +43,7 @@ __all__ = [
     "station_radius_pairs",
     "station_register_upsert",
     "station_systems_comparison",
+    "station_systems_use_map",
     "station_walk_groups",
     "station_yearly_flows",
 ]

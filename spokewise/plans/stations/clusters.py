@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.geo import distance_km
@@ -10,18 +10,16 @@ from spokewise.functions.recode import pick
 from spokewise.functions.values import or_zero
 from spokewise.operators.anova import one_way_anova
 from spokewise.operators.distribution import box_stats, describe
-from spokewise.operators.joins import lookup
+from spokewise.operators.frequency import stack
+from spokewise.operators.joins import lookup, lookup_roles
 from spokewise.operators.kmeans import cluster_count, cluster_points
-from spokewise.plans.inputs import placed_stations, station_systems
+from spokewise.plans.inputs import placed_stations, station_systems, system_routes
 from spokewise.runtime import constant_rows, in_parallel, materialize
 from spokewise.sources.workspace import Workspace
 
 STATIONS_PER_CLUSTER = 5
 SEED = 42
 
-# A whole network counts as settled once no more than this share of stations would change cluster.
-NETWORK_TOLERANCE = 0.01
-
 # CSS colours for the markers, used in turn.
 CLUSTER_COLOURS = "red blue green orange purple teal brown magenta olive navy gold crimson gray lime cyan".split()
 
@@ -35,9 +33,8 @@ def station_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = N
     distances to ``reports/centroid_distance``.
     """
     workspace = Workspace(spark, out_dir)
-    colour = pick(CLUSTER_COLOURS, F.col("cluster") % len(CLUSTER_COLOURS))
     assigned = _cluster(placed_stations(spark, data_dir)).select(
-        "station_id", "lat", "lon", "cluster", *CENTROID, "centroid_km", colour.alias("colour")
+        "station_id", "lat", "lon", "cluster", *CENTROID, "centroid_km", _colour()
     )
     stored = workspace.write(assigned, "processed/station_clusters")
     centroids = stored.groupBy("cluster", *CENTROID, "colour").agg(F.count("*").alias("stations"))
@@ -50,7 +47,7 @@ def station_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def station_clusters_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster every service region on its own, until no station would change cluster."""
     stations = placed_stations(spark, data_dir).where(F.col("region_id").isNotNull())
-    return _cluster(stations, by=["region_id"], tolerance=0.0).select(
+    return _cluster(stations, by=["region_id"]).select(
         "station_id", "region_id", F.col("k").cast("int"), F.col("cluster").cast("int"), *CENTROID, "centroid_km"
     )
 
@@ -94,6 +91,34 @@ def station_systems_comparison(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
-def _cluster(stations: DataFrame, by: Sequence[str] = (), tolerance: float = NETWORK_TOLERANCE) -> DataFrame:
-    clustered = cluster_points(stations, STATIONS_PER_CLUSTER, SEED, by, tolerance)
+def station_cluster_use(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Map the clusters of the old and the new system, with the trips that leave, reach or stay in each.
+
+    Writes ``processed/system_cluster_stations`` and ``processed/system_cluster_centroids``, in folders by system.
+    """
+    workspace = Workspace(spark, out_dir)
+    key = ["system_name", "cluster"]
+    clustered = _cluster(station_systems(spark, data_dir), by=["system_name"]).drop("k").select("*", _colour())
+    sites = workspace.write(clustered, "processed/system_cluster_stations", partition_by=["system_name"])
+    clusters = sites.groupBy(*key, *CENTROID, "colour").agg(F.sort_array(F.collect_list("site_id")).alias("members"))
+    clusters = workspace.write(clusters, "processed/system_cluster_centroids", partition_by=["system_name"])
+
+    homes = sites.select("system_name", "site_id", "cluster")
+    roles = [(homes.toDF("system_name", end, f"{end}_home"), ["system_name", end]) for end in ("origin_id", "dest_id")]
+    routes = lookup_roles(materialize(system_routes(spark, data_dir)), roles)
+    start, end = F.col("origin_id_home"), F.col("dest_id_home")
+    uses = {"origin": start, "destination": end, "internal_trips": F.when(start == end, start)}
+    by_use = routes.select("system_name", "trips", stack(uses, "use", "cluster")).groupBy(*key)
+    totals = by_use.agg(*(F.sum(F.when(F.col("use") == use, F.col("trips"))).alias(use) for use in uses))
+    return clusters.join(totals, key, "left").select(
+        *key, "members", *CENTROID, "colour", *(or_zero(use).alias(use) for use in uses)
+    )
+
+
+def _colour() -> Column:
+    return pick(CLUSTER_COLOURS, F.col("cluster") % len(CLUSTER_COLOURS)).alias("colour")
+
+
+def _cluster(stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    clustered = cluster_points(stations, STATIONS_PER_CLUSTER, SEED, by)
     return clustered.withColumn("centroid_km", distance_km("lat", "lon", *CENTROID))

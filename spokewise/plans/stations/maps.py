@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import or_zero, rate
+from spokewise.functions.geo import has_position
+from spokewise.functions.values import or_zero, percent, rate
 from spokewise.operators.grid import HEAT_CELLS_PER_DEGREE, grid_layer
-from spokewise.plans.inputs import placed_stations, station_events, station_systems
-from spokewise.runtime import materialize
+from spokewise.plans.inputs import FLOW_COLUMNS, events_per_station, placed_stations, station_events, station_systems
+from spokewise.runtime import in_parallel, materialize
+from spokewise.sources.imports import read_csv_columns
+from spokewise.sources.tables import read_table
 from spokewise.sources.workspace import Workspace
 
 MARKER_ZOOM_LEVELS = [16, 64, 256, 1024]
 
+# Each system's trips, its stations, and their id, latitude and longitude columns.
+SYSTEM_SOURCES = {
+    "old": ("bike_trips_old", "stations_old", "old_id", "latitud", "longitud"),
+    "new": ("bike_trips", "stations", "station_id", "lat", "lon"),
+}
+FLOW_FILE_COLUMNS = dict.fromkeys(FLOW_COLUMNS, "bigint") | {"lat": "double", "lon": "double"}
+
 
 def station_demand_heat_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum departures and arrivals over cells of about 400 m; ``intensity`` is 1 in the busiest cell.
@@ -38,3 +48,50 @@ def station_demand_heat_map(spark: SparkSession, data_dir: str, out_dir: str | N
 def station_marker_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the markers of the old and the new system into counted groups at four zoom levels."""
     return grid_layer(station_systems(spark, data_dir), MARKER_ZOOM_LEVELS, by=["system_name"])
+
+
+def station_systems_use_map(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, old_flows: str = "", new_flows: str = ""
+) -> DataFrame:
+    """Set the heat maps of the old and the new system side by side: stations, events and share of events per cell.
+
+    A map is built from a CSV file of station flows alone. Unless ``old_flows`` or ``new_flows`` names a delivered one,
+    the trips are rolled up into ``processed/<system>_station_flows_csv``, and their ends at unlisted stations go to
+    ``reports/<system>_unlisted_stations``. Also writes ``processed/<system>_heat_map``,
+    ``reports/<system>_map_centre`` and ``processed/systems_use_map``.
+    """
+    workspace = Workspace(spark, out_dir)
+
+    def heat_map(system: str, flow_file: str) -> DataFrame:
+        flows = read_csv_columns(spark, flow_file or _write_flows(workspace, data_dir, system), FLOW_FILE_COLUMNS)
+        return _write_heat_map(workspace, flows.where(has_position()), system)
+
+    old, new = in_parallel(spark, lambda: heat_map("old", old_flows), lambda: heat_map("new", new_flows))
+    cells = old.join(new, ["cell_x", "cell_y"], "full").fillna(0)
+    shares = [
+        percent(f"{system}_events", layer.agg(F.sum(f"{system}_events")).scalar()).alias(f"{system}_pct")
+        for system, layer in (("old", old), ("new", new))
+    ]
+    compared = cells.select("cell_x", "cell_y", "old_stations", "new_stations", "old_events", "new_events", *shares)
+    return workspace.write(compared, "processed/systems_use_map")
+
+
+def _write_flows(workspace: Workspace, data_dir: str, system: str) -> str:
+    """Roll one system's trips up into a flow file with a line for each of its stations, and return its folder."""
+    trips, stations, *columns = SYSTEM_SOURCES[system]
+    sites = read_table(workspace.spark, data_dir, stations).select(*columns).toDF("station_id", "lat", "lon")
+    routes = read_table(workspace.spark, data_dir, trips).select("trip_id", "origin_id", "dest_id").distinct()
+    events = materialize(events_per_station(routes))
+    workspace.write(events.join(sites, "station_id", "left_anti"), f"reports/{system}_unlisted_stations")
+    flows = sites.join(events, "station_id", "left").fillna(0, FLOW_COLUMNS).select("station_id", *FLOW_FILE_COLUMNS)
+    name = f"processed/{system}_station_flows_csv"
+    workspace.write(flows, name, file_format="csv")
+    return workspace.require(name).path
+
+
+def _write_heat_map(workspace: Workspace, flows: DataFrame, system: str) -> DataFrame:
+    events = or_zero(F.sum("global_events")).alias(f"{system}_events")
+    cells = grid_layer(flows, [HEAT_CELLS_PER_DEGREE], measures=[events]).drop("cells_per_degree")
+    centre = flows.agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    layer, _ = workspace.write_all({f"processed/{system}_heat_map": cells, f"reports/{system}_map_centre": centre})
+    return layer.select("cell_x", "cell_y", F.col("markers").alias(f"{system}_stations"), f"{system}_events")

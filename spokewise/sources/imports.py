@@ -1,5 +1,7 @@
 """Turning files as their publishers deliver them into raw Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,16 @@ def read_csv_table(spark: SparkSession, path: str, table: str, **options: str) -
     Types are declared, not inferred, so that a code such as ``064`` keeps its zero. A value that does not
     fit its column fails the read. ``options`` go to Spark's CSV reader, for instance ``encoding``.
     """
+    return read_csv_columns(spark, path, column_types(table), **options)
+
+
+def read_csv_columns(spark: SparkSession, path: str, declared: Mapping[str, str], **options: str) -> DataFrame:
+    """Like :func:`read_csv_table`, for any lower-case column names and their types."""
     dialect = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST", **options}
     texts = spark.read.options(**dialect).csv(str(path))
-    declared = column_types(table)
     headers = {name.lower(): name for name in texts.columns}
     if absent := [name for name in declared if name not in headers]:
-        raise SchemaMismatchError(f"{table}: the header lacks {', '.join(absent)}")
+        raise SchemaMismatchError(f"{path}: the header lacks {', '.join(absent)}")
     return texts.select(*(_parse(as_column(headers[name]), kind).alias(name) for name, kind in declared.items()))
 
 

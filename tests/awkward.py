@@ -16,6 +16,7 @@ def tables() -> dict[str, list[dict]]:
         stations,
         stations_old,
         bike_trips,
+        bike_trips_old,
         station_feed,
         cyclist_accidents,
         road_incidents,
@@ -96,6 +97,10 @@ def bike_trips() -> list[dict]:
     return sorted(trips, key=lambda trip: trip["uploaded_at"])
 
 
+def bike_trips_old() -> list[dict]:
+    return bike_trips()[::2]
+
+
 def station_feed() -> list[dict]:
     def entry(station_id: str | None, **fields: object) -> dict:
         given = {"station_id": station_id, "name": "Station 1", "short_name": "064", "lat": 19.5, "lon": -99.5}

@@ -42,8 +42,8 @@ def components(edges: list[tuple[int, int]]) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def assert_is_kmeans(rows: list, k: int, settled_share: float) -> None:
-    """The rows form ``k`` clusters around their means, and that share of them is nearest to its own."""
+def assert_is_kmeans(rows: list, k: int) -> None:
+    """The rows form ``k`` clusters around their means, and each is nearest to its own."""
     points = np.array([(row.lat, row.lon) for row in rows])
     own = np.array([(row.centroid_lat, row.centroid_lon) for row in rows])
     labels = np.array([row.cluster for row in rows])
@@ -51,4 +51,4 @@ def assert_is_kmeans(rows: list, k: int, settled_share: float) -> None:
     means = np.array([points[labels == label].mean(axis=0) for label in range(k)])
     np.testing.assert_allclose(own, means[labels], rtol=0, atol=1e-9)
     least = np.linalg.norm(points[:, None] - means, axis=2).min(axis=1)
-    assert np.mean(np.linalg.norm(points - own, axis=1) <= least + 1e-9) >= settled_share
+    assert (np.linalg.norm(points - own, axis=1) <= least + 1e-9).all()

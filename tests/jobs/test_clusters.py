@@ -24,7 +24,7 @@ def test_one_cluster_per_five_stations(spark, data_dir, tmp_path):
     rows = stations.station_clusters(spark, data_dir, tmp_path).collect()
     out = Workspace(spark, tmp_path)
     assert_same_rows([(row.station_id,) for row in rows], sql_rows(data_dir, PLACED))
-    assert_is_kmeans(rows, len(rows) // 5, settled_share=0.99)
+    assert_is_kmeans(rows, len(rows) // 5)
     distances = [round(great_circle_km((row.lat, row.lon), (row.centroid_lat, row.centroid_lon)), 2) for row in rows]
     assert [row.centroid_km for row in rows] == distances
     assert len({(row.cluster, row.colour) for row in rows}) == len(rows) // 5
@@ -40,7 +40,7 @@ def test_each_region_is_clustered_to_the_end(spark, data_dir):
     for region in {row.region_id for row in rows}:
         members = [row for row in rows if row.region_id == region]
         assert {row.k for row in members} == {max(len(members) // 5, 1)}
-        assert_is_kmeans(members, members[0].k, settled_share=1)
+        assert_is_kmeans(members, members[0].k)
 
 
 def test_a_name_counts_the_other_names_in_its_lowest_cluster(spark, data_dir, tmp_path):
@@ -64,7 +64,7 @@ def test_the_comparison_follows_from_the_stored_distances(spark, data_dir, tmp_p
     expected = []
     for name, xs in km.items():
         k, quartiles = max(len(xs) // 5, 1), np.quantile(xs, [0.25, 0.5, 0.75])
-        assert_is_kmeans([row for row in stored if row.system_name == name], k, settled_share=0.99)
+        assert_is_kmeans([row for row in stored if row.system_name == name], k)
         test = f_value, f_upper_tail(f_value, 1, len(stored) - 2)
         expected.append((name, len(xs), k, xs.mean(), xs.std(ddof=1), *quartiles, *test))
     assert_same_rows(summary, expected)
@@ -75,3 +75,22 @@ def test_an_empty_system_keeps_its_row_and_makes_the_test_null(spark, tmp_path):
     data_dir = write_tables(tmp_path, stations=awkward.stations()[:1])
     expected = [("old", 0, 1, *[None] * 7), ("new", 1, 1, 0.0, None, 0.0, 0.0, 0.0, None, None)]
     assert_same_rows(stations.station_systems_comparison(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("n_stations", [2_048, 2_049, 10_000])
+def test_networks_of_any_size_are_clustered_to_the_end(spark, tmp_path, n_stations):
+    positions = np.random.default_rng(0).random((n_stations, 2)) + (19, -99)
+    register = [{"station_id": n, "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(positions)]
+    rows = stations.station_clusters(spark, write_tables(tmp_path, stations=register)).collect()
+    assert_is_kmeans(rows, n_stations // 5)
+
+
+def test_trips_leave_reach_and_stay_in_the_clusters_of_their_own_system(spark, tmp_path):
+    register = [{"station_id": n, "lat": 19.0 + n // 5 + n / 1000, "lon": -99.0} for n in range(10)]
+    routes = [(0, 1), (0, 7), (7, None), (99, 7), (3, 3)]
+    trips = [{"trip_id": n, "origin_id": origin, "dest_id": dest} for n, (origin, dest) in enumerate(routes)]
+    former = [{"old_id": 7, "latitud": 1.0, "longitud": 2.0}, {"old_id": 0, "latitud": 1.0, "longitud": 0.0}]
+    data_dir = write_tables(tmp_path, stations=register, bike_trips=trips * 2, stations_old=former, bike_trips_old=trips)
+    found = stations.station_cluster_use(spark, data_dir).drop("cluster", "colour")
+    new = [("new", [0, 1, 2, 3, 4], 19.002, -99.0, 3, 2, 2), ("new", [5, 6, 7, 8, 9], 20.007, -99.0, 1, 2, 0)]
+    assert_same_rows(found, [*new, ("old", [7], 1.0, 2.0, 1, 2, 0)])

@@ -32,7 +32,7 @@ def test_tiles_end_in_a_true_clustering_about_as_tight_as_an_untiled_one(points,
     tiled = kmeans.cluster_points(points, 5, seed=42, by=["g"]).collect()
     for rows in (untiled, tiled):
         for group, k in CLUSTERS.items():
-            assert_is_kmeans([row for row in rows if row.g == group], k, settled_share=1)
+            assert_is_kmeans([row for row in rows if row.g == group], k)
     assert cost(tiled) < 1.25 * cost(untiled)
 
     alone = points.where("g = 'same place'").orderBy("lon").repartition(3)
