@@ -19,7 +19,8 @@ from spokewise.functions.values import (
     quotient,
     stable_uniform,
 )
-from spokewise.operators.ordering import running_sums_along_id, with_rank
+from spokewise.operators.ordering import running_sums_along_id, with_rank, with_running_max
+from spokewise.runtime import constant_rows, materialize
 
 SHADOW_SUFFIX = "_NA"
 SPANS_PER_CHUNK = 100_000
@@ -194,6 +195,37 @@ def runs(df: DataFrame, variable: str, order_by: str) -> DataFrame:
     )
 
 
+def gap_report(df: DataFrame, order_by: str, span_rows: int, columns: Sequence[str] | None = None) -> DataFrame:
+    """For chosen columns or all, whether their missing cells are scattered along ``order_by`` or come in stretches.
+
+    A gap is an unbroken run of missing cells. Returns ``variable``, ``n_missing``, ``n_gaps``, the ``longest_gap``
+    and its first row from 1, and the ``worst_span`` of ``span_rows`` rows, from 0, with its missing cells. Ties go to
+    the earliest. ``order_by`` is an integer column, as for :func:`spans`. All columns share one numbering of the rows.
+    """
+    columns = list(columns or df.columns)
+    gaps = materialize(_gaps(df, order_by, columns))
+    start, end, span = F.col("start"), F.col("end"), F.col("span")
+    first, last = quotient(start, span_rows), quotient(end - 1, span_rows)
+    overlap = F.least(end, (span + 1) * span_rows) - F.greatest(start, span * span_rows)
+    # Of the spans that a gap fills completely, only the first can be the worst.
+    worst = (
+        gaps.withColumn("span", F.explode(F.array_distinct(F.array(first, F.least(first + 1, last), last))))
+        .groupBy("place", "span")
+        .agg(F.sum(overlap).alias("n"))
+        .groupBy("place")
+        .agg(F.max_by(span, F.struct("n", -span)).alias("worst_span"), F.max("n").alias("worst_span_missing"))
+    )
+    longest = gaps.groupBy("place").agg(
+        F.sum(end - start).alias("n_missing"),
+        F.count("*").alias("n_gaps"),
+        F.max(end - start).alias("longest_gap"),
+        F.max_by(start + 1, F.struct(end - start, -start)).alias("longest_gap_start"),
+    )
+    variables = constant_rows(df.sparkSession, F.posexplode(F.lit(columns)).alias("place", "variable"))
+    report = variables.join(longest.join(worst, "place"), "place", "left").drop("place")
+    return report.fillna(0, ["n_missing", "n_gaps", "longest_gap", "worst_span_missing"])
+
+
 def fill_with_dummies(
     df: DataFrame,
     columns: Sequence[str],
@@ -239,13 +271,31 @@ def _missing_in_row(df: DataFrame) -> Column:
 
 def _steps(df: DataFrame, variable: str, order_by: str) -> DataFrame:
     """Stretches of ``_rows`` rows in one state, with the numbers of rows and of gaps before each."""
-    if not isinstance(df.schema[order_by].dataType, IntegralType):
-        raise TypeError(f"{order_by} must be an integer column")
+    _require_integer(df, order_by)
     state = is_missing(df.schema[variable])
     rows = df.select(order_by, state.alias("_missing"), F.lit(1).alias("_rows"), state.cast("int").alias("_gaps"))
     return running_sums_along_id(rows, ["_rows", "_gaps"], [order_by, "_missing"])
 
 
+def _gaps(df: DataFrame, order_by: str, columns: Sequence[str]) -> DataFrame:
+    """Each gap as the ``place`` of its column and the numbers of rows before its ``start`` and its ``end``."""
+    _require_integer(df, order_by)
+    lacking = F.array(*(F.when(is_missing(df.schema[name]), place) for place, name in enumerate(columns)))
+    rows = df.select(as_column(order_by).alias("id"), F.array_compact(lacking).alias("lacking"), F.lit(1).alias("rows"))
+    numbered = running_sums_along_id(rows, ["rows"], ["id", "lacking"]).withColumn("place", F.explode("lacking"))
+    # Every missing cell steps up where it starts and down where it ends. Within a gap the steps cancel.
+    before = F.col("rows_before")
+    steps = F.stack(F.lit(2), before, F.lit(1), before + F.col("rows"), F.lit(-1)).alias("end", "step")
+    summed = numbered.select("place", steps).groupBy("place", "end").agg(F.sum("step").alias("step"))
+    closing = with_running_max(summed.where("step != 0"), "end", ["end"], by=["place"]).where("step < 0")
+    return closing.select("place", F.col("end_before").alias("start"), "end")
+
+
+def _require_integer(df: DataFrame, name: str) -> None:
+    if not isinstance(df.schema[name].dataType, IntegralType):
+        raise TypeError(f"{name} must be an integer column")
+
+
 def _tabulate(counts: DataFrame) -> DataFrame:
     """Frequency, share and rank of each ``n_missing``. The table's width bounds how many there are."""
     frequencies = counts.groupBy("n_missing").agg(F.count("*").alias("n"))

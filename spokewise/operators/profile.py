@@ -1,5 +1,6 @@
 """Whole-table profiles. Columns are chosen by type, so any table can be profiled."""
 
+from collections.abc import Mapping
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -48,6 +49,32 @@ def column_info(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name`` and column: its place, type, rows and present cells, and the statistics of a numeric one.
+
+    The numbers of all tables are described together, so more tables add rows but no steps.
+    """
+    listings, numbers = [], []
+    for table, df in tables.items():
+        name, numeric = F.lit(table).alias("table_name"), numeric_columns(df)
+        columns = [
+            F.struct(
+                F.lit(field.name).alias("variable"),
+                F.lit(ordinal).alias("ordinal"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count("*").alias("n_rows"),
+                F.count_if(~is_missing(field)).alias("n_present"),
+            )
+            for ordinal, field in enumerate(df.schema, start=1)
+        ]
+        listings.append(df.agg(F.array(*columns).alias("columns")).select(name, F.inline("columns")))
+        cells = {column: as_column(column).cast("double") for column in numeric} or {"": F.lit(None).cast("double")}
+        numbers.append(df.select(name, stack(cells)))
+    key = ["table_name", "variable"]
+    statistics = describe(reduce(DataFrame.union, numbers), "value", key).drop("n")
+    return reduce(DataFrame.union, listings).join(statistics, key, "left")
+
+
 def correlation_matrix(df: DataFrame) -> DataFrame:
     """Pearson's ``correlation`` and ``n_pairs`` for each ``variable_a`` and ``variable_b``.
 

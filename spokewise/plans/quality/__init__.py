@@ -4,6 +4,7 @@ from spokewise.plans.quality.missing_values import (
     missing_bind_shadow,
     missing_case_summary,
     missing_case_table,
+    missing_gaps_report,
     missing_patterns,
     missing_runs,
     missing_scan_count,
@@ -15,7 +16,12 @@ from spokewise.plans.quality.missing_values import (
     missing_values_audit,
     missing_variable_table,
 )
-from spokewise.plans.quality.profiles import accidents_column_info, accidents_describe, trips_column_info
+from spokewise.plans.quality.profiles import (
+    accidents_column_info,
+    accidents_describe,
+    raw_tables_profile,
+    trips_column_info,
+)
 
 __all__ = [
     "accidents_column_info",
@@ -23,6 +29,7 @@ __all__ = [
     "missing_bind_shadow",
     "missing_case_summary",
     "missing_case_table",
+    "missing_gaps_report",
     "missing_patterns",
     "missing_runs",
     "missing_scan_count",
@@ -33,5 +40,6 @@ __all__ = [
     "missing_totals",
     "missing_values_audit",
     "missing_variable_table",
+    "raw_tables_profile",
     "trips_column_info",
 ]

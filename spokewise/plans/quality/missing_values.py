@@ -1,6 +1,10 @@
-"""Where the raw tables lack values. A cell is missing if it is null or NaN."""
+"""Where the raw tables lack values. A cell is missing if it is null or NaN.
 
-from collections.abc import Callable
+A job with a ``table`` parameter takes any table of the raw folder.
+"""
+
+import re
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +12,24 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import missing
 from spokewise.runtime import in_parallel
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import read_any_table, read_table
 from spokewise.sources.workspace import Workspace
 
 AUDITED_TABLES = ["bike_trips", "bikeways", "cyclist_accidents", "cyclist_survey", "stations"]
+SEQUENCED_TABLES = ["bike_trips", "bikeways", "cyclist_accidents", "stations"]
 
 # What accident clerks write when they have no value.
-ACCIDENT_STAND_INS = ["SD", "", 0, 99]
+ACCIDENT_STAND_INS = ["SD", "", "0", "99"]
 
 
-def missing_values_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def missing_values_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: list[str] | None = None
+) -> DataFrame:
     """Count the missing cells in every column of five raw tables, and rank each table's columns.
 
     Writes ``processed/missing_values_audit``. :func:`missing_sorted_columns` gives a table in the ranked order.
     """
-    audit = _for_each_table(spark, data_dir, missing.variable_summary)
+    audit = _for_each_table(spark, data_dir, tables or AUDITED_TABLES, missing.variable_summary)
     return Workspace(spark, out_dir).write(audit, "processed/missing_values_audit")
 
 
@@ -30,54 +37,95 @@ def missing_sorted_columns(
     spark: SparkSession, data_dir: str, table: str = "bikeways", most_missing_first: bool = True
 ) -> DataFrame:
     """Return a raw table with its columns ordered by how much they lack, or in reverse."""
-    return missing.sort_variables(read_table(spark, data_dir, table), most_missing_first)
+    return missing.sort_variables(read_any_table(spark, data_dir, table), most_missing_first)
+
+
+def missing_totals(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
+    """Total the missing and the complete cells of chosen tables, or of five raw ones."""
+    return _for_each_table(spark, data_dir, tables or AUDITED_TABLES, missing.totals)
+
+
+def missing_gaps_report(
+    spark: SparkSession,
+    data_dir: str,
+    tables: list[str] | None = None,
+    order_by: str = "",
+    columns: list[str] | None = None,
+    span_rows: int = 500,
+) -> DataFrame:
+    """Show for each column whether its gaps are scattered or come in stretches.
+
+    By default it covers all columns of four raw tables, each in the order of its first column.
+    """
 
+    def report(df: DataFrame) -> DataFrame:
+        return missing.gap_report(df, order_by or df.columns[0], span_rows, columns)
 
-def missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the missing and the complete cells of five raw tables."""
-    return _for_each_table(spark, data_dir, missing.totals)
+    return _for_each_table(spark, data_dir, tables or SEQUENCED_TABLES, report)
 
 
-def missing_case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number and share of missing values in every accident report."""
-    return missing.case_summary(read_table(spark, data_dir, "cyclist_accidents"), ["id"])
+def missing_case_summary(spark: SparkSession, data_dir: str, table: str = "cyclist_accidents") -> DataFrame:
+    """Give the number and share of missing values in every accident report, beside its first column."""
+    rows = read_any_table(spark, data_dir, table)
+    return missing.case_summary(rows, rows.columns[:1])
 
 
-def missing_variable_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_variable_table(spark: SparkSession, data_dir: str, table: str = "cyclist_accidents") -> DataFrame:
     """Show how many columns of the accident file have each number of missing values."""
-    return missing.variable_table(read_table(spark, data_dir, "cyclist_accidents"))
+    return missing.variable_table(read_any_table(spark, data_dir, table))
 
 
-def missing_scan_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stand-ins for missing values, such as ``SD`` and 99, in every column of the accident file."""
-    return missing.scan_count(read_table(spark, data_dir, "cyclist_accidents"), ACCIDENT_STAND_INS)
+def missing_scan_count(
+    spark: SparkSession, data_dir: str, table: str = "cyclist_accidents", stand_ins: list[str] | None = None
+) -> DataFrame:
+    """Count stand-ins for missing values, such as ``SD`` and 99, in every column of the accident file.
+
+    A stand-in that is written as a number is taken as that number.
+    """
+    values = [_number_or_text(text) for text in stand_ins or ACCIDENT_STAND_INS]
+    return missing.scan_count(read_any_table(spark, data_dir, table), values)
 
 
-def missing_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_case_table(spark: SparkSession, data_dir: str, table: str = "cyclist_survey") -> DataFrame:
     """Show how many questionnaires have each number of missing answers."""
-    return missing.case_table(read_table(spark, data_dir, "cyclist_survey"))
+    return missing.case_table(read_any_table(spark, data_dir, table))
 
 
-def missing_patterns(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def missing_patterns(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, table: str = "cyclist_survey"
+) -> DataFrame:
     """Count the combinations in which answers are missing together, over chosen columns or all."""
-    return missing.patterns(read_table(spark, data_dir, "cyclist_survey"), columns)
+    return missing.patterns(read_any_table(spark, data_dir, table), columns)
 
 
-def missing_spans(spark: SparkSession, data_dir: str, span_rows: int = 500) -> DataFrame:
+def missing_spans(
+    spark: SparkSession,
+    data_dir: str,
+    span_rows: int = 500,
+    table: str = "bike_trips",
+    column: str = "rider_age",
+    order_by: str = "trip_id",
+) -> DataFrame:
     """Show how missing rider ages are spread along the trip sequence, in blocks of 500 rows."""
-    return missing.spans(read_table(spark, data_dir, "bike_trips"), "rider_age", "trip_id", span_rows)
+    return missing.spans(read_any_table(spark, data_dir, table), column, order_by, span_rows)
 
 
-def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_runs(
+    spark: SparkSession, data_dir: str, table: str = "bike_trips", column: str = "rider_age", order_by: str = "trip_id"
+) -> DataFrame:
     """Find the unbroken runs of missing and of present rider ages, which reveal outages."""
-    return missing.runs(read_table(spark, data_dir, "bike_trips"), "rider_age", "trip_id")
+    return missing.runs(read_any_table(spark, data_dir, table), column, order_by)
 
 
 def missing_bind_shadow(
-    spark: SparkSession, data_dir: str, missing_word: str = "Missing", present_word: str = "Not Missing"
+    spark: SparkSession,
+    data_dir: str,
+    missing_word: str = "Missing",
+    present_word: str = "Not Missing",
+    table: str = "bike_trips",
 ) -> DataFrame:
     """Extend the trip table with a shadow of each column that says whether its value is missing."""
-    return missing.bind_shadow(read_table(spark, data_dir, "bike_trips"), missing_word, present_word)
+    return missing.bind_shadow(read_any_table(spark, data_dir, table), missing_word, present_word)
 
 
 def missing_shadow_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,8 +145,16 @@ def missing_scatter_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.scatter_frame(read_table(spark, data_dir, "bikeways"), "a_licita", "long_km", ["id_tramo"])
 
 
-def _for_each_table(spark: SparkSession, data_dir: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _number_or_text(text: str) -> int | float | str:
+    if not re.fullmatch(r"-?\d+(\.\d+)?", text):
+        return text
+    return float(text) if "." in text else int(text)
+
+
+def _for_each_table(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     def summary_of(table: str) -> DataFrame:
-        return summarise(read_table(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
+        return summarise(read_any_table(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
 
-    return reduce(DataFrame.union, in_parallel(spark, *(partial(summary_of, table) for table in AUDITED_TABLES)))
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(summary_of, table) for table in tables)))

@@ -2,19 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators.profile import column_info, describe_table
-from spokewise.sources.tables import read_table
+from spokewise.operators.profile import column_info, describe_table, profile_tables
+from spokewise.sources.tables import read_any_table, read_table
+
+PROFILED_TABLES = [
+    "bike_trips",
+    "bikeways",
+    "cyclist_accidents",
+    "cyclist_survey",
+    "road_incidents",
+    "stations",
+    "stations_old",
+]
+STATISTIC_NAMES = {name: f"{name}_value" for name in ("mean", "std", "min", "max")}
+
+
+def raw_tables_profile(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
+    """Profile chosen tables, or seven raw ones: every column's type and filled cells, and statistics of numbers."""
+    scans = {table: read_any_table(spark, data_dir, table) for table in tables or PROFILED_TABLES}
+    return profile_tables(scans).withColumnsRenamed(STATISTIC_NAMES)
 
 
 def accidents_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column of the accident file, with exact quartiles."""
-    summary = describe_table(read_table(spark, data_dir, "cyclist_accidents"))
-    return summary.withColumnsRenamed({name: f"{name}_value" for name in ("mean", "std", "min", "max")})
+    return describe_table(read_table(spark, data_dir, "cyclist_accidents")).withColumnsRenamed(STATISTIC_NAMES)
 
 
-def trips_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trip table's columns with their types, filled cells and exact numbers of distinct values."""
-    return column_info(read_table(spark, data_dir, "bike_trips"))
+def trips_column_info(spark: SparkSession, data_dir: str, table: str = "bike_trips") -> DataFrame:
+    """List the columns of the trips, or of any table, with types, filled cells and exact numbers of distinct values."""
+    return column_info(read_any_table(spark, data_dir, table))
 
 
 def accidents_column_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a raw table after checking it against its declared schema."""
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
+
+
+def read_any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a table of the raw folder, whatever its columns."""
+    return spark.read.parquet(table_path(data_dir, table))
