@@ -16,6 +16,7 @@ from spokewise.plans.accidents.reports import (
     accidents_category_report,
     accidents_fatal_cases,
     accidents_injury_classes,
+    accidents_injury_phrases,
     accidents_per_trip_by_hour,
 )
 
@@ -31,6 +32,7 @@ __all__ = [
     "accidents_geojson_layer",
     "accidents_hotspot_centres",
     "accidents_injury_classes",
+    "accidents_injury_phrases",
     "accidents_nearest_station",
     "accidents_per_trip_by_hour",
     "accidents_web_mercator",

@@ -88,6 +88,15 @@ def accidents_injury_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.where(F.col("accidents") > RARE_CLASS_ROWS)
 
 
+def accidents_injury_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and rank the normalised injury phrases, and mark those that fall through every class rule."""
+    reports = read_table(spark, data_dir, "cyclist_accidents")
+    phrases = rank_counts(value_counts(reports, {"lesiones": recode("lesiones", INJURY_PHRASES)}))
+    falls_through = ~contains_any("value", [mark for marks in INJURY_CLASSES.values() for mark in marks])
+    marked = phrases.select("value", "n", falls_through.alias("falls_through"), "rank_no")
+    return marked.withColumnsRenamed({"value": "phrase", "n": "accidents"})
+
+
 def accidents_age_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count injured cyclists by age in whole years, and mark the ten most frequent ages."""
     texts = value_counts(read_table(spark, data_dir, "cyclist_accidents"), ["edad_lesio"])

@@ -1,6 +1,7 @@
 """Bike-share trips."""
 
 from spokewise.plans.trips.durations import approx_trip_duration_box, trips_duration_anova
+from spokewise.plans.trips.history import trips_station_history
 from spokewise.plans.trips.load import trips_load
 from spokewise.plans.trips.relocations import trips_bike_relocations
 from spokewise.plans.trips.routes import (
@@ -20,5 +21,6 @@ __all__ = [
     "trips_distance_describe",
     "trips_duration_anova",
     "trips_load",
+    "trips_station_history",
     "trips_station_sankey",
 ]
