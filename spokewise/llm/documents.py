@@ -38,7 +38,7 @@ def unpack(packed: DataFrame, text: Column, **added: Column) -> DataFrame:
         doc = doc.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("doc.n_chars")))
     for name, column in added.items():
         doc = doc.withField(name, column)
-    return packed.withColumn("new_text", text).select(F.inline(F.array(doc)))
+    return packed.withColumn("new_text", text).select(doc.alias("doc")).select("doc.*")
 
 
 def without_spans(text: Column, spans: Column) -> Column:
