@@ -62,6 +62,7 @@ class Block:
     n_words: int = 0
     n_furniture_words: int = 0
     is_links: bool = False
+    follows_links: bool = False
     is_marked: bool = False
 
 
@@ -69,7 +70,7 @@ def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Scripts, styles and comments are skipped, and two ``<br>`` end a block."""
     pieces = list(_pieces(page))
     is_furniture, marked = _regions(pieces)
-    blocks, block, parts, link_chars = [], Block(), [], 0
+    blocks, block, parts, chars = [], Block(), [], Counter()
     in_link = in_heading = after_break = False
     for place, (name, is_end, content) in enumerate([*pieces, ("html", True, "")]):
         if not name:
@@ -79,16 +80,17 @@ def read_blocks(page: str) -> list[Block]:
                 block.n_furniture_words += len(content.split())
             else:
                 parts.append(content)
-                link_chars += len("".join(content.split())) if in_link and not in_heading else 0
+            chars["link" if in_link and not in_heading else "plain"] += len(content.strip())
         elif name in BLOCK_TAGS or (name == "br" and after_break):
             words = "".join(parts).split()
             if words or block.n_furniture_words:
                 block.text, block.n_words = " ".join(words), len(words)
-                block.is_links = link_chars > 0.7 * sum(map(len, words))
+                block.is_links = chars["link"] > 0.7 * chars.total()
                 blocks.append(block)
-                block = Block()
+                block = Block(follows_links=block.is_links)
             block.leading += [*block.tags, (name, place in marked)]
-            block.tags, parts, link_chars = [], [], 0
+            block.tags, parts = [], []
+            chars.clear()
             in_heading = name in HEADING_TAGS and not is_end
             in_link = in_link and not is_end
         else:

@@ -13,10 +13,11 @@ from spokewise.llm.batches import each_text, text_of, with_computed
 from spokewise.llm.html_blocks import BLOCK_TAGS, LAYOUT_TAGS, Block, read_blocks
 
 # A token is a zone, a setting and a kind. The zone is "inside" or "beside" the element that a page marks as its
-# content, or "unmarked" on a page that marks none. The setting is "links" in and before a block that consists of
+# content, or "unmarked" on a page that marks none. The setting is "links" in and around a block that consists of
 # links, and else "prose". The kind is "word", the name of a block-level tag, "a", or "inline" for any other tag.
 Token = tuple[str, str, str]
 
+WEIGHED_TAGS = BLOCK_TAGS | {"a"}
 MAX_WEIGHT = 5.0
 LEAST_WORD_WEIGHT = 1e-6
 LEAST_TAG_COST = 0.01
@@ -113,14 +114,15 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _tokens(block: Block, has_marks: bool) -> tuple[list[Token], list[Token], Token]:
     """The tokens of the tags that lead up to a block, those of the tags inside it, and that of its words."""
 
-    def token(kind: str, is_marked: bool) -> Token:
+    def token(kind: str, is_marked: bool, is_links: bool) -> Token:
         zone = ("inside" if is_marked else "beside") if has_marks else "unmarked"
-        return zone, "links" if block.is_links else "prose", kind
+        return zone, "links" if is_links else "prose", kind
 
-    def of_tags(tags: list[tuple[str, bool]]) -> list[Token]:
-        return [token(name if name in BLOCK_TAGS or name == "a" else "inline", is_marked) for name, is_marked in tags]
+    def of_tags(tags: list[tuple[str, bool]], is_links: bool) -> list[Token]:
+        return [token(name if name in WEIGHED_TAGS else "inline", is_marked, is_links) for name, is_marked in tags]
 
-    return of_tags(block.leading), of_tags(block.tags), token("word", block.is_marked)
+    leading = of_tags(block.leading, block.is_links or block.follows_links)
+    return leading, of_tags(block.tags, block.is_links), token("word", block.is_marked, block.is_links)
 
 
 def _prior_weight(token: Token) -> float:
