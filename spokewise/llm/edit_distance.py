@@ -76,6 +76,12 @@ def may_be_within(left_parities: Column, right_parities: Column, max_edits: int)
     return F.bit_count(left_parities.bitwiseXOR(right_parities)) <= 4 * max_edits
 
 
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many leading characters two texts share. Cutting them off both leaves their distance as it is."""
+    agrees = F.zip_with(_characters(left), _characters(right), lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(agrees, False), False).cast("int") - 1
+
+
 def _characters(text: Column) -> Column:
     return F.when(text != "", F.split(text, "")).otherwise(F.array())
 

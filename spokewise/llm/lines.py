@@ -1,11 +1,13 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus. Everything runs in the JVM."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import or_zero
 from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes
-from spokewise.llm.edit_distance import banded_edit_distance, bigram_parities, may_be_within
+from spokewise.llm.edit_distance import banded_edit_distance, bigram_parities, common_prefix_length, may_be_within
 from spokewise.llm.tiles import with_probe_tiles
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize, spread
@@ -59,23 +61,27 @@ def _with_repeats(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataF
 
 
 def _hashed_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """Each line's ``place``, ``fingerprint`` and the ``buckets`` it probes, led by those of its own segments."""
-    line, length = F.col("line"), F.col("length")
+    """Each line's ``place``, ``fingerprint`` and, unless it is too short for near copies, its ``buckets``."""
     keyed = docs.select(*document_key(), "text")
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "line"))
+    return _with_buckets(lines.where(_has_content(F.col("line"))), max_edits).select(
+        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
+        F.xxhash64("line").alias("fingerprint"),
+        F.when(F.col("length") >= min_near_chars, F.col("buckets")).alias("buckets"),
+    )
+
+
+def _with_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add each ``line``'s ``length`` and the ``buckets`` it probes, led by those of its own segments."""
+    line = F.col("line")
     changes = {"width": 0, "narrower": -max_edits, "wider": max_edits}
-    widths = {name: _segment_width(length + change, max_edits) for name, change in changes.items()}
-    measured = lines.where(_has_content(line)).withColumn("length", F.length(line)).withColumns(widths)
+    widths = {name: _segment_width(F.col("length") + change, max_edits) for name, change in changes.items()}
     of_other_lengths = [
         F.when(F.col(name) != F.col("width"), _probes(line, F.col(name), max_edits)).otherwise(F.array())
         for name in ("narrower", "wider")
     ]
     buckets = F.concat(_probes(line, F.col("width"), max_edits), *of_other_lengths)
-    return measured.select(
-        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
-        F.xxhash64(line).alias("fingerprint"),
-        F.when(length >= min_near_chars, buckets).alias("buckets"),
-    )
+    return lines.withColumn("length", F.length(line)).withColumns(widths).withColumn("buckets", buckets).drop(*widths)
 
 
 def _segment_width(length: Column, max_edits: int) -> Column:
@@ -129,9 +135,10 @@ def _near_repeats(colliding: DataFrame, max_edits: int) -> DataFrame:
 
     A semi-join stops at a line's first match in a tile and lists no pairs.
     """
-    members = colliding.select("*", F.length("line").alias("length"), F.inline("entries")).drop("entries")
+    entries = colliding.select("*", F.length("line").alias("length"), F.inline("entries"))
     roles = F.when(F.col("is_segment"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    tiled = with_probe_tiles(members.withColumn("is_probe", F.explode(roles)), TILE_LINES)
+    members = entries.withColumn("is_probe", F.explode(roles)).drop("entries", "is_segment")
+    tiled = with_probe_tiles(_split_templates(members, max_edits), TILE_LINES)
     probes = spread(tiled.where("is_probe"), "tile").alias("probe")
     segments = spread(tiled.where("NOT is_probe"), "tile").alias("segment")
     repeats = (
@@ -144,6 +151,44 @@ def _near_repeats(colliding: DataFrame, max_edits: int) -> DataFrame:
     return probes.join(segments.hint("merge"), repeats, "left_semi").select("fingerprint")
 
 
+def _split_templates(members: DataFrame, max_edits: int) -> DataFrame:
+    """Break up the buckets that lines of one template crowd, by indexing only the part in which they differ.
+
+    What all lines of a bucket start and end with is cut off, and the rest is split into segments again. This
+    goes on for as long as it halves a bucket's comparisons.
+    """
+    settled = []
+    while not (frames := materialize(_common_frames(members, max_edits))).isEmpty():
+        core = F.substring("line", F.col("prefix") + 1, F.col("length") - F.col("prefix") - F.col("suffix"))
+        cores = _with_buckets(lookup(members, frames, ["bucket"], "inner").withColumn("line", core), max_edits)
+        own = F.when(F.col("is_probe"), F.col("buckets")).otherwise(F.slice("buckets", 1, max_edits + 1))
+        children = cores.withColumn("child", F.explode(own))
+        costs = children.groupBy("bucket", "before", "child").agg(_comparisons().alias("after"))
+        totals = costs.groupBy("bucket", "before").agg(F.sum("after").alias("after"))
+        halved = materialize(totals.where("2 * after <= before").select("bucket"))
+        if halved.isEmpty():
+            break
+        settled.append(lookup(members, halved, ["bucket"], "left_anti"))
+        split = lookup(children, halved, ["bucket"], "left_semi").withColumn("bucket", F.xxhash64("bucket", "child"))
+        members = materialize(split.select(*members.columns))
+    return reduce(DataFrame.unionByName, settled, members)
+
+
+def _common_frames(members: DataFrame, max_edits: int) -> DataFrame:
+    """Per crowded bucket, its comparisons ``before`` a split, and the ``prefix`` and ``suffix`` that can be cut off."""
+    crowded = members.groupBy("bucket").agg(_comparisons().alias("before")).where(F.col("before") > TILE_LINES**2)
+    # Whatever the first and the last line in sort order share, all lines between them share too.
+    prefix, suffix = (common_prefix_length(F.min(text), F.max(text)) for text in (F.col("line"), F.reverse("line")))
+    spare = F.min("length") - (2 * max_edits + 1)
+    prefix = F.least(prefix, spare)
+    by_bucket = lookup(members, materialize(crowded), ["bucket"], "inner").groupBy("bucket", "before")
+    return by_bucket.agg(prefix.alias("prefix"), F.least(suffix, spare - prefix).alias("suffix"))
+
+
+def _comparisons() -> Column:
+    return F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
+
+
 def _remaining_text() -> Column:
     """The packed document's text without the lines numbered in ``repeats``, in time linear in its lines."""
     repeats = F.col("repeats")
