@@ -14,9 +14,11 @@ SYLLABLES = "an ber ch do é fu gi ñ ol ß ter u 語".split()
 ODD_TEXTS = [None, "", " \t\n\v\f\r ", "\n\n", "one", "Ünï 😀  x y\x00z\x1c", "a b\r\nA  B\r\n", "x" * 3000]
 
 # Names that the operators use for their working columns and results, and one that needs quoting.
-CLASHING_NAMES = """doc doc_order text_hash new_text bucket tile fingerprint component component_id place line lines length
+CLASHING_NAMES = """
+    doc doc_order text_hash new_text bucket tile fingerprint component component_id place line lines length
     repeats remaining n_lines_removed spans removed_spans items N_WORDS n_hit contaminated score predicted quality
-    words label kept token_ids n_tokens count a.b""".split()
+    words label kept token_ids n_tokens count a.b
+""".split()
 
 
 def prose(seed: int, n_words: int) -> str:

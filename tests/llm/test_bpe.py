@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and by exact round trip."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -20,7 +21,7 @@ def test_white_space_and_apostrophes_split_as_in_the_library(codec, library_enco
     assert codec.encode(pa.array(texts)).to_pylist() == library_encoding.encode_ordinary_batch(texts)
 
 
-@pytest.mark.parametrize("alphabet", ["a", "ab", "ACGT", "-", "=-", " ", "\n", "0", "abcdefghijklmnopqrstuvwxyz", "語日本"])
+@pytest.mark.parametrize("alphabet", ["a", "ab", "ACGT", "-", "=-", " ", "\n", "0", string.ascii_lowercase, "語日本"])
 def test_very_long_words_are_encoded_exactly(codec, library_encoding, alphabet):
     word = "".join(random.Random(1).choices(alphabet, k=5_000))
     texts = [word, " " + word[:1_001], word[:256], word[:257]]

@@ -46,8 +46,8 @@ def test_the_index_finds_every_occurrence(unit, repeats, phrase):
 def test_contamination_equals_a_plain_scan(spark, monkeypatch, shard_bytes, block_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
     long, other, draw = prose(1, 40), prose(2, 13), random.Random(0)
-    benchmark = [(9, long), (10, long), (9, long), (2, other), (3, "Two-words"), (4, "..."), (5, None), (None, "nameless")]
-    benchmark.append((6, "la " * 14))
+    benchmark = [(9, long), (10, long), (9, long), (2, other), (3, "Two-words"), (4, "...")]
+    benchmark += [(5, None), (None, "nameless"), (6, "la " * 14)]
     halves = other.split()[:6], other.split()[6:]
     texts = [*ODD_TEXTS, long, *map(" ".join, halves), "la " * 200, "TWO, words! nameless", "two " + "la " * 12]
     for seed in range(100, 130):

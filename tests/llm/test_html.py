@@ -24,7 +24,8 @@ LAYOUTS = {
 def page(layout: str, seed: int) -> tuple[str, str]:
     """A page and its main text."""
     title, first, second = prose(seed, 1 + seed % 5), prose(seed + 100, 60), prose(seed + 200, 40)
-    article = f"""<h1>{title}</h1><p><b>{first}<br><p>Fish &amp; <a href="/c" title="a > b">chi</a>ps&#33;\n {second}</p>
+    article = f"""<h1>{title}</h1><p><b>{first}<br>
+        <p>Fish &amp; <a href="/c" title="a > b">chi</a>ps&#33;\n {second}</p>
         <div class="ad">Buy now</div><!-- <p>hidden</p> --><p>{second}</p><ul><li>one<li>two</ul><p>End.</p>"""
     body = LAYOUTS[layout].format(menu=MENU, article=article, short=prose(seed + 300, 12), long=prose(seed + 400, 300))
     return HEAD + body, "\n\n".join([title, first, f"Fish & chips! {second}", second, "one", "two", "End."])

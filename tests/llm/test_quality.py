@@ -67,7 +67,8 @@ def test_unseen_junk_is_dropped_despite_odd_labels(spark):
     labels = [(n, int(n % 4 > 0)) for n in range(80)] + [(0, 0), (1, 0), (2, None), (3, 7), (None, 1), (999, 0)]
     docs = documents(spark, texts)
     model = fit_quality_model(docs, frame(spark, LABELS, labels), max_labels=60)
-    assert column_by_id(drop_poor_documents(docs, model).where("doc_id < 120"), "doc_id") == [n for n in range(120) if n % 4]
+    kept = drop_poor_documents(docs, model).where("doc_id < 120")
+    assert column_by_id(kept, "doc_id") == [n for n in range(120) if n % 4]
     scores = column_by_id(with_quality(documents(spark, ODD_TEXTS + texts[-1:]), model), "score")
     assert scores[:4] == [0, 0, 0, 0] and all(0 <= score <= 1 for score in scores)
 
