@@ -19,6 +19,8 @@ versions AS (
 SELECT trip_id,
     o.fetch_id AS origin_fetch_id, o.lat AS origin_lat, o.lon AS origin_lon, o.capacity AS origin_capacity,
     d.fetch_id AS dest_fetch_id, d.lat AS dest_lat, d.lon AS dest_lon, d.capacity AS dest_capacity
-FROM (SELECT DISTINCT trip_id, origin_id, dest_id, epoch(started_at) AS started, epoch(ended_at) AS ended FROM bike_trips)
+FROM (
+    SELECT DISTINCT trip_id, origin_id, dest_id, epoch(started_at) AS started, epoch(ended_at) AS ended FROM bike_trips
+)
 ASOF LEFT JOIN versions o ON o.id = origin_id AND started >= o.last_updated
 ASOF LEFT JOIN versions d ON d.id = dest_id AND ended >= d.last_updated

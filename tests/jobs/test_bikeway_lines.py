@@ -46,7 +46,8 @@ def distances_km(points: np.ndarray, course: list) -> np.ndarray:
 def test_coverage_as_worked_by_hand(spark, tmp_path):
     across, up = [position(-3, 0), position(3, 0)], [position(-2, -2), [*position(-2, 2), 2240.0]]
     lines = [shape("LineString", across), shape("LineString", across[::-1]), shape("MultiLineString", [up])]
-    lines += [None, shape("Point", position(4, 4)), shape("LineString", across[:1]), shape("LineString", [[0, 0], *across])]
+    lines += [None, shape("Point", position(4, 4)), shape("LineString", across[:1])]
+    lines.append(shape("LineString", [[0, 0], *across]))
     areas = {"West": [ring(-5, -5, 0, 5)], "East": [ring(0, -5, 5, 5), ring(1, -1, 2, 1)], "Far": [ring(20, 0, 21, 1)]}
     boroughs = [{"nomgeo": name, "geometry_json": shape("Polygon", rings)} for name, rings in areas.items()]
     boroughs.append({"nomgeo": "Torn", "geometry_json": "{"})
@@ -57,7 +58,8 @@ def test_coverage_as_worked_by_hand(spark, tmp_path):
     expected = {"West": (50, 6 + 3 * half_disc, 3 + half_disc), "East": (48, 2 + half_disc, 2 + half_disc)}
     expected |= {"Far": (1, 0, 0), "Torn": (0, 0, 0), "TOTAL": (99, 8 + 4 * half_disc, 5 + 2 * half_disc)}
     found = {row.borough: row for row in bikeways.bikeways_coverage_load(spark, data_dir, tmp_path / "out").collect()}
-    assert {name: row[2:5] for name, row in found.items()} == {n: pytest.approx(a, rel=0.01) for n, a in expected.items()}
+    assert found.keys() == expected.keys()
+    assert [found[name][2:5] for name in expected] == [pytest.approx(km2, rel=0.01) for km2 in expected.values()]
     assert (found["TOTAL"].scope, found["Far"].covered_pct, found["Torn"].covered_pct) == ("city", 0, None)
 
     out = Workspace(spark, tmp_path / "out")

@@ -90,7 +90,8 @@ def test_trips_leave_reach_and_stay_in_the_clusters_of_their_own_system(spark, t
     routes = [(0, 1), (0, 7), (7, None), (99, 7), (3, 3)]
     trips = [{"trip_id": n, "origin_id": origin, "dest_id": dest} for n, (origin, dest) in enumerate(routes)]
     former = [{"old_id": 7, "latitud": 1.0, "longitud": 2.0}, {"old_id": 0, "latitud": 1.0, "longitud": 0.0}]
-    data_dir = write_tables(tmp_path, stations=register, bike_trips=trips * 2, stations_old=former, bike_trips_old=trips)
+    write_tables(tmp_path, stations_old=former, bike_trips_old=trips)
+    data_dir = write_tables(tmp_path, stations=register, bike_trips=trips * 2)
     found = stations.station_cluster_use(spark, data_dir).drop("cluster", "colour")
     new = [("new", [0, 1, 2, 3, 4], 19.002, -99.0, 3, 2, 2), ("new", [5, 6, 7, 8, 9], 20.007, -99.0, 1, 2, 0)]
     assert_same_rows(found, [*new, ("old", [7], 1.0, 2.0, 1, 2, 0)])
