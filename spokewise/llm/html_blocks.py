@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -35,6 +36,9 @@ CONTENT_WORDS = set("article entry post story content".split())
 # A tag as its name, whether it ends an element, and its attributes; or, without a name, decoded text.
 Piece = tuple[str, bool, str]
 
+# An insert is furniture that stands among paragraphs, such as an advert. It does not set them apart.
+Role = Enum("Role", ["ORDINARY", "FURNITURE", "INSERT"])
+
 
 @dataclass
 class Element:
@@ -43,9 +47,11 @@ class Element:
     name: str
     first: int
     is_furniture: bool
+    parent: "Element | None" = None
     last: int = 0
     n_chars: int = 0
     has_headline: bool = False
+    n_paragraphs: int = 0
 
 
 @dataclass
@@ -69,14 +75,20 @@ class Block:
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Scripts, styles and comments are skipped, and two ``<br>`` end a block."""
     pieces = list(_pieces(page))
-    is_furniture, marked = _regions(pieces)
+    roles, marked = _regions(pieces)
+    pieces.append(("html", True, ""))
+    roles.append(Role.ORDINARY)
     blocks, block, parts, chars = [], Block(), [], Counter()
     in_link = in_heading = after_break = False
-    for place, (name, is_end, content) in enumerate([*pieces, ("html", True, "")]):
+    for place, (name, is_end, content) in enumerate(pieces):
+        if roles[place] == Role.INSERT:
+            if name not in BLOCK_TAGS or not chars.total():
+                continue
+            name = "p"
         if not name:
             after_break = after_break and content.isspace()
             block.is_marked = place in marked
-            if is_furniture[place]:
+            if roles[place] == Role.FURNITURE:
                 block.n_furniture_words += len(content.split())
             else:
                 parts.append(content)
@@ -120,20 +132,24 @@ def _decoded(text: str) -> str:
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)) if "&" in text else text
 
 
-def _regions(pieces: list[Piece]) -> tuple[list[bool], range]:
-    """Which pieces are furniture, and which lie inside the ``<article>`` or ``<main>`` that holds the content."""
+def _regions(pieces: list[Piece]) -> tuple[list[Role], range]:
+    """The role of each piece, and which lie inside the ``<article>`` or ``<main>`` that holds the content."""
     whole, *elements = _elements(pieces)
-    is_furniture, candidates = [False] * len(pieces), []
+    roles, candidates = [Role.ORDINARY] * len(pieces), []
     for element in elements:
-        if is_furniture[element.first]:
+        if roles[element.first] != Role.ORDINARY:
             continue
         # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
         if element.is_furniture and not (element.has_headline and element.n_chars > 0.5 * whole.n_chars):
-            is_furniture[element.first : element.last + 1] = [True] * (element.last + 1 - element.first)
+            role = Role.INSERT if element.parent.n_paragraphs > 1 else Role.FURNITURE
+            roles[element.first : element.last + 1] = [role] * (element.last + 1 - element.first)
         elif element.name in ("article", "main") and (element.has_headline or element.n_chars > 0.2 * whole.n_chars):
             candidates.append(element)
     content = max(candidates, key=lambda e: (e.has_headline, e.name == "article", e.n_chars), default=None)
-    return is_furniture, range(content.first + 1, content.last + 1) if content else range(0)
+    if content is None:
+        return roles, range(0)
+    has_end_tag = pieces[content.last][:2] == (content.name, True)
+    return roles, range(content.first + 1, content.last + 1 - has_end_tag)
 
 
 def _elements(pieces: list[Piece]) -> list[Element]:
@@ -141,23 +157,23 @@ def _elements(pieces: list[Piece]) -> list[Element]:
     elements = [Element("", 0, False)]
     stack, n_open = elements.copy(), Counter()
 
-    def close_innermost(last: int) -> str:
-        element = stack.pop()
-        element.last = last
-        n_open[element.name] -= 1
-        stack[-1].n_chars += element.n_chars
-        stack[-1].has_headline |= element.has_headline
-        return element.name
-
-    def close(name: str, last: int) -> None:
-        while n_open[name] and close_innermost(last) != name:
-            pass
+    def close(name: str, last: int, has_end_tag: bool = False) -> None:
+        while n_open[name]:
+            element = stack.pop()
+            element.last = last
+            n_open[element.name] -= 1
+            element.parent.n_chars += element.n_chars
+            element.parent.has_headline |= element.has_headline
+            element.parent.n_paragraphs += element.name == "p"
+            if element.name == name:
+                element.last += has_end_tag
+                return
 
     for place, (name, is_end, content) in enumerate(pieces):
         if not name:
             stack[-1].n_chars += len(content.strip())
         elif is_end:
-            close(name, place - 1)
+            close(name, place - 1, has_end_tag=True)
         else:
             if name in BLOCK_TAGS:
                 close("p", place - 1)
@@ -165,11 +181,11 @@ def _elements(pieces: list[Piece]) -> list[Element]:
                 close(name, place - 1)
             if name not in VOID_TAGS and not content.endswith("/"):
                 is_furniture = _is_furniture(name, content, in_content=n_open["article"] + n_open["main"] > 0)
-                elements.append(Element(name, place, is_furniture, has_headline=name == "h1"))
+                elements.append(Element(name, place, is_furniture, stack[-1], has_headline=name == "h1"))
                 stack.append(elements[-1])
                 n_open[name] += 1
     while len(stack) > 1:
-        close_innermost(len(pieces) - 1)
+        close(stack[-1].name, len(pieces) - 1)
     return elements
 
 

@@ -26,7 +26,8 @@ def page(layout: str, seed: int) -> tuple[str, str]:
     title, first, second = prose(seed, 1 + seed % 5), prose(seed + 100, 60), prose(seed + 200, 40)
     article = f"""<h1>{title}</h1><p><b>{first}<br>
         <p>Fish &amp; <a href="/c" title="a > b">chi</a>ps&#33;\n {second}</p>
-        <div class="ad">Buy now</div><!-- <p>hidden</p> --><p>{second}</p><ul><li>one<li>two</ul><p>End.</p>"""
+        <div class="ad">Buy now</div><!-- <p>hidden</p> --><p>{second}</p><ul><li>one<li>two</ul>
+        <div class="share"><div><a href="/s">Share</a></div></div><p>End.</p>"""
     body = LAYOUTS[layout].format(menu=MENU, article=article, short=prose(seed + 300, 12), long=prose(seed + 400, 300))
     return HEAD + body, "\n\n".join([title, first, f"Fish & chips! {second}", second, "one", "two", "End."])
 
@@ -69,6 +70,7 @@ def test_broken_and_very_long_pages(spark):
         ("<P>one<BR>line<br> <br>next</x></p></p><script>never closed", "one line\n\nnext"),
         ("<p>cut off<a href='x", "cut off"),
         ("<p hidden>no</p><p>&#" + "9" * 5_000 + ";</p><!-- never closed", "�"),
+        ("<p>a<span class=ad>x</span> b<p>c</p>d<aside>x</aside>e<footer>open", "a b\n\nc\n\nd\n\ne"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>".join(long), "\n\n".join(long)),
     ]
