@@ -103,6 +103,7 @@ def demand_forecast_next_week(
     model = saved_model(workspace, "models/demand_full_history", history, SHALLOW_TREES)
     coming = (
         history.agg(F.max(hour_number(TIME)).alias("last_hour"))
+        .dropna()
         .withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(HOURS_AHEAD))))
         .withColumn(TIME, hour_start(F.col("last_hour") + F.col("hours_ahead")))
     )
