@@ -52,7 +52,7 @@ def with_contamination(
     - ``spans``, the runs of hit words, in code points and in words from 0;
     - ``contaminated``, true if there are hits and they make up ``hit_percent`` of the words or more.
 
-    Each task indexes its documents ``shard_bytes`` at a time, so the corpus is not shuffled and every row is judged
+    Each task indexes its documents ``shard_bytes`` at a time, so the corpus is not shuffled and every row stands
     on its own. The benchmark goes to the tasks in blocks of bounded size, with a pass over the corpus for each.
     """
     inputs = text_of(), F.col("items"), F.col("spans")

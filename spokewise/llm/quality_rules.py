@@ -77,9 +77,9 @@ def with_rule_verdicts(docs: DataFrame, rules: Rules = RULES, sample_size: int =
     The ``rules`` run in the order that ``order_rules`` finds on about ``sample_size`` documents. That order decides
     the time taken and which of several rejecting rules is named in ``rejected_by``, but never ``kept``.
     """
-    judge = partial(_judge, {name: rules[name] for name in order_rules(docs, rules, sample_size)})
-    judged = with_computed(docs, each_text(judge), f"{BASE}, rejected_by string", text_of())
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+    cascade = partial(_run_cascade, {name: rules[name] for name in order_rules(docs, rules, sample_size)})
+    checked = with_computed(docs, each_text(cascade), f"{BASE}, rejected_by string", text_of())
+    return checked.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
 
 
 def order_rules(docs: DataFrame, rules: Rules, sample_size: int) -> list[str]:
@@ -106,7 +106,7 @@ def order_rules(docs: DataFrame, rules: Rules, sample_size: int) -> list[str]:
     return order
 
 
-def _judge(cascade: Rules, content: str) -> tuple:
+def _run_cascade(cascade: Rules, content: str) -> tuple:
     text = measure(content)
     rejections = (name for name, rejects in cascade.items() if rejects(text))
     _, _, _, *base = text

@@ -11,7 +11,7 @@ from tests.tables import frame
 SYLLABLES = "an ber ch do é fu gi ñ ol ß ter u 語".split()
 
 # Texts that tend to break things.
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "\n\n", "one", "Ünï 😀  x y\x00z\x1c", "a b\r\nA  B\r\n", "x" * 3000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r ", "\n\n", "one", "Ünï 😀 \xa0x\u2028y\x00z\x1c", "a b\r\nA  B\r\n", "x" * 3000]
 
 # Names that the operators use for their working columns and results, and one that needs quoting.
 CLASHING_NAMES = """

@@ -12,11 +12,11 @@ from spokewise.llm.bpe import Codec, with_decoded_bytes, with_token_ids
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
 from tests.tables import frame
 
-TRICKY_PIECES = [" ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "'", "s", "ll", "a", "é", "7", "!", "😀", "́"]
+PIECES = [" ", " ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "'", "s", "ll", "a", "é", "7", "!", "😀", "\u0301"]
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES), max_size=12).map("".join), min_size=1, max_size=30))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=30))
 def test_white_space_and_apostrophes_split_as_in_the_library(codec, library_encoding, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == library_encoding.encode_ordinary_batch(texts)
 

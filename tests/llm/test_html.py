@@ -69,7 +69,7 @@ def test_broken_and_very_long_pages(spark):
         ("plain 1 < 2 &lt;b&gt;", "plain 1 < 2 <b>"),
         ("<P>one<BR>line<br> <br>next</x></p></p><script>never closed", "one line\n\nnext"),
         ("<p>cut off<a href='x", "cut off"),
-        ("<p hidden>no</p><p>&#" + "9" * 5_000 + ";</p><!-- never closed", "�"),
+        ("<p hidden>no</p><p>&#" + "9" * 5_000 + ";</p><!-- never closed", "\ufffd"),
         ("<p>a<span class=ad>x</span> b<p>c</p>d<aside>x</aside>e<footer>open", "a b\n\nc\n\nd\n\ne"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>".join(long), "\n\n".join(long)),

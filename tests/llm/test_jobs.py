@@ -55,8 +55,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
 
 
 def test_the_rules_agree_with_the_labels(spark, sample_dir):
-    judged = {row.doc_id: row for row in jobs.documents_quality_rules(spark, sample_dir).collect()}
-    labelled = [(judged[label["doc_id"]], label["quality"]) for label in rows_of(sample_dir, "labels")]
+    checked = {row.doc_id: row for row in jobs.documents_quality_rules(spark, sample_dir).collect()}
+    labelled = [(checked[label["doc_id"]], label["quality"]) for label in rows_of(sample_dir, "labels")]
     hits = [row.kept == quality for row, quality in labelled if not row.base_failed]
     assert sum(hits) >= 0.99 * len(hits)
 

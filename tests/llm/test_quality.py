@@ -81,7 +81,7 @@ def test_without_both_classes_the_score_is_the_prior(spark, labels, prior):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a ", "é ", "a\n", "\n", "#|", "\r", " "]), max_size=40).map("".join))
+@given(st.lists(st.sampled_from(["a ", "é ", "a\n", "\n", "#|", "\r", "\xa0"]), max_size=40).map("".join))
 def test_base_counts_equal_plain_counting(text):
     words = [word for word in text.replace("\n", " ").replace("\r", " ").split(" ") if word]
     lines = [line for line in text.split("\n") if line.strip(" \r")]
