@@ -25,7 +25,7 @@ def import_series(spark: SparkSession, source: str, out_dir: str | None = None)
     workspace = Workspace(spark, out_dir)
     lines = spark.read.text(str(source), recursiveFileLookup=True)
     lines = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    cells = F.transform(F.split("line", ","), lambda cell: F.btrim(cell, F.lit('﻿" ')))
+    cells = F.transform(F.split("line", ","), lambda cell: F.btrim(cell, F.lit('\ufeff" ')))
     listed = lines.withColumn("cells", cells).where(~F.col("cells").isin(F.lit(HEADER), F.lit([""])))
 
     time = matching(F.get("cells", 0), FULL_HOUR).try_cast("timestamp_ntz")

@@ -15,7 +15,7 @@ def test_hourly_counts_add_up_and_bad_lines_are_set_aside(spark, tmp_path):
     # Made-up lines that cannot be read. The good ones straddle a clock change in the session's zone.
     bad = ["2023-02-30 01:00:00,1", "2023-03-12 01:30:00,1", "2023-03-12 01:00:00,ND", "2023-03-12 01:00:00,1,918"]
     (tmp_path / "in/late").mkdir(parents=True)
-    (tmp_path / "in/a.csv").write_text("﻿Fecha_Hora,Events\r\n2023-03-12 02:00:00,5\r\n2023-03-12 02:00:00,1\r\n")
+    (tmp_path / "in/a.csv").write_text("\ufeffFecha_Hora,Events\r\n" + "2023-03-12 02:00:00,3\r\n" * 2)
     late = ["Fecha_Hora,Events", '"2023-03-12 04:00:00",7.0', "", *bad, "2023-03-12 02:00:00,2"]
     (tmp_path / "in/late/b.csv").write_text("\n".join(late))
     expected = [(datetime(2023, 3, 12, hour), *counts) for hour, counts in {2: (8, 2), 3: (0, 0), 4: (7, 1)}.items()]
