@@ -18,7 +18,7 @@ from spokewise.operators.components import connected_components
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize
 
-TILE_CHARS = 1 << 18
+TILE_CHARS = 1 << 19
 
 
 def remove_repeated_passages(
@@ -49,12 +49,12 @@ def remove_repeated_passages(
     keyed = docs.select(*document_key(), "text")
     sketches = materialize(with_computed(keyed, sketcher, SKETCHES, text_of()).drop("text"))
     paragraphs = _units(sketches, "paragraphs")
-    units = paragraphs.drop("buckets").unionByName(_units(sketches, "windows"))
 
     tiled = with_tiles(_colliding_paragraphs(docs, paragraphs), F.length("paragraph"), TILE_CHARS)
     verify = partial(_link_alike, similarity, shingle_words)
     links = link_tiles(tiled.select("tile", "fingerprint", "paragraph"), verify)
-    noted = with_notes(docs, _merged_spans(_later_units(units, connected_components(links))))
+    later = _later_units(paragraphs.drop("buckets"), _units(sketches, "windows"), connected_components(links))
+    noted = with_notes(docs, _merged_spans(later))
     spans = F.coalesce("spans", F.array())
     text = without_spans(F.col("doc.text"), spans)
     return unpack(noted, text, removed_spans=spans, n_chars_removed=or_zero("n_chars_removed"))
@@ -68,16 +68,27 @@ def _units(sketches: DataFrame, kind: str) -> DataFrame:
     return rows.withColumn("place", F.struct(*place)).drop(*place)
 
 
+def _collisions(paragraphs: DataFrame) -> DataFrame:
+    """The distinct paragraphs of each ``bucket`` that has several, with their first ``place``.
+
+    Alike paragraphs collide in many bands. Buckets are named after their members here, so that these count once.
+    """
+    entries = paragraphs.select("fingerprint", "place", F.explode("buckets").alias("band"))
+    bands = entries.groupBy("band").agg((F.min("fingerprint") != F.max("fingerprint")).alias("is_shared"))
+    in_shared = lookup(entries, materialize(bands.where("is_shared").select("band")), ["band"], "inner")
+    members = materialize(in_shared.groupBy("band", "fingerprint").agg(F.min("place").alias("place")))
+    names = members.groupBy("band").agg(F.bit_xor(F.xxhash64("fingerprint")).alias("bucket"))
+    return lookup(members, materialize(names), ["band"])
+
+
 def _colliding_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """A row for each ``bucket`` with several distinct paragraphs and each of these. Only their text is fetched."""
 
     def with_text(unit: Column) -> Column:
         return unit.withField("paragraph", F.substring("doc.text", unit.start + 1, unit.end - unit.start))
 
-    entries = paragraphs.select("fingerprint", "place", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg((F.min("fingerprint") != F.max("fingerprint")).alias("is_shared"))
     colliding = (
-        lookup(entries, materialize(buckets.where("is_shared").select("bucket")), ["bucket"], "inner")
+        _collisions(paragraphs)
         .groupBy("fingerprint")
         .agg(F.min("place").alias("place"), F.collect_set("bucket").alias("buckets"))
         .select("place.*", "fingerprint", "buckets")
@@ -122,15 +133,19 @@ def _spanning_links(members: Sequence[tuple[int, set]], similarity: float) -> It
         groups = [*apart, [*joined, (fingerprint, shingles)]]
 
 
-def _later_units(units: DataFrame, components: DataFrame) -> DataFrame:
+def _later_units(paragraphs: DataFrame, windows: DataFrame, components: DataFrame) -> DataFrame:
     """The places of all units but the first of each group. Units that overlap that first one stay as well."""
-    copied = units.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    alike = components.withColumnRenamed("node", "fingerprint")
-    groups = copied.join(alike, "fingerprint", "full").withColumn("component", F.coalesce("component", "fingerprint"))
-    members = materialize(lookup(units, materialize(groups), ["fingerprint"], "inner").select("component", "place"))
-    firsts = materialize(members.groupBy("component").agg(F.min("place").alias("first")))
-    end_of_first = F.col("first").withField("start", F.col("first.end"))
-    return lookup(members, firsts, ["component"]).where(F.col("place") > end_of_first).select("place.*")
+    grouped = lookup(paragraphs, components.toDF("fingerprint", "group"), ["fingerprint"])
+    others = grouped.where("group IS NULL").drop("group").unionByName(windows).withColumnRenamed("fingerprint", "group")
+    copied = materialize(others.groupBy("group").count().where("count > 1").select("group"))
+    alike = grouped.where("group IS NOT NULL").drop("fingerprint")
+    members = materialize(lookup(others, copied, ["group"], "left_semi").unionByName(alike).distinct())
+
+    # A group's first unit goes to its own document only. Everywhere else, all units of the group are later ones.
+    firsts = members.groupBy("group").agg(F.min("place").alias("place")).withColumn("first_end", F.col("place.end"))
+    placed = members.unionByName(firsts, allowMissingColumns=True).select("group", "first_end", "place.*")
+    first_end = or_zero(F.max("first_end").over(Window.partitionBy(*DOCUMENT_KEY, "group")))
+    return placed.repartition(*DOCUMENT_KEY).withColumn("is_later", F.col("start") >= first_end).where("is_later")
 
 
 def _merged_spans(places: DataFrame) -> DataFrame:
@@ -138,8 +153,7 @@ def _merged_spans(places: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        places.distinct()
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        places.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("span_no", F.count_if("opens").over(in_order))
         .groupBy(*DOCUMENT_KEY, "span_no")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
