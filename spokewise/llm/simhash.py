@@ -47,7 +47,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group of near duplicates: one with the smallest ``doc_id``, null last."""
+    """Keep exactly one row of each group of near duplicates: one with the smallest ``doc_id``, null last.
+
+    Among rows with that id a hash of the text decides, and then the other columns, compared as text.
+    """
     grouped = _grouped(docs, shingle_words, max_distance)
     documents = materialize(grouped.groupBy("component", F.struct(*DOCUMENT_KEY).alias("key")).count())
     groups = documents.groupBy("component").agg(F.min("key").alias("first"), F.sum("count").alias("n_rows"))
@@ -58,7 +61,8 @@ def drop_near_duplicates(
     set_aside = rivals.where(~is_first | is_repeated).select("key.*", F.lit(True).alias("is_set_aside"))
     single = with_notes(docs, set_aside).where(F.col("is_set_aside").isNull())
     repeated = with_notes(docs, rivals.where(is_first & is_repeated).select("key.*"), "inner")
-    return single.select("doc").union(repeated.dropDuplicates(DOCUMENT_KEY).select("doc")).select("doc.*")
+    chosen = repeated.groupBy(*DOCUMENT_KEY).agg(F.min_by("doc", F.col("doc").cast("string")).alias("doc"))
+    return single.select("doc").union(chosen.select("doc")).select("doc.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
