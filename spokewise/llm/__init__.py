@@ -1,6 +1,10 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, tokenizing and chat formats.
 
-The operators take and return DataFrames, and ``jobs`` applies them to the corpus tables. Unless an operator
-says otherwise, a null text counts as empty, other columns pass through, and a column that the operator adds
-replaces an input column of the same name. Nothing else in the library depends on this package.
+The operators take and return DataFrames, and ``jobs`` applies them to the corpus tables. Nothing else in the library
+depends on this package. Unless an operator says otherwise:
+
+- a null text counts as empty, and a text of any length is processed whole;
+- repeated rows are all returned, with the same result;
+- a table without rows gives a table without rows;
+- other columns pass through, nulls included, and an added column replaces an input column of the same name.
 """

@@ -1,6 +1,6 @@
-"""Running Python on slices of a partition whose size is bounded in bytes."""
+"""Running Python on bounded portions of a partition."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from spokewise.functions.values import as_column
+from spokewise.runtime import materialize, spread
 
 SLICE_BYTES = 4 << 20
 
@@ -80,3 +81,26 @@ def sum_over_batches(df: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarr
     result = np.zeros(shape)
     result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return result
+
+
+def link_tiles(tiled: DataFrame, link: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> DataFrame:
+    """Store the links from ``a`` to ``b`` that ``link`` finds in batches of whole tiles, sorted by tile."""
+
+    def link_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            yield from link(tiles)
+
+    in_order = spread(tiled, "tile").sortWithinPartitions("tile")
+    return materialize(in_order.mapInArrow(link_partition, "a long, b long"))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches, holding each one's last tile back until it is complete."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last = pc.index(rows["tile"], rows["tile"][-1]).as_py()
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import or_zero
-from spokewise.llm.batches import text_of, with_computed
+from spokewise.llm.batches import link_tiles, text_of, with_computed
 from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes, without_spans
 from spokewise.llm.minhash import SKETCHES, Banding, Sketcher
-from spokewise.llm.tiles import link_tiles, with_tiles
+from spokewise.llm.tiles import with_tiles
 from spokewise.operators.components import connected_components
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize

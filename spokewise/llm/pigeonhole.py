@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokewise.llm.batches import sum_over_batches
-from spokewise.llm.tiles import link_tiles, with_probe_tiles
+from spokewise.llm.batches import link_tiles, sum_over_batches
+from spokewise.llm.tiles import with_probe_tiles
 from spokewise.operators.components import lowest_reachable
 
 HISTOGRAM_BITS = 16
