@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter by quality, remove repeats and benchmark text, and encode what is left.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
-All but the last return the columns they were given. A null text counts as empty, and an empty table stays empty.
+All but the last return the columns they were given, whatever their names, and change only ``text`` and ``n_chars``.
+Texts are processed whole, a null text counts as empty, a null id comes last, and an empty table stays empty.
+Repeated rows share each decision, until the near-duplicate stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
