@@ -23,6 +23,7 @@ def tables() -> dict[str, list[dict]]:
         borough_reports,
         cyclist_survey,
         bikeways,
+        bikeway_lines,
         boroughs,
         code_labels,
     ]
@@ -245,6 +246,12 @@ def bikeways() -> list[dict]:
     return [{"vialidad": "Uno", **row, "id_tramo": 7 * place} for place, row in enumerate(rows)]
 
 
+def bikeway_lines() -> list[dict]:
+    courses = [[[-99.01, 19.5], [-98.99, 19.5]], [[-99.5, 19.5]] * 2, [[19.5, -99.5], [19.6, -99.5]], []]
+    texts = [*(json.dumps({"type": "LineString", "coordinates": course}) for course in courses), '{"type": "Li', None]
+    return [{"id_tramo": 7 * place, "geometry_json": text} for place, text in enumerate(texts)]
+
+
 def boroughs() -> list[dict]:
     def square(west: float, south: float, side: float) -> list[list[float]]:
         return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
