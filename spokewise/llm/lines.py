@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import or_zero
 from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes
 from spokewise.llm.edit_distance import banded_edit_distance, bigram_parities, common_prefix_length, may_be_within
-from spokewise.llm.tiles import with_probe_tiles
+from spokewise.llm.tiles import with_probe_tiles, with_trial_tiles
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize, spread
 
@@ -133,12 +133,24 @@ def _colliding_lines(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataF
 def _near_repeats(colliding: DataFrame, max_edits: int) -> DataFrame:
     """The fingerprints of the lines that have an earlier line within ``max_edits``.
 
-    A semi-join stops at a line's first match in a tile and lists no pairs.
+    In a crowded bucket, only the lines that find none in their trial tiles are held against all the others.
     """
     entries = colliding.select("*", F.length("line").alias("length"), F.inline("entries"))
-    roles = F.when(F.col("is_segment"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    roles = F.when(F.col("is_segment"), F.lit([True, False])).otherwise(F.lit([True]))
     members = entries.withColumn("is_probe", F.explode(roles)).drop("entries", "is_segment")
-    tiled = with_probe_tiles(_split_templates(members, max_edits), TILE_LINES)
+    trial = with_trial_tiles(_split_templates(members, max_edits), 2 * TILE_LINES)
+    found = materialize(_matched_probes(trial, max_edits).distinct())
+
+    crowd = trial.where("in_crowd").select(*members.columns)
+    unsettled = lookup(crowd, found.withColumn("is_probe", F.lit(True)), ["fingerprint", "is_probe"], "left_anti")
+    unsettled = materialize(unsettled)
+    if unsettled.isEmpty():
+        return found
+    return found.union(_matched_probes(with_probe_tiles(unsettled, TILE_LINES), max_edits))
+
+
+def _matched_probes(tiled: DataFrame, max_edits: int) -> DataFrame:
+    """The probes that nearly copy an earlier line of their tile. A semi-join stops at the first and lists no pairs."""
     probes = spread(tiled.where("is_probe"), "tile").alias("probe")
     segments = spread(tiled.where("NOT is_probe"), "tile").alias("segment")
     repeats = (

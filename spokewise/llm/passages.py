@@ -13,7 +13,7 @@ from spokewise.functions.values import or_zero
 from spokewise.llm.batches import link_tiles, text_of, with_computed
 from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes, without_spans
 from spokewise.llm.minhash import SKETCHES, Banding, Sketcher
-from spokewise.llm.tiles import with_tiles
+from spokewise.llm.tiles import with_probe_tiles, with_trial_tiles
 from spokewise.operators.components import connected_components
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize
@@ -50,10 +50,8 @@ def remove_repeated_passages(
     sketches = materialize(with_computed(keyed, sketcher, SKETCHES, text_of()).drop("text"))
     paragraphs = _units(sketches, "paragraphs")
 
-    tiled = with_tiles(_colliding_paragraphs(docs, paragraphs), F.length("paragraph"), TILE_CHARS)
-    verify = partial(_link_alike, similarity, shingle_words)
-    links = link_tiles(tiled.select("tile", "fingerprint", "paragraph"), verify)
-    later = _later_units(paragraphs.drop("buckets"), _units(sketches, "windows"), connected_components(links))
+    components = _alike_components(_colliding_paragraphs(docs, paragraphs), similarity, shingle_words)
+    later = _later_units(paragraphs.drop("buckets"), _units(sketches, "windows"), components)
     noted = with_notes(docs, _merged_spans(later))
     spans = F.coalesce("spans", F.array())
     text = without_spans(F.col("doc.text"), spans)
@@ -99,6 +97,32 @@ def _colliding_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     return distinct.select("fingerprint", text_of("paragraph").alias("paragraph"), F.explode("buckets").alias("bucket"))
 
 
+def _alike_components(entries: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """The connected components of the alike paragraphs that share a bucket.
+
+    In a crowded bucket, only those that the trial tiles leave outside its largest component meet all the others.
+    """
+
+    def links_within(tiled: DataFrame) -> DataFrame:
+        verify = partial(_link_alike, similarity, shingle_words)
+        return link_tiles(tiled.select("tile", "fingerprint", "paragraph"), verify)
+
+    trial = with_trial_tiles(entries, TILE_CHARS, F.length("paragraph"))
+    components = connected_components(links_within(trial))
+    crowd = lookup(trial.where("in_crowd"), components.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    crowd = crowd.select(*entries.columns, F.coalesce("component", "fingerprint").alias("component"))
+    sizes = crowd.groupBy("bucket", "component").count().groupBy("bucket")
+    largest = sizes.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
+    unsettled = materialize(largest.where("n_components > 1"))
+    if unsettled.isEmpty():
+        return components
+
+    roles = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([True, False]))
+    members = lookup(crowd, unsettled, ["bucket"], "inner").select(*entries.columns, F.explode(roles).alias("is_probe"))
+    further = links_within(with_probe_tiles(members, TILE_CHARS, F.length("paragraph")))
+    return connected_components(components.select("component", "node").toDF("a", "b").union(further))
+
+
 def _link_alike(similarity: float, shingle_words: int, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Links between fingerprints that connect whatever is alike within each tile."""
 
@@ -108,7 +132,8 @@ def _link_alike(similarity: float, shingle_words: int, tiles: pa.RecordBatch) ->
 
     links = set()
     for _, rows in groupby(zip(*tiles.to_pydict().values()), key=itemgetter(0)):
-        links.update(_spanning_links([(fingerprint, shingles(text)) for _, fingerprint, text in rows], similarity))
+        members = [(fingerprint, shingles(text)) for _, fingerprint, text in sorted(set(rows))]
+        links.update(_spanning_links(members, similarity))
     if links:
         yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*links)], ["a", "b"])
 

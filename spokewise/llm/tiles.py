@@ -1,8 +1,10 @@
-"""Cutting the crowded buckets of a similarity search into tiles of bounded size.
+"""Cutting the crowded buckets of a similarity search into tiles of bounded size, which go to different tasks.
 
-Whatever has to meet in a bucket meets in one of its tiles, so no candidate is lost, and the tiles of one bucket
-go to different tasks. An ordinary bucket is a single tile. Entries are read twice and need a ``bucket`` and a
-``fingerprint`` that tells the members of a bucket apart.
+A crowd is mostly one group of near copies, whose members need not all meet to be recognised. So trial tiles, which
+grow linearly, can settle most of it, and probe tiles, which lose no candidate, take the members that are left over.
+
+An ordinary bucket is a single tile. Entries are read twice and need a ``bucket`` and a ``fingerprint`` that tells the
+members of a bucket apart. A ``limit`` applies to the sum of their ``weight``, or else to their number.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,28 +14,29 @@ from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize
 
 
-def with_tiles(entries: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Copy each entry into its ``tile``s, so that any two entries of a bucket share one.
+def with_trial_tiles(entries: DataFrame, limit: int, weight: Column | int = 1) -> DataFrame:
+    """Put each entry of a crowded bucket into two of its ``tile``s, which ties all of these together.
 
-    A bucket is dealt into parts that weigh about ``limit``, and a tile holds two parts.
+    A tile holds about twice the limit at most. ``in_crowd`` marks one copy of each such entry.
     """
-    sized = _with_parts(entries, limit, n_parts=weight)
-    own, other = _own_part(F.col("n_parts")), F.col("other_part")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return sized.withColumn("other_part", _every_part(F.col("n_parts"))).select(*entries.columns, tile.alias("tile"))
+    n_parts = F.col("n_parts")
+    parts = F.array_distinct(F.array(_own_part(n_parts, draw=1), _own_part(n_parts, draw=2)))
+    dealt = _with_parts(entries, limit, n_parts=F.lit(weight)).select("*", F.posexplode(parts).alias("copy", "part"))
+    in_crowd = (n_parts > 1) & (F.col("copy") == 0)
+    return dealt.select(*entries.columns, F.xxhash64("bucket", "part").alias("tile"), in_crowd.alias("in_crowd"))
 
 
-def with_probe_tiles(entries: DataFrame, limit: int) -> DataFrame:
+def with_probe_tiles(entries: DataFrame, limit: int, weight: Column | int = 1) -> DataFrame:
     """Copy each entry into its ``tile``s, so that one that ``is_probe`` meets each entry of the other kind once.
 
-    A tile holds about ``limit`` entries of either kind at most.
+    A tile holds about the limit of either kind at most.
     """
     is_probe = F.col("is_probe")
-    sized = _with_parts(entries, limit, probe_parts=is_probe.cast("int"), index_parts=(~is_probe).cast("int"))
+    sized = _with_parts(entries, limit, probe_parts=F.when(is_probe, weight), index_parts=F.when(~is_probe, weight))
     own = _own_part(F.when(is_probe, F.col("probe_parts")).otherwise(F.col("index_parts")))
-    others = _every_part(F.when(is_probe, F.col("index_parts")).otherwise(F.col("probe_parts")))
+    others = F.sequence(F.lit(0), F.when(is_probe, F.col("index_parts")).otherwise(F.col("probe_parts")) - 1)
     tile = F.when(is_probe, F.xxhash64("bucket", own, "other_part")).otherwise(F.xxhash64("bucket", "other_part", own))
-    return sized.withColumn("other_part", others).select(*entries.columns, tile.alias("tile"))
+    return sized.withColumn("other_part", F.explode(others)).select(*entries.columns, tile.alias("tile"))
 
 
 def _with_parts(entries: DataFrame, limit: int, **weights: Column) -> DataFrame:
@@ -44,9 +47,5 @@ def _with_parts(entries: DataFrame, limit: int, **weights: Column) -> DataFrame:
     return sized.withColumns({name: F.greatest(name, F.lit(1)) for name in weights})
 
 
-def _own_part(n_parts: Column) -> Column:
-    return F.pmod(F.xxhash64("fingerprint"), n_parts)
-
-
-def _every_part(n_parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), n_parts - 1))
+def _own_part(n_parts: Column, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("fingerprint", F.lit(draw)), n_parts)

@@ -3,7 +3,9 @@
 import random
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import frame
@@ -50,3 +52,15 @@ def lowest_linked(items: Sequence[Hashable], are_linked: Callable[[Hashable, Has
             low, high = sorted((lowest[a], lowest[b]))
             lowest = [low if value == high else value for value in lowest]
     return lowest
+
+
+def results_of(monkeypatch: pytest.MonkeyPatch, module: ModuleType, name: str) -> list:
+    """A list that gets whatever the module's function of this name returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments: object) -> object:
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results

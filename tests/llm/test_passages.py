@@ -8,7 +8,7 @@ from spokewise.llm import passages
 from spokewise.llm.minhash import Banding
 from spokewise.llm.passages import remove_repeated_passages
 from spokewise.operators import joins
-from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, lowest_linked, prose, with_ids
+from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, lowest_linked, prose, results_of, with_ids
 from tests.tables import assert_same_rows
 
 
@@ -44,6 +44,14 @@ def test_paragraphs_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch, ma
     assert 8 < len(set(firsts)) < len(set(texts))
 
 
+def test_a_crowd_of_near_copies_is_settled_by_the_trial_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TILE_CHARS", 20_000)
+    tiled = results_of(monkeypatch, passages, "with_probe_tiles")
+    texts = [f"{prose(1, 79)} number{number}" for number in range(1_000)]
+    found = remove_repeated_passages(documents(spark, texts), min_words=80, passage_words=80)
+    assert column_by_id(found, "text") == texts[:1] + [""] * 999 and not tiled
+
+
 def test_passages_pasted_into_other_text_are_cut_out_of_all_but_the_first(spark):
     draw, planted = random.Random(0), [prose(seed, 51) for seed in range(20)]
     hosts = [(prose(100 + n, draw.randint(1, 200)), prose(200 + n, draw.randint(1, 200))) for n in range(60)]
