@@ -15,6 +15,11 @@ from spokewise.runtime import materialize, spread
 
 SLICE_BYTES = 4 << 20
 
+# By default Spark sends Python up to 64 MB at once, of which both sides hold several copies. A batch ends with the
+# first row beyond this limit, so most batches are one slice.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = SLICE_BYTES * 15 // 16
+
 
 def text_of(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD in place of bytes that are not UTF-8."""
@@ -27,8 +32,11 @@ def with_computed(
     """Add the columns of ``schema``, which ``compute`` returns in order when given Arrow arrays of the ``inputs``.
 
     One call gets rows whose first input has at most ``slice_size`` bytes or list elements in all, or a single
-    larger row. Only the inputs travel to Python.
+    larger row. Only the inputs travel to Python. Unless the session has a ``BATCH_SETTING``, it gets one to match.
     """
+    settings = df.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -41,6 +49,8 @@ def with_computed(
                 columns = compute(*batch[rows].flatten())
                 arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on, and would keep Arrow's freed memory from the tasks that follow.
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
     others = map(as_column, df.drop(*added.names).columns)
