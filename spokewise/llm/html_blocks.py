@@ -139,8 +139,7 @@ def _regions(pieces: list[Piece]) -> tuple[list[Role], range]:
     for element in elements:
         if roles[element.first] != Role.ORDINARY:
             continue
-        # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
-        if element.is_furniture and not (element.has_headline and element.n_chars > 0.5 * whole.n_chars):
+        if element.is_furniture and not _wraps_page(element, whole):
             role = Role.INSERT if element.parent.n_paragraphs > 1 else Role.FURNITURE
             roles[element.first : element.last + 1] = [role] * (element.last + 1 - element.first)
         elif element.name in ("article", "main") and (element.has_headline or element.n_chars > 0.2 * whole.n_chars):
@@ -152,6 +151,12 @@ def _regions(pieces: list[Piece]) -> tuple[list[Role], range]:
     return roles, range(content.first + 1, content.last + 1 - has_end_tag)
 
 
+def _wraps_page(element: Element, whole: Element) -> bool:
+    """Some sites wrap everything in a form, or in a class such as ``has-sidebar``, which is then no furniture."""
+    holds_page = element.has_headline and element.n_chars > 0.5 * whole.n_chars
+    return holds_page and element.name not in ("header", "nav", "aside", "footer")
+
+
 def _elements(pieces: list[Piece]) -> list[Element]:
     """The page and its elements in the order they open. An end tag also closes whatever was left open inside."""
     elements = [Element("", 0, False)]

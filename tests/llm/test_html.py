@@ -65,7 +65,7 @@ def test_broken_and_very_long_pages(spark):
     cases = [
         (None, ""),
         ("", ""),
-        ("<nav>only a menu</nav>", ""),
+        ("<header><h1>The name of the site</h1></header><nav>a menu</nav>", ""),
         ("plain 1 < 2 &lt;b&gt;", "plain 1 < 2 <b>"),
         ("<P>one<BR>line<br> <br>next</x></p></p><script>never closed", "one line\n\nnext"),
         ("<p>cut off<a href='x", "cut off"),
