@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from spokewise.kernels.trees import Boosting, Tree, apply_tree, boost
 from spokewise.operators.joins import lookup
-from spokewise.runtime import materialize, spread
+from spokewise.runtime import materialize, spread, task_count
 
 SCORED_ROWS_PER_TASK = 50_000
 MIN_POOLED_GAIN = 0.01
@@ -126,7 +126,9 @@ def fit_committees(
         owner = {key: [share[key][0]] * len(trees) for key in keys} | {"n_rows": [len(share)] * len(trees)}
         return pa.table({**owner, "tree_no": range(len(trees)), **dict(zip(Tree._fields, zip(*trees)))}, arrow_schema)
 
-    return Committees(spread(dealt, *keys).groupBy(*keys).applyInArrow(fit_member, schema), by, features, n_members)
+    # Hashing would often put several of a few members into one task.
+    shares = dealt.repartitionByRange(task_count(rows.sparkSession), *keys)
+    return Committees(shares.groupBy(*keys).applyInArrow(fit_member, schema), by, features, n_members)
 
 
 def fit_pooled(rows: DataFrame, features: Sequence[str], target: str, held_out: Column, plan: Boosting) -> PooledTrees:

@@ -69,9 +69,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges partitions by size, which would leave such work to very few tasks.
     """
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, and no fewer than the session shuffles into."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
