@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokewise.functions.values import quotient
 from spokewise.llm.batches import text_of
-from spokewise.llm.reply_trees import best_branches
+from spokewise.llm.reply_trees import TURNS_PER_PART, ReplyTrees, best_branches
 
 CONVERSATION = ["conv_id", "branch"]
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -65,35 +64,34 @@ class ChatTemplate:
 
 
 def format_conversations(
-    messages: DataFrame,
+    trees: ReplyTrees,
     template: ChatTemplate = ChatTemplate(),
     branches: int = 1,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Format the best ``branches`` of each reply tree, as ``best_branches`` chooses them, each as one conversation.
 
-    Returns ``conv_id``, ``branch``, ``score``, ``part``, ``n_turns``, ``text`` and ``loss_spans``. The spans mark the
-    texts of the ``trained_roles``, in code points from 0. A null role or text is empty.
+    Returns ``conv_id``, ``branch``, ``score``, ``part``, ``n_parts``, ``n_turns``, ``text`` and ``loss_spans``. The
+    spans mark the texts of the ``trained_roles``, in code points from 0. A null role or text is empty.
 
     A conversation is one row up to ``turns_per_part`` turns. A longer one goes on in parts 1, 2, ..., so that no row
-    and no task has to hold all of it.
+    and no task has to hold all of it. Texts are shuffled once, and those of such long conversations twice.
     """
-    turns = best_branches(messages, branches).select(
-        *CONVERSATION,
-        "score",
+    part = [*CONVERSATION, "score", "part", "n_parts"]
+    turns = best_branches(trees, branches, turns_per_part).select(
+        *part,
         "position",
-        quotient("position", turns_per_part).alias("part"),
         F.col("role").isin(*trained_roles).alias("is_trained"),
         template.escape(text_of("role")).alias("role"),
         template.escape(text_of()).alias("text"),
     )
     turn = F.concat(F.lit(template.opening), "role", F.lit(template.separator), "text", F.lit(template.closing))
-    so_far = Window.partitionBy(*CONVERSATION, "part").orderBy("position")
+    so_far = Window.partitionBy(*part).orderBy("position")
     placed = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - len(template.closing))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))
-    return placed.groupBy(*CONVERSATION, "score", "part").agg(
+    return placed.groupBy(*part).agg(
         F.count("*").alias("n_turns"),
         F.array_join(in_order["turn"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
@@ -104,12 +102,13 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """Read formatted conversations back, part after part, and sum each up so that it can be held against its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and ``loss_sha256`` cover
-    the unescaped text under the loss mask.
+    the unescaped text under the loss mask. Only conversations of several parts are shuffled for this.
     """
     schema = StructType([*formatted.select(*CONVERSATION).schema, *StructType.fromDDL(DIGESTS)])
-    parts = formatted.select(*CONVERSATION, "part", "text", "loss_spans")
-    in_order = parts.repartition(*CONVERSATION).sortWithinPartitions(*CONVERSATION, "part")
-    return in_order.mapInArrow(partial(_digest_partition, template, to_arrow_schema(schema)), schema)
+    digest = partial(_digest_partition, template, to_arrow_schema(schema))
+    parts = formatted.select(*CONVERSATION, "part", "n_parts", "text", "loss_spans")
+    in_order = parts.where("n_parts > 1").repartition(*CONVERSATION).sortWithinPartitions(*CONVERSATION, "part")
+    return parts.where("n_parts = 1").mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
 
 
 def _digest_partition(

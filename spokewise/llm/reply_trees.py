@@ -1,63 +1,103 @@
-"""Choosing the best root-to-leaf paths of reply trees.
-
-Messages have a ``conv_id``, a ``message_id`` within it, a ``parent_id``, a ``role``, a ``text`` and a ``score``.
-"""
+"""Choosing the best root-to-leaf paths of reply trees. Paths are found on ids alone; texts join them at the end."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.values import finite_or_null
+from spokewise.functions.values import finite_or_null, quotient
 from spokewise.operators.joins import lookup
 from spokewise.operators.ordering import with_rank
 from spokewise.runtime import materialize
 
 NODE = ["tree", "message_id"]
+CONTENT = ["tree", "content_id"]
+TURNS_PER_PART = 1024
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into messages that each reply to the row before.
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The shape of some conversations, kept apart from what is said in them.
 
-    Every row becomes a message, a repeated one too. Null turns come last, and ties are broken by role and then by
-    the SHA-256 of the text. A null role or text is empty.
+    ``links`` is stored, and has the ``parent_id``, ``score`` and ``content_id`` of each ``tree`` and ``message_id``.
+    ``contents`` is a mere projection of the source, with the role and text of a ``content_id`` in ``content``.
     """
-    rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    order = [F.col("turn").asc_nulls_last(), F.col("role"), F.col("digest")]
-    numbered = with_rank(rows.withColumn("digest", F.sha2("text", 256)), order, ["conv_id"], "message_id")
-    links = {"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")}
-    return numbered.withColumns(links).drop("turn", "digest")
 
+    links: DataFrame
+    contents: DataFrame
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The ``role`` and ``text`` at each ``position``, from 0 at the root, on each conversation's best paths.
 
-    Paths are ranked as ``branch`` 1, 2, ... by ``score``, the mean of their finite scores; those without any come
-    last. Ties go to the longer path and then to the lower leaf id.
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """Read rows of ``conv_id``, a ``message_id`` within it, ``parent_id``, ``role``, ``text`` and ``score``.
 
-    A message whose parent is null or absent is a root. Messages that reach no root, because replies run in a circle,
-    and those without an id are on no path. Of rows with the same ids, the lowest by parent, score, role and text
+    Messages without an id are left out. Of rows with the same ids, the lowest by parent, score, role and text
     counts. A null ``conv_id`` names a conversation like any other.
     """
     content = F.struct("parent_id", finite_or_null("score").cast("double").alias("score"), "role", "text")
-    nodes = (
-        messages.where(F.col("message_id").isNotNull())
-        .select(F.struct("conv_id").alias("tree"), "message_id", content.alias("content"))
-        .groupBy(*NODE)
+    contents = messages.where(F.col("message_id").isNotNull()).select(
+        F.struct("conv_id").alias("tree"), F.col("message_id").alias("content_id"), content.alias("content")
     )
-    link = F.min(F.col("content").dropFields("role", "text"))
-    links = materialize(nodes.agg(link.alias("link")).select(*NODE, "link.*"))
-    paths = root_to_leaf_paths(links)
+    links = contents.groupBy(*CONTENT).agg(F.min(F.col("content").dropFields("role", "text")).alias("link"))
+    return ReplyTrees(materialize(links.select(*CONTENT, F.col("content_id").alias("message_id"), "link.*")), contents)
+
+
+def as_reply_chains(turns: DataFrame) -> ReplyTrees:
+    """Read rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the row before.
+
+    Every row becomes a message, a repeated one too. Null turns come last, and ties are broken by role and then by
+    the first 60 bits of the text's SHA-256. A null role or text is empty.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    digest = F.conv(F.substring(F.sha2("text", 256), 1, 15), 16, 10).cast("long")
+    rows = turns.select("conv_id", "turn", role, text).withColumn("digest", digest)
+    order = [F.col("turn").asc_nulls_last(), F.col("role"), F.col("digest")]
+    numbered = with_rank(rows.drop("text"), order, ["conv_id"], "message_id")
+
+    key = [F.struct("conv_id").alias("tree"), F.xxhash64("role", "digest").alias("content_id")]
+    parent_id, score = (F.col("message_id") - 1).alias("parent_id"), F.lit(None).cast("double").alias("score")
+    links = materialize(numbered.select(*key, "message_id", parent_id, score))
+    return ReplyTrees(links, rows.select(*key, F.struct("role", "text").alias("content")))
+
+
+def best_branches(trees: ReplyTrees, branches: int = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``role`` and ``text`` at each ``position``, from 0 at the root, on each conversation's best paths.
 
-    scored = lookup(paths, links.drop("parent_id"), NODE).groupBy("tree", "leaf")
+    Paths are ranked as ``branch`` 1, 2, ... by ``score``, the mean of their finite scores; those without any come
+    last. Ties go to the longer path and then to the lower leaf id. A message whose parent is null or absent is a
+    root. Messages that reach no root, because replies run in a circle, are on no path.
+
+    A path is cut into ``n_parts`` of ``turns_per_part``, and the rows come partitioned by ``conv_id`` and ``part``.
+    """
+    paths = lookup(root_to_leaf_paths(trees.links), trees.links.drop("parent_id"), NODE)
     # Rounding keeps the order in which Spark adds the scores from deciding a tie.
-    leaves = scored.agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("n_messages"))
-    ranking = Window.partitionBy("tree").orderBy(F.desc_nulls_last("score"), F.desc("n_messages"), "leaf")
+    score = F.round(F.avg("score"), 9).alias("score")
+    leaves = paths.groupBy("tree", "leaf").agg(score, F.max("height").alias("depth"))
+    ranking = Window.partitionBy("tree").orderBy(F.desc_nulls_last("score"), F.desc("depth"), "leaf")
     chosen = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
-    steps = lookup(paths, materialize(chosen), ["tree", "leaf"], "inner")
-    position = (F.col("n_messages") - 1 - F.col("height")).alias("position")
-    texts = nodes.agg(F.min("content").alias("content"))
-    return steps.join(texts, NODE).select("tree.conv_id", "branch", "score", position, "content.role", "content.text")
+
+    position, n_parts = F.col("depth") - F.col("height"), quotient("depth", turns_per_part) + 1
+    steps = lookup(paths.drop("score"), materialize(chosen), ["tree", "leaf"], "inner").select(
+        *CONTENT,
+        quotient(position, turns_per_part).alias("part"),
+        F.struct("branch", "score", n_parts.alias("n_parts"), position.alias("position")).alias("step"),
+    )
+    # A join would shuffle by content too. This way a text goes straight to the task that formats its part.
+    both = steps.unionByName(_routed_contents(trees.contents, steps, turns_per_part), allowMissingColumns=True)
+    together = both.select("tree.conv_id", "part", "content_id", "step", "content").repartition("conv_id", "part")
+    said = together.withColumn("content", F.min("content").over(Window.partitionBy("conv_id", "part", "content_id")))
+    return said.where(F.col("step").isNotNull()).select("conv_id", "part", "step.*", "content.role", "content.text")
+
+
+def _routed_contents(contents: DataFrame, steps: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give the contents the ``part`` that needs them. Only trees with more rows than a part have to ask the steps."""
+    large = materialize(contents.groupBy("tree").count().where(F.col("count") > turns_per_part).select("tree"))
+    if large.isEmpty():
+        return contents.withColumn("part", F.lit(0))
+    in_first_part = lookup(contents, large, ["tree"], "left_anti").withColumn("part", F.lit(0))
+    distinct = lookup(contents, large, ["tree"], "left_semi").groupBy(*CONTENT).agg(F.min("content").alias("content"))
+    needed = lookup(steps.select(*CONTENT, "part"), large, ["tree"], "left_semi").distinct()
+    return in_first_part.unionByName(distinct.join(needed, CONTENT))
 
 
 def root_to_leaf_paths(links: DataFrame) -> DataFrame:

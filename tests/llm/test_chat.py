@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
 from spokewise.llm.chat import ChatTemplate, conversation_digests, format_conversations
-from spokewise.llm.reply_trees import as_reply_chains, best_branches
+from spokewise.llm.reply_trees import as_reply_chains, as_reply_trees, best_branches
 from tests.tables import assert_same_rows, frame
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -21,7 +23,8 @@ def ranked_paths(parents: dict[int, int | None], scores: dict[int, float]) -> li
     return sorted(paths, key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
 
 
-def test_the_best_branches_are_those_of_a_recursive_walk(spark, many_partitions):
+@pytest.mark.parametrize("turns_per_part", [6, 1024])
+def test_the_best_branches_are_those_of_a_recursive_walk(spark, many_partitions, turns_per_part):
     draw, rows, expected = random.Random(0), [], []
     for conv_id, size in [(None, 6), (1, 1), (2, 40), (3, 70)]:
         parents = {n: draw.randint(max(0, n - 3), n - 1) if n else None for n in range(size)}
@@ -29,7 +32,7 @@ def test_the_best_branches_are_those_of_a_recursive_walk(spark, many_partitions)
         rows += [(conv_id, n, parents[n], "user", str(n), scores[n]) for n in parents]
         for branch, path in enumerate(ranked_paths(parents, scores)[:3], start=1):
             expected += [(conv_id, branch, position, str(n)) for position, n in enumerate(path)]
-    found = best_branches(frame(spark, MESSAGES, rows), branches=3)
+    found = best_branches(as_reply_trees(frame(spark, MESSAGES, rows)), 3, turns_per_part)
     assert_same_rows(found.select("conv_id", "branch", "position", "text"), expected)
 
 
@@ -46,7 +49,8 @@ def test_broken_trees_have_defined_paths(spark):
     ]
     messages = frame(spark, MESSAGES, rows).selectExpr("*", "7 AS branch", "'x' AS tree", "0 AS content")
     expected = [(1, 1, None, 0, "user", "parent is absent"), (1, 1, None, 1, "assistant", "repeated")]
-    assert_same_rows(best_branches(messages, branches=5), [*expected, (2, 1, None, 0, None, None)])
+    found = best_branches(as_reply_trees(messages), branches=5).drop("part", "n_parts")
+    assert_same_rows(found, [*expected, (2, 1, None, 0, None, None)])
 
 
 def test_a_conversation_is_formatted_as_worked_by_hand(spark):
@@ -76,6 +80,22 @@ def test_hostile_and_odd_turns_are_read_back_across_parts(spark, many_partitions
     assert conversation_digests(formatted).collect() == [(1, 1, 34, of_said, len(trained), of_trained, len(whole))]
 
 
+def test_a_much_repeated_row_fills_several_parts_beside_a_short_conversation(spark, many_partitions):
+    rows = [*[(None, 0, "user", "again")] * 9, (2, 0, "user", "again"), (2, 1, "assistant", "again")]
+    formatted = format_conversations(as_reply_chains(frame(spark, TURNS, rows)), turns_per_part=4)
+    expected = [(None, 0, 3, 4), (None, 1, 3, 4), (None, 2, 3, 1), (2, 0, 1, 2)]
+    assert_same_rows(formatted.select("conv_id", "part", "n_parts", "n_turns"), expected)
+    digests = conversation_digests(formatted).select("conv_id", "n_turns", "loss_chars")
+    assert_same_rows(digests, [(None, 9, 0), (2, 2, 5)])
+
+
+def test_short_conversations_are_formatted_with_one_shuffle(spark):
+    formatted = format_conversations(as_reply_chains(frame(spark, TURNS, [(1, 0, "user", "a"), (1, 1, "user", "b")])))
+    with redirect_stdout(StringIO()) as plan:
+        formatted.explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(as_reply_chains(frame(spark, TURNS, [])))).isEmpty()
 
