@@ -20,6 +20,14 @@ from spokewise.llm.words import cut_bytes, text_bytes
 # The split pattern of the byte-level vocabularies. Each match is a word, and no token reaches across two.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points, in hex, of the letters and digits that came after Unicode 16. The split keeps to that version, as
+# tiktoken does, and takes them for punctuation.
+NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EEE
+    11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
+
 ROWS_PER_QUERY = 1 << 18
 
 # A row of `state` is one token of a word, beside the token that follows it. Each round finds the word's leftmost
@@ -91,7 +99,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct stretch is split once, and every distinct word merged once."""
         stretches, by_text = _stretches(texts)
-        matches = map(regex.compile(WORD_PATTERN).findall, stretches.dictionary.to_pylist())
+        matches = map(word_splitter().findall, stretches.dictionary.to_pylist())
         split = pa.array(matches, pa.list_(pa.binary()))
         words = split.values.dictionary_encode()
         of_stretches = _concatenated(self._encode_words(words.dictionary).take(words.indices), split.offsets)
@@ -190,6 +198,13 @@ def with_decoded_bytes(encoded: DataFrame, codec: Codec) -> DataFrame:
     return with_computed(encoded, lambda lists: [codec.decode(lists)], "decoded binary", ids)
 
 
+def word_splitter() -> regex.Pattern:
+    """``WORD_PATTERN`` with the letters and digits of Unicode 16. ASCII ones come first, which spares most the test."""
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
+    letter, digit = rf"[a-zA-Z[\p{{L}}--[{newer}]]]", rf"[0-9[\p{{N}}--[{newer}]]]"
+    return regex.compile(WORD_PATTERN.replace(r"\p{L}", letter).replace(r"\p{N}", digit), regex.VERSION1)
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each space beside a visible ASCII character, where the pattern always starts a word.
 

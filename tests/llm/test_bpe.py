@@ -5,10 +5,11 @@ import string
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokewise.llm.bpe import Codec, with_decoded_bytes, with_token_ids
+from spokewise.llm.bpe import Codec, with_decoded_bytes, with_token_ids, word_splitter
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
 from tests.tables import frame
 
@@ -21,6 +22,21 @@ def test_white_space_and_apostrophes_split_as_in_the_library(codec, library_enco
     assert codec.encode(pa.array(texts)).to_pylist() == library_encoding.encode_ordinary_batch(texts)
 
 
+@pytest.mark.parametrize(("first", "kind"), [("a", r"\p{L}"), ("7", r"\p{N}"), ("!", r"[^\s\p{L}\p{N}]")])
+def test_every_code_point_continues_the_same_words_as_in_the_library(first, kind):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("expected", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    is_word = word_splitter().fullmatch
+    continuing = {character for character in characters if is_word(first + character)}
+    assert not continuing ^ set(library.decode(library.encode_ordinary(characters)))
+
+
+def test_a_newly_assigned_letter_is_encoded_as_in_the_library(codec, library_encoding):
+    texts = ["\U000323b0's", "it\u088f'll", "7\U00011de0'd"]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_encoding.encode_ordinary_batch(texts)
+
+
 @pytest.mark.parametrize("alphabet", ["a", "ab", "ACGT", "-", "=-", " ", "\n", "0", string.ascii_lowercase, "語日本"])
 def test_very_long_words_are_encoded_exactly(codec, library_encoding, alphabet):
     word = "".join(random.Random(1).choices(alphabet, k=5_000))
