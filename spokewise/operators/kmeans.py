@@ -3,7 +3,7 @@
 MLlib keeps all centres on one machine and tests every point against each. That is quadratic once the
 number of clusters grows with the data, as it does with one cluster per five stations. So
 :func:`cluster_points` starts from compact tiles that are clustered in parallel, and then mends the seams
-with ordinary Lloyd passes over the whole table, using the nearest-neighbour join.
+with Lloyd passes across the tiles, using the nearest-neighbour join.
 
 Both functions work on *spots*: distinct positions, weighted by the number of points on them.
 """
@@ -138,15 +138,20 @@ def _cluster_tiles(tiled: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
 def _mend_seams(spots: DataFrame, by: Sequence[str]) -> DataFrame:
     """Run Lloyd passes across tiles until no point would change cluster.
 
-    Every pass lowers the squared error, so the loop ends.
+    Every pass lowers the squared error, so the loop ends. Only the clusters that gain or lose a spot are regrouped
+    and searched against all centroids again. Any other spot can only be drawn away by one of these few.
     """
     spots = _with_planes(spots.select(*by, "lat", "lon", "_weight", *CLUSTER_COLUMNS), by)
-    while True:
-        compared = materialize(_with_gain(spots))
-        if compared.where(_wants_to_move()).isEmpty():
-            return spots
+    compared = materialize(_with_gain(spots, spots))
+    while not (movers := compared.where(_wants_to_move())).isEmpty():
         logger.info("some points are nearer to a centroid of another tile; running a further pass")
-        spots = materialize(_move_spots(compared).select(*spots.columns))
+        both_ends = F.explode(F.array("cluster", "nearest_id")).alias("cluster")
+        changing = materialize(movers.select("_plane", both_ends).distinct())
+        unchanged = lookup(compared, changing, changing.columns, "left_anti").select(*spots.columns)
+        moved = _move_spots(lookup(compared, changing, changing.columns, "left_semi"))
+        moved = materialize(moved.select(*spots.columns))
+        compared = materialize(_with_gain(moved, moved.union(unchanged)).union(_with_gain(unchanged, moved)))
+    return compared.select(*spots.columns)
 
 
 def _with_planes(spots: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -156,9 +161,9 @@ def _with_planes(spots: DataFrame, by: Sequence[str]) -> DataFrame:
     return lookup(spots, materialize(with_rank(spots.select(*by).distinct(), by, name="_plane")), by)
 
 
-def _with_gain(spots: DataFrame) -> DataFrame:
-    """Add each spot's nearest cluster, and by how much it is nearer than the spot's own."""
-    centres = spots.select("_plane", "cluster", F.col("centroid_lat").alias("lat"), F.col("centroid_lon").alias("lon"))
+def _with_gain(spots: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Add each spot's nearest cluster among those of the ``rivals``, and by how much it is nearer than its own."""
+    centres = rivals.select("_plane", "cluster", F.col("centroid_lat").alias("lat"), F.col("centroid_lon").alias("lon"))
     point = [F.col("lat"), F.col("lon"), F.col("_plane") * PLANE_SPACING]
     compared = with_nearest(spots, centres, "cluster", point, locality=[F.col("_plane"), z_order()])
     own_distance = F.hypot(F.col("lat") - F.col("centroid_lat"), F.col("lon") - F.col("centroid_lon"))
