@@ -1,6 +1,7 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ MAX_SALTS = 4_096
 
 VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+_measured_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has at most one row per key.
@@ -49,10 +52,15 @@ def lookup_roles(facts: DataFrame, roles: Sequence[tuple[DataFrame, Sequence[str
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """About how much memory the rows take: eight bytes for each cell, plus texts and nested values."""
-    wide = [as_column(field.name) for field in df.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
-    row_bytes = 8 * (1 + len(df.columns)) + add_up(or_zero(F.octet_length(cell.cast("string"))) for cell in wide)
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    """About how much memory the rows take: eight bytes for each cell, plus texts and nested values.
+
+    A DataFrame is measured once, however often it is asked about.
+    """
+    if df not in _measured_sizes:
+        wide = [as_column(field.name) for field in df.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
+        row_bytes = 8 * (1 + len(df.columns)) + add_up(or_zero(F.octet_length(cell.cast("string"))) for cell in wide)
+        _measured_sizes[df] = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return _measured_sizes[df]
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, is_hot: Column) -> DataFrame:

@@ -41,3 +41,9 @@ def test_size_counts_long_texts_and_nested_values(spark):
     rows = frame(spark, "id long, text string, items array<string>", [(1, "x" * 5_000, ["y" * 5_000]), (2, None, None)])
     assert 10_000 < joins.size_in_bytes(rows) < 10_200
     assert joins.size_in_bytes(rows.limit(0)) == 0
+
+
+def test_a_dimension_is_measured_once(facts, dimension, monkeypatch):
+    first = joins.lookup(facts, dimension, ["key"], "inner").count()
+    monkeypatch.setattr(dimension, "agg", lambda *_: pytest.fail("measured again"))
+    assert joins.lookup(facts, dimension, ["key"], "left_semi").count() == first
