@@ -198,7 +198,7 @@ def with_decoded_bytes(encoded: DataFrame, codec: Codec) -> DataFrame:
     return with_computed(encoded, lambda lists: [codec.decode(lists)], "decoded binary", ids)
 
 
-def word_splitter() -> regex.Pattern:
+def word_splitter() -> "regex.Pattern":
     """``WORD_PATTERN`` with the letters and digits of Unicode 16. ASCII ones come first, which spares most the test."""
     newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
     letter, digit = rf"[a-zA-Z[\p{{L}}--[{newer}]]]", rf"[0-9[\p{{N}}--[{newer}]]]"
