@@ -40,8 +40,11 @@ def with_probe_tiles(entries: DataFrame, limit: int, weight: Column | int = 1) -
 
 
 def _with_parts(entries: DataFrame, limit: int, **weights: Column) -> DataFrame:
-    """Add, under the name of each weight, the number of parts that it takes to hold the bucket's total."""
-    parts = [F.ceil(F.sum(weight) / limit).alias(name) for name, weight in weights.items()]
+    """Add, under the name of each weight, the number of parts that it takes to hold the bucket's total.
+
+    An entry cannot be divided, however heavy it is, so there are never more parts than entries.
+    """
+    parts = [F.least(F.ceil(F.sum(weight) / limit), F.count(weight)).alias(name) for name, weight in weights.items()]
     crowded = entries.groupBy("bucket").agg(*parts).where(F.greatest(F.lit(1), *weights) > 1)
     sized = lookup(entries, materialize(crowded), ["bucket"])
     return sized.withColumns({name: F.greatest(name, F.lit(1)) for name in weights})
