@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.batches import SLICE_BYTES, offsets_of, text_of, with_computed
-from spokewise.llm.documents import pack, unpack, without_spans
+from spokewise.llm.documents import pack, unpack
+from spokewise.llm.expressions import without_spans
 from spokewise.llm.fm_index import FMIndex
 from spokewise.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from spokewise.operators.joins import size_in_bytes

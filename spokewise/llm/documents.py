@@ -39,11 +39,3 @@ def unpack(packed: DataFrame, text: Column, **added: Column) -> DataFrame:
     for name, column in added.items():
         doc = doc.withField(name, column)
     return packed.withColumn("new_text", text).select(doc.alias("doc")).select("doc.*")
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text less its ``spans``: ordered, disjoint structs of a ``start`` and an ``end``, in code points from 0."""
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(text)))
-    remainders = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(remainders, "")).otherwise(text)

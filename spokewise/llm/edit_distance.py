@@ -1,11 +1,10 @@
 """Edit distance between two texts, as column expressions. Characters are code points."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import add_up
+from spokewise.llm.expressions import let
 
 MAX_BAND_EDITS = 30
 
@@ -47,15 +46,15 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
         def advance(old: Column, column: Column) -> Column:
             equal = (F.get(rows, column.place + (bit - max_edits)) == column.character for bit in range(width))
             matches = add_up(F.when(is_equal, 1 << bit).otherwise(0) for bit, is_equal in enumerate(equal))
-            unchanged = _let(matches, lambda bits: unchanged_diagonals(old, bits))
-            return F.when(old.distance > max_edits, old).otherwise(_let(unchanged, lambda bits: next_state(old, bits)))
+            unchanged = let(matches, lambda bits: unchanged_diagonals(old, bits))
+            return F.when(old.distance > max_edits, old).otherwise(let(unchanged, lambda bits: next_state(old, bits)))
 
         columns = F.transform(_characters(right), lambda c, place: F.struct(c.alias("character"), place.alias("place")))
         first = state(rises=F.lit(band - above_first_row), falls=F.lit(above_first_row), distance=F.abs(surplus))
         return F.aggregate(columns, first, advance).distance
 
     surplus_of_left = F.length(left) - F.length(right)
-    return _let(_characters(left), lambda rows: _let(surplus_of_left, lambda surplus: scan(rows, surplus)))
+    return let(_characters(left), lambda rows: let(surplus_of_left, lambda surplus: scan(rows, surplus)))
 
 
 def bigram_parities(text: Column) -> Column:
@@ -68,7 +67,7 @@ def bigram_parities(text: Column) -> Column:
         bits = F.zip_with(characters, F.slice(characters, 2, F.size(characters)), bit)
         return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
-    return _let(_characters(text), parities)
+    return let(_characters(text), parities)
 
 
 def may_be_within(left_parities: Column, right_parities: Column, max_edits: int) -> Column:
@@ -84,8 +83,3 @@ def common_prefix_length(left: Column, right: Column) -> Column:
 
 def _characters(text: Column) -> Column:
     return F.when(text != "", F.split(text, "")).otherwise(F.array())
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), body)[0]

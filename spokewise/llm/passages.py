@@ -6,12 +6,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import or_zero
 from spokewise.llm.batches import link_tiles, text_of, with_computed
-from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes, without_spans
+from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes
+from spokewise.llm.expressions import excerpts, without_spans
 from spokewise.llm.minhash import SKETCHES, Banding, Sketcher
 from spokewise.llm.tiles import with_probe_tiles, with_trial_tiles
 from spokewise.operators.components import connected_components
@@ -81,10 +82,6 @@ def _collisions(paragraphs: DataFrame) -> DataFrame:
 
 def _colliding_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """A row for each ``bucket`` with several distinct paragraphs and each of these. Only their text is fetched."""
-
-    def with_text(unit: Column) -> Column:
-        return unit.withField("paragraph", F.substring("doc.text", unit.start + 1, unit.end - unit.start))
-
     colliding = (
         _collisions(paragraphs)
         .groupBy("fingerprint")
@@ -93,8 +90,10 @@ def _colliding_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     )
     wanted = F.collect_list(F.struct("start", "end", "fingerprint", "buckets")).alias("wanted")
     holders = with_notes(docs.select("doc_id", "text"), colliding.groupBy(*DOCUMENT_KEY).agg(wanted), "inner")
-    distinct = materialize(holders.select(F.inline(F.transform("wanted", with_text))).dropDuplicates(["fingerprint"]))
-    return distinct.select("fingerprint", text_of("paragraph").alias("paragraph"), F.explode("buckets").alias("bucket"))
+    texts = excerpts(F.col("doc.text"), F.col("wanted.start"), F.col("wanted.end"))
+    with_text = F.zip_with("wanted", texts, lambda unit, text: unit.withField("paragraph", text))
+    distinct = materialize(holders.select(F.inline(with_text)).dropDuplicates(["fingerprint"]))
+    return distinct.select("fingerprint", "paragraph", F.explode("buckets").alias("bucket"))
 
 
 def _alike_components(entries: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
