@@ -38,7 +38,7 @@ def lookup_roles(facts: DataFrame, roles: Sequence[tuple[DataFrame, Sequence[str
     A role is the dimension under its own column names, with its key. Only the first is measured, so put the widest
     there. One pass finds the hot keys of all roles.
     """
-    if size_in_bytes(roles[0][0]) <= BROADCAST_BYTES:
+    if fits_broadcast(roles[0][0]):
         for dimension, on in roles:
             facts = facts.join(F.broadcast(dimension), list(on), how)
         return facts
@@ -51,6 +51,11 @@ def lookup_roles(facts: DataFrame, roles: Sequence[tuple[DataFrame, Sequence[str
     return facts
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows measure ``BROADCAST_BYTES`` or less."""
+    return size_in_bytes(df) <= BROADCAST_BYTES
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """About how much memory the rows take: eight bytes for each cell, plus texts and nested values.
 
