@@ -1,14 +1,14 @@
 """Finding and removing benchmark text in training documents, with an FM-index for each shard of the corpus."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.batches import SLICE_BYTES, offsets_of, text_of, with_computed
@@ -16,10 +16,11 @@ from spokewise.llm.documents import pack, unpack
 from spokewise.llm.expressions import without_spans
 from spokewise.llm.fm_index import FMIndex
 from spokewise.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from spokewise.operators.joins import size_in_bytes
+from spokewise.operators.joins import lookup, size_in_bytes
 from spokewise.runtime import materialize
 
-BENCHMARK_BLOCK_BYTES = 4 << 20
+BENCHMARK_BLOCK_BYTES = 16 << 20
+PHRASES_PER_SEARCH = 1 << 16
 
 SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
 FINDINGS = f"n_words long, items array<string>, spans {SPANS}"
@@ -32,13 +33,44 @@ BETWEEN_DOCUMENTS, FIRST_WORD = 1, 2
 class Phrases:
     """The distinct windows of some benchmark items.
 
-    A row of ``windows`` holds places in ``vocabulary``, padded with -1. ``items`` lists the ids it comes from.
+    ``words`` holds all the items end to end, as places in ``vocabulary``. Window ``w`` is ``lengths[w]`` of them from
+    ``firsts[w]`` on, and ``items[w]`` lists the ids that it comes from.
     """
 
     vocabulary: pa.Array
-    windows: np.ndarray
+    words: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
     items: pa.ListArray
 
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> "Phrases":
+        """Cut each ``text`` into its windows. Equal ones are recognised word by word, and kept once."""
+        words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        places, owners = np.arange(len(words.ids), dtype=np.int32), words.owners()
+        lengths = np.minimum(words.bounds[owners + 1] - places, window).astype(np.int32)
+        firsts = places[(lengths == window) | (places == words.bounds[owners])]
+        numbers = np.zeros(len(firsts), np.int64)
+        for offset in range(window):
+            following = np.where(offset < lengths[firsts], words.ids.take(firsts + offset, mode="clip") + 1, 0)
+            _, numbers, counts = np.unique(numbers << 32 | following, return_inverse=True, return_counts=True)
+        firsts, bounds = firsts[np.argsort(numbers)], offsets_of(counts)
+        item_ids = items["item_id"].combine_chunks().dictionary_encode().take(owners[firsts])
+        distinct = firsts[bounds[:-1]]
+        return cls(words.vocabulary, words.ids, distinct, lengths[distinct], pa.ListArray.from_arrays(bounds, item_ids))
+
+    def find(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The window and start of every occurrence in a shard. Windows with a word that it lacks are not sought."""
+        symbols = pc.add(pc.index_in(self.vocabulary, vocabulary), FIRST_WORD).fill_null(0).to_numpy()[self.words]
+        absent_before = offsets_of(symbols == 0)
+        possible = np.flatnonzero(absent_before[self.firsts] == absent_before[self.firsts + self.lengths])
+        offsets, found = np.arange(self.lengths.max(initial=1)), []
+        for windows in np.array_split(possible, 1 + len(possible) // PHRASES_PER_SEARCH):
+            rows = symbols.take(self.firsts[windows, None] + offsets, mode="clip")
+            numbers, starts = index.find(rows * (offsets < self.lengths[windows, None]))
+            found.append((windows[numbers], starts))
+        return tuple(map(np.concatenate, zip(*found)))
+
 
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_percent: int = 5, shard_bytes: int = SLICE_BYTES
@@ -53,15 +85,22 @@ def with_contamination(
     - ``spans``, the runs of hit words, in code points and in words from 0;
     - ``contaminated``, true if there are hits and they make up ``hit_percent`` of the words or more.
 
-    Each task indexes its documents ``shard_bytes`` at a time, so the corpus is not shuffled and every row stands
-    on its own. The benchmark goes to the tasks in blocks of bounded size, with a pass over the corpus for each.
+    Each task indexes its documents ``shard_bytes`` at a time, so the search shuffles nothing and every row stands on
+    its own. The benchmark goes to the tasks in blocks of bounded size, with a pass over the corpus for each. Passes
+    before the last store only their hits, which are then looked up by a digest of the text.
     """
-    inputs = text_of(), F.col("items"), F.col("spans")
-    found = docs.withColumns({"items": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)})
-    for number, block in enumerate(_benchmark_blocks(benchmark)):
-        search = partial(_search_shard, _phrases(block, window))
-        so_far = materialize(found) if number else found
-        found = with_computed(so_far, search, FINDINGS, *inputs, slice_size=shard_bytes)
+
+    def search(noted: DataFrame, block: DataFrame) -> DataFrame:
+        in_shard = partial(_search_shard, Phrases.of(block.toArrow(), window))
+        inputs = text_of(), F.col("items"), F.col("spans")
+        return with_computed(noted, in_shard, FINDINGS, *inputs, slice_size=shard_bytes)
+
+    def hits(block: DataFrame) -> DataFrame:
+        found = search(_with_earlier_hits(docs.select("text"), []), block).where(F.size("spans") > 0)
+        return materialize(found.select(_text_digest(), "items", "spans").dropDuplicates(["digest"]))
+
+    *earlier, last = _benchmark_blocks(benchmark)
+    found = search(_with_earlier_hits(docs, list(map(hits, earlier))), last)
     n_hit = F.col("n_hit")
     counted = found.withColumn("n_hit", F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda a, b: a + b))
     return counted.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words")))
@@ -73,36 +112,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_p
     return unpack(found.where(~F.col("contaminated")), without_spans(F.col("doc.text"), F.col("spans")))
 
 
-def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """Measure the benchmark, and fetch its distinct items about ``BENCHMARK_BLOCK_BYTES`` at a time."""
+def _benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """Measure the benchmark, and deal its distinct items into blocks of about ``BENCHMARK_BLOCK_BYTES``."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text"))
     n_blocks = max(1, math.ceil(size_in_bytes(items) / BENCHMARK_BLOCK_BYTES))
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.where(block == number).distinct() for number in range(n_blocks)]
 
 
-def _phrases(items: pa.Table, window: int) -> Phrases:
-    words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-    places, owners = np.arange(len(words.ids)), words.owners()
-    item_ends = words.bounds[owners + 1]
-    firsts = np.flatnonzero((places + window <= item_ends) | (places == words.bounds[owners]))
-    members = firsts[:, None] + np.arange(window)
-    padded = np.where(members < item_ends[firsts, None], words.ids.take(members, mode="clip"), -1)
-    windows, numbers, counts = np.unique(padded, axis=0, return_inverse=True, return_counts=True)
-    item_ids = items["item_id"].combine_chunks().take(owners[firsts][np.argsort(numbers)])
-    return Phrases(words.vocabulary, windows, pa.ListArray.from_arrays(offsets_of(counts), item_ids))
+def _with_earlier_hits(docs: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
+    """Add the ``items`` and ``spans`` that earlier blocks found in each text, as yet unmerged."""
+    nothing = {"items": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
+    if not hits:
+        return docs.withColumns(nothing)
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    by_text = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(*lists))
+    doc = F.col("doc")
+    for name, empty in nothing.items():
+        doc = doc.withField(name, F.coalesce(name, empty))
+    return lookup(pack(docs, _text_digest()), by_text, ["digest"]).select(doc.alias("doc")).select("doc.*")
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(text_of(), 256)).alias("digest")
 
 
 def _search_shard(phrases: Phrases, texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array) -> tuple:
     """Index one shard, search it for the phrases, and merge what is found with the findings of earlier blocks."""
     words = split_words(texts, NOT_ALPHANUMERIC)
     index = FMIndex(np.insert(words.ids + FIRST_WORD, words.bounds[1:], BETWEEN_DOCUMENTS))
-
-    in_shard = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), FIRST_WORD).fill_null(-1).to_numpy()
-    symbols = np.append(in_shard, 0).astype(np.int32)[phrases.windows]
-    possible = np.flatnonzero((symbols >= 0).all(axis=1))
-    numbers, positions = index.find(symbols[possible])
-    numbers = possible[numbers]
+    numbers, positions = phrases.find(index, words.vocabulary)
     owners = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, side="right") - 1
 
     items = [set(ids) for ids in earlier_items.to_pylist()]
@@ -112,7 +151,7 @@ def _search_shard(phrases: Phrases, texts: pa.Array, earlier_items: pa.Array, ea
     earlier = earlier_spans.flatten()
     earlier_origins = np.repeat(words.bounds[:-1], earlier_spans.value_lengths().to_numpy())
     firsts = np.concatenate([positions - owners, earlier_origins + earlier.field("first_word").to_numpy()])
-    lengths = np.concatenate([(phrases.windows[numbers] >= 0).sum(axis=1), earlier.field("n_words").to_numpy()])
+    lengths = np.concatenate([phrases.lengths[numbers], earlier.field("n_words").to_numpy()])
     return words.counts, [sorted(ids - {None}) for ids in items], _merged_spans(words, firsts, firsts + lengths)
 
 

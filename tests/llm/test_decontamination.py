@@ -4,15 +4,19 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spokewise.llm import decontamination
-from spokewise.llm.decontamination import decontaminate, with_contamination
+from spokewise.llm.decontamination import FIRST_WORD, Phrases, decontaminate, with_contamination
 from spokewise.llm.fm_index import FMIndex, suffix_array
-from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
-from tests.tables import frame
+from spokewise.llm.words import split_words
+from spokewise.operators import joins
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, column_by_id, documents, prose, results_of, with_ids
+from tests.tables import assert_same_rows, frame
 
 BENCHMARK = "item_id long, text string"
 
@@ -71,3 +75,29 @@ def test_contaminated_documents_go_and_small_hits_are_cut_out(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = with_contamination(documents(spark, ["some words", None]), frame(spark, BENCHMARK, []))
     assert column_by_id(found, "n_words", "n_hit", "contaminated") == [(2, 0, False), (0, 0, False)]
+
+
+def test_equal_windows_are_sought_once_in_bounded_searches(monkeypatch):
+    monkeypatch.setattr(decontamination, "PHRASES_PER_SEARCH", 1)
+    phrases = Phrases.of(pa.table({"item_id": ["1", "2", "3"], "text": ["a b c", "b c d", "b"]}), window=2)
+    shard = split_words(pa.array(["c a b c"]))
+    windows, starts = phrases.find(FMIndex(shard.ids + FIRST_WORD), shard.vocabulary)
+    assert len(phrases.firsts) == 4
+    found = [(start, sorted(phrases.items[window].as_py())) for window, start in zip(windows, starts)]
+    assert sorted(found) == [(1, ["1"]), (2, ["1", "2"]), (2, ["3"])]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few hits", "many hits"])
+def test_a_benchmark_of_several_blocks_stores_hits_and_no_text(spark, monkeypatch, broadcast_bytes):
+    items = [(number, prose(number, 15)) for number in range(8)]
+    hosts = [(number, f"{text} {prose(100 + number, 700)} {items[number - 1][1]}") for number, text in items]
+    docs = with_ids(spark, [*hosts, hosts[0], (None, items[0][1]), (20, None), (21, prose(21, 50))])
+    docs, benchmark = docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine"))), frame(spark, BENCHMARK, items)
+    marked, kept = with_contamination(docs, benchmark), decontaminate(docs, benchmark)
+
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 400)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    stored = results_of(monkeypatch, decontamination, "materialize")
+    assert_same_rows(with_contamination(docs, benchmark), marked)
+    assert_same_rows(decontaminate(docs, benchmark), kept)
+    assert stored and all(hits.columns == ["digest", "items", "spans"] and hits.count() <= 9 for hits in stored)
