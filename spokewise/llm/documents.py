@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import lookup
+from spokewise.operators.joins import HOT_SHARE, fits_broadcast, lookup
 from spokewise.runtime import materialize
 
 DOCUMENT_KEY = ["doc_order", "text_hash"]
 
+# The screen is a table of at most this many 64-bit words, which bounds its broadcast.
+SCREEN_WORDS = 1 << 20
+HOT_ID_ROWS = 1_000
+
 
 def document_key() -> list[Column]:
     """What identifies and orders documents: the ``doc_id``, with null last, and then a hash of the text.
@@ -24,8 +28,25 @@ def pack(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
-    """Pack the documents and join ``notes``, which has at most one row for each document key."""
-    return lookup(pack(docs, *document_key()), materialize(notes), DOCUMENT_KEY, how)
+    """Pack the documents and join ``notes``, which has at most one row for each document key, "left" or "inner".
+
+    Small notes are broadcast. For larger ones, only the documents that pass a screen of the noted ids are shuffled,
+    and all of them once there are too many notes for the screen to tell them apart.
+    """
+    packed, notes = pack(docs, *document_key()), materialize(notes)
+
+    def joined(rows: DataFrame) -> DataFrame:
+        # A lookup would read all texts once more to find hot keys, and there are none without a hot id.
+        if _has_hot_id(packed):
+            return lookup(rows, notes, DOCUMENT_KEY, how)
+        return rows.join(notes.hint("merge"), DOCUMENT_KEY, how)
+
+    if fits_broadcast(notes):
+        return lookup(packed, notes, DOCUMENT_KEY, how)
+    if notes.count() > 64 * SCREEN_WORDS:
+        return joined(packed)
+    likely, others = _screened(packed, notes)
+    return joined(likely) if how == "inner" else joined(likely).unionByName(others, allowMissingColumns=True)
 
 
 def unpack(packed: DataFrame, text: Column, **added: Column) -> DataFrame:
@@ -39,3 +60,21 @@ def unpack(packed: DataFrame, text: Column, **added: Column) -> DataFrame:
     for name, column in added.items():
         doc = doc.withField(name, column)
     return packed.withColumn("new_text", text).select(doc.alias("doc")).select("doc.*")
+
+
+def _screened(packed: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a note and those that have none, by a Bloom filter with one hash of the id."""
+    word = F.pmod(F.shiftright(F.xxhash64("doc_order"), 6), F.lit(SCREEN_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_order) & 63))")
+    screen = notes.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = packed.select("*", word).join(F.broadcast(screen), "word", "left")
+    passes = F.col("bits").bitwiseAND(bit).eqNullSafe(bit)
+    return probed.where(passes).select(packed.columns), probed.where(~passes).select(packed.columns)
+
+
+def _has_hot_id(packed: DataFrame) -> bool:
+    """Whether one of the most frequent ids has over ``HOT_ID_ROWS`` rows. Only the ids are read."""
+    ids = packed.select("doc_order")
+    (frequent,) = ids.freqItems(ids.columns, HOT_SHARE).first()
+    counts = ids.where(F.col("doc_order").isin(frequent)).groupBy("doc_order").count()
+    return not counts.where(F.col("count") > HOT_ID_ROWS).isEmpty()
