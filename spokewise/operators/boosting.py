@@ -1,9 +1,8 @@
-"""Boosted regression trees, as a committee for each series or as one MLlib model over all rows.
+"""Boosted regression trees, as one model for each series or as one MLlib model over all series.
 
 MLlib runs several Spark jobs for every level of every tree, which suits few trees on very many rows. An hourly
-series has few rows and wants a thousand trees. So its rows are dealt out to the members of a committee, each of which
-is fitted in a task of its own, and their predictions are averaged (pasting; Breiman, 1999). The caller chooses the
-learner, and each works the same way at any size.
+series has 8,760 rows a year, however many events it counts, and wants a thousand trees. So each series is fitted whole
+in a task of its own. The caller chooses the learner, and each works the same way at any size.
 """
 
 import math
@@ -34,40 +33,34 @@ TREE_COLUMNS = """
 
 
 @dataclass(frozen=True)
-class Committees:
-    """A committee per ``by`` group.
+class SeriesTrees:
+    """One model per ``by`` group.
 
-    ``trees`` is an ordinary table with a row per group, ``member`` and tree. A member's vote weighs as much as
-    the ``n_rows`` it learned from.
+    ``trees`` is an ordinary table with a row per group and tree, which also tells the ``n_rows`` it learned from.
     """
 
     trees: DataFrame
     by: Sequence[str]
     features: Sequence[str]
-    n_members: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` of each row's own committee, replacing an earlier one; null without a committee."""
+        """Add the ``prediction`` of each row's own model, replacing an earlier one; null without a model."""
         rows, features, case = rows.drop("prediction"), self.features, [*self.by, *self.features]
         cases = materialize(rows.select(*case).distinct())
         n_blocks = _parts_needed(cases, self.by, SCORED_ROWS_PER_TASK)
 
-        def vote(asked: pa.Table, trees: pa.Table) -> pa.Table:
+        def score(asked: pa.Table, trees: pa.Table) -> pa.Table:
             asked, trees = asked.select(case)[: len(asked) if len(trees) else 0], trees.sort_by("tree_no")
             matrix, nodes = _matrix(asked, features), zip(*(trees[name].to_numpy() for name in Tree._fields))
-            votes = sum((apply_tree(Tree(*tree), matrix) for tree in nodes), np.zeros(len(asked)))
-            weights = trees["n_rows"].take(np.zeros(len(asked), int))
-            return asked.append_column("vote", pa.array(votes)).append_column("n_rows", weights)
+            total = sum((apply_tree(Tree(*tree), matrix) for tree in nodes), np.zeros(len(asked)))
+            return asked.append_column("prediction", pa.array(total))
 
-        task = [*self.by, "member", "block"]
-        in_blocks = cases.withColumn("block", F.pmod(F.hash(*features), F.lit(n_blocks)))
-        asking = spread(in_blocks.withColumn("member", _each_below(self.n_members)), *task)
+        task = [*self.by, "block"]
+        asking = spread(cases.withColumn("block", F.pmod(F.hash(*features), F.lit(n_blocks))), *task)
         # Fresh column ids tell the two sides apart when the model was fitted on the same table.
-        voting = spread(self.trees.toDF(*self.trees.columns).withColumn("block", _each_below(n_blocks)), *task)
-        paired = asking.groupBy(*task).cogroup(voting.groupBy(*task))
-        votes = paired.applyInArrow(vote, _schema(cases, "vote double, n_rows long"))
-        mean = F.sum(F.col("vote") * F.col("n_rows")) / F.sum("n_rows")
-        predictions = materialize(votes.groupBy(*case).agg(mean.alias("prediction")))
+        scoring = spread(self.trees.toDF(*self.trees.columns).withColumn("block", _each_below(n_blocks)), *task)
+        paired = asking.groupBy(*task).cogroup(scoring.groupBy(*task))
+        predictions = materialize(paired.applyInArrow(score, _schema(cases, "prediction double")))
         return lookup(rows, predictions, case).select(*rows.columns, "prediction")
 
     def importances(self) -> dict[str, float]:
@@ -94,41 +87,31 @@ class PooledTrees:
         return dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
 
 
-TreeModel = Committees | PooledTrees
+TreeModel = SeriesTrees | PooledTrees
 
 
-def fit_committees(
-    rows: DataFrame,
-    by: Sequence[str],
-    features: Sequence[str],
-    target: str,
-    held_out: Column,
-    plan: Boosting,
-    *,
-    lot: Column,
-    rows_per_member: int,
-) -> Committees:
-    """Fit a committee for each ``by`` group, large enough that a member gets about ``rows_per_member`` rows at most.
+def fit_series(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str, held_out: Column, plan: Boosting
+) -> SeriesTrees:
+    """Fit one model to all the rows of each ``by`` group.
 
-    The integer ``lot`` numbers even bundles of rows, which are dealt to the members in turn. Features must not be
-    null. A member's ``held_out`` rows decide how many trees it gets, and these are then fitted to all its rows.
+    Features must not be null. A group's ``held_out`` rows decide how many trees it gets, and these are then fitted
+    to all its rows.
     """
-    narrow = materialize(rows.select(*by, *features, target, held_out.alias("_held_out"), lot.alias("_lot")))
-    n_members = _parts_needed(narrow, by, rows_per_member)
-    dealt, keys = narrow.withColumn("member", F.pmod("_lot", F.lit(n_members)).cast("int")), [*by, "member"]
-    schema = _schema(dealt.select(*keys), TREE_COLUMNS)
+    narrow = materialize(rows.select(*by, *features, target, held_out.alias("_held_out")))
+    schema = _schema(narrow.select(*by), TREE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_member(share: pa.Table) -> pa.Table:
-        share = share.sort_by([(name, "ascending") for name in (*features, target)])
-        observed = share[target].to_numpy().astype(float)
-        trees = boost(_matrix(share, features), observed, share["_held_out"].to_numpy(), plan)
-        owner = {key: [share[key][0]] * len(trees) for key in keys} | {"n_rows": [len(share)] * len(trees)}
+    def fit(series: pa.Table) -> pa.Table:
+        series = series.sort_by([(name, "ascending") for name in (*features, target)])
+        observed = series[target].to_numpy().astype(float)
+        trees = boost(_matrix(series, features), observed, series["_held_out"].to_numpy(), plan)
+        owner = {key: [series[key][0]] * len(trees) for key in by} | {"n_rows": [len(series)] * len(trees)}
         return pa.table({**owner, "tree_no": range(len(trees)), **dict(zip(Tree._fields, zip(*trees)))}, arrow_schema)
 
-    # Hashing would often put several of a few members into one task.
-    shares = dealt.repartitionByRange(task_count(rows.sparkSession), *keys)
-    return Committees(shares.groupBy(*keys).applyInArrow(fit_member, schema), by, features, n_members)
+    # Hashing would often put several of a few series into one task.
+    dealt = narrow.repartitionByRange(task_count(rows.sparkSession), *by) if by else narrow
+    return SeriesTrees(dealt.groupBy(*by).applyInArrow(fit, schema), by, features)
 
 
 def fit_pooled(rows: DataFrame, features: Sequence[str], target: str, held_out: Column, plan: Boosting) -> PooledTrees:

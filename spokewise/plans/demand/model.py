@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewise.functions.calendar import hour_number
-from spokewise.functions.values import quotient, stable_uniform
+from spokewise.functions.values import stable_uniform
 from spokewise.kernels.trees import Boosting
-from spokewise.operators.boosting import Committees, PooledTrees, TreeModel, fit_committees
+from spokewise.operators.boosting import PooledTrees, SeriesTrees, TreeModel, fit_series
 from spokewise.operators.series import TIME
 from spokewise.plans.demand.series import with_calendar
 from spokewise.sources.workspace import Workspace
@@ -22,30 +21,21 @@ HELD_OUT_SHARE = 0.1
 HELD_OUT_SEED = 42
 MLLIB_FORMAT = "mllib"
 
-HOURS_PER_WEEK = 168
-WEEKS_PER_MEMBER = 16
-
 
 def is_held_out() -> Column:
     """True for a fixed tenth of the days. Days are held out whole, because their hours resemble each other."""
     return stable_uniform(HELD_OUT_SEED, F.col(TIME).cast("date")) < HELD_OUT_SHARE
 
 
-def fit_demand(
-    hours: DataFrame, plan: Boosting, by: Sequence[str] = (), weeks_per_member: int = WEEKS_PER_MEMBER
-) -> Committees:
-    """Fit the ``events`` of each series from the calendar alone.
-
-    Whole weeks are dealt to the members of its committee in turn, so that each sees all weekdays and seasons.
-    """
-    dealing = {"lot": quotient(hour_number(TIME), HOURS_PER_WEEK), "rows_per_member": weeks_per_member * HOURS_PER_WEEK}
-    return fit_committees(with_calendar(hours), by, FEATURES, "events", is_held_out(), plan, **dealing)
+def fit_demand(hours: DataFrame, plan: Boosting, by: Sequence[str] = ()) -> SeriesTrees:
+    """Fit the ``events`` of each series from the calendar alone, with one model over all its hours."""
+    return fit_series(with_calendar(hours), by, FEATURES, "events", is_held_out(), plan)
 
 
 def saved_model(workspace: Workspace, name: str, hours: DataFrame, plan: Boosting) -> TreeModel:
     """The model saved under this name. It is fitted first, unless it was fitted to these very hours by this plan."""
     n_hours, checksum = hours.agg(F.count("*"), F.bit_xor(F.xxhash64(TIME, "events"))).first()
-    origin = f"{plan} on {n_hours} hours with checksum {checksum}"
+    origin = f"one model by {plan} on {n_hours} hours with checksum {checksum}"
     version = workspace.current(name)
     if version and version.notes.get("origin") == origin:
         return load_model(workspace, name)
@@ -71,7 +61,7 @@ def save_model(workspace: Workspace, name: str, model: TreeModel, origin: str |
     if isinstance(model, PooledTrees):
         workspace.publish(name, model.pipeline.save, MLLIB_FORMAT, StructType())
     else:
-        notes = {"by": model.by, "features": model.features, "n_members": model.n_members, "origin": origin}
+        notes = {"by": model.by, "features": model.features, "origin": origin}
         workspace.write(model.trees, name, notes=notes)
     return load_model(workspace, name)
 
@@ -81,4 +71,6 @@ def load_model(workspace: Workspace, name: str) -> TreeModel:
     version = workspace.require(name)
     if version.file_format == MLLIB_FORMAT:
         return PooledTrees(PipelineModel.load(version.path))
-    return Committees(workspace.scan(version), *(version.notes[key] for key in ("by", "features", "n_members")))
+    if version.notes.get("n_members", 1) > 1:
+        raise ValueError(f"{name} holds several partial models, whose trees do not add up; fit it again")
+    return SeriesTrees(workspace.scan(version), version.notes["by"], version.notes["features"])

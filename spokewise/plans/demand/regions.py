@@ -17,9 +17,6 @@ from spokewise.sources.workspace import Workspace
 # Held-out error ends both fits long before this.
 MAX_TREES = 1_000
 
-# A region's counts are low and noisy, and the regions already fill the cluster, so a member gets two years of them.
-WEEKS_PER_MEMBER = 104
-
 
 def region_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """``region_id``, ``fecha_hora`` and the trips that start there and then, as gapless series of equal length."""
@@ -38,7 +35,7 @@ def region_demand_forecast(
     """
     hours = region_hours(spark, data_dir)
     plan = Boosting(max_trees, max_depth=3, learning_rate=0.2, patience=10)
-    model = fit_demand(JANUARY_SPLIT.train(hours), plan, ["region_id"], WEEKS_PER_MEMBER)
+    model = fit_demand(JANUARY_SPLIT.train(hours), plan, ["region_id"])
     scored = predict_demand(JANUARY_SPLIT.test(hours), model).withColumn("prediction", or_zero("prediction"))
     return _publish(scored, Workspace(spark, out_dir), "region_demand_forecast")
 

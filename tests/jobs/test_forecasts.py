@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from spokewise import catalog
+from spokewise.kernels.trees import Boosting
 from spokewise.plans import demand
-from spokewise.plans.demand.model import load_model, predict_demand
+from spokewise.plans.demand.model import fit_demand, load_model, predict_demand
+from spokewise.plans.demand.series import JANUARY_SPLIT, hourly_demand
 from spokewise.sources.workspace import Workspace
 from tests.tables import assert_same_rows, sql_rows, write_tables
 
@@ -88,7 +90,7 @@ def test_retraining_replaces_earlier_predictions(spark, sample_dir, january, ser
 def test_next_week_is_learned_from_every_hour_and_has_the_weekly_rhythm(spark, sample_dir, series, tmp_path):
     week = demand.demand_forecast_next_week(spark, sample_dir, tmp_path).toPandas().sort_values("hours_ahead")
     first_trees = Workspace(spark, tmp_path).read("models/demand_full_history").where("tree_no = 0").collect()
-    assert sum(tree.n_rows for tree in first_trees) == len(series) > 3 * max(tree.n_rows for tree in first_trees)
+    assert [tree.n_rows for tree in first_trees] == [len(series)]
     assert sum(tree.n_rows * tree.value[0] for tree in first_trees) == pytest.approx(series.sum())
     assert week.fecha_hora.tolist() == [series.index[-1] + timedelta(hours=ahead) for ahead in range(1, 169)]
     usual = series.groupby([series.index.dayofweek, series.index.hour]).mean()
@@ -131,6 +133,19 @@ def test_later_hours_never_influence_the_model(spark, tmp_path):
     assert dict(forecasts[0].collect())[datetime(2024, 1, 3, 8)] == pytest.approx(5, abs=0.1)
 
 
+def test_one_stray_trip_of_1970_barely_moves_the_january_forecast(spark, tmp_path):
+    trips = commuter_trips(datetime(2023, 1, 1), days=370, per_peak=5)
+    stray = commuter_trips(datetime(1970, 1, 1), days=1, per_peak=1)[:1]
+    # Few large steps keep the fit to 54 years of hours short.
+    plan, forecasts = Boosting(max_trees=60, max_depth=3, learning_rate=0.5, patience=10), []
+    for name, rows in (("clean", trips), ("stray", stray + trips)):
+        hours = hourly_demand(spark, write_tables(tmp_path / name, bike_trips=rows))
+        scored = predict_demand(JANUARY_SPLIT.test(hours), fit_demand(JANUARY_SPLIT.train(hours), plan))
+        forecasts.append(dict(scored.select("fecha_hora", "prediction").collect()))
+    assert [forecast[datetime(2024, 1, 3, 8)] for forecast in forecasts] == pytest.approx([5, 5], abs=0.25)
+    assert forecasts[1] == pytest.approx(forecasts[0], abs=0.25)
+
+
 def test_a_saved_model_is_not_reused_for_other_hours(spark, tmp_path):
     for per_peak in (2, 6):
         data_dir = write_tables(tmp_path / "raw", bike_trips=commuter_trips(datetime(2023, 11, 20), 45, per_peak))

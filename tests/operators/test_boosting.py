@@ -39,15 +39,14 @@ def test_fitting_noise_stops_early():
     assert len(boost(FEATURES, noise, np.arange(300) < 100, Boosting(1_000, 5, 0.3, patience=20))) < 20
 
 
-@pytest.mark.parametrize("rows_per_member", [10_000, 120, None], ids=["one member", "four members", "pooled"])
-def test_both_learners_predict_unseen_rows(spark, monkeypatch, rows_per_member):
+@pytest.mark.parametrize("by", [["g"], [], None], ids=["two series", "one series", "pooled"])
+def test_both_learners_predict_unseen_rows(spark, monkeypatch, by):
     monkeypatch.setattr(boosting, "SCORED_ROWS_PER_TASK", 10)
     rows = spark.range(1_000, numPartitions=2).selectExpr("id", "id % 2 AS g", "id % 5 AS x", "id % 7 AS idle")
     rows = rows.withColumn("y", F.when(F.col("x") > 2, 10 + 5 * F.col("g")).otherwise(0))
     past, task = rows.where("id < 900"), ("y", F.col("id") < 90, Boosting(8, 2, 0.6, 8))
-    if rows_per_member:
-        dealing = {"lot": F.expr("id div 30"), "rows_per_member": rows_per_member}
-        model = boosting.fit_committees(past, ["g"], ["idle", "x"], *task, **dealing)
+    if by is not None:
+        model = boosting.fit_series(past, by, [name for name in ("idle", "x", "g") if name not in by], *task)
     else:
         model = boosting.fit_pooled(past, ["idle", "x", "g"], *task)
     scored = model.predict(rows.where("id >= 900").withColumn("prediction", F.lit(-1.0)))
@@ -60,6 +59,6 @@ def test_both_learners_predict_unseen_rows(spark, monkeypatch, rows_per_member):
 def test_a_series_without_a_model_gets_no_prediction(spark):
     rows = spark.range(100).selectExpr("id % 2 AS g", "id AS x", "3 AS y")
     task = ["g"], ["x"], "y", F.lit(True), Boosting(5, 2, 0.5, 5)
-    model = boosting.fit_committees(rows.where("g = 0"), *task, lot=F.col("x"), rows_per_member=25)
+    model = boosting.fit_series(rows.where("g = 0"), *task)
     assert dict(model.predict(rows).select("g", "prediction").distinct().collect()) == {0: 3.0, 1: None}
     assert model.importances() == {"x": 0.0}
