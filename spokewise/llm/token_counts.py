@@ -26,6 +26,8 @@ class PieceAutomaton:
 
     When no edge fits the next character, longest-match would take some pieces off the front of what the node
     spells. Each node knows how many (``popped``) and which node spells the rest (``failure``).
+
+    An empty starting piece is the bare word marker. It counts as a piece, and opens any word that no longer one does.
     """
 
     def __init__(self, starting: Iterable[str], continuing: Iterable[str]):
@@ -33,6 +35,8 @@ class PieceAutomaton:
         ends = {self._insert(WORD_START, piece) for piece in starting}
         ends |= {self._insert(INSIDE_WORD, piece) for piece in continuing}
         self._failure, self._popped = [STUCK] * len(self._edges), [0] * len(self._edges)
+        if WORD_START in ends:
+            self._failure[WORD_START], self._popped[WORD_START] = INSIDE_WORD, 1
         waiting = deque([WORD_START, INSIDE_WORD])
         while waiting:
             parent = waiting.popleft()
@@ -46,7 +50,7 @@ class PieceAutomaton:
     def from_file(cls, path: str) -> "PieceAutomaton":
         """Read the pieces of a SentencePiece ``.model``, or of a word-piece list with ``##`` before continuations."""
         if Path(path).suffix != ".model":
-            pieces = Path(path).read_text("utf-8").split("\n")
+            pieces = list(filter(None, Path(path).read_text("utf-8").split("\n")))
             return cls((p for p in pieces if p[:2] != "##"), (p[2:] for p in pieces if p[:2] == "##"))
         model = SentencePieceProcessor(model_file=str(path))
         special = model.is_control, model.is_unknown, model.is_byte

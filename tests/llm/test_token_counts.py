@@ -28,6 +28,19 @@ def test_counts_equal_those_of_greedy_matching(starting, continuing, words):
     assert list(map(automaton.count, words)) == [greedy_count(word, starting, continuing) for word in words]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(PIECES, PIECES, st.lists(st.text("ab", min_size=1, max_size=14), min_size=5))
+def test_the_bare_marker_is_matched_like_any_other_piece(starting, continuing, words):
+    automaton, marked = PieceAutomaton({"", *starting}, continuing), {f"▁{piece}" for piece in ("", *starting)}
+    assert list(map(automaton.count, words)) == [greedy_count(f"▁{word}", marked, continuing) for word in words]
+
+
+def test_words_without_a_starting_piece_begin_with_the_bare_marker():
+    automaton = PieceAutomaton.from_file(tokenizer_file(WORD_PIECES))
+    # The marker and ten digits; the marker and 7; the marker and ñ; the marker, ñ and u; no piece at all.
+    assert [automaton.count(word) for word in ("1234567890", "7", "ñ", "ñu", "𐍈")] == [11, 2, 2, 3, None]
+
+
 def test_a_word_piece_list_is_read(tmp_path):
     (tmp_path / "vocab.txt").write_text("un\n##aff\n##able\n##a\n")
     automaton = PieceAutomaton.from_file(tmp_path / "vocab.txt")
@@ -38,12 +51,12 @@ def test_documents_are_counted_as_by_a_word_piece_library(spark):
     path = tokenizer_file(WORD_PIECES)
     model = SentencePieceProcessor(model_file=path)
     pieces = map(model.id_to_piece, range(len(model)))
-    vocabulary = {piece[1:] if piece[0] == "▁" else f"##{piece}": number for number, piece in enumerate(pieces)}
+    vocabulary = {piece if piece[0] == "▁" else f"##{piece}": number for number, piece in enumerate(pieces)}
     library = WordPiece(vocabulary, unk_token="##<unk>", max_input_chars_per_word=10_000)
 
     def counts(text: str | None) -> tuple[int, int, int]:
         words = regex.findall(WORD_PATTERN, text or "")
-        ids = [token.id for word in words for token in library.tokenize(word)]
+        ids = [token.id for word in words for token in library.tokenize(f"▁{word}")]
         return len(words), len(ids), ids.count(0)
 
     texts = [*ODD_TEXTS[:-1], "x" * 300, "Don't ##split 3.14, 𐍈𐍈 or €5!", prose(1, 30_000)]
