@@ -10,7 +10,8 @@ from spokewise.llm.words import Words, split_words
 
 # The units of one text, as lists with a value for each unit.
 UNITS = "fingerprint: array<long>, start: array<int>, end: array<int>"
-SKETCHES = f"paragraphs struct<{UNITS}, buckets: array<array<long>>>, windows struct<{UNITS}>"
+SKETCHES = f"paragraphs struct<{UNITS}, buckets: array<array<long>>>, windows struct<{UNITS}, word: array<int>>"
+EXTENSIONS = f"extensions struct<{UNITS}>"
 
 # The base of the polynomial hashes. It is odd, so it has an inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
@@ -66,19 +67,35 @@ class Sketcher:
         """The columns of ``SKETCHES``."""
         words = split_words(texts)
         hashes = _RunHashes(words)
-
-        def units(firsts: np.ndarray, stops: np.ndarray, **more: pa.Array) -> pa.StructArray:
-            start, end = words.character_spans(firsts, stops)
-            fields = {"fingerprint": hashes.of(firsts, stops).view(np.int64), "start": start, "end": end, **more}
-            by_text = np.searchsorted(firsts, words.bounds)
-            lists = [pa.ListArray.from_arrays(by_text, values) for values in fields.values()]
-            return pa.StructArray.from_arrays(lists, list(fields))
-
         firsts, stops = self._paragraphs(words)
         buckets = self.banding.buckets(hashes.of_every(self.shingle_words), firsts, stops - self.shingle_words + 1)
         by_paragraph = pa.FixedSizeListArray.from_arrays(buckets.ravel(), self.banding.bands)
         windows = self._windows(words, hashes.of_every(self.min_words))
-        return [units(firsts, stops, buckets=by_paragraph), units(windows, windows + self.min_words)]
+        in_text = windows - words.bounds[np.searchsorted(words.bounds, windows, side="right") - 1]
+        return [
+            _units(words, hashes, firsts, stops, buckets=by_paragraph),
+            _units(words, hashes, windows, windows + self.min_words, word=in_text),
+        ]
+
+    @property
+    def reach(self) -> int:
+        """How many words of a repeat can lie before its first shared window, or after its last."""
+        return self.passage_words - self.min_words
+
+    def extensions(self, texts: pa.Array, windows: pa.ListArray) -> list[pa.Array]:
+        """The column of ``EXTENSIONS``: each text's windows, grown word by word to either side up to ``reach``.
+
+        A window is given as its first word, and the numbers of steps to leave out on the left and on the right.
+        """
+        words = split_words(texts)
+        owners = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())[:, None]
+        word, left, right = (values.to_numpy()[:, None] for values in windows.flatten().flatten())
+        steps = np.arange(-self.reach, self.reach + 1)
+        firsts, stops = word + np.minimum(steps, 0), word + self.min_words + np.maximum(steps, 0)
+        wanted = ((steps < -left) | (steps > right)) & (firsts >= 0) & (stops <= words.counts[owners])
+        firsts, stops = ((places + words.bounds[owners])[wanted] for places in (firsts, stops))
+        order = np.argsort(firsts)
+        return [_units(words, _RunHashes(words), firsts[order], stops[order])]
 
     def _paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         breaks = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
@@ -118,6 +135,15 @@ class _RunHashes:
         return sums * self._inverse_powers[: len(sums)]
 
 
+def _units(words: Words, hashes: _RunHashes, firsts: np.ndarray, stops: np.ndarray, **more: pa.Array) -> pa.StructArray:
+    """The ``UNITS`` of each text, from runs of words with ascending ``firsts``."""
+    start, end = words.character_spans(firsts, stops)
+    fields = {"fingerprint": hashes.of(firsts, stops).view(np.int64), "start": start, "end": end, **more}
+    by_text = np.searchsorted(firsts, words.bounds)
+    lists = [pa.ListArray.from_arrays(by_text, values) for values in fields.values()]
+    return pa.StructArray.from_arrays(lists, list(fields))
+
+
 def _places_of_minima(values: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive values, the place of the first lowest one."""
     places, covered = np.arange(len(values), dtype=np.int32), 1

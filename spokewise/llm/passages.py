@@ -13,7 +13,7 @@ from spokewise.functions.values import or_zero
 from spokewise.llm.batches import link_tiles, text_of, with_computed
 from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes
 from spokewise.llm.expressions import excerpts, without_spans
-from spokewise.llm.minhash import SKETCHES, Banding, Sketcher
+from spokewise.llm.minhash import EXTENSIONS, SKETCHES, Banding, Sketcher
 from spokewise.llm.tiles import with_probe_tiles, with_trial_tiles
 from spokewise.operators.components import connected_components
 from spokewise.operators.joins import lookup
@@ -21,6 +21,8 @@ from spokewise.runtime import materialize
 
 TILE_CHARS = 1 << 19
 
+PLACE = [*DOCUMENT_KEY, "start", "end"]
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -39,7 +41,7 @@ def remove_repeated_passages(
 
     A passage pasted into other text does not make its paragraphs alike. So windows of ``min_words`` words are
     grouped too, with their exact copies. Any repeat of ``passage_words`` words is found this way, and removed
-    but for at most ``passage_words - min_words`` words at either end.
+    whole: its outer windows are grown word by word for as long as an earlier copy agrees.
 
     First means by ``doc_id``, null last, then by place in the text. Spans count code points of the old text from 0.
     Every row is returned, null texts stay null, and rows with the same id and text get the same result.
@@ -49,11 +51,13 @@ def remove_repeated_passages(
     sketcher = Sketcher(Banding.tuned(similarity, recall), shingle_words, min_words, passage_words)
     keyed = docs.select(*document_key(), "text")
     sketches = materialize(with_computed(keyed, sketcher, SKETCHES, text_of()).drop("text"))
-    paragraphs = _units(sketches, "paragraphs")
+    paragraphs, windows = _units(sketches, "paragraphs"), _units(sketches, "windows")
 
     components = _alike_components(_colliding_paragraphs(docs, paragraphs), similarity, shingle_words)
-    later = _later_units(paragraphs.drop("buckets"), _units(sketches, "windows"), components)
-    noted = with_notes(docs, _merged_spans(later))
+    later = _later_units(paragraphs.drop("buckets"), windows, components)
+    later = materialize(later.select(*PLACE, "group", "word"))
+    ends = _ends_of_repeats(docs, later.where("word IS NOT NULL"), windows, sketcher)
+    noted = with_notes(docs, _merged_spans(later.select(PLACE).union(ends.select(PLACE))))
     spans = F.coalesce("spans", F.array())
     text = without_spans(F.col("doc.text"), spans)
     return unpack(noted, text, removed_spans=spans, n_chars_removed=or_zero("n_chars_removed"))
@@ -63,8 +67,7 @@ def _units(sketches: DataFrame, kind: str) -> DataFrame:
     """A row for each paragraph or window, with its ``place`` in the order of the corpus."""
     lists = [F.col(kind)[name].alias(name) for name in sketches.schema[kind].dataType.names]
     rows = sketches.select(*DOCUMENT_KEY, F.inline(F.arrays_zip(*lists)))
-    place = [*DOCUMENT_KEY, "start", "end"]
-    return rows.withColumn("place", F.struct(*place)).drop(*place)
+    return rows.withColumn("place", F.struct(*PLACE)).drop(*PLACE)
 
 
 def _collisions(paragraphs: DataFrame) -> DataFrame:
@@ -158,16 +161,44 @@ def _spanning_links(members: Sequence[tuple[int, set]], similarity: float) -> It
 
 
 def _later_units(paragraphs: DataFrame, windows: DataFrame, components: DataFrame) -> DataFrame:
-    """The places of all units but the first of each group. Units that overlap that first one stay as well."""
+    """The places of the paragraphs and windows that repeat an earlier one. Only windows have a ``word``."""
     grouped = lookup(paragraphs, components.toDF("fingerprint", "group"), ["fingerprint"])
-    others = grouped.where("group IS NULL").drop("group").unionByName(windows).withColumnRenamed("fingerprint", "group")
+    others = grouped.where("group IS NULL").drop("group").unionByName(windows, allowMissingColumns=True)
+    others = others.withColumnRenamed("fingerprint", "group")
     copied = materialize(others.groupBy("group").count().where("count > 1").select("group"))
     alike = grouped.where("group IS NOT NULL").drop("fingerprint")
-    members = materialize(lookup(others, copied, ["group"], "left_semi").unionByName(alike).distinct())
+    members = lookup(others, copied, ["group"], "left_semi").unionByName(alike, allowMissingColumns=True)
+    return _after_the_first(materialize(members.distinct()))
+
+
+def _ends_of_repeats(docs: DataFrame, later: DataFrame, windows: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The places of the ``later`` windows, grown by the words that they also share with any earlier copy.
 
+    Only the outer windows of a repeat and their copies are grown, and only beyond what their neighbours cover.
+    """
+    word, in_order = F.col("word"), Window.partitionBy(*DOCUMENT_KEY).orderBy("word")
+    covered = later.select(
+        "group",
+        (word - F.min(word).over(in_order.rangeBetween(-sketcher.min_words, 0))).alias("left"),
+        (F.max(word).over(in_order.rangeBetween(0, sketcher.min_words)) - word).alias("right"),
+        word,
+    )
+    covered = covered.withColumn("left", F.when(F.col("left") == word, sketcher.reach).otherwise(F.col("left")))
+    outer = covered.where(F.least("left", "right") < sketcher.reach).withColumnRenamed("group", "fingerprint")
+    outer = materialize(outer.groupBy("fingerprint").agg(*(F.min(side).alias(side) for side in ("left", "right"))))
+    copies = lookup(windows, outer, ["fingerprint"], "inner").select("place.*", "word", "left", "right")
+    wanted = copies.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("word", "left", "right")).alias("wanted"))
+    holders = with_notes(docs.select("doc_id", "text"), wanted, "inner").select(*DOCUMENT_KEY, "doc.text", "wanted")
+    grown = with_computed(holders, sketcher.extensions, EXTENSIONS, text_of(), F.col("wanted"))
+    units = _units(materialize(grown.drop("text", "wanted")), "extensions")
+    return _after_the_first(units.withColumnRenamed("fingerprint", "group"))
+
+
+def _after_the_first(members: DataFrame) -> DataFrame:
+    """The places of all units but the first of each ``group``. Units that overlap that first one stay as well."""
     # A group's first unit goes to its own document only. Everywhere else, all units of the group are later ones.
     firsts = members.groupBy("group").agg(F.min("place").alias("place")).withColumn("first_end", F.col("place.end"))
-    placed = members.unionByName(firsts, allowMissingColumns=True).select("group", "first_end", "place.*")
+    placed = members.unionByName(firsts, allowMissingColumns=True).select("*", "place.*").drop("place")
     first_end = or_zero(F.max("first_end").over(Window.partitionBy(*DOCUMENT_KEY, "group")))
     return placed.repartition(*DOCUMENT_KEY).withColumn("is_later", F.col("start") >= first_end).where("is_later")
 

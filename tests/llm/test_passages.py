@@ -62,10 +62,19 @@ def test_passages_pasted_into_other_text_are_cut_out_of_all_but_the_first(spark)
 
     assert found[:20] + found[60:] == [(text, []) for text in texts[:20] + clean]
     for old, (before, after), (new, [(start, end)]) in list(zip(texts, hosts, found))[20:]:
-        assert new == old[:start] + old[end:] and len(old[start:end].split()) >= 36
+        assert new == old[:start] + old[end:] and len(old[start:end].split()) >= 51
         assert new.startswith(before.rpartition(" ")[0]) and new.endswith(after.partition(" ")[2])
 
 
+def test_a_pasted_repeat_goes_whole_even_if_its_windows_first_occur_elsewhere(spark):
+    passage = [f"wörd{number}" for number in range(90)]
+    parts = [" ".join(passage[start : start + 36]) for start in range(55)]
+    hosts = [(f"{prose(n, 40)} before{n} ", f" after{n} {prose(10 + n, 40)}") for n in range(3)]
+    texts = parts + [" ".join(passage).join(host) for host in hosts]
+    found = column_by_id(remove_repeated_passages(documents(spark, texts)), "text")
+    assert found[-2:] == ["".join(host) for host in hosts[1:]]
+
+
 def test_null_and_repeated_ids_and_repeats_within_a_text(spark):
     copied, own = prose(1, 300), prose(2, 40)
     rows = [(None, copied), (7, copied), (7, copied), (8, copied.replace(" ", "\n", 99)), (9, f"{own}\nend\n{own}")]
