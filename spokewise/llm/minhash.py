@@ -1,6 +1,9 @@
 """Cutting a slice of texts into paragraphs and windows, with their fingerprints and MinHash bands."""
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +57,9 @@ class Banding:
 class Sketcher:
     """Lists the units of each text: its paragraphs of ``min_words`` or more, and some windows of that many words.
 
+    Neighbouring shorter paragraphs are joined until they have ``min_words``, and then count as one paragraph. Such a
+    unit begins at every line break that is ``stride`` words or more after the start of the one before.
+
     Of any ``passage_words - min_words + 1`` consecutive windows, the one with the lowest hash is taken. Texts that
     share a passage of ``passage_words`` therefore share a window, wherever their paragraphs begin and end.
     """
@@ -62,6 +68,7 @@ class Sketcher:
     shingle_words: int
     min_words: int
     passage_words: int
+    stride: int
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of ``SKETCHES``."""
@@ -98,9 +105,23 @@ class Sketcher:
         return [_units(words, _RunHashes(words), firsts[order], stops[order])]
 
     def _paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        breaks = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-        is_long = np.diff(breaks) >= self.min_words
-        return breaks[:-1][is_long], breaks[1:][is_long]
+        breaks = np.unique(np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))))
+        long = np.flatnonzero(np.diff(breaks) >= self.min_words)
+        # Between two fences lies one long paragraph, or a row of short ones of the same text.
+        fences = np.unique(np.concatenate([long, long + 1, np.searchsorted(breaks, words.bounds)])).tolist()
+        breaks = breaks.tolist()
+        units = [unit for low, high in pairwise(fences) for unit in self._joined(breaks[low : high + 1])]
+        return tuple(np.array(units, np.int64).reshape(-1, 2).T)
+
+    def _joined(self, breaks: list[int]) -> Iterator[tuple[int, int]]:
+        """Runs of ``min_words`` or more from break to break. If there are that many words, they cover them all."""
+        last, first = bisect_right(breaks, breaks[-1] - self.min_words) - 1, 0
+        while first < last:
+            stop = breaks[bisect_left(breaks, breaks[first] + self.min_words)]
+            yield breaks[first], stop
+            first = bisect_left(breaks, min(breaks[first] + self.stride, stop))
+        if last >= 0:
+            yield breaks[last], breaks[-1]
 
     def _windows(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The first words of the chosen windows. A text's first and last are added, so that a copy goes whole."""

@@ -37,7 +37,7 @@ def remove_repeated_passages(
     Paragraphs end at line feeds. Two with at least ``min_words`` words are alike if the Jaccard ``similarity`` of
     their shingles is reached, ignoring white space and the case of A to Z. The bands are tuned so that such a pair
     collides with a chance of ``recall`` or more, every collision is verified exactly, and chains of alike
-    paragraphs form a group.
+    paragraphs form a group. Neighbouring shorter paragraphs are joined until they have ``min_words`` words.
 
     A passage pasted into other text does not make its paragraphs alike. So windows of ``min_words`` words are
     grouped too, with their exact copies. Any repeat of ``passage_words`` words is found this way, and removed
@@ -48,7 +48,9 @@ def remove_repeated_passages(
     """
     if not 0 < shingle_words <= min_words <= passage_words:
         raise ValueError("shingle_words, min_words and passage_words must be positive and in ascending order")
-    sketcher = Sketcher(Banding.tuned(similarity, recall), shingle_words, min_words, passage_words)
+    # Joined paragraphs have about twice min_words at most. This far apart, their overlap does not make them alike.
+    stride = int(2 * min_words * (1 - similarity)) + 1
+    sketcher = Sketcher(Banding.tuned(similarity, recall), shingle_words, min_words, passage_words, stride)
     keyed = docs.select(*document_key(), "text")
     sketches = materialize(with_computed(keyed, sketcher, SKETCHES, text_of()).drop("text"))
     paragraphs, windows = _units(sketches, "paragraphs"), _units(sketches, "windows")
@@ -164,11 +166,8 @@ def _later_units(paragraphs: DataFrame, windows: DataFrame, components: DataFram
     """The places of the paragraphs and windows that repeat an earlier one. Only windows have a ``word``."""
     grouped = lookup(paragraphs, components.toDF("fingerprint", "group"), ["fingerprint"])
     others = grouped.where("group IS NULL").drop("group").unionByName(windows, allowMissingColumns=True)
-    others = others.withColumnRenamed("fingerprint", "group")
-    copied = materialize(others.groupBy("group").count().where("count > 1").select("group"))
     alike = grouped.where("group IS NOT NULL").drop("fingerprint")
-    members = lookup(others, copied, ["group"], "left_semi").unionByName(alike, allowMissingColumns=True)
-    return _after_the_first(materialize(members.distinct()))
+    return _after_the_first(materialize(_with_copies(others).unionByName(alike, allowMissingColumns=True).distinct()))
 
 
 def _ends_of_repeats(docs: DataFrame, later: DataFrame, windows: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -191,7 +190,17 @@ def _ends_of_repeats(docs: DataFrame, later: DataFrame, windows: DataFrame, sket
     holders = with_notes(docs.select("doc_id", "text"), wanted, "inner").select(*DOCUMENT_KEY, "doc.text", "wanted")
     grown = with_computed(holders, sketcher.extensions, EXTENSIONS, text_of(), F.col("wanted"))
     units = _units(materialize(grown.drop("text", "wanted")), "extensions")
-    return _after_the_first(units.withColumnRenamed("fingerprint", "group"))
+    # Only a window's longest growth to each side travels on. The rows are already partitioned by document.
+    longest = _after_the_first(materialize(_with_copies(units)))
+    longest = longest.groupBy(*DOCUMENT_KEY, "start").agg(F.max("end").alias("end"))
+    return longest.groupBy(*DOCUMENT_KEY, "end").agg(F.min("start").alias("start"))
+
+
+def _with_copies(units: DataFrame) -> DataFrame:
+    """The units whose fingerprint occurs more than once, with that as their ``group``."""
+    units = units.withColumnRenamed("fingerprint", "group")
+    copied = materialize(units.groupBy("group").count().where("count > 1").select("group"))
+    return lookup(units, copied, ["group"], "left_semi")
 
 
 def _after_the_first(members: DataFrame) -> DataFrame:

@@ -75,6 +75,14 @@ def test_a_pasted_repeat_goes_whole_even_if_its_windows_first_occur_elsewhere(sp
     assert found[-2:] == ["".join(host) for host in hosts[1:]]
 
 
+def test_near_copies_made_of_short_paragraphs_are_removed(spark):
+    first, second, lead = prose(1, 29), prose(2, 30), prose(3, 25)
+    one_word_lines = prose(4, 300).replace(" ", "\n")
+    texts = [f"{first} one\n{second}", f"{first} two\n{second}", f"{lead}\n{first} three\n\n{second}", one_word_lines]
+    found = remove_repeated_passages(documents(spark, texts))
+    assert column_by_id(found, "text") == [texts[0], "", f"{lead}\n", one_word_lines]
+
+
 def test_null_and_repeated_ids_and_repeats_within_a_text(spark):
     copied, own = prose(1, 300), prose(2, 40)
     rows = [(None, copied), (7, copied), (7, copied), (8, copied.replace(" ", "\n", 99)), (9, f"{own}\nend\n{own}")]
