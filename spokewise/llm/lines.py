@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import or_zero
 from spokewise.llm.documents import DOCUMENT_KEY, document_key, unpack, with_notes
 from spokewise.llm.edit_distance import banded_edit_distance, bigram_parities, common_prefix_length, may_be_within
+from spokewise.llm.expressions import let
 from spokewise.llm.tiles import with_probe_tiles, with_trial_tiles
 from spokewise.operators.joins import lookup
 from spokewise.runtime import materialize, spread
 
 MAX_EDITS = 2
 MIN_NEAR_CHARS = 24
+LONG_LINE_WORDS = 20
 TILE_LINES = 256
 
 
@@ -27,6 +29,9 @@ def remove_repeated_lines(
     changes the sense, only match exact copies. Blank lines and null texts stay. Every row is returned, and rows
     with the same id and text get the same result.
 
+    A line of ``LONG_LINE_WORDS`` words or more also goes if it equals an earlier line but for one replaced word,
+    however many edits that takes. With ``max_edits`` of 0, only exact copies go.
+
     Near copies are found by a segment join (Pass-Join). A line is split into ``max_edits + 1`` segments, one of
     which any near copy must hold unchanged and almost in place. Only hashes are shuffled for this, and text is
     fetched for the distinct lines that share a segment. Copies are recognised by a 64-bit hash.
@@ -48,7 +53,10 @@ def _with_repeats(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataF
     if min_near_chars <= 2 * max_edits:
         raise ValueError("min_near_chars must be more than twice max_edits, or a segment could be empty")
     lines = materialize(_hashed_lines(docs, max_edits, min_near_chars))
-    near = _near_repeats(_colliding_lines(docs, lines, max_edits), max_edits)
+    colliding = _colliding_lines(docs, lines, "buckets", max_edits + 1)
+    near = _near_repeats(materialize(colliding.withColumn("parities", bigram_parities(F.col("line")))), max_edits)
+    if max_edits:
+        near = near.union(_reworded_repeats(_colliding_lines(docs, lines, "halves", 2)))
 
     # A line with copies keeps its first place. A near repeat keeps none, which a null place marks.
     places = lines.select("fingerprint", "place").unionByName(near, allowMissingColumns=True)
@@ -61,16 +69,45 @@ def _with_repeats(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataF
 
 
 def _hashed_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """Each line's ``place``, ``fingerprint`` and, unless it is too short for near copies, its ``buckets``."""
+    """Each line's ``place``, ``fingerprint`` and, unless it is too short for them, its ``buckets`` and ``halves``."""
     keyed = docs.select(*document_key(), "text")
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "line"))
     return _with_buckets(lines.where(_has_content(F.col("line"))), max_edits).select(
         F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
         F.xxhash64("line").alias("fingerprint"),
         F.when(F.col("length") >= min_near_chars, F.col("buckets")).alias("buckets"),
+        let(_words("line"), _halves).alias("halves"),
     )
 
 
+def _halves(words: Column) -> Column:
+    """A hash of each half of a long line. One replaced word leaves one of them as it is."""
+    count = F.size(words)
+    half = F.shiftright(count, 1)
+    parts = F.slice(words, 1, half), F.slice(words, half + 1, count - half)
+    hashes = [F.xxhash64(count, F.lit(side), F.array_join(part, " ")) for side, part in enumerate(parts)]
+    return F.when(count >= LONG_LINE_WORDS, F.array(*hashes))
+
+
+def _reworded_repeats(colliding: DataFrame) -> DataFrame:
+    """The fingerprints of the lines that equal an earlier one but for one word.
+
+    A line is hashed once without each of its words. Such lines share one of these hashes, so no pairs are compared.
+    """
+
+    def without_each(hashes: Column) -> Column:
+        total = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+        return let(total, lambda whole: F.transform(hashes, lambda own, i: F.xxhash64(i, whole.bitwiseXOR(own))))
+
+    hashes = F.transform(_words("line"), lambda word, i: F.xxhash64(i, word))
+    gapped = materialize(colliding.select("fingerprint", "place", let(hashes, without_each).alias("gaps")))
+    gapped = gapped.select("fingerprint", "place", F.explode("gaps").alias("gap"))
+    shared = materialize(gapped.groupBy("gap").count().where("count > 1").select("gap"))
+    alike = materialize(lookup(gapped, shared, ["gap"], "left_semi"))
+    firsts = materialize(alike.groupBy("gap").agg(F.min("place").alias("first_place")))
+    return lookup(alike, firsts, ["gap"], "inner").where("place > first_place").select("fingerprint")
+
+
 def _with_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     """Add each ``line``'s ``length`` and the ``buckets`` it probes, led by those of its own segments."""
     line = F.col("line")
@@ -110,10 +147,10 @@ def _probes(line: Column, width: Column, max_edits: int) -> Column:
     return F.array(*in_place, *shifted)
 
 
-def _colliding_lines(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _colliding_lines(docs: DataFrame, lines: DataFrame, buckets: str, n_segments: int) -> DataFrame:
     """The distinct lines that meet another in a bucket: first ``place``, text, and ``entries`` in such buckets."""
-    entries = lines.select("fingerprint", "place", F.posexplode("buckets").alias("slot", "bucket"))
-    entries = entries.withColumn("is_segment", F.col("slot") <= max_edits).drop("slot")
+    entries = lines.select("fingerprint", "place", F.posexplode(buckets).alias("slot", "bucket"))
+    entries = entries.withColumn("is_segment", F.col("slot") < n_segments).drop("slot")
     is_shared = F.max("is_segment") & (F.min("fingerprint") != F.max("fingerprint"))
     shared = entries.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared").select("bucket")
     colliding = (
@@ -126,8 +163,7 @@ def _colliding_lines(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataF
     holders = with_notes(docs.select("doc_id", "text"), wanted, "inner")
     with_text = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line.place.line_no]))
     distinct = holders.withColumn("lines", F.explode(F.array(_lines("doc.text")))).select(F.inline(with_text))
-    distinct = spread(distinct.dropDuplicates(["fingerprint"]), "place")
-    return materialize(distinct.withColumn("parities", bigram_parities(F.col("line"))))
+    return spread(distinct.dropDuplicates(["fingerprint"]), "place")
 
 
 def _near_repeats(colliding: DataFrame, max_edits: int) -> DataFrame:
@@ -214,5 +250,9 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, r"\s+"), "")
+
+
 def _has_content(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
