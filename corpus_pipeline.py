@@ -9,7 +9,7 @@ Repeated rows share each decision, until the near-duplicate stage keeps one of t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.bpe import Codec, with_token_ids
+from spokewise.llm.bpe import Codec, with_verified_token_ids
 from spokewise.llm.decontamination import decontaminate
 from spokewise.llm.inputs import BYTE_RANKS, read_corpus, tokenizer_file, training_labels
 from spokewise.llm.lines import deduplicate_lines
@@ -39,9 +39,9 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's ``doc_id``, ``token_ids`` and ``n_tokens``."""
-    encoded = with_token_ids(docs, Codec.from_rank_file(tokenizer_file(BYTE_RANKS)))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    """Return each document's ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding ``round_trips``."""
+    encoded = with_verified_token_ids(docs, Codec.from_rank_file(tokenizer_file(BYTE_RANKS)))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trips")
 
 
 STAGES = [

@@ -192,6 +192,19 @@ def with_token_ids(docs: DataFrame, codec: Codec) -> DataFrame:
     return with_computed(docs, lambda texts: [codec.encode(texts)], "token_ids array<int>", text_of())
 
 
+def with_verified_token_ids(docs: DataFrame, codec: Codec) -> DataFrame:
+    """Add ``token_ids`` as :func:`with_token_ids` does, and ``round_trips``: whether they decode to the text again.
+
+    One Python step does both directions, so that a task needs one worker.
+    """
+
+    def encode_and_decode(texts: pa.Array) -> list:
+        ids = codec.encode(texts)
+        return [ids, pc.equal(pa.array(codec.decode(ids), pa.binary()), texts.cast(pa.binary()))]
+
+    return with_computed(docs, encode_and_decode, "token_ids array<int>, round_trips boolean", text_of())
+
+
 def with_decoded_bytes(encoded: DataFrame, codec: Codec) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. A null list counts as empty; an unknown id makes the result null."""
     ids = F.coalesce(F.col("token_ids").try_cast("array<int>"), F.array())

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokewise.llm.bpe import Codec, with_decoded_bytes, with_token_ids, word_splitter
+from spokewise.llm.bpe import Codec, with_decoded_bytes, with_token_ids, with_verified_token_ids, word_splitter
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
 from tests.tables import frame
 
@@ -60,3 +60,8 @@ def test_unknown_ids_decode_to_null(spark, codec):
     lists = [None, [], [15496, 995], [15496, 50256], [-1], [None]]
     decoded = with_decoded_bytes(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), codec)
     assert column_by_id(decoded, "decoded") == [b"", b"", b"Hello world", None, None, None]
+
+
+def test_verified_ids_decode_to_their_texts(spark, codec, library_encoding):
+    found = column_by_id(with_verified_token_ids(documents(spark, ODD_TEXTS), codec), "token_ids", "round_trips")
+    assert found == [(library_encoding.encode_ordinary(text or ""), True) for text in ODD_TEXTS]

@@ -98,6 +98,7 @@ def test_each_stage_removes_its_planted_case(spark, tmp_path, library_encoding):
     assert {tuple(stage.columns) for stage in stages} == {("doc_id", "text", *CLASHING_NAMES, "lang")}
     assert set(stages[-1].first()[2:]) == {"mine", None}
     assert list(map(library_encoding.decode, column_by_id(encoded, "token_ids"))) == [*clean.values(), rest]
+    assert column_by_id(encoded, "round_trips") == [True] * (len(clean) + 1)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
