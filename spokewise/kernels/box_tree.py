@@ -1,10 +1,15 @@
 """Nearest-item search among a bounded number of boxes; a point is a box without extent."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 # So many pairs of point and node are tested at once. This bounds memory even where little can be ruled out.
 MAX_OPEN_NODES = 16_384
 
+# Many segments can be equally near, as at a junction. Such ties are held for this many points at a time.
+MAX_OPEN_POINTS = 1_024
+
 
 def build_tree(ids: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.ndarray) -> tuple:
     """Arrange boxes in a balanced binary tree. ``anchor`` is a point known to exist in each box."""
@@ -23,11 +28,16 @@ def build_tree(ids: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.nd
     return ids[order], levels
 
 
-def contenders(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def contenders(
+    tree: tuple, points: np.ndarray, tie: float, measure: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The boxes that may hold each point's nearest item, grouped by point.
 
     Returns the start of each point's group, the ids of the boxes and the distances to them. A node is
     dropped once it lies more than ``tie`` farther away than some anchor.
+
+    ``measure`` gives the distances from points to the items with the given ids. With it, a box is settled as soon as
+    it is reached, and only the nearest items are kept, however many boxes overlap.
     """
     ids, levels = tree
     axes = points.T.copy()
@@ -41,6 +51,9 @@ def contenders(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray,
         point, node, gap = point[alive], node[alive], gap[alive]
         np.minimum.at(best, point, _length(axes.take(point, axis=1) - anchor.take(node, axis=1)))
         if depth + 1 == len(levels):
+            if measure:
+                gap = measure(points[point], ids[node])
+                np.minimum.at(best, point, gap)
             found.append([part[gap <= best[point] + tie] for part in (point, node, gap)])
             continue
         point, node = point.repeat(2), (node[:, None] * 2 + (0, 1)).ravel()
@@ -67,13 +80,18 @@ def build_segment_tree(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 def nearest_segment(tree: tuple, points: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
     """In a tree of segments, the id of and distance to each point's nearest; ties go to the lowest id."""
     boxes, ids, starts, steps = tree
-    firsts, found, _ = contenders(boxes, points, tie)
-    counts = np.diff(firsts, append=len(found))
-    offset, step = points.repeat(counts, axis=0) - starts[found], steps[found]
-    along = (offset * step).sum(axis=1) / np.maximum((step * step).sum(axis=1), np.finfo(float).tiny)
-    gaps = _length((offset - along.clip(0, 1)[:, None] * step).T)
-    least = np.minimum.reduceat(gaps, firsts)
-    return np.minimum.reduceat(np.where(gaps <= least.repeat(counts) + tie, ids[found], ids.max()), firsts), least
+
+    def measure(at: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        offset, step = (at - starts.take(segments, axis=0)).T, steps.take(segments, axis=0).T
+        along = sum(offset * step) / np.maximum(sum(step * step), np.finfo(float).tiny)
+        return _length(offset - along.clip(0, 1) * step)
+
+    nearest_ids, least = np.empty(len(points), ids.dtype), np.empty(len(points))
+    for first in range(0, len(points), MAX_OPEN_POINTS):
+        block = slice(first, first + MAX_OPEN_POINTS)
+        firsts, found, gaps = contenders(boxes, points[block], tie, measure)
+        nearest_ids[block], least[block] = np.minimum.reduceat(ids[found], firsts), np.minimum.reduceat(gaps, firsts)
+    return nearest_ids, least
 
 
 def _first_guess(levels: list, axes: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Radius joins, nearest neighbours and connected groups against brute force, with and without splitting."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -102,3 +103,22 @@ def test_the_search_stays_exact_when_nearly_all_targets_are_equally_far(monkeypa
     ids, _ = box_tree.nearest(tree, probes, nearest.TIE)
     assert ids.tolist() == np.linalg.norm(probes[:, None] - shell, axis=2).argmin(axis=1).tolist()
     assert len(box_tree.nearest(tree, probes[:0], nearest.TIE)[0]) == 0
+
+
+def test_crossing_segments_are_searched_exactly_in_little_memory():
+    draw = np.random.default_rng(0)
+    (starts, ends), probes = draw.random((2, 500, 3)), draw.random((6_000, 3))
+    tree = box_tree.build_segment_tree(np.arange(1_000), np.vstack([starts, ends]), np.vstack([ends, starts]))
+    tracemalloc.start()
+    ids, distances = box_tree.nearest_segment(tree, probes, nearest.TIE)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    def distances_to(start: np.ndarray, step: np.ndarray) -> np.ndarray:
+        along = ((probes - start) @ step / (step @ step)).clip(0, 1)
+        return np.linalg.norm(probes - start - np.outer(along, step), axis=1)
+
+    expected = np.array(list(map(distances_to, starts, ends - starts)))
+    assert ids.tolist() == expected.argmin(axis=0).tolist()
+    np.testing.assert_allclose(distances, expected.min(axis=0))
+    assert peak < 20 << 20
