@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from spokewise.operators.ordering import with_running_max
 
 
-def with_version(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def with_version(events: DataFrame, versions: DataFrame, key: str, time: str, n_events: int | None = None) -> DataFrame:
     """Add ``version``, the row of ``versions`` with the event's ``key`` and the latest ``time`` not after its own.
 
     Ties go to the greatest version by its other columns, in their order. It is null if there is none, or if the
     event's key or time is. Events must be distinct. Both tables are sorted into one sequence, which is cut into
     even slices, so the cost depends neither on how many versions a key has nor on how many events.
+    An estimate of ``n_events`` saves a long sequence from being cut a second time.
     """
     values = [name for name in versions.columns if name not in (key, time)]
     listed = versions.dropna(subset=[key, time]).select(key, time, F.struct(time, *values).alias("version"))
     sequence = listed.unionByName(events, allowMissingColumns=True).withColumn("_is_event", F.isnull("version"))
     order = [time, "_is_event", *(name for name in events.columns if name not in (key, time))]
-    carried = with_running_max(sequence, "version", order, by=[key])
+    n_rows = None if n_events is None else n_events + listed.count()
+    carried = with_running_max(sequence, "version", order, by=[key], n_rows=n_rows)
     return carried.where("_is_event").select(*events.columns, F.col("version_before").alias("version"))

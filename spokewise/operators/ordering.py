@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import ColumnOrName, or_zero
-from spokewise.runtime import materialize
+from spokewise.runtime import is_overfull, materialize, parts_for
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,10 +31,13 @@ def with_running_sums(
 
 
 def with_running_max(
-    df: DataFrame, column: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
+    df: DataFrame, column: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), n_rows: int | None = None
 ) -> DataFrame:
-    """Add ``<column>_before``, the greatest value in the group's earlier rows, null for the first row."""
-    return _accumulate(df, [column], order_by, by, F.max, F.greatest).drop(f"{column}_total")
+    """Add ``<column>_before``, the greatest value in the group's earlier rows, null for the first row.
+
+    An estimate of ``n_rows`` saves a large table from being sliced a second time.
+    """
+    return _accumulate(df, [column], order_by, by, F.max, F.greatest, n_rows).drop(f"{column}_total")
 
 
 def with_rank(
@@ -77,14 +80,17 @@ def _accumulate(
     by: Sequence[str],
     aggregate: Callable[[str], Column],
     merge: Callable[[Column, Column], Column],
+    n_rows: int | None = None,
 ) -> DataFrame:
-    # Range bounds come from a sample, so the slices are fixed in storage before they are used twice.
-    sliced = materialize(df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    sliced = _sliced(df, [*by, *order_by], n_rows)
     within = Window.partitionBy("_slice", *by).orderBy(*order_by)
-    is_split = sliced.rdd.getNumPartitions() > 1
+    n_slices = sliced.rdd.getNumPartitions()
+    is_split = n_slices > 1
     if is_split:
         same_part = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in ("_slice", *by)]
-        sliced = sliced.join(F.broadcast(_carried(sliced, columns, by, aggregate)), same_part, "left")
+        # Hashing would often put several slices of a large group into one task.
+        dealt = sliced.repartitionById(n_slices, "_slice")
+        sliced = dealt.join(F.broadcast(_carried(sliced, columns, by, aggregate)), same_part, "left")
 
     added = []
     for column in columns:
@@ -95,6 +101,17 @@ def _accumulate(
     return sliced.select(*df.columns, *added)
 
 
+def _sliced(df: DataFrame, order: Sequence[ColumnOrName], n_rows: int | None) -> DataFrame:
+    """The rows in ranges of bounded size, each of which is a partition and has its number as ``_slice``."""
+    n_slices = [] if n_rows is None else [parts_for(df.sparkSession, n_rows)]
+    # Range bounds come from a sample, so the slices are fixed in storage before they are used twice.
+    sliced = materialize(df.repartitionByRange(*n_slices, *order).withColumn("_slice", F.spark_partition_id()))
+    if n_slices or sliced.rdd.getNumPartitions() <= 1:
+        return sliced
+    n_rows = sliced.count()
+    return _sliced(sliced.drop("_slice"), order, n_rows) if is_overfull(sliced, n_rows) else sliced
+
+
 def _carried(
     sliced: DataFrame, columns: Sequence[str], by: Sequence[str], aggregate: Callable[[str], Column]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from spokewise.functions.calendar import seconds_between, wall_clock
 from spokewise.functions.text import parse_digits
 from spokewise.operators.as_of import with_version
 from spokewise.plans.inputs import TRIP_END_COLUMNS, unique_trips
-from spokewise.runtime import materialize
+from spokewise.runtime import materialize, parts_for
 from spokewise.sources.station_feed import flatten_feed, real_entries
 from spokewise.sources.tables import read_table
 
@@ -23,8 +23,10 @@ def trips_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     both_ends = F.inline(F.array(*map(_trip_end, END_TIMES)))
     ends = unique_trips(spark, data_dir, *TRIP_END_COLUMNS).select("trip_id", both_ends)
-    dated = with_version(ends, _station_versions(spark, data_dir), "station_id", "last_updated")
-    return dated.groupBy("trip_id").agg(
+    n_ends = len(END_TIMES) * read_table(spark, data_dir, "bike_trips").count()
+    dated = with_version(ends, _station_versions(spark, data_dir), "station_id", "last_updated", n_ends)
+    by_trip = dated.repartition(parts_for(spark, n_ends), "trip_id").groupBy("trip_id")
+    return by_trip.agg(
         *(
             F.max(F.when(F.col("side") == side, F.col("version")[name])).alias(f"{side}_{name}")
             for side in END_TIMES

@@ -1,5 +1,6 @@
 """Sessions, the cluster's shared folder, and safe ways to reuse or fetch a result."""
 
+import math
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# So many narrow rows take about 100 MB in a task that sorts, groups or caches them.
+ROWS_PER_TASK = 500_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -77,6 +81,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def parts_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough partitions to keep every core busy, and to give each about ``ROWS_PER_TASK`` rows at most.
+
+    Adaptive execution goes by compressed bytes, and so lets a task have millions of narrow rows.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def is_overfull(stored: DataFrame, n_rows: int) -> bool:
+    """Whether the partitions of a materialized result hold more than ``ROWS_PER_TASK`` of its rows on average."""
+    return n_rows > ROWS_PER_TASK * stored.rdd.getNumPartitions()
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together, so that one step's stragglers leave no executors idle.
 
