@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.joins import lookup
+from spokewise.runtime import parts_for
 
 DAY = "event_date"
 
 
-def daily_swings(events: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
+def daily_swings(events: DataFrame, key: str, hubs: DataFrame, n_events: int | None = None) -> DataFrame:
     """``departures``, ``arrivals`` and ``swing`` for each ``key`` and ``event_date``.
 
     An event has a time ``at`` and ``is_departure``. The balance starts each day at 0, events of one instant
@@ -18,7 +19,10 @@ def daily_swings(events: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
 
     ``hubs`` lists the keys whose days may be too long for one task. Their events are reduced to instants and
     then to minutes, each of which is balanced on its own, so that a day has at most 1,440 rows left to sort.
+
+    The number of tasks follows ``n_events``, for which an estimate will do. Without one, the events are counted.
     """
+    n_parts = parts_for(events.sparkSession, events.count() if n_events is None else n_events)
     day = [key, DAY]
     steps = events.select(
         key,
@@ -28,12 +32,12 @@ def daily_swings(events: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
         (~F.col("is_departure")).cast("int").alias("arrivals"),
     )
     if hubs.isEmpty():
-        days = _chain(_flat(steps), day, "at")
+        days = _chain(_flat(steps), day, "at", n_parts)
     else:
         instants = lookup(steps, hubs, [key], "left_semi").groupBy(*day, "at").agg(*_event_totals())
         timed = _flat(instants).withColumn("minute", F.hour("at") * 60 + F.minute("at"))
-        hub_days = _chain(_chain(timed, [*day, "minute"], "at"), day, "minute")
-        days = hub_days.union(_chain(_flat(lookup(steps, hubs, [key], "left_anti")), day, "at"))
+        hub_days = _chain(_chain(timed, [*day, "minute"], "at", n_parts), day, "minute", n_parts)
+        days = hub_days.union(_chain(_flat(lookup(steps, hubs, [key], "left_anti")), day, "at", n_parts))
     highest = F.greatest(_net() + F.col("peak"), F.lit(0))
     lowest = F.least(_net() + F.col("trough"), F.lit(0))
     return days.select(*day, "departures", "arrivals", (highest - lowest).alias("swing"))
@@ -44,10 +48,10 @@ def _flat(steps: DataFrame) -> DataFrame:
     return steps.withColumns({"peak": F.lit(0), "trough": F.lit(0)})
 
 
-def _chain(periods: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
+def _chain(periods: DataFrame, by: Sequence[str], order_by: str, n_parts: int) -> DataFrame:
     """Join consecutive periods into one. ``peak`` and ``trough`` are relative to a period's closing balance."""
     so_far = Window.partitionBy(*by).orderBy(order_by).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    closed = periods.withColumn("closing", F.sum(_net()).over(so_far))
+    closed = periods.repartition(n_parts, *by).withColumn("closing", F.sum(_net()).over(so_far))
     return closed.groupBy(*by).agg(
         *_event_totals(),
         (F.max(F.col("closing") + F.col("peak")) - F.sum(_net())).alias("peak"),

@@ -93,8 +93,10 @@ def station_flows_monthly_merge(spark: SparkSession, data_dir: str, out_dir: str
 
 def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per station and day how far the stock of bikes swings, and if the docks can absorb that."""
-    hubs = heavy_keys(trip_ends(read_table(spark, data_dir, "bike_trips")), "station_id", HUB_EVENTS)
-    days = daily_swings(trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna(), "station_id", hubs)
+    uploads = read_table(spark, data_dir, "bike_trips")
+    hubs = heavy_keys(trip_ends(uploads), "station_id", HUB_EVENTS)
+    ends = trip_ends(unique_trips(spark, data_dir, *TRIP_END_COLUMNS)).dropna()
+    days = daily_swings(ends, "station_id", hubs, n_events=2 * uploads.count())
     docks = read_table(spark, data_dir, "stations").select("station_id", "capacity")
     over_capacity = (F.col("swing") > F.col("capacity")).alias("over_capacity")
     return days.join(docks, "station_id").select(*days.columns, over_capacity)
