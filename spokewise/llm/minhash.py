@@ -14,7 +14,7 @@ from spokewise.llm.words import Words, split_words
 # The units of one text, as lists with a value for each unit.
 UNITS = "fingerprint: array<long>, start: array<int>, end: array<int>"
 SKETCHES = f"paragraphs struct<{UNITS}, buckets: array<array<long>>>, windows struct<{UNITS}, word: array<int>>"
-EXTENSIONS = f"extensions struct<{UNITS}>"
+EXTENSIONS = f"extensions struct<{UNITS}, is_settled: array<boolean>>"
 
 # The base of the polynomial hashes. It is odd, so it has an inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
@@ -89,10 +89,13 @@ class Sketcher:
         """How many words of a repeat can lie before its first shared window, or after its last."""
         return self.passage_words - self.min_words
 
-    def extensions(self, texts: pa.Array, windows: pa.ListArray) -> list[pa.Array]:
+    def extensions(self, texts: pa.Array, windows: pa.ListArray, *keys: pa.Array) -> list[pa.Array]:
         """The column of ``EXTENSIONS``: each text's windows, grown word by word to either side up to ``reach``.
 
         A window is given as its first word, and the numbers of steps to leave out on the left and on the right.
+
+        A growth ``is_settled`` as a repeat if one of these texts has it too and comes earlier by the integer ``keys``.
+        Such a growth is never the first of its kind, so it is left out if the next longer one is settled as well.
         """
         words = split_words(texts)
         owners = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())[:, None]
@@ -100,9 +103,16 @@ class Sketcher:
         steps = np.arange(-self.reach, self.reach + 1)
         firsts, stops = word + np.minimum(steps, 0), word + self.min_words + np.maximum(steps, 0)
         wanted = ((steps < -left) | (steps > right)) & (firsts >= 0) & (stops <= words.counts[owners])
-        firsts, stops = ((places + words.bounds[owners])[wanted] for places in (firsts, stops))
+        firsts, stops = (places + words.bounds[owners] for places in (firsts, stops))
+
+        hashes, settled = _RunHashes(words), np.zeros_like(wanted)
+        ranks = np.unique(np.column_stack(keys), axis=0, return_inverse=True)[1].ravel()
+        ranks = np.broadcast_to(ranks[owners], wanted.shape)
+        settled[wanted] = _is_outranked(hashes.of(firsts[wanted], stops[wanted]), ranks[wanted])
+        next_settled = np.pad(settled, ((0, 0), (1, 1)))[:, steps + np.sign(steps) + self.reach + 1]
+        firsts, stops, settled = (values[wanted & ~(settled & next_settled)] for values in (firsts, stops, settled))
         order = np.argsort(firsts)
-        return [_units(words, _RunHashes(words), firsts[order], stops[order])]
+        return [_units(words, hashes, firsts[order], stops[order], is_settled=settled[order])]
 
     def _paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         breaks = np.unique(np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))))
@@ -165,6 +175,14 @@ def _units(words: Words, hashes: _RunHashes, firsts: np.ndarray, stops: np.ndarr
     return pa.StructArray.from_arrays(lists, list(fields))
 
 
+def _is_outranked(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether each fingerprint also occurs with a lower rank."""
+    _, first, group = np.unique(fingerprints, return_index=True, return_inverse=True)
+    lowest = ranks[first]
+    np.minimum.at(lowest, group, ranks)
+    return ranks > lowest[group]
+
+
 def _places_of_minima(values: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive values, the place of the first lowest one."""
     places, covered = np.arange(len(values), dtype=np.int32), 1

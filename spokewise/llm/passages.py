@@ -17,7 +17,7 @@ from spokewise.llm.minhash import EXTENSIONS, SKETCHES, Banding, Sketcher
 from spokewise.llm.tiles import with_probe_tiles, with_trial_tiles
 from spokewise.operators.components import connected_components
 from spokewise.operators.joins import lookup
-from spokewise.runtime import materialize
+from spokewise.runtime import materialize, short_lived_shuffles
 
 TILE_CHARS = 1 << 19
 
@@ -55,11 +55,12 @@ def remove_repeated_passages(
     sketches = materialize(with_computed(keyed, sketcher, SKETCHES, text_of()).drop("text"))
     paragraphs, windows = _units(sketches, "paragraphs"), _units(sketches, "windows")
 
-    components = _alike_components(_colliding_paragraphs(docs, paragraphs), similarity, shingle_words)
-    later = _later_units(paragraphs.drop("buckets"), windows, components)
-    later = materialize(later.select(*PLACE, "group", "word"))
-    ends = _ends_of_repeats(docs, later.where("word IS NOT NULL"), windows, sketcher)
-    noted = with_notes(docs, _merged_spans(later.select(PLACE).union(ends.select(PLACE))))
+    with short_lived_shuffles(docs.sparkSession):
+        components = _alike_components(_colliding_paragraphs(docs, paragraphs), similarity, shingle_words)
+        later = _later_units(paragraphs.drop("buckets"), windows, components)
+        later = materialize(later.select(*PLACE, "group", "word"))
+        ends = _ends_of_repeats(docs, later.where("word IS NOT NULL"), windows, sketcher)
+        noted = with_notes(docs, _merged_spans(later.select(PLACE).union(ends.select(PLACE))))
     spans = F.coalesce("spans", F.array())
     text = without_spans(F.col("doc.text"), spans)
     return unpack(noted, text, removed_spans=spans, n_chars_removed=or_zero("n_chars_removed"))
@@ -188,12 +189,13 @@ def _ends_of_repeats(docs: DataFrame, later: DataFrame, windows: DataFrame, sket
     copies = lookup(windows, outer, ["fingerprint"], "inner").select("place.*", "word", "left", "right")
     wanted = copies.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("word", "left", "right")).alias("wanted"))
     holders = with_notes(docs.select("doc_id", "text"), wanted, "inner").select(*DOCUMENT_KEY, "doc.text", "wanted")
-    grown = with_computed(holders, sketcher.extensions, EXTENSIONS, text_of(), F.col("wanted"))
+    grown = with_computed(holders, sketcher.extensions, EXTENSIONS, text_of(), *map(F.col, ["wanted", *DOCUMENT_KEY]))
     units = _units(materialize(grown.drop("text", "wanted")), "extensions")
+    settled, unsettled = units.where("is_settled").select("place.*"), units.where("NOT is_settled").drop("is_settled")
     # Only a window's longest growth to each side travels on. The rows are already partitioned by document.
-    longest = _after_the_first(materialize(_with_copies(units)))
+    longest = _after_the_first(materialize(_with_copies(unsettled)))
     longest = longest.groupBy(*DOCUMENT_KEY, "start").agg(F.max("end").alias("end"))
-    return longest.groupBy(*DOCUMENT_KEY, "end").agg(F.min("start").alias("start"))
+    return longest.groupBy(*DOCUMENT_KEY, "end").agg(F.min("start").alias("start")).unionByName(settled)
 
 
 def _with_copies(units: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import math
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # So many narrow rows take about 100 MB in a task that sorts, groups or caches them.
 ROWS_PER_TASK = 500_000
@@ -57,6 +59,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each frame made in the meantime as soon as that frame has run.
+
+    Otherwise they stay until the driver happens to collect garbage, and a chain of materialized steps piles them up.
+    A frame that is to run more than once must be made outside.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+
+
 def collect_at_most(df: DataFrame, limit: int) -> list[Row] | None:
     """Return all rows of ``df``, or ``None`` if it has more than ``limit``."""
     rows = df.take(limit + 1)

@@ -1,6 +1,8 @@
 """Passage deduplication against exact Jaccard similarity of all pairs, and on planted passages."""
 
 import random
+import time
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,7 @@ from spokewise.llm import passages
 from spokewise.llm.minhash import Banding
 from spokewise.llm.passages import remove_repeated_passages
 from spokewise.operators import joins
+from spokewise.runtime import SHUFFLE_CLEANUP
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, lowest_linked, prose, results_of, with_ids
 from tests.tables import assert_same_rows
 
@@ -89,3 +92,27 @@ def test_null_and_repeated_ids_and_repeats_within_a_text(spark):
     expected = [(None, "", len(copied)), (7, copied, 0), (7, copied, 0), (8, "", len(copied))]
     found = remove_repeated_passages(with_ids(spark, rows)).drop("removed_spans")
     assert_same_rows(found, [*expected, (9, f"{own}\nend\n", len(own))])
+
+
+def test_the_ends_of_a_common_passage_are_settled_before_they_are_shuffled(spark, monkeypatch):
+    shuffled = results_of(monkeypatch, passages, "_with_copies")
+    hosts = [(f"{prose(100 + n, 20)} before{n} ", f" after{n} {prose(500 + n, 20)}") for n in range(200)]
+    texts = [prose(1, 70).join(host) for host in hosts]
+    docs = with_ids(spark, list(enumerate(texts))[::-1]).coalesce(1)
+    assert column_by_id(remove_repeated_passages(docs), "text") == texts[:1] + ["".join(host) for host in hosts[1:]]
+    assert shuffled[-1].count() < len(texts)
+
+
+def test_the_shuffle_files_of_finished_steps_do_not_pile_up(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    setting, earlier = spark.conf.get(SHUFFLE_CLEANUP), shuffle_files()
+    found = remove_repeated_passages(documents(spark, [prose(1, 100)] * 2))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert column_by_id(found, "text") == [prose(1, 100), ""]
