@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from spokewise.kernels.trees import Boosting, Tree, apply_tree, boost
 from spokewise.operators.joins import lookup
-from spokewise.runtime import materialize, spread, task_count
+from spokewise.runtime import materialize, parts_for, spread, task_count
 
 SCORED_ROWS_PER_TASK = 50_000
 MIN_POOLED_GAIN = 0.01
@@ -121,9 +121,13 @@ def fit_pooled(rows: DataFrame, features: Sequence[str], target: str, held_out:
     ``MIN_POOLED_GAIN``, and that many trees are then fitted to all rows. If all rows are held out, or none, the error
     on all of them decides.
     """
-    # Every level of every tree reads all partitions, so they are evened out once beforehand.
-    narrow = rows.select(*features, target, held_out.alias("_held_out"))
-    training = materialize(narrow.hint("rebalance", *features).sortWithinPartitions(*features, target))
+    # MLlib caches all partitions and reads them for every level of every tree, so they are evened out beforehand.
+    # These rows compress so well that beyond one partition a core, their number has to set the size.
+    spark, narrow = rows.sparkSession, rows.select(*features, target, held_out.alias("_held_out"))
+    n_parts = parts_for(spark, narrow.count())
+    is_large = n_parts > spark.sparkContext.defaultParallelism
+    dealt = narrow.repartition(n_parts) if is_large else narrow.hint("rebalance", *features)
+    training = materialize(dealt.sortWithinPartitions(*features, target))
 
     def fit(examples: DataFrame, n_trees: int, **stopping: object) -> PipelineModel:
         shape = {"maxIter": n_trees, "maxDepth": plan.max_depth, "minInstancesPerNode": plan.min_leaf_rows}

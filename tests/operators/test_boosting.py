@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise import runtime
 from spokewise.kernels.trees import Boosting, apply_tree, boost
 from spokewise.operators import boosting
+from tests.partitions import largest_partition
 
 DRAW = np.random.default_rng(0)
 FEATURES = DRAW.integers(0, 9, (300, 3)).astype(float)
@@ -62,3 +64,14 @@ def test_a_series_without_a_model_gets_no_prediction(spark):
     model = boosting.fit_series(rows.where("g = 0"), *task)
     assert dict(model.predict(rows).select("g", "prediction").distinct().collect()) == {0: 3.0, 1: None}
     assert model.importances() == {"x": 0.0}
+
+
+def test_the_pooled_fit_reads_all_rows_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    examples, fit = [], boosting.Pipeline.fit
+    monkeypatch.setattr(boosting.Pipeline, "fit", lambda pipeline, rows: examples.append(rows) or fit(pipeline, rows))
+    n_rows = 300 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows, numPartitions=2).selectExpr("id", "id % 2 AS x", "id % 2 * 10 AS y")
+    model = boosting.fit_pooled(rows, ["x"], "y", F.col("id") < 90, Boosting(2, 1, 0.5, 1))
+    assert [(fitted.count(), largest_partition(fitted) <= 110) for fitted in examples] == [(n_rows, True)] * 2
+    assert dict(model.predict(rows).select("x", "prediction").distinct().collect()) == {0: 0.0, 1: 10.0}
